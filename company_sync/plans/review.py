@@ -1,0 +1,117 @@
+"""The first half of a run: which documents are pending, and which of them may be imported."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from company_sync.concurrency import in_parallel, shared_property
+from company_sync.functions.quantities import or_zero
+from company_sync.keys import DOCUMENT_KEY
+from company_sync.operators import detection, parties, validation
+from company_sync.operators.joins import lacking
+from company_sync.settings import SyncSettings
+from company_sync.sources.company import Company
+from company_sync.sources.scratch import Scratch
+
+
+class Review:
+    """Detection and validation of all pending documents at once. It changes nothing.
+
+    Each step runs when it is first asked for. Steps that several others build on are kept in
+    `scratch`, so that the large tables are read once for them. `links` limits the review to the
+    documents that some delivery links make pending.
+    """
+
+    def __init__(
+        self,
+        source: Company,
+        destination: Company,
+        settings: SyncSettings,
+        scratch: Scratch,
+        links: DataFrame | None = None,
+    ):
+        self.source = source
+        self.destination = destination
+        self.settings = settings
+        self.scratch = scratch
+        self._links = links
+
+    @shared_property
+    def pending(self) -> DataFrame:
+        """The linked headers that the destination lacks, even those without a book or number."""
+        return detection.pending_headers(self.source, self.destination, self.settings, self._links)
+
+    @shared_property
+    def headers(self) -> DataFrame:
+        """All headers of the pending documents."""
+        return self.scratch.keep(detection.document_headers(self.source, self.pending, self.settings), "headers")
+
+    @shared_property
+    def lines(self) -> DataFrame:
+        """All lines of the pending documents."""
+        return detection.document_lines(self.source, self.headers)
+
+    @shared_property
+    def deliveries(self) -> DataFrame:
+        """The customers and address codes that the pending documents are delivered to."""
+        return parties.deliveries(self.headers, self.source)
+
+    @shared_property
+    def customer_matches(self) -> DataFrame:
+        """Where the source's customers lead in the destination."""
+        return self.scratch.keep(parties.customer_matches(self.source, self.destination), "customer_matches")
+
+    @shared_property
+    def customers(self) -> DataFrame:
+        """The destination's customer for each pending document that has one."""
+        return parties.resolved_customers(self.headers, self.customer_matches)
+
+    @shared_property
+    def line_findings(self) -> DataFrame:
+        """The articles and warehouses that each pending document lacks."""
+        return self.scratch.keep(validation.line_findings(self.lines, self.destination), "line_findings")
+
+    @shared_property
+    def party_findings(self) -> DataFrame:
+        """What is wrong with the customers and addresses of the pending documents."""
+        matches = self.customer_matches
+        return self.scratch.keep(validation.party_findings(self.deliveries, matches, self.destination), "party_findings")
+
+    @shared_property
+    def findings(self) -> validation.Findings:
+        """The outcome of all checks."""
+        of_lines, of_parties = self.prepare("line_findings", "party_findings")
+        return validation.Findings(of_lines, of_parties, self.deliveries, self.destination)
+
+    @shared_property
+    def valid_headers(self) -> DataFrame:
+        """The headers of the documents that pass every check."""
+        failed = self.findings.failed_checks()
+        return lacking(self.headers, failed, DOCUMENT_KEY)
+
+    @shared_property
+    def verdicts(self) -> DataFrame:
+        """Each pending document as 'valid', 'rejected_new' or 'rejected_known'."""
+        failed = self.findings.failed_checks()
+        return self.scratch.keep(validation.verdicts(self.headers, failed, self.destination["error_ledger"]), "verdicts")
+
+    def verdict_report(self) -> DataFrame:
+        """The verdicts with each document's number of errors, headers and lines."""
+        errors = self.findings.error_counts()
+        lines = self.lines.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("n_lines"))
+        return (
+            self.verdicts.join(errors, DOCUMENT_KEY, "left")
+            .join(lines, DOCUMENT_KEY, "left")
+            .select(
+                *DOCUMENT_KEY,
+                "verdict",
+                or_zero("n_errors").alias("n_errors"),
+                "n_headers",
+                or_zero("n_lines").alias("n_lines"),
+            )
+        )
+
+    def prepare(self, *steps: str) -> list[DataFrame]:
+        """Compute the named steps side by side, and return them."""
+        return list(in_parallel(self.scratch.spark, lambda step: getattr(self, step), steps).values())
