@@ -23,6 +23,11 @@ def is_entry() -> Column:
     return F.col("tipo_mov").eqNullSafe(ENTRY)
 
 
+def is_exit() -> Column:
+    """Whether a line takes a positive quantity out."""
+    return ~is_entry() & (F.col("cantidad") > 0)
+
+
 def signed_quantity() -> Column:
     """A line's effect on the stock."""
     return F.when(is_entry(), F.col("cantidad")).otherwise(-F.col("cantidad"))

@@ -35,6 +35,14 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `lacking`, for rows that are cheap to read twice and usually far fewer than the `history`.
+
+    While the rows' keys can be broadcast, Spark applies them at the scan and the history isn't shuffled.
+    """
+    return lacking(rows, having(history, rows, keys), keys)
+
+
 def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column `flag` that tells whether their key occurs in `other`."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -8,6 +8,8 @@ every name and namesake per document.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,35 +88,50 @@ def party_findings(delivered: DataFrame, matches: DataFrame, destination: Compan
     )
 
 
-class Findings:
-    """The outcome of the checks, told at several levels of detail."""
+class PartyFindings:
+    """The rows of `party_findings`, spread over the documents that are `delivered` to each party."""
 
-    def __init__(self, of_lines: DataFrame, of_parties: DataFrame, delivered: DataFrame, destination: Company):
-        self._of_lines = of_lines
-        self._of_parties = of_parties
+    def __init__(self, findings: DataFrame, delivered: DataFrame, destination: Company):
+        self._findings = findings
+        self._gaps = findings.where("error_code = 'address'").select("party", *COHORT_ADDRESS, "n_lacking")
         self._delivered = delivered.select(*DOCUMENT_KEY, _party())
         self._destination = destination
 
     def failed_checks(self) -> DataFrame:
         """The document key and ``error_code`` of each failed check, possibly repeated."""
-        failures = lookup(self._delivered, self._of_parties.select("party", "error_code").distinct(), ["party"])
-        return self._of_lines.drop("item").unionByName(failures.drop("party"))
+        return lookup(self._delivered, self._findings.select("party", "error_code").distinct(), ["party"]).drop("party")
+
+    def missing_customers(self) -> DataFrame:
+        """Per document, each customer name or code that can't be translated, as ``error_code`` and ``item``."""
+        unknown = self._findings.where("error_code != 'address'").select("party", "error_code", "item")
+        return self._delivered.distinct().join(unknown, "party").drop("party").distinct()
+
+    def address_gaps(self) -> DataFrame:
+        """Per document, each cohort and address code with ``n_lacking``; none while a name is missing."""
+        named = lacking(self._delivered.distinct(), self.failed_checks().where("error_code = 'customer'"), DOCUMENT_KEY)
+        return named.join(self._gaps, "party").drop("party").distinct()
 
     def missing_addresses(self) -> DataFrame:
         """Per document, each matched ``cod_client`` with a ``cod_direccion_entrega`` that it lacks."""
-        gaps = self._of_parties.where("error_code = 'address'").select(*COHORT_ADDRESS).distinct()
-        members = lookup(cohort_members(self._destination), gaps, ["cohort"])
+        members = lookup(cohort_members(self._destination), self._gaps.select(*COHORT_ADDRESS).distinct(), ["cohort"])
         without = lacking(members, known_addresses(self._destination), ADDRESS_KEY)
-        return self._address_gaps().join(without, COHORT_ADDRESS).select(*DOCUMENT_KEY, *ADDRESS_KEY)
+        return self.address_gaps().join(without, COHORT_ADDRESS).select(*DOCUMENT_KEY, *ADDRESS_KEY)
 
-    def missing_customers(self) -> DataFrame:
-        """Per document, each customer name or code that can't be translated, as ``error_code`` and ``item``."""
-        unknown = self._of_parties.where("error_code != 'address'").select("party", "error_code", "item")
-        return self._delivered.distinct().join(unknown, "party").drop("party").distinct()
+
+@dataclass(frozen=True)
+class Findings:
+    """The outcome of all checks, told at several levels of detail."""
+
+    of_lines: DataFrame
+    of_parties: PartyFindings
+
+    def failed_checks(self) -> DataFrame:
+        """The document key and ``error_code`` of each failed check, possibly repeated."""
+        return self.of_lines.drop("item").unionByName(self.of_parties.failed_checks())
 
     def missing_items(self) -> DataFrame:
         """Per document, all it lacks but addresses, as ``error_code`` and ``item``; null becomes empty."""
-        items = self._of_lines.unionByName(self.missing_customers())
+        items = self.of_lines.unionByName(self.of_parties.missing_customers())
         return items.withColumn("item", or_empty("item")).distinct()
 
     def errors(self) -> DataFrame:
@@ -124,7 +141,9 @@ class Findings:
             .groupBy(*DOCUMENT_KEY, "error_code")
             .agg(F.array_join(F.sort_array(F.collect_list("item")), ", ").alias("detail"))
         )
-        addresses = self.missing_addresses().withColumnRenamed("cod_direccion_entrega", "detail")
+        addresses = self.of_parties.missing_addresses().selectExpr(
+            *DOCUMENT_KEY, "'address' AS error_code", "cod_direccion_entrega AS detail", "cod_client"
+        )
         in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy(error_rank(), "cod_client", "detail")
         return union_all([listed, addresses]).select(
             *DOCUMENT_KEY, F.row_number().over(in_order).alias("error_no"), "error_code", "detail", "cod_client"
@@ -133,13 +152,8 @@ class Findings:
     def error_counts(self) -> DataFrame:
         """The number of rows that `errors` has per document, as ``n_errors``, without listing them."""
         checks = self.failed_checks().where("error_code != 'address'").distinct().withColumn("n_lacking", F.lit(1))
-        return union_all([checks, self._address_gaps()]).groupBy(*DOCUMENT_KEY).agg(F.sum("n_lacking").alias("n_errors"))
-
-    def _address_gaps(self) -> DataFrame:
-        """Address findings per document. They aren't reported while a customer name is missing."""
-        gaps = self._of_parties.where("error_code = 'address'").select("party", *COHORT_ADDRESS, "n_lacking")
-        unnamed = self.failed_checks().where("error_code = 'customer'")
-        return lacking(self._delivered.distinct(), unnamed, DOCUMENT_KEY).join(gaps, "party").drop("party").distinct()
+        counted = union_all([checks, self.of_parties.address_gaps()])
+        return counted.groupBy(*DOCUMENT_KEY).agg(F.sum("n_lacking").alias("n_errors"))
 
 
 def verdicts(headers: DataFrame, failed_checks: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Review:
     @shared_property
     def customers(self) -> DataFrame:
         """The destination's customer for each pending document that has one."""
-        return parties.resolved_customers(self.headers, self.customer_matches)
+        return parties.resolved_customers(*self.prepare("headers", "customer_matches"))
 
     @shared_property
     def line_findings(self) -> DataFrame:
@@ -73,16 +73,16 @@ class Review:
         return self.scratch.keep(validation.line_findings(self.lines, self.destination), "line_findings")
 
     @shared_property
-    def party_findings(self) -> DataFrame:
+    def party_findings(self) -> validation.PartyFindings:
         """What is wrong with the customers and addresses of the pending documents."""
-        matches = self.customer_matches
-        return self.scratch.keep(validation.party_findings(self.deliveries, matches, self.destination), "party_findings")
+        delivered, matches = self.prepare("deliveries", "customer_matches")
+        findings = self.scratch.keep(validation.party_findings(delivered, matches, self.destination), "party_findings")
+        return validation.PartyFindings(findings, delivered, self.destination)
 
     @shared_property
     def findings(self) -> validation.Findings:
         """The outcome of all checks."""
-        of_lines, of_parties = self.prepare("line_findings", "party_findings")
-        return validation.Findings(of_lines, of_parties, self.deliveries, self.destination)
+        return validation.Findings(*self.prepare("line_findings", "party_findings"))
 
     @shared_property
     def valid_headers(self) -> DataFrame:
@@ -112,6 +112,6 @@ class Review:
             )
         )
 
-    def prepare(self, *steps: str) -> list[DataFrame]:
+    def prepare(self, *steps: str) -> list:
         """Compute the named steps side by side, and return them."""
         return list(in_parallel(self.scratch.spark, lambda step: getattr(self, step), steps).values())

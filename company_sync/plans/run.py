@@ -19,6 +19,7 @@ from company_sync.plans.imports import INSERTED_DATASETS, ImportPlan
 from company_sync.plans.rejections import report_rejections
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company, Destination, Transaction, Written
+from company_sync.sources.database import Database
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
 from company_sync.sources.scratch import Scratch
@@ -62,6 +63,13 @@ def run_sync(
         raise
 
 
+def sync_databases(source: Database, destination: Database, settings: SyncSettings) -> RunResult:
+    """`run_sync` directly between two live databases, with all changes in one database transaction."""
+    destination.create_job_tables()
+    with Scratch(source.spark) as scratch:
+        return run_sync(source.company(scratch), destination, settings)
+
+
 def publish(plan: ImportPlan, transaction: Transaction) -> RunResult:
     """Write all changes of a plan and its trace into a transaction."""
     spark = plan.scratch.spark

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 STRING = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+DOUBLE = T.DoubleType()
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()

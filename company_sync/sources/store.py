@@ -21,17 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from company_sync.operators.joins import update_by_key
-from company_sync.sources.company import Company, Written
+from company_sync.sources.company import Company, ConcurrentRun, Written
 from company_sync.sources.files import SharedPath
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import ERP_SCHEMAS, SCHEMAS
 from company_sync.sources.scratch import Scratch, write_table
 
 
-class ConcurrentRun(RuntimeError):
-    """Another job changed the destination after this one had read it."""
-
-
 @dataclass
 class Manifest:
     """One published version.
