@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY
-from company_sync.operators.joins import flag_found, lacking, lookup
+from company_sync.operators.joins import flag_found, lacking, picked_by
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company
 
@@ -53,15 +53,16 @@ def flag_reported(headers: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def document_headers(source: Company, pending: DataFrame, settings: SyncSettings) -> DataFrame:
-    """All headers that share the document key of a pending header, whether linked or not.
+def pending_documents(pending: DataFrame) -> DataFrame:
+    """The document keys of pending headers, with ``order_book``. One without a book or number forms none."""
+    return pending.dropna(subset=DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(F.min("order_book").alias("order_book"))
 
-    They pass or fail together. A pending header without a book or a number forms no document.
-    """
-    documents = pending.groupBy(*DOCUMENT_KEY).agg(F.min("order_book").alias("order_book"))
-    return lookup(notes(source["doc_header"], settings).select(*HEADER_FACTS), documents, DOCUMENT_KEY)
+
+def document_headers(source: Company, documents: DataFrame) -> DataFrame:
+    """All of the source's headers with the keys of these documents, linked or not. They pass or fail together."""
+    return picked_by(source["doc_header"].select(*HEADER_FACTS), documents, DOCUMENT_KEY)
 
 
 def document_lines(source: Company, headers: DataFrame) -> DataFrame:
     """The source's lines of these headers, each with its document key."""
-    return source["doc_line"].join(headers.select(*INTERNAL_KEY, *DOCUMENT_KEY), INTERNAL_KEY)
+    return picked_by(source["doc_line"], headers.select(*INTERNAL_KEY, *DOCUMENT_KEY), INTERNAL_KEY)

@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
+def picked_by(history: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a large `history` to a stored `selection` that is unique in `keys` and matches little of it.
+
+    A small selection is broadcast. For a larger one Spark drops most of the history at the scan, by a
+    Bloom filter, but only if the selection is filtered by a comparison; so it gets one that all pass.
+    """
+    return history.join(selection.where(f"length({keys[-1]}) >= 0"), list(keys))
+
+
 def having(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
@@ -35,14 +44,6 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `lacking`, for rows that are cheap to read twice and usually far fewer than the `history`.
-
-    While the rows' keys can be broadcast, Spark applies them at the scan and the history isn't shuffled.
-    """
-    return lacking(rows, having(history, rows, keys), keys)
-
-
 def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a boolean column `flag` that tells whether their key occurs in `other`."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from company_sync.functions import messages
 from company_sync.functions.times import local_time
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER
-from company_sync.operators.joins import flag_found, having
+from company_sync.operators.joins import flag_found
 from company_sync.settings import SyncSettings
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
@@ -27,12 +27,11 @@ def rejection_log(documents: DataFrame, run_time: datetime) -> DataFrame:
     return documents.select(*DOCUMENT_KEY, line.alias("line"), local_time(run_time).alias("run_time"))
 
 
-def rejection_notices(documents: DataFrame, errors: DataFrame, settings: SyncSettings) -> DataFrame:
+def rejection_notices(errors: DataFrame, settings: SyncSettings) -> DataFrame:
     """One outbox row per document and recipient, listing the document's errors in order."""
     numbered_message = F.struct("error_no", messages.error_message().alias("message"))
     bodies = (
-        having(errors, documents, DOCUMENT_KEY)
-        .groupBy(*DOCUMENT_KEY)
+        errors.groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list(numbered_message)).alias("errors"))
         .withColumn("body", messages.notice_body(messages.rejection_heading(), F.col("errors.message")))
     )

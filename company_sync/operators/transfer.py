@@ -25,7 +25,7 @@ from company_sync.keys import (
     SERIAL_KEY,
     SOURCE_KEY,
 )
-from company_sync.operators.joins import first_by, flag_found, having, lacking, lookup
+from company_sync.operators.joins import first_by, flag_found, having, lacking, lookup, picked_by
 from company_sync.operators.validation import flag_known_masters
 from company_sync.sources.company import Company
 from company_sync.sources.schemas import columns_of
@@ -59,7 +59,7 @@ def new_headers(source: Company, imports: DataFrame) -> DataFrame:
     """The headers of `imports`, the key map with each document's resolved customer and address."""
     copied = _by_source_key(source["doc_header"]).drop(*DOCUMENT_KEY, "id_sta14", "cod_pro_cl", "id_direccion_entrega")
     translated = imports.withColumnRenamed("cod_client", "cod_pro_cl")
-    return copied.join(translated, SOURCE_KEY).selectExpr(*columns_of("doc_header"))
+    return picked_by(copied, translated, SOURCE_KEY).selectExpr(*columns_of("doc_header"))
 
 
 def offered_details(dataset: str, source: Company, destination: Company, key_map: DataFrame) -> DataFrame:
@@ -71,10 +71,10 @@ def offered_details(dataset: str, source: Company, destination: Company, key_map
     """
     detail = DETAILS[dataset]
     new_keys = key_map.select(*SOURCE_KEY, "ncomp_in_s", "id_sta14")
-    rows = _by_source_key(source[dataset]).drop("id_sta14").join(new_keys, SOURCE_KEY)
+    rows = picked_by(_by_source_key(source[dataset]).drop("id_sta14"), new_keys, SOURCE_KEY)
     if detail.once:
         rows = rows.distinct()
-    rows = flag_found(rows, _present(destination[dataset], detail.guard, key_map, INTERNAL_KEY), detail.guard, "present")
+    rows = flag_found(rows, _under(destination[dataset], key_map.select(*INTERNAL_KEY)), detail.guard, "present")
     usable = F.lit(True)
     if detail.needs_masters:
         rows = flag_known_masters(rows, destination)
@@ -87,17 +87,22 @@ def accepted_details(dataset: str, offered: DataFrame) -> DataFrame:
     return offered.where("accepted").selectExpr(*columns_of(dataset))
 
 
-def new_lines(source: Company, destination: Company, line_map: DataFrame) -> DataFrame:
-    """The lines of `line_map` in full, pointing at the destination's header and article.
+def with_article_ids(lines: DataFrame, destination: Company) -> DataFrame:
+    """Add ``id_sta11``, the smallest id that the destination has for each line's article."""
+    ids = destination["article"].groupBy("cod_articu").agg(F.min("id_sta11").alias("id_sta11"))
+    return lookup(lines, ids, ["cod_articu"], "left")
 
-    The map has each line's ``source_id_sta20`` and new keys, so the many columns that are only
-    copied pass through a single join, on a key that is unique.
+
+def new_lines(source: Company, line_map: DataFrame) -> DataFrame:
+    """The lines of `line_map` in full. The map has ``source_id_sta20`` and the columns that change.
+
+    The many columns that are only copied thus pass through a single join, on a key that is unique.
+    New lines have high ids, so the lower bound lets Parquet skip most of the history unread.
     """
-    new_keys = ["id_sta20", "ncomp_in_s", "id_sta14", "id_sta11"]
-    article_ids = destination["article"].groupBy("cod_articu").agg(F.min("id_sta11").alias("id_sta11"))
-    mapped = lookup(line_map, article_ids, ["cod_articu"], "left").select("source_id_sta20", *new_keys)
-    copied = source["doc_line"].withColumnRenamed("id_sta20", "source_id_sta20").drop(*new_keys)
-    return copied.join(mapped, "source_id_sta20").selectExpr("source_id_sta20", *columns_of("doc_line"))
+    changed = [column for column in line_map.columns if column != "source_id_sta20"]
+    recent = source["doc_line"].where(F.col("id_sta20") >= line_map.agg(F.min("source_id_sta20")).scalar())
+    copied = recent.withColumnRenamed("id_sta20", "source_id_sta20").drop(*changed)
+    return picked_by(copied, line_map, ["source_id_sta20"]).selectExpr("source_id_sta20", *columns_of("doc_line"))
 
 
 def new_lots(source: Company, destination: Company, offered_lot_lines: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def new_lots(source: Company, destination: Company, offered_lot_lines: DataFrame
 def new_serials(source: Company, destination: Company, offered_serial_lines: DataFrame) -> DataFrame:
     """The moved serial numbers that the destination lacks."""
     moved = offered_serial_lines.where("usable").select(*SERIAL_KEY).distinct()
-    wanted = lacking(moved, _present(destination["serial"], SERIAL_KEY, moved, SERIAL_KEY), SERIAL_KEY)
+    wanted = lacking(moved, having(destination["serial"], moved, SERIAL_KEY), SERIAL_KEY)
     return having(source["serial"], wanted, SERIAL_KEY).selectExpr(*columns_of("serial")).distinct()
 
 
@@ -134,7 +139,7 @@ def offered_order_links(source: Company, imports: DataFrame) -> DataFrame:
 def new_order_links(destination: Company, offered: DataFrame) -> DataFrame:
     """The rows of `offered_order_links` that the destination lacks."""
     guard = [*DOCUMENT_NUMBER, *ORDER_KEY]
-    present = _present(destination["order_doc_link"], guard, offered.select(*guard).distinct(), guard)
+    present = having(destination["order_doc_link"], offered, guard)
     return lacking(offered, present, guard).selectExpr(*columns_of("order_doc_link"))
 
 
@@ -145,37 +150,30 @@ def reached_orders(offered_links: DataFrame) -> DataFrame:
 
 def new_orders(source: Company, destination: Company, orders: DataFrame) -> DataFrame:
     """The headers of reached orders that the destination lacks. They keep the source's address id."""
-    absent = lacking(orders, _present(destination["order_header"], ORDER_KEY, orders, ORDER_KEY), ORDER_KEY)
-    return lookup(source["order_header"].drop("cod_client"), absent, ORDER_KEY).selectExpr(*columns_of("order_header"))
+    rows = picked_by(source["order_header"].drop("cod_client"), orders, ORDER_KEY)
+    return _absent("order_header", rows, destination, ORDER_KEY, orders.select(*ORDER_KEY))
 
 
 def new_order_lines(source: Company, destination: Company, orders: DataFrame) -> DataFrame:
     """The lines of reached orders that the destination lacks, delivered or not."""
-    return _absent_rows("order_line", ORDER_LINE_KEY, source, destination, orders.select(*ORDER_KEY))
+    keys = orders.select(*ORDER_KEY)
+    return _absent("order_line", picked_by(source["order_line"], keys, ORDER_KEY), destination, ORDER_LINE_KEY, keys)
 
 
 def new_order_texts(source: Company, destination: Company, orders: DataFrame) -> DataFrame:
     """The extra texts of reached orders that the destination lacks."""
-    as_in_texts = orders.selectExpr("talon_ped AS talonario", "nro_pedido AS n_comp")
-    return _absent_rows("order_text", ORDER_TEXT_KEY, source, destination, as_in_texts)
+    keys = orders.selectExpr("talon_ped AS talonario", "nro_pedido AS n_comp")
+    return _absent("order_text", picked_by(source["order_text"], keys, keys.columns), destination, ORDER_TEXT_KEY, keys)
 
 
-def _absent_rows(
-    dataset: str, guard: Sequence[str], source: Company, destination: Company, parents: DataFrame
-) -> DataFrame:
-    """The source's rows under the distinct `parents` that pass the guard."""
-    rows = lookup(source[dataset], parents, parents.columns, "left_semi")
-    present = _present(destination[dataset], guard, parents, parents.columns)
-    return lacking(rows, present, guard).selectExpr(*columns_of(dataset))
+def _absent(dataset: str, rows: DataFrame, destination: Company, guard: Sequence[str], parents: DataFrame) -> DataFrame:
+    """The `rows`, all under the `parents`, that pass the dataset's guard."""
+    return lacking(rows, _under(destination[dataset], parents), guard).selectExpr(*columns_of(dataset))
 
 
-def _present(existing: DataFrame, guard: Sequence[str], parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The guard values that the destination has under the `parents`, which are unique in `keys`.
-
-    A poll imports little, so Spark can usually broadcast the parents and apply them at the scan;
-    the destination's history is then never shuffled.
-    """
-    return existing.select(*guard).distinct().join(parents.select(*keys), list(keys), "left_semi")
+def _under(existing: DataFrame, parents: DataFrame) -> DataFrame:
+    """The destination's rows under some distinct keys: all of its history that a guard needs to see."""
+    return picked_by(existing, parents, parents.columns)
 
 
 def _by_source_key(rows: DataFrame) -> DataFrame:

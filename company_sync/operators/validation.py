@@ -8,7 +8,7 @@ every name and namesake per document.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from company_sync.sources.company import Company
 # In the order in which a document's errors are listed.
 ERROR_CODES = ("article", "warehouse", "customer", "customer_not_in_source", "address")
 
+VERDICTS = ("valid", "rejected_new", "rejected_known")
+
 COHORT_ADDRESS = ["cohort", "cod_direccion_entrega"]
 
 
@@ -88,35 +90,40 @@ def party_findings(delivered: DataFrame, matches: DataFrame, destination: Compan
     )
 
 
+@dataclass(frozen=True)
 class PartyFindings:
     """The rows of `party_findings`, spread over the documents that are `delivered` to each party."""
 
-    def __init__(self, findings: DataFrame, delivered: DataFrame, destination: Company):
-        self._findings = findings
-        self._gaps = findings.where("error_code = 'address'").select("party", *COHORT_ADDRESS, "n_lacking")
-        self._delivered = delivered.select(*DOCUMENT_KEY, _party())
-        self._destination = destination
+    findings: DataFrame
+    delivered: DataFrame
+    destination: Company
 
     def failed_checks(self) -> DataFrame:
         """The document key and ``error_code`` of each failed check, possibly repeated."""
-        return lookup(self._delivered, self._findings.select("party", "error_code").distinct(), ["party"]).drop("party")
+        return lookup(self._parties(), self.findings.select("party", "error_code").distinct(), ["party"]).drop("party")
 
     def missing_customers(self) -> DataFrame:
         """Per document, each customer name or code that can't be translated, as ``error_code`` and ``item``."""
-        unknown = self._findings.where("error_code != 'address'").select("party", "error_code", "item")
-        return self._delivered.distinct().join(unknown, "party").drop("party").distinct()
+        unknown = self.findings.where("error_code != 'address'").select("party", "error_code", "item")
+        return self._parties().join(unknown, "party").drop("party").distinct()
 
     def address_gaps(self) -> DataFrame:
         """Per document, each cohort and address code with ``n_lacking``; none while a name is missing."""
-        named = lacking(self._delivered.distinct(), self.failed_checks().where("error_code = 'customer'"), DOCUMENT_KEY)
-        return named.join(self._gaps, "party").drop("party").distinct()
+        named = lacking(self._parties(), self.failed_checks().where("error_code = 'customer'"), DOCUMENT_KEY)
+        return named.join(self._gaps(), "party").drop("party").distinct()
 
     def missing_addresses(self) -> DataFrame:
         """Per document, each matched ``cod_client`` with a ``cod_direccion_entrega`` that it lacks."""
-        members = lookup(cohort_members(self._destination), self._gaps.select(*COHORT_ADDRESS).distinct(), ["cohort"])
-        without = lacking(members, known_addresses(self._destination), ADDRESS_KEY)
+        members = lookup(cohort_members(self.destination), self._gaps().select(*COHORT_ADDRESS).distinct(), ["cohort"])
+        without = lacking(members, known_addresses(self.destination), ADDRESS_KEY)
         return self.address_gaps().join(without, COHORT_ADDRESS).select(*DOCUMENT_KEY, *ADDRESS_KEY)
 
+    def _parties(self) -> DataFrame:
+        return self.delivered.select(*DOCUMENT_KEY, _party())
+
+    def _gaps(self) -> DataFrame:
+        return self.findings.where("error_code = 'address'").select("party", *COHORT_ADDRESS, "n_lacking")
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -130,16 +137,18 @@ class Findings:
         return self.of_lines.drop("item").unionByName(self.of_parties.failed_checks())
 
     def missing_items(self) -> DataFrame:
-        """Per document, all it lacks but addresses, as ``error_code`` and ``item``; null becomes empty."""
-        items = self.of_lines.unionByName(self.of_parties.missing_customers())
-        return items.withColumn("item", or_empty("item")).distinct()
+        """Per document, all it lacks but addresses, as ``error_code`` and ``item``.
+
+        A null item becomes empty, and may then repeat one that was empty already.
+        """
+        return self.of_lines.unionByName(self.of_parties.missing_customers()).withColumn("item", or_empty("item"))
 
     def errors(self) -> DataFrame:
         """Each document's numbered errors: one per failed check, but one per missing address."""
         listed = (
             self.missing_items()
             .groupBy(*DOCUMENT_KEY, "error_code")
-            .agg(F.array_join(F.sort_array(F.collect_list("item")), ", ").alias("detail"))
+            .agg(F.array_join(F.sort_array(F.collect_set("item")), ", ").alias("detail"))
         )
         addresses = self.of_parties.missing_addresses().selectExpr(
             *DOCUMENT_KEY, "'address' AS error_code", "cod_direccion_entrega AS detail", "cod_client"
@@ -149,26 +158,26 @@ class Findings:
             *DOCUMENT_KEY, F.row_number().over(in_order).alias("error_no"), "error_code", "detail", "cod_client"
         )
 
+    def errors_of(self, documents: DataFrame) -> DataFrame:
+        """The `errors` of some distinct documents; those of the others aren't spelled out."""
+        lines, delivered = (
+            rows.join(documents, DOCUMENT_KEY, "left_semi") for rows in (self.of_lines, self.of_parties.delivered)
+        )
+        return Findings(lines, replace(self.of_parties, delivered=delivered)).errors()
+
     def error_counts(self) -> DataFrame:
-        """The number of rows that `errors` has per document, as ``n_errors``, without listing them."""
+        """Rows whose ``n_errors`` add up, per document, to its rows in `errors`, without listing these."""
         checks = self.failed_checks().where("error_code != 'address'").distinct().withColumn("n_lacking", F.lit(1))
-        counted = union_all([checks, self.of_parties.address_gaps()])
-        return counted.groupBy(*DOCUMENT_KEY).agg(F.sum("n_lacking").alias("n_errors"))
+        return union_all([checks, self.of_parties.address_gaps()]).selectExpr(*DOCUMENT_KEY, "n_lacking AS n_errors")
 
 
-def verdicts(headers: DataFrame, failed_checks: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per document: ``order_book``, ``n_headers`` and ``verdict``.
+def with_verdict(documents: DataFrame, failed: Column, ledger: DataFrame) -> DataFrame:
+    """Add ``verdict``, one of `VERDICTS`, to documents of which `failed` tells whether a check failed.
 
     The ledger never holds a document back; it only tells known rejections from new ones.
     """
-    documents = headers.groupBy(*DOCUMENT_KEY).agg(
-        F.min("order_book").alias("order_book"), F.count("*").alias("n_headers")
-    )
-    documents = flag_found(documents, failed_checks, DOCUMENT_KEY, "failed")
-    verdict = F.when(~F.col("failed"), "valid").when(F.col("reported"), "rejected_known").otherwise("rejected_new")
-    return flag_found(documents, ledger, DOCUMENT_NUMBER, "reported").select(
-        *DOCUMENT_KEY, "order_book", verdict.alias("verdict"), "n_headers"
-    )
+    verdict = F.when(~failed, "valid").when(F.col("reported"), "rejected_known").otherwise("rejected_new")
+    return flag_found(documents, ledger, DOCUMENT_NUMBER, "reported").withColumn("verdict", verdict).drop("reported")
 
 
 def _party() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from company_sync.concurrency import shared_property
 from company_sync.keys import DOCUMENT_KEY, LINE_KEY, STOCK_KEY
 from company_sync.operators import allocation, balances, parties, transfer
-from company_sync.operators.joins import having, lookup
+from company_sync.operators.joins import having
 from company_sync.plans.review import Review
 
 INSERTED_DATASETS = (
@@ -45,7 +45,7 @@ class ImportPlan(Review):
     def imports(self) -> DataFrame:
         """The key map with the destination's customer and address of each header."""
         key_map, resolved = self.prepare("key_map", "_resolved_parties")
-        return lookup(key_map, resolved, DOCUMENT_KEY)
+        return self.scratch.keep(key_map.join(resolved, DOCUMENT_KEY), "imports")
 
     @shared_property
     def movements(self) -> DataFrame:
@@ -63,7 +63,7 @@ class ImportPlan(Review):
             case "doc_header":
                 return transfer.new_headers(source, self.imports)
             case "doc_line":
-                return transfer.new_lines(source, destination, self._line_map)
+                return transfer.new_lines(source, self._line_map)
             case "doc_attachment" | "delivery_link":
                 return transfer.accepted_details(dataset, self.offered(dataset))
             case "lot":
@@ -109,8 +109,8 @@ class ImportPlan(Review):
     @shared_property
     def _line_map(self) -> DataFrame:
         """New line ids follow the order of entry, which decides between movements of one day."""
-        keys = self.movements.select("id_sta14", "source_id_sta20", "ncomp_in_s", "cod_articu")
         order = ["id_sta14", "source_id_sta20"]
+        keys = transfer.with_article_ids(self.movements, self.destination).select(*order, "ncomp_in_s", "id_sta11")
         return allocation.with_new_ids(keys, self.destination["doc_line"], "id_sta20", self.scratch, order)
 
     @shared_property
@@ -131,4 +131,4 @@ class ImportPlan(Review):
 
     @shared_property
     def _orders(self) -> DataFrame:
-        return transfer.reached_orders(self._offered_order_links)
+        return self.scratch.keep(transfer.reached_orders(self._offered_order_links), "orders")

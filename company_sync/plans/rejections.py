@@ -57,25 +57,26 @@ def report_rejections(review: Review, transaction: Transaction) -> Written:
     If a reset is due, the ledger is replaced instead and every rejection is reported again;
     ``is_reminder`` then marks those that it had before.
     """
-    settings = review.settings
+    settings, counts = review.settings, review.verdict_counts
     if reset_is_due(review):
         _note_reset(review, transaction)
-        write_ledger = transaction.replace
         is_reminder = (F.col("verdict") == "rejected_known").alias("is_reminder")
         documents = review.verdicts.where("verdict != 'valid'").select(*DOCUMENT_KEY, is_reminder)
+        write_ledger = transaction.replace
     else:
-        write_ledger = transaction.append
         documents = new_rejections(review)
+        write_ledger = transaction.append
+        if not counts["rejected_new"]:
+            return Written(ledger.ledger_entries(documents, settings.run_time), 0)
 
     def write(dataset: str) -> Written:
         if dataset == "error_ledger":
             return write_ledger(dataset, ledger.ledger_entries(documents, settings.run_time))
         if dataset == "run_log":
             return transaction.append(dataset, ledger.rejection_log(documents, settings.run_time))
-        return transaction.append(dataset, ledger.rejection_notices(documents, review.findings.errors(), settings))
+        return transaction.append(dataset, ledger.rejection_notices(review.findings.errors_of(documents), settings))
 
-    datasets = ["error_ledger"] if documents.isEmpty() else ["error_ledger", "run_log", "outbox"]
-    return in_parallel(review.scratch.spark, write, datasets)["error_ledger"]
+    return in_parallel(review.scratch.spark, write, ["error_ledger", "run_log", "outbox"])["error_ledger"]
 
 
 def clean_ledger(review: Review, transaction: Transaction) -> DataFrame:

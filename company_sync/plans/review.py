@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from company_sync.concurrency import in_parallel, shared_property
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators import detection, parties, validation
-from company_sync.operators.joins import lacking
+from company_sync.operators.joins import union_all
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company
 from company_sync.sources.scratch import Scratch
@@ -42,10 +42,15 @@ class Review:
         """The linked headers that the destination lacks, even those without a book or number."""
         return detection.pending_headers(self.source, self.destination, self.settings, self._links)
 
+    @shared_property
+    def documents(self) -> DataFrame:
+        """The pending documents, each with the smallest ``order_book`` that it delivers."""
+        return self.scratch.keep(detection.pending_documents(self.pending), "documents")
+
     @shared_property
     def headers(self) -> DataFrame:
         """All headers of the pending documents."""
-        return self.scratch.keep(detection.document_headers(self.source, self.pending, self.settings), "headers")
+        return self.scratch.keep(detection.document_headers(self.source, self.documents), "headers")
 
     @shared_property
     def lines(self) -> DataFrame:
@@ -55,7 +60,7 @@ class Review:
     @shared_property
     def deliveries(self) -> DataFrame:
         """The customers and address codes that the pending documents are delivered to."""
-        return parties.deliveries(self.headers, self.source)
+        return self.scratch.keep(parties.deliveries(self.headers, self.source), "deliveries")
 
     @shared_property
     def customer_matches(self) -> DataFrame:
@@ -84,34 +89,47 @@ class Review:
         """The outcome of all checks."""
         return validation.Findings(*self.prepare("line_findings", "party_findings"))
 
+    @property
+    def verdicts(self) -> DataFrame:
+        """Each pending document with its ``order_book`` and ``verdict``."""
+        return self._counted_verdicts[0]
+
+    @property
+    def verdict_counts(self) -> dict[str, int]:
+        """The number of pending documents by verdict."""
+        return self._counted_verdicts[1].asDict()
+
     @shared_property
     def valid_headers(self) -> DataFrame:
         """The headers of the documents that pass every check."""
-        failed = self.findings.failed_checks()
-        return lacking(self.headers, failed, DOCUMENT_KEY)
-
-    @shared_property
-    def verdicts(self) -> DataFrame:
-        """Each pending document as 'valid', 'rejected_new' or 'rejected_known'."""
-        failed = self.findings.failed_checks()
-        return self.scratch.keep(validation.verdicts(self.headers, failed, self.destination["error_ledger"]), "verdicts")
+        valid = self.verdicts.where("verdict = 'valid'")
+        return self.headers.join(valid, DOCUMENT_KEY, "left_semi")
 
     def verdict_report(self) -> DataFrame:
         """The verdicts with each document's number of errors, headers and lines."""
-        errors = self.findings.error_counts()
-        lines = self.lines.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("n_lines"))
-        return (
-            self.verdicts.join(errors, DOCUMENT_KEY, "left")
-            .join(lines, DOCUMENT_KEY, "left")
-            .select(
-                *DOCUMENT_KEY,
-                "verdict",
-                or_zero("n_errors").alias("n_errors"),
-                "n_headers",
-                or_zero("n_lines").alias("n_lines"),
-            )
+        one = F.lit(1)
+        tallies = [
+            self.findings.error_counts(),
+            self.headers.select(*DOCUMENT_KEY, one.alias("n_headers")),
+            self.lines.select(*DOCUMENT_KEY, one.alias("n_lines")),
+        ]
+        counts = ["n_errors", "n_headers", "n_lines"]
+        counted = union_all(tallies).groupBy(*DOCUMENT_KEY).agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
+        return validation.with_verdict(counted, F.col("n_errors") > 0, self.destination["error_ledger"]).select(
+            *DOCUMENT_KEY, "verdict", *counts
         )
 
     def prepare(self, *steps: str) -> list:
         """Compute the named steps side by side, and return them."""
         return list(in_parallel(self.scratch.spark, lambda step: getattr(self, step), steps).values())
+
+    @shared_property
+    def _counted_verdicts(self) -> tuple[DataFrame, Row]:
+        checked = (
+            union_all([self.findings.failed_checks(), self.documents])
+            .groupBy(*DOCUMENT_KEY)
+            .agg(F.min("order_book").alias("order_book"), F.count("error_code").alias("n_failed"))
+        )
+        verdicts = validation.with_verdict(checked, F.col("n_failed") > 0, self.destination["error_ledger"])
+        counts = F.struct(*(F.count_if(F.col("verdict") == name).alias(name) for name in validation.VERDICTS))
+        return self.scratch.keep_measured(verdicts.select(*DOCUMENT_KEY, "order_book", "verdict"), "verdicts", counts)

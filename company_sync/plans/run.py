@@ -73,16 +73,12 @@ def sync_databases(source: Database, destination: Database, settings: SyncSettin
 def publish(plan: ImportPlan, transaction: Transaction) -> RunResult:
     """Write all changes of a plan and its trace into a transaction."""
     spark = plan.scratch.spark
-    datasets = ["error_ledger"] if plan.valid_headers.isEmpty() else CHANGED_DATASETS
+    datasets = CHANGED_DATASETS if plan.verdict_counts["valid"] else ["error_ledger"]
     written = in_parallel(spark, lambda dataset: write_changes(plan, transaction, dataset), datasets)
     counts = {dataset: written[dataset].count if dataset in written else 0 for dataset in CHANGED_DATASETS}
-
-    last_run = transaction.before["run_trace"].agg(or_zero(F.max("run_no"))).scalar()
-    verdicts = [F.count_if(F.col("verdict") == name).alias(name) for name in ("valid", "rejected_new", "rejected_known")]
-    documents = plan.verdicts.agg(*verdicts).withColumn("last_run", last_run).first().asDict()
     result = RunResult(
-        run_no=documents.pop("last_run") + 1,
-        documents=documents,
+        run_no=transaction.before["run_trace"].agg(or_zero(F.max("run_no"))).first()[0] + 1,
+        documents=plan.verdict_counts,
         inserted={dataset: count for dataset, count in counts.items() if dataset not in STOCK_TABLES},
         updated={dataset: counts[dataset] for dataset in STOCK_TABLES},
     )

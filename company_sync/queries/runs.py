@@ -22,7 +22,7 @@ def sync_run(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SE
     """Run the synchronisation once, and count each dataset's rows before and after."""
     trial = Trial(spark, folder, settings)
     result = run_sync(trial.source, trial.store, settings)
-    return runs.published_changes(trial.destination, trial.store.snapshot(), result.run_no)
+    return runs.published_changes(trial.store.snapshot(), result.run_no)
 
 
 def sync_summary(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:

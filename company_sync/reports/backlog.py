@@ -29,7 +29,7 @@ def blockers(review: Review) -> DataFrame:
         F.lit("address").alias("error_code"),
         F.concat_ws("/", "cod_client", "cod_direccion_entrega").alias("item"),
     )
-    lacked = findings.missing_items().unionByName(addresses.distinct())
+    lacked = findings.missing_items().unionByName(addresses).distinct()
     return review.scratch.keep(lacked.withColumnRenamed("error_code", "item_type"), "blockers")
 
 

@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Don't sort for a join whose smaller side turns out to fit a hash table in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # When the imported keys are too many to broadcast, sift the history by a Bloom filter of them.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "200m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**25),
+    # Most groups here are documents or lines, far too many for the small first-level hash map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 STARTUP_DEFAULTS = {
@@ -16,6 +25,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # A run has several hundred generated classes, and the next poll needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, each of them is compiled once more and far more slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

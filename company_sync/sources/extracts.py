@@ -127,4 +127,5 @@ def _dataset_rows(rows: DataFrame, dataset: str, code: str | None) -> DataFrame:
 
 def _is_tagged(column: str, tag: str) -> Column:
     """Compare without trailing spaces; the prefix test is the part that Parquet can prune by."""
-    return F.col(column).startswith(tag) & (F.rtrim(column) == tag)
+    value = F.col(column)
+    return value.startswith(tag) & ((value == tag) | (F.rtrim(value) == tag))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from company_sync.functions.times import day_of
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, STOCK_KEY
 from company_sync.operators import detection
-from company_sync.operators.joins import absent_from, lacking, union_all
+from company_sync.operators.joins import having, lacking, union_all
 from company_sync.operators.validation import flag_known_masters
 from company_sync.settings import SyncSettings
 from company_sync.sources.schemas import SCHEMAS
@@ -38,8 +38,10 @@ def start_pending_queue(
 
     def announce(notes: DataFrame, transaction: StoreTransaction) -> None:
         destination = transaction.before
-        new = absent_from(notes, destination["pending_queue"], INTERNAL_KEY)
-        pending = lacking(new, detection.arrived_headers(destination, settings), DOCUMENT_NUMBER)
+        # Narrowed to the batch's notes first, the two long tables are only scanned and not shuffled.
+        queued = having(destination["pending_queue"], notes, INTERNAL_KEY)
+        arrived = having(detection.arrived_headers(destination, settings), notes, DOCUMENT_NUMBER)
+        pending = lacking(lacking(notes, queued, INTERNAL_KEY), arrived, DOCUMENT_NUMBER)
         transaction.append("pending_queue", detection.flag_reported(pending, destination["error_ledger"]))
 
     return publish_batches(complete, store, "pending_queue", announce, poll_seconds)
