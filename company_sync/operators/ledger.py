@@ -18,7 +18,8 @@ from company_sync.sources.schemas import SCHEMAS
 
 def ledger_entries(documents: DataFrame, run_time: datetime) -> DataFrame:
     """The ledger row that marks each document as reported."""
-    return documents.withColumn("fecha", local_time(run_time))
+    others = [column for column in documents.columns if column not in DOCUMENT_KEY]
+    return documents.select(*DOCUMENT_KEY, local_time(run_time).alias("fecha"), *others)
 
 
 def rejection_log(documents: DataFrame, run_time: datetime) -> DataFrame:

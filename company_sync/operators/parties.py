@@ -77,12 +77,10 @@ def customer_candidates(headers: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def deliveries(headers: DataFrame, source: Company) -> DataFrame:
-    """The distinct customers and address codes of each document; an unknown address has the empty code."""
+    """Each header's document key, customer and address codes; an unknown address has the empty code."""
     codes = source["address"].select("id_direccion_entrega", "cod_direccion_entrega").distinct()
-    return (
-        lookup(headers, codes, ["id_direccion_entrega"], "left")
-        .select(*DOCUMENT_KEY, "cod_pro_cl", or_empty("cod_direccion_entrega").alias("cod_direccion_entrega"))
-        .distinct()
+    return lookup(headers, codes, ["id_direccion_entrega"], "left").select(
+        *DOCUMENT_KEY, "cod_pro_cl", or_empty("cod_direccion_entrega").alias("cod_direccion_entrega")
     )
 
 

@@ -127,30 +127,31 @@ def new_serials(source: Company, destination: Company, offered_serial_lines: Dat
     return having(source["serial"], wanted, SERIAL_KEY).selectExpr(*columns_of("serial")).distinct()
 
 
-def offered_order_links(source: Company, imports: DataFrame) -> DataFrame:
-    """The source's links from orders to imported documents, with ``id_sta14`` and the new ``cod_client``.
+def new_order_links(source: Company, destination: Company, imports: DataFrame) -> DataFrame:
+    """The links from orders to imported documents that the destination lacks, with the new ``cod_client``.
 
     A link names no book, so of several headers with its number the first one counts.
     """
-    first_headers = first_by(imports, DOCUMENT_NUMBER, ["id_sta14", "cod_client"])
-    return lookup(source["order_doc_link"].drop("cod_client"), first_headers, DOCUMENT_NUMBER)
+    numbers = first_by(imports, DOCUMENT_NUMBER, ["id_sta14", "cod_client"])
+    rows = lookup(source["order_doc_link"].drop("cod_client"), numbers, DOCUMENT_NUMBER)
+    present = having(destination["order_doc_link"], imports, DOCUMENT_NUMBER)
+    return lacking(rows, present, [*DOCUMENT_NUMBER, *ORDER_KEY]).selectExpr(*columns_of("order_doc_link"))
 
 
-def new_order_links(destination: Company, offered: DataFrame) -> DataFrame:
-    """The rows of `offered_order_links` that the destination lacks."""
-    guard = [*DOCUMENT_NUMBER, *ORDER_KEY]
-    present = having(destination["order_doc_link"], offered, guard)
-    return lacking(offered, present, guard).selectExpr(*columns_of("order_doc_link"))
+def reached_orders(source: Company, key_map: DataFrame) -> DataFrame:
+    """The orders behind imported documents, each with the new ``id_sta14`` of the first such header."""
+    numbers = key_map.groupBy(*DOCUMENT_NUMBER).agg(F.min("id_sta14").alias("id_sta14"))
+    links = lookup(source["order_doc_link"], numbers, DOCUMENT_NUMBER)
+    return links.groupBy(*ORDER_KEY).agg(F.min("id_sta14").alias("id_sta14"))
 
 
-def reached_orders(offered_links: DataFrame) -> DataFrame:
-    """The orders behind imported documents, each with the ``cod_client`` of the first of them."""
-    return first_by(offered_links, ORDER_KEY, ["id_sta14", "cod_client"]).drop("id_sta14")
+def new_orders(source: Company, destination: Company, orders: DataFrame, imports: DataFrame) -> DataFrame:
+    """The headers of reached orders that the destination lacks, with the customer of their first note.
 
-
-def new_orders(source: Company, destination: Company, orders: DataFrame) -> DataFrame:
-    """The headers of reached orders that the destination lacks. They keep the source's address id."""
+    They keep the source's address id.
+    """
     rows = picked_by(source["order_header"].drop("cod_client"), orders, ORDER_KEY)
+    rows = rows.join(imports.select("id_sta14", "cod_client"), "id_sta14")
     return _absent("order_header", rows, destination, ORDER_KEY, orders.select(*ORDER_KEY))
 
 

@@ -1,14 +1,14 @@
 """Check pending documents against the destination's master data.
 
-The checks yield two compact tables. *Line findings* name the articles and warehouses that a
-document lacks. *Party findings* name what is wrong with a customer and address code, once for all
-documents delivered there. Verdicts need no more than that; only lists meant for people spell out
-every name and namesake per document.
+Deciding is cheap: a document fails if a line has an unknown code, or if it is delivered to a *party*,
+a customer with an address code, that isn't among the deliverable ones. Explaining takes more, and is
+done only where somebody asks: *line findings* name the articles and warehouses that a document lacks,
+and *party findings* what is wrong with a party, once for all documents delivered there.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ ERROR_CODES = ("article", "warehouse", "customer", "customer_not_in_source", "ad
 
 VERDICTS = ("valid", "rejected_new", "rejected_known")
 
+PARTY = ["cod_pro_cl", "cod_direccion_entrega"]
 COHORT_ADDRESS = ["cohort", "cod_direccion_entrega"]
 
 
@@ -40,26 +41,34 @@ def flag_known_masters(movements: DataFrame, destination: Company) -> DataFrame:
     return flag_found(flagged, destination["article"], ["cod_articu"], "known_article")
 
 
+def refused_lines(lines: DataFrame, destination: Company) -> DataFrame:
+    """The lines whose article or warehouse isn't known, with the flags that say which."""
+    return flag_known_masters(lines, destination).where("NOT (known_article AND known_warehouse)")
+
+
+def deliverable_parties(source: Company, destination: Company) -> DataFrame:
+    """The source customers and address codes that pass every check.
+
+    A name offers an address code if all of the destination's customers with that name have it, and a
+    source customer may use it if all of its names offer it. A customer row without a code or a name
+    has no address, and so spoils its group.
+    """
+    addresses = known_addresses(destination).select(*ADDRESS_KEY).distinct()
+    by_name = _common_addresses(destination["customer"], "razon_soci", addresses, "cod_client")
+    return _common_addresses(source["customer"], "cod_client", by_name, "razon_soci").toDF(*PARTY)
+
+
+def failing_documents(lines: DataFrame, delivered: DataFrame, deliverable: DataFrame, destination: Company) -> DataFrame:
+    """The keys of the documents that fail a check, possibly repeated."""
+    failures = [refused_lines(lines, destination), delivered.join(deliverable, PARTY, "left_anti")]
+    return union_all([rows.select(*DOCUMENT_KEY) for rows in failures])
+
+
 def line_findings(lines: DataFrame, destination: Company) -> DataFrame:
     """One row per document and unknown article or warehouse: ``error_code`` and the code as ``item``."""
-    checks = F.array(
-        F.struct(
-            F.lit("article").alias("error_code"), F.col("cod_articu").alias("item"), F.col("known_article").alias("ok")
-        ),
-        F.struct(
-            F.lit("warehouse").alias("error_code"),
-            F.col("cod_deposi").alias("item"),
-            F.col("known_warehouse").alias("ok"),
-        ),
-    )
-    return (
-        flag_known_masters(lines, destination)
-        .where("NOT (known_article AND known_warehouse)")
-        .select(*DOCUMENT_KEY, F.inline(checks))
-        .where("NOT ok")
-        .drop("ok")
-        .distinct()
-    )
+    checks = "stack(2, 'article', cod_articu, known_article, 'warehouse', cod_deposi, known_warehouse)"
+    checked = refused_lines(lines, destination).selectExpr(*DOCUMENT_KEY, f"{checks} AS (error_code, item, known)")
+    return checked.where("NOT known").drop("known").distinct()
 
 
 def party_findings(delivered: DataFrame, matches: DataFrame, destination: Company) -> DataFrame:
@@ -80,7 +89,7 @@ def party_findings(delivered: DataFrame, matches: DataFrame, destination: Compan
         .when(F.col("n_lacking") > 0, "address")
     )
     item = F.when(F.isnull("in_source"), F.col("cod_pro_cl")).otherwise(F.col("razon_soci"))
-    parties = delivered.select("cod_pro_cl", "cod_direccion_entrega").distinct()
+    parties = delivered.select(*PARTY).distinct()
     matched = parties.join(matches.withColumn("in_source", F.lit(True)), "cod_pro_cl", "left")
     return (
         lookup(matched, coverage, COHORT_ADDRESS, "left")
@@ -158,13 +167,6 @@ class Findings:
             *DOCUMENT_KEY, F.row_number().over(in_order).alias("error_no"), "error_code", "detail", "cod_client"
         )
 
-    def errors_of(self, documents: DataFrame) -> DataFrame:
-        """The `errors` of some distinct documents; those of the others aren't spelled out."""
-        lines, delivered = (
-            rows.join(documents, DOCUMENT_KEY, "left_semi") for rows in (self.of_lines, self.of_parties.delivered)
-        )
-        return Findings(lines, replace(self.of_parties, delivered=delivered)).errors()
-
     def error_counts(self) -> DataFrame:
         """Rows whose ``n_errors`` add up, per document, to its rows in `errors`, without listing these."""
         checks = self.failed_checks().where("error_code != 'address'").distinct().withColumn("n_lacking", F.lit(1))
@@ -180,6 +182,13 @@ def with_verdict(documents: DataFrame, failed: Column, ledger: DataFrame) -> Dat
     return flag_found(documents, ledger, DOCUMENT_NUMBER, "reported").withColumn("verdict", verdict).drop("reported")
 
 
+def _common_addresses(customers: DataFrame, group: str, addresses: DataFrame, member: str) -> DataFrame:
+    """Per `group` of the customers, the address codes that `addresses` has for every one of its members."""
+    members = customers.distinct()
+    offered = members.join(addresses, member).groupBy(group, "cod_direccion_entrega").count()
+    return lookup(offered, members.groupBy(group).count(), [group, "count"], "left_semi").drop("count")
+
+
 def _party() -> Column:
     """Customer and address code as one value, which matches even where the customer is null."""
-    return F.struct("cod_pro_cl", "cod_direccion_entrega").alias("party")
+    return F.struct(*PARTY).alias("party")

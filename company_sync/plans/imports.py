@@ -75,13 +75,13 @@ class ImportPlan(Review):
             case "serial_line":
                 return transfer.accepted_details(dataset, self._offered_serial_lines)
             case "order_header":
-                return transfer.new_orders(source, destination, self._orders)
+                return transfer.new_orders(source, destination, *self.prepare("_orders", "imports"))
             case "order_line":
                 return transfer.new_order_lines(source, destination, self._orders)
             case "order_text":
                 return transfer.new_order_texts(source, destination, self._orders)
             case "order_doc_link":
-                return transfer.new_order_links(destination, self._offered_order_links)
+                return transfer.new_order_links(source, destination, self.imports)
         raise ValueError(f"an import inserts nothing into {dataset}")
 
     def balances(self, table: balances.StockTable) -> DataFrame:
@@ -125,10 +125,6 @@ class ImportPlan(Review):
     def _offered_serial_lines(self) -> DataFrame:
         return self.scratch.keep(self.offered("serial_line"), "serial_lines")
 
-    @shared_property
-    def _offered_order_links(self) -> DataFrame:
-        return self.scratch.keep(transfer.offered_order_links(self.source, self.imports), "order_links")
-
     @shared_property
     def _orders(self) -> DataFrame:
-        return self.scratch.keep(transfer.reached_orders(self._offered_order_links), "orders")
+        return self.scratch.keep(transfer.reached_orders(self.source, self.key_map), "orders")

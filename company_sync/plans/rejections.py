@@ -74,7 +74,7 @@ def report_rejections(review: Review, transaction: Transaction) -> Written:
             return write_ledger(dataset, ledger.ledger_entries(documents, settings.run_time))
         if dataset == "run_log":
             return transaction.append(dataset, ledger.rejection_log(documents, settings.run_time))
-        return transaction.append(dataset, ledger.rejection_notices(review.findings.errors_of(documents), settings))
+        return transaction.append(dataset, ledger.rejection_notices(review.findings_of(documents).errors(), settings))
 
     return in_parallel(review.scratch.spark, write, ["error_ledger", "run_log", "outbox"])["error_ledger"]
 

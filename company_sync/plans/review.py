@@ -60,7 +60,7 @@ class Review:
     @shared_property
     def deliveries(self) -> DataFrame:
         """The customers and address codes that the pending documents are delivered to."""
-        return self.scratch.keep(parties.deliveries(self.headers, self.source), "deliveries")
+        return parties.deliveries(self.headers, self.source)
 
     @shared_property
     def customer_matches(self) -> DataFrame:
@@ -72,22 +72,14 @@ class Review:
         """The destination's customer for each pending document that has one."""
         return parties.resolved_customers(*self.prepare("headers", "customer_matches"))
 
-    @shared_property
-    def line_findings(self) -> DataFrame:
-        """The articles and warehouses that each pending document lacks."""
-        return self.scratch.keep(validation.line_findings(self.lines, self.destination), "line_findings")
-
-    @shared_property
-    def party_findings(self) -> validation.PartyFindings:
-        """What is wrong with the customers and addresses of the pending documents."""
-        delivered, matches = self.prepare("deliveries", "customer_matches")
-        findings = self.scratch.keep(validation.party_findings(delivered, matches, self.destination), "party_findings")
-        return validation.PartyFindings(findings, delivered, self.destination)
-
     @shared_property
     def findings(self) -> validation.Findings:
-        """The outcome of all checks."""
-        return validation.Findings(*self.prepare("line_findings", "party_findings"))
+        """Why the pending documents fail."""
+        return self._explain(self.prepare("headers", "customer_matches")[0])
+
+    def findings_of(self, documents: DataFrame) -> validation.Findings:
+        """Why some of the pending documents, given by their distinct keys, fail."""
+        return self._explain(self.headers.join(documents, DOCUMENT_KEY, "left_semi"))
 
     @property
     def verdicts(self) -> DataFrame:
@@ -125,11 +117,25 @@ class Review:
 
     @shared_property
     def _counted_verdicts(self) -> tuple[DataFrame, Row]:
+        lines, deliverable = self.prepare("lines", "_deliverable_parties")
+        failing = validation.failing_documents(lines, self.deliveries, deliverable, self.destination)
         checked = (
-            union_all([self.findings.failed_checks(), self.documents])
+            union_all([self.documents, failing.withColumn("failed", F.lit(True))])
             .groupBy(*DOCUMENT_KEY)
-            .agg(F.min("order_book").alias("order_book"), F.count("error_code").alias("n_failed"))
+            .agg(F.min("order_book").alias("order_book"), F.count("failed").alias("n_failed"))
         )
         verdicts = validation.with_verdict(checked, F.col("n_failed") > 0, self.destination["error_ledger"])
         counts = F.struct(*(F.count_if(F.col("verdict") == name).alias(name) for name in validation.VERDICTS))
         return self.scratch.keep_measured(verdicts.select(*DOCUMENT_KEY, "order_book", "verdict"), "verdicts", counts)
+
+    @shared_property
+    def _deliverable_parties(self) -> DataFrame:
+        return self.scratch.keep(validation.deliverable_parties(self.source, self.destination), "deliverable_parties")
+
+    def _explain(self, headers: DataFrame) -> validation.Findings:
+        delivered = parties.deliveries(headers, self.source).distinct()
+        of_parties = validation.party_findings(delivered, self.customer_matches, self.destination)
+        return validation.Findings(
+            validation.line_findings(detection.document_lines(self.source, headers), self.destination),
+            validation.PartyFindings(self.scratch.keep(of_parties, "party_findings"), delivered, self.destination),
+        )

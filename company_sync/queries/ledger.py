@@ -33,7 +33,8 @@ def rejection_log(spark: SparkSession, folder: str, settings: SyncSettings = TRI
 def error_digest(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The outbox rows that tell each recipient why a note was newly rejected. No mail is sent."""
     trial = Trial(spark, folder, settings)
-    notices = ledger.rejection_notices(trial.plan.findings.errors_of(rejections.new_rejections(trial.plan)), settings)
+    errors = trial.plan.findings_of(rejections.new_rejections(trial.plan)).errors()
+    notices = ledger.rejection_notices(errors, settings)
     with trial.store.transaction() as transaction:
         return transaction.append("outbox", notices).rows.drop("run_time")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators import detection, parties
+from company_sync.operators.validation import line_findings
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
 from company_sync.settings import SyncSettings
 
@@ -18,25 +19,27 @@ def pending_documents(spark: SparkSession, folder: str, settings: SyncSettings =
 
 def missing_articles(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The articles on each pending note that the destination doesn't know."""
-    findings = Trial(spark, folder, settings).plan.line_findings
+    plan = Trial(spark, folder, settings).plan
+    findings = line_findings(plan.lines, plan.destination)
     return findings.where("error_code = 'article'").selectExpr(*DOCUMENT_KEY, "item AS cod_articu")
 
 
 def missing_warehouses(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The warehouses on each pending note that the destination doesn't know."""
-    findings = Trial(spark, folder, settings).plan.line_findings
+    plan = Trial(spark, folder, settings).plan
+    findings = line_findings(plan.lines, plan.destination)
     return findings.where("error_code = 'warehouse'").selectExpr(*DOCUMENT_KEY, "item AS cod_deposi")
 
 
 def missing_customers(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The business names of each pending note's customer that lead to no customer in the destination."""
-    findings = Trial(spark, folder, settings).plan.party_findings.missing_customers()
+    findings = Trial(spark, folder, settings).plan.findings.of_parties.missing_customers()
     return findings.where("error_code = 'customer'").selectExpr(*DOCUMENT_KEY, "item AS razon_soci")
 
 
 def missing_addresses(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The delivery addresses that the destination lacks for the customers matched to each pending note."""
-    return Trial(spark, folder, settings).plan.party_findings.missing_addresses()
+    return Trial(spark, folder, settings).plan.findings.of_parties.missing_addresses()
 
 
 def resolved_customers(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
