@@ -65,7 +65,7 @@ def run_sync(
 
 def sync_databases(source: Database, destination: Database, settings: SyncSettings) -> RunResult:
     """`run_sync` directly between two live databases, with all changes in one database transaction."""
-    destination.create_job_tables()
+    destination.create_tables()
     with Scratch(source.spark) as scratch:
         return run_sync(source.company(scratch), destination, settings)
 

@@ -15,6 +15,11 @@ from company_sync.sources.extracts import DESTINATION_CODE, LEDGER, SOURCE_CODE,
 from company_sync.sources.schemas import ERP_SCHEMAS, STRING
 
 
+def statement_names() -> set[str]:
+    """The names for which there is a `statement`."""
+    return set(_definitions())
+
+
 def statement(name: str) -> str:
     """The file's SELECT, preceded by all that it builds on as common table expressions."""
     definitions = _definitions()

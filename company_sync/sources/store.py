@@ -6,7 +6,8 @@ A transaction writes into a folder of its own and then renames one small manifes
     <root>/versions/0000000007.json          the folders that make up each dataset
 
 Readers follow the latest manifest, so they never see the output of a failed or stopped job. Two
-jobs that started from the same version want the same manifest name, and only one gets it.
+jobs that started from the same version want the same manifest name, and only one gets it; the other
+may follow it only if they have no dataset in common. This needs a file system whose rename is atomic.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from company_sync.concurrency import in_parallel
 from company_sync.operators.joins import update_by_key
 from company_sync.sources.company import Company, ConcurrentRun, Written
 from company_sync.sources.files import SharedPath
@@ -27,6 +29,8 @@ from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import ERP_SCHEMAS, SCHEMAS
 from company_sync.sources.scratch import Scratch, write_table
 
+COMMIT_ATTEMPTS = 10
+
 
 @dataclass
 class Manifest:
@@ -43,6 +47,10 @@ class Manifest:
     replaced: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def differences(self, other: Manifest) -> set[str]:
+        """The datasets whose folders aren't the same in both versions."""
+        return {name for name in self.parts | other.parts if self.parts.get(name) != other.parts.get(name)}
+
 
 class Store:
     """A destination kept in Parquet: the rows of `base` plus all that was published under `root`."""
@@ -68,6 +76,16 @@ class Store:
             raise
         transaction.commit()
 
+    def compact(self, max_parts: int = 1) -> list[str]:
+        """Merge the folders of each dataset to which polls have added more than `max_parts`; name those.
+
+        The old folders stay, since readers of earlier versions may still be using them.
+        """
+        with self.transaction() as transaction:
+            crowded = [name for name, parts in transaction.before.manifest.parts.items() if len(parts) > max_parts]
+            in_parallel(self.spark, transaction.compact, crowded)
+        return crowded
+
 
 class Snapshot(Company):
     """The datasets of one published version."""
@@ -75,15 +93,18 @@ class Snapshot(Company):
     def __init__(self, store: Store, manifest: Manifest):
         super().__init__(store.root, self._whole)
         self.manifest = manifest
+        self.opened: set[str] = set()
         self._store = store
 
     def published(self, dataset: str) -> DataFrame:
         """Only the rows that jobs have published, without those of the base company."""
+        self.opened.add(dataset)
         spark, schema = self._store.spark, SCHEMAS[dataset]
         paths = [f"{self._store.root}/{part}" for part in self.manifest.parts.get(dataset, [])]
         return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, schema).limit(0)
 
     def _whole(self, dataset: str) -> DataFrame:
+        self.opened.add(dataset)
         base = self._store.base
         if base is None or dataset not in ERP_SCHEMAS or dataset in self.manifest.replaced:
             return self.published(dataset)
@@ -104,6 +125,7 @@ class StoreTransaction:
         self._store = store
         self._folder = Scratch(store.spark, f"{store.root}/data")
         self._next = copy.deepcopy(self.before.manifest)
+        self._claimed: dict[str, int] = {}
 
     def append(self, dataset: str, rows: DataFrame) -> Written:
         """Add rows to a dataset."""
@@ -129,26 +151,42 @@ class StoreTransaction:
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Note that this transaction publishes a micro-batch; false if that was done before."""
-        if batch_id <= self._next.batches.get(stream, -1):
+        if batch_id <= self.before.manifest.batches.get(stream, -1):
             return False
-        self._next.batches[stream] = batch_id
+        self._claimed[stream] = batch_id
         return True
 
     def commit(self) -> None:
         """Make the writes visible. A transaction that changed nothing adds no version."""
-        if self._next == self.before.manifest:
+        if self._next == self.before.manifest and not self._claimed:
             return
-        spark = self._store.spark
-        self._next.version += 1
-        draft = SharedPath(spark, self._folder.new_path("manifest"))
-        draft.write_text(json.dumps(asdict(self._next), indent=1, sort_keys=True))
-        if not draft.move_if_free(SharedPath(spark, f"{self._store.root}/versions/{self._next.version:010d}.json")):
-            raise ConcurrentRun(f"another job published version {self._next.version} of {self._store.root}")
+        latest = self.before.manifest
+        for _ in range(COMMIT_ATTEMPTS):
+            if self._publish_after(latest):
+                return
+            latest = self._store.snapshot().manifest
+        raise OSError(f"could not add a version to {self._store.root}")
 
     def rollback(self) -> None:
         """Remove what this transaction wrote."""
         self._folder.discard()
 
+    def _publish_after(self, latest: Manifest) -> bool:
+        """Try to publish this transaction's changes as the version that follows `latest`."""
+        spark, root = self._store.spark, self._store.root
+        changed = self._next.differences(self.before.manifest)
+        if contested := latest.differences(self.before.manifest) & (changed | self.before.opened):
+            raise ConcurrentRun(f"another job changed {', '.join(sorted(contested))} in {root} meanwhile")
+        manifest = Manifest(
+            version=latest.version + 1,
+            parts=latest.parts | {name: self._next.parts[name] for name in changed},
+            replaced=sorted({*latest.replaced, *self._next.replaced}),
+            batches=latest.batches | self._claimed,
+        )
+        draft = SharedPath(spark, self._folder.new_path("manifest"))
+        draft.write_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))
+        return draft.move_if_free(SharedPath(spark, f"{root}/versions/{manifest.version:010d}.json"))
+
     def _overwrite(self, dataset: str, rows: DataFrame, count: Column) -> Written:
         written, part = self._write(dataset, rows, count)
         self._next.parts[dataset] = [part]
