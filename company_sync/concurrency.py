@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,11 +26,18 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     return {item: future.result() for item, future in futures.items()}
 
 
-class shared_property(cached_property):
-    """A cached property that is computed once even if several threads ask for it together."""
+def shared_property(compute: Callable[[Any], Result]) -> property:
+    """A property that is computed once, even if several threads ask for it together or it fails."""
 
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+    @wraps(compute)
+    def outcome(instance: Any) -> Result:
+        mine: Future[Result] = Future()
+        shared = vars(instance).setdefault(f"_outcome_of_{compute.__name__}", mine)
+        if shared is mine:
+            try:
+                mine.set_result(compute(instance))
+            except BaseException as error:
+                mine.set_exception(error)
+        return shared.result()
+
+    return property(outcome)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,14 +120,16 @@ def _with_company(table: str, rows: DataFrame) -> DataFrame:
 
 def _dataset_rows(rows: DataFrame, dataset: str, code: str | None) -> DataFrame:
     columns = trimmed_columns(ERP_SCHEMAS[dataset])
-    if has_kinds(TABLE_OF[dataset]):
-        rows = rows.where(_is_tagged("kind", dataset))
+    conditions = [_is_tagged("kind", dataset)] if has_kinds(TABLE_OF[dataset]) else []
     if code is None:
-        return rows.selectExpr("rtrim(empresa) AS empresa", *columns)
-    return rows.where(_is_tagged("empresa", code)).selectExpr(*columns)
+        columns.insert(0, "rtrim(empresa) AS empresa")
+    else:
+        conditions.append(_is_tagged("empresa", code))
+    return (rows.where(" AND ".join(conditions)) if conditions else rows).selectExpr(*columns)
 
 
-def _is_tagged(column: str, tag: str) -> Column:
-    """Compare without trailing spaces; the prefix test is the part that Parquet can prune by."""
-    value = F.col(column)
-    return value.startswith(tag) & ((value == tag) | (F.rtrim(value) == tag))
+def _is_tagged(column: str, tag: str) -> str:
+    """Compare without trailing spaces. Parquet can prune by the prefix test, and few values need the trim."""
+    if not re.fullmatch(r"\w+", tag):
+        raise ValueError(f"{tag!r} is no valid value of {column}")
+    return f"startswith({column}, '{tag}') AND ({column} = '{tag}' OR rtrim({column}) = '{tag}')"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from company_sync import Scratch, build_session
+from tests.support import CLUSTER_LIKE
 from tests.tangle import tangled_companies
 
 
@@ -73,5 +74,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan small inputs as if they were large: nothing is broadcast, and partitions stay apart."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(CLUSTER_LIKE)

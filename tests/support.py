@@ -10,9 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from company_sync.concurrency import in_parallel
 from company_sync.sources.extracts import TABLE_DATASETS, table_schema
 from company_sync.sources.schemas import DECIMAL, ERP_SCHEMAS
 
+# Plan small inputs as if they were large: nothing is broadcast, and partitions stay apart.
+CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 class Companies:
     """The rows of the source 'B' and the destination 'A'. All names and codes are made up for the tests."""
@@ -47,8 +51,8 @@ class Companies:
         self.add("B", "doc_line", id_sta20=number, **key, **line)
         return self.link(number) if linked else self
 
-    def link(self, number):
-        return self.add("B", "delivery_link", talon_ped=105, nro_pedido="P1", n_rengl_s=1, **internal_key(number))
+    def link(self, number, book=105):
+        return self.add("B", "delivery_link", talon_ped=book, nro_pedido="P1", n_rengl_s=1, **internal_key(number))
 
     def trimmed(self, company):
         """One company's rows by dataset, as the library reads them."""
@@ -104,3 +108,8 @@ def assert_matches_sql(result, sql, folder):
     assert result.columns == columns
     assert bag(result) == bag(rows)
     return len(rows)
+
+
+def contents(company, datasets):
+    """The rows of several datasets, each as a `bag`."""
+    return in_parallel(company[datasets[0]].sparkSession, lambda dataset: bag(company[dataset]), datasets)

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns exactly what the SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from company_sync.cli import QUERIES
 from company_sync.queries.statements import statement, statement_names
-from tests.support import Companies, assert_matches_sql
+from tests.support import CLUSTER_LIKE, Companies, assert_matches_sql
 
 STATED = sorted(set(QUERIES) & statement_names())
 
@@ -21,18 +23,48 @@ BROAD = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_on_tangled_rows(spark, tangle_folder, name):
-    assert assert_matches_sql(QUERIES[name](spark, tangle_folder), statement(name), tangle_folder) > 0
+def run_selected(request, spark, folder):
+    """Run the queries of a class's selected tests a few at a time; each alone leaves most cores idle."""
+
+    def check(name):
+        return assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="class")
+def on_tangled_rows(request, spark, tangle_folder):
+    return run_selected(request, spark, tangle_folder)
+
+
+@pytest.fixture(scope="class")
+def on_samples_without_broadcasts(request, spark, samples):
+    session = spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        session.conf.set(key, value)
+    return run_selected(request, session, str(samples / "sf0.001"))
+
+
+@pytest.fixture(scope="class")
+def on_empty_extracts(request, spark, tmp_path_factory):
+    return run_selected(request, spark, Companies().write(tmp_path_factory.mktemp("empty")))
+
+
+class TestTangledRows:
+    @pytest.mark.parametrize("name", STATED)
+    def test_equals_sql(self, on_tangled_rows, name):
+        assert on_tangled_rows[name].result() > 0
 
 
-@pytest.mark.parametrize("name", BROAD)
-def test_query_on_samples_without_broadcasts(spark, samples, like_a_cluster, name):
-    folder = str(samples / "sf0.001")
-    assert assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder) > 0
+class TestSamplesWithoutBroadcasts:
+    @pytest.mark.parametrize("name", BROAD)
+    def test_equals_sql(self, on_samples_without_broadcasts, name):
+        assert on_samples_without_broadcasts[name].result() > 0
 
 
-@pytest.mark.parametrize("name", BROAD)
-def test_query_on_empty_extracts(spark, tmp_path, name):
-    folder = Companies().write(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+class TestEmptyExtracts:
+    @pytest.mark.parametrize("name", BROAD)
+    def test_equals_sql(self, on_empty_extracts, name):
+        on_empty_extracts[name].result()
