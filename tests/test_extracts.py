@@ -15,10 +15,10 @@ from tests.support import Companies, bag, contents, write_rows
 
 def test_only_trailing_spaces_are_removed(spark, tmp_path):
     companies = Companies()
-    for code in ("01  ", " 01", "01\t", "01 ", " ", None):
+    for code in ("01  ", " 01", "01\t", "01\u00a0", " ", None):
         companies.add("A ", "warehouse", cod_sucurs=code).add("AB", "warehouse", cod_sucurs="other company")
     warehouses = Extracts(spark, companies.write(tmp_path)).company("A")["warehouse"]
-    assert bag(warehouses) == bag((code,) for code in ("01", " 01", "01\t", "01 ", "", None))
+    assert bag(warehouses) == bag((code,) for code in ("01", " 01", "01\t", "01\u00a0", "", None))
 
 
 def test_load_keeps_every_row_and_value(spark, tangle, tangle_folder, tmp_path):

@@ -101,7 +101,7 @@ def test_folding_equals_unicode_decomposition(spark):
 
 
 def test_words_are_split_at_any_space(spark):
-    words = spark.range(1).select(folded_words(F.lit(" Ñandú  D'Oro & Hnos.\tS.R.L."))).first()[0]
+    words = spark.range(1).select(folded_words(F.lit(" Ñandú  D'Oro\u00a0& Hnos.\tS.R.L."))).first()[0]
     assert words == ["nandu", "doro", "hnos", "srl"]
 
 
