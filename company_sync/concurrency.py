@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import wraps
+from functools import partial, wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,16 +14,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Call `work` for each of a handful of items, each from its own thread.
+def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Call a handful of tasks, each from its own thread, and return their results in order.
 
     A failure is raised only after every call has ended, so nothing is still writing when the
     caller cleans up. The threads inherit the caller's job group and can be cancelled with it.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
-    return {item: future.result() for item, future in futures.items()}
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]
+
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """Map each item to the result of `work` for it, computed `side_by_side`."""
+    return dict(zip(items, side_by_side(spark, *(partial(work, item) for item in items))))
 
 
 def shared_property(compute: Callable[[Any], Result]) -> property:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from company_sync.concurrency import side_by_side
 from company_sync.functions.text import folded, folded_words
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators.detection import notes
@@ -31,16 +32,18 @@ NEIGHBOURHOOD = 1000
 WEIGHTS_SCHEMA = schema((STRING, "feature"), (DOUBLE, "weight"))
 
 
-def spelling_suggestions(source: Company, destination: Company) -> DataFrame:
+def spelling_suggestions(source: Company, destination: Company, scratch: Scratch) -> DataFrame:
     """Each unmatched ``b_name`` with every ``a_name`` at most two edits away once both are folded."""
-
-    def spellings(customers: DataFrame, name: str, form: str) -> DataFrame:
-        names = customers.select(F.col("razon_soci").alias(name)).distinct()
-        return names.withColumn(form, folded(F.col(name))).where(F.col(form) != "")
-
-    unmatched = spellings(lacking(source["customer"], destination["customer"], ["razon_soci"]), "b_name", "probe")
-    known = spellings(destination["customer"], "a_name", "target")
-    close = near_spellings(unmatched.select("probe").distinct(), known.select("target").distinct())
+    names = (
+        union_all([source["customer"], destination["customer"].withColumn("known", F.lit(True))])
+        .groupBy("razon_soci")
+        .agg((F.count("known") > 0).alias("known"))
+        .withColumn("form", folded(F.col("razon_soci")))
+    )
+    names = scratch.keep(names, "folded_names").where("form != ''")
+    unmatched = names.where("NOT known").selectExpr("razon_soci AS b_name", "form AS probe")
+    known = names.where("known").selectExpr("razon_soci AS a_name", "form AS target")
+    close = near_spellings(unmatched, known)
     return unmatched.join(close, "probe").join(known, "target").select("b_name", "a_name", "distance")
 
 
@@ -175,7 +178,7 @@ def propose_partners(customers: DataFrame, names: CustomerNames, model: MatchMod
     customers = scratch.keep(customers.join(names.source, "b_cod_client", "left"), "unmatched")
     probes = with_forms(customers.select("b").dropna().distinct(), "b", "probe")
     targets = with_forms(first_by(names.destination, ["a"], ["a_cod_client"]), "a", "target")
-    close = near_spellings(probes.select("probe").distinct(), targets.select("target").distinct())
+    close = near_spellings(probes, targets)
     scored = probes.join(close, "probe").join(targets, "target").withColumn("doubt", -model.score())
 
     choice = ["doubt", "a_cod_client"]
@@ -209,11 +212,14 @@ def match_customers(
 
     The model goes to ``<folder>/model`` and its hit rate on the withheld pairs to ``<folder>/report``.
     """
-    names = CustomerNames(source, destination, scratch)
-    pairs = scratch.keep(known_pairs(source, destination, settings), "known_pairs")
+    names, pairs, unmatched = side_by_side(
+        scratch.spark,
+        lambda: CustomerNames(source, destination, scratch),
+        lambda: scratch.keep(known_pairs(source, destination, settings), "known_pairs"),
+        lambda: scratch.keep(unmatched_customers(source, destination), "unmatched"),
+    )
     model = MatchModel.fit(pairs.where(~is_withheld()), names, scratch)
     model.save(scratch.spark, f"{folder}/model")
-    proposals = propose_partners(unmatched_customers(source, destination), names, model, scratch)
-    proposals = scratch.keep(proposals, "proposals")
+    proposals = scratch.keep(propose_partners(unmatched, names, model, scratch), "proposals")
     hit_rate(proposals, pairs.where(is_withheld()), destination).write.parquet(f"{folder}/report")
     return proposals

@@ -10,20 +10,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from company_sync.functions.quantities import is_exit, or_zero, total
-from company_sync.operators.joins import first_by
 from company_sync.sources.scratch import Scratch, write_table
 
 # Each month counts this much less than the next towards the rate of exits.
 MONTHLY_DECAY = 0.8
 BACKTEST_MONTHS = 3
-FACTORS = [step / 20 for step in range(41)]
+MAX_FACTOR = 3.0
 
 # Sums of this type don't depend on the order of their terms, so the same input gives the same model.
-EXACT = "decimal(28,9)"
+EXACT = "decimal(38,9)"
 
 
 def monthly_exits(lines: DataFrame, month: date) -> DataFrame:
@@ -44,10 +43,18 @@ def monthly_exits(lines: DataFrame, month: date) -> DataFrame:
 def fit_outflow(monthly: DataFrame) -> DataFrame:
     """The model: each article's ``level`` and ``factor``. Only the months before the target count."""
     history = monthly.where("months_ago > 0")
-    trials = _levels(history, list(range(1, BACKTEST_MONTHS + 1))).withColumn("factor", F.explode(F.lit(FACTORS)))
-    error = F.abs(F.col("factor") * F.col("level") - F.col("outcome")).cast(EXACT)
-    errors = trials.groupBy("band", "factor").agg(F.sum(error).alias("error"))
-    factors = first_by(errors, ["band"], ["error", "factor"])
+    trials = _levels(history, list(range(1, BACKTEST_MONTHS + 1))).where("level > 0")
+    # The factor with the least absolute error is the median of outcome / level, weighted by level.
+    ratio = F.round(F.least(F.col("outcome") / F.col("level"), F.lit(MAX_FACTOR)), 2)
+    band = Window.partitionBy("band")
+    factors = (
+        trials.groupBy("band", ratio.alias("factor"))
+        .agg(F.sum(F.col("level").cast(EXACT)).alias("weight"))
+        .withColumn("past_half", 2 * F.sum("weight").over(band.orderBy("factor")) >= F.sum("weight").over(band))
+        .where("past_half")
+        .groupBy("band")
+        .agg(F.min("factor").alias("factor"))
+    )
     # A band is a power of two, so there are fewer than a hundred of them.
     return (
         _levels(history, [0])

@@ -25,13 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
-def picked_by(history: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+def picked_by(history: DataFrame, selection: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large `history` to a stored `selection` that is unique in `keys` and matches little of it.
 
     A small selection is broadcast. For a larger one Spark drops most of the history at the scan, by a
     Bloom filter, but only if the selection is filtered by a comparison; so it gets one that all pass.
     """
-    return history.join(selection.where(f"length({keys[-1]}) >= 0"), list(keys))
+    return history.join(selection.where(f"length({keys[-1]}) >= 0"), list(keys), how)
 
 
 def having(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,6 +50,14 @@ def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str
     return lookup(rows, found, keys, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def left_over(picked: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `lacking`, for rows that a join has just picked from a large table.
+
+    Spark would move an anti-join below that join, and shuffle the whole table for it.
+    """
+    return flag_found(picked, other, keys, "found").where("NOT found").drop("found")
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that sorts first by them.
 

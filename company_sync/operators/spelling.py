@@ -27,8 +27,7 @@ GROWTHS = [
 def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Every ``probe`` and ``target`` within `MAX_DISTANCE` of each other, with their ``distance``.
 
-    The frames have one string column each, named so, without repeats. A probe needs thirteen times
-    as many join keys as a target, so `probes` should be the smaller side.
+    A probe needs thirteen times as many join keys as a target, so `probes` should be the smaller side.
     """
     return (
         _signatures(probes, "probe", GROWTHS)
@@ -40,7 +39,7 @@ def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _signatures(strings: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Each string with a hash of what is left around any two segments that grew by any of `growths`."""
+    """Each distinct string with a hash of what is left around any two segments that grew by any of `growths`."""
     edits = ", ".join(
         f"struct({first}, {second}, {first_growth}, {first_growth + second_growth})"
         for (first, second), (first_growth, second_growth) in product(combinations(range(SEGMENTS), 2), growths)
@@ -61,9 +60,12 @@ def _signatures(strings: DataFrame, column: str, growths: list[tuple[int, int]])
         segments(first + 1, second, first_growth),
         segments(second + 1, F.lit(SEGMENTS), growth),
     )
-    # Spark takes the exploded rows to be as small as the strings, so it is told not to broadcast them.
+    # Spark takes the exploded rows to be as small as the strings: it would use few tasks, and broadcast.
     return (
-        strings.selectExpr(column, f"inline(array({edits})) AS (first, second, first_growth, growth)")
+        strings.select(column)
+        .distinct()
+        .repartition(int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+        .selectExpr(column, f"inline(array({edits})) AS (first, second, first_growth, growth)")
         .select(column, signature.alias("signature"))
         .hint("merge")
     )

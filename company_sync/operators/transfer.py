@@ -25,7 +25,7 @@ from company_sync.keys import (
     SERIAL_KEY,
     SOURCE_KEY,
 )
-from company_sync.operators.joins import first_by, flag_found, having, lacking, lookup, picked_by
+from company_sync.operators.joins import first_by, flag_found, having, lacking, left_over, lookup, picked_by
 from company_sync.operators.validation import flag_known_masters
 from company_sync.sources.company import Company
 from company_sync.sources.schemas import columns_of
@@ -135,7 +135,7 @@ def new_order_links(source: Company, destination: Company, imports: DataFrame) -
     numbers = first_by(imports, DOCUMENT_NUMBER, ["id_sta14", "cod_client"])
     rows = lookup(source["order_doc_link"].drop("cod_client"), numbers, DOCUMENT_NUMBER)
     present = having(destination["order_doc_link"], imports, DOCUMENT_NUMBER)
-    return lacking(rows, present, [*DOCUMENT_NUMBER, *ORDER_KEY]).selectExpr(*columns_of("order_doc_link"))
+    return left_over(rows, present, [*DOCUMENT_NUMBER, *ORDER_KEY]).selectExpr(*columns_of("order_doc_link"))
 
 
 def reached_orders(source: Company, key_map: DataFrame) -> DataFrame:
@@ -169,12 +169,12 @@ def new_order_texts(source: Company, destination: Company, orders: DataFrame) ->
 
 def _absent(dataset: str, rows: DataFrame, destination: Company, guard: Sequence[str], parents: DataFrame) -> DataFrame:
     """The `rows`, all under the `parents`, that pass the dataset's guard."""
-    return lacking(rows, _under(destination[dataset], parents), guard).selectExpr(*columns_of(dataset))
+    return left_over(rows, _under(destination[dataset], parents), guard).selectExpr(*columns_of(dataset))
 
 
 def _under(existing: DataFrame, parents: DataFrame) -> DataFrame:
     """The destination's rows under some distinct keys: all of its history that a guard needs to see."""
-    return picked_by(existing, parents, parents.columns)
+    return picked_by(existing, parents, parents.columns, "left_semi")
 
 
 def _by_source_key(rows: DataFrame) -> DataFrame:

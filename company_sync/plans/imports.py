@@ -89,12 +89,14 @@ class ImportPlan(Review):
 
         Summing the history rather than adding the new lines also repairs drift in these articles.
         """
+        if table == balances.LOT_STOCK:
+            self.prepare("_offered_lines", "_offered_lot_lines")
         offered = self._offered_lines
         lines = self.destination["doc_line"].select(*MOVEMENT).unionByName(self.movements.select(*MOVEMENT))
         if table == balances.STOCK:
             return having(balances.stock_balances(lines), offered, ["cod_articu"])
-        lot_lines = self.destination["lot_line"].unionByName(self._lot_lines)
-        return having(balances.lot_balances(lot_lines, balances.line_directions(lines)), offered, ["cod_articu"])
+        lot_lines = having(self.destination["lot_line"].unionByName(self._lot_lines), offered, ["cod_articu"])
+        return balances.lot_balances(lot_lines, balances.line_directions(lines))
 
     @shared_property
     def _resolved_parties(self) -> DataFrame:

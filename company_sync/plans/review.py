@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from company_sync.concurrency import in_parallel, shared_property
+from company_sync.concurrency import shared_property, side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators import detection, parties, validation
@@ -113,7 +115,7 @@ class Review:
 
     def prepare(self, *steps: str) -> list:
         """Compute the named steps side by side, and return them."""
-        return list(in_parallel(self.scratch.spark, lambda step: getattr(self, step), steps).values())
+        return side_by_side(self.scratch.spark, *(partial(getattr, self, step) for step in steps))
 
     @shared_property
     def _counted_verdicts(self) -> tuple[DataFrame, Row]:

@@ -14,7 +14,7 @@ from company_sync.settings import SyncSettings
 def customer_match_suggestions(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The destination's names that differ only in spelling from a source name without a match."""
     trial = Trial(spark, folder, settings)
-    return customers.spelling_suggestions(trial.source, trial.destination)
+    return customers.spelling_suggestions(trial.source, trial.destination, trial.scratch)
 
 
 def customer_match_model(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:

@@ -10,7 +10,7 @@ from company_sync.functions.times import age_in_days, day_of
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, ORDER_KEY
 from company_sync.operators import detection
 from company_sync.operators.graphs import connected_groups
-from company_sync.operators.joins import flag_found, lacking, lookup, union_all
+from company_sync.operators.joins import flag_found, left_over, lookup, picked_by, union_all
 from company_sync.operators.sequences import numbered
 from company_sync.operators.validation import ERROR_CODES, error_rank
 from company_sync.plans.review import Review
@@ -159,7 +159,7 @@ def dependency_groups(review: Review) -> DataFrame:
     same_number = lookup(documents, linked_firsts, DOCUMENT_NUMBER).select("node", "neighbour")
 
     headers = lookup(review.headers, documents, DOCUMENT_KEY).select(*INTERNAL_KEY, "node")
-    lot_uses = lacking(source["lot_line"].join(headers, INTERNAL_KEY), review.destination["lot"], ["n_partida"])
+    lot_uses = left_over(picked_by(source["lot_line"], headers, INTERNAL_KEY), review.destination["lot"], ["n_partida"])
     lot_uses = review.scratch.keep(lot_uses.select("node", "n_partida"), "lot_uses")
 
     edges = union_all([same_number, _to_first_user(order_uses, ORDER_KEY), _to_first_user(lot_uses, ["n_partida"])])

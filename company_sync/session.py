@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**25),
+    # Write the few companies of a table side by side instead of sorting its wide rows by company.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Most groups here are documents or lines, far too many for the small first-level hash map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
