@@ -96,11 +96,6 @@ def load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_extracts(Extracts(spark, arguments.extracts), arguments.target)
 
 
-def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Merge the small folders that many polls have left in the store."""
-    print(json.dumps(Store(spark, arguments.store).compact(arguments.max_parts)))
-
-
 def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--order-book", type=int, action="append", required=True, help="may be given several times")
@@ -144,9 +139,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add(load)
     options.add_argument("--extracts", required=True)
     options.add_argument("--target", required=True, help="a new folder")
-    options = add(compact)
-    options.add_argument("--store", required=True)
-    options.add_argument("--max-parts", type=int, default=32, help="leave datasets with this many folders or fewer")
     return parser
 
 

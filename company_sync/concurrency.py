@@ -30,18 +30,23 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Coll
     return dict(zip(items, side_by_side(spark, *(partial(work, item) for item in items))))
 
 
+def once(outcomes: dict[str, Any], key: str, compute: Callable[[], Result]) -> Result:
+    """Compute the outcome for a key a single time, even if several threads ask together or it fails."""
+    mine: Future[Result] = Future()
+    shared = outcomes.setdefault(key, mine)
+    if shared is mine:
+        try:
+            mine.set_result(compute())
+        except BaseException as error:
+            mine.set_exception(error)
+    return shared.result()
+
+
 def shared_property(compute: Callable[[Any], Result]) -> property:
-    """A property that is computed once, even if several threads ask for it together or it fails."""
+    """A property that is computed `once` per instance."""
 
     @wraps(compute)
     def outcome(instance: Any) -> Result:
-        mine: Future[Result] = Future()
-        shared = vars(instance).setdefault(f"_outcome_of_{compute.__name__}", mine)
-        if shared is mine:
-            try:
-                mine.set_result(compute(instance))
-            except BaseException as error:
-                mine.set_exception(error)
-        return shared.result()
+        return once(vars(instance), f"_outcome_of_{compute.__name__}", partial(compute, instance))
 
     return property(outcome)

@@ -5,25 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from company_sync.concurrency import once
+
 
 class ConcurrentRun(RuntimeError):
     """Another job changed the destination after this one had read it."""
 
 
 class Company:
-    """One company's datasets by name, as in ``company["doc_line"]``; each is opened on first use."""
+    """One company's datasets by name, as in ``company["doc_line"]``; each is opened once, on first use."""
 
     def __init__(self, name: str, read: Callable[[str], DataFrame]):
         self.name = name
-        self._read = cache(read)
+        self._read = read
+        self._outcomes: dict[str, object] = {}
 
     def __getitem__(self, dataset: str) -> DataFrame:
-        return self._read(dataset)
+        return once(self._outcomes, dataset, lambda: self._read(dataset))
 
 
 @dataclass(frozen=True)

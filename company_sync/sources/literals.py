@@ -15,6 +15,9 @@ def literal_rows(spark: SparkSession, schema: T.StructType, rows: Iterable[Mappi
 
     Unlike ``createDataFrame``, this needs no Python workers on the executors.
     """
-    text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
+    rows = list(rows)
+    text = json.dumps(rows, default=lambda moment: moment.isoformat())
     parsed = F.from_json(F.lit(text), T.ArrayType(schema), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    frame = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    # The limit tells the optimiser that there are no rows, so that it drops them from joins and unions.
+    return frame if rows else frame.limit(0)

@@ -2,8 +2,8 @@
 
 A transaction writes into a folder of its own and then renames one small manifest into place::
 
-    <root>/data/job-<id>/<dataset>-<id>/     rows written by one transaction
-    <root>/versions/0000000007.json          the folders that make up each dataset
+    <root>/data/job-<id>/<dataset>-<id>/     a part: rows written by one transaction
+    <root>/versions/0000000007.json          the parts that make up each dataset
 
 Readers follow the latest manifest, so they never see the output of a failed or stopped job. Two
 jobs that started from the same version want the same manifest name, and only one gets it; the other
@@ -12,16 +12,14 @@ may follow it only if they have no dataset in common. This needs a file system w
 
 from __future__ import annotations
 
-import copy
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from company_sync.concurrency import in_parallel
 from company_sync.operators.joins import update_by_key
 from company_sync.sources.company import Company, ConcurrentRun, Written
 from company_sync.sources.files import SharedPath
@@ -34,31 +32,45 @@ COMMIT_ATTEMPTS = 10
 
 @dataclass
 class Manifest:
-    """One published version.
+    """One published version, or the changes that a transaction makes to one.
 
     Attributes:
-        parts: The folders of each dataset, relative to the store's root.
+        parts: Per dataset, its folders relative to the store's root, with their numbers of rows.
         replaced: The datasets whose rows in the base company no longer count.
         batches: The last micro-batch that each stream has published.
     """
 
     version: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
     replaced: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def differences(self, other: Manifest) -> set[str]:
-        """The datasets whose folders aren't the same in both versions."""
-        return {name for name in self.parts | other.parts if self.parts.get(name) != other.parts.get(name)}
+    def followed_by(self, changes: Manifest) -> Manifest:
+        """The next version."""
+        replaced = sorted({*self.replaced, *changes.replaced})
+        return Manifest(self.version + 1, self.parts | changes.parts, replaced, self.batches | changes.batches)
 
 
 class Store:
-    """A destination kept in Parquet: the rows of `base` plus all that was published under `root`."""
+    """A destination kept in Parquet: the rows of `base` plus all that was published under `root`.
 
-    def __init__(self, spark: SparkSession, root: str, base: Company | None = None):
+    Every poll adds parts. Once a dataset has more than `max_small_parts` with fewer than
+    `small_part_rows` rows each, the transaction that appends to it merges them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Company | None = None,
+        max_small_parts: int = 24,
+        small_part_rows: int = 10_000_000,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
+        self.max_small_parts = max_small_parts
+        self.small_part_rows = small_part_rows
 
     def snapshot(self) -> Snapshot:
         """The latest version. It stays the same whatever is published afterwards."""
@@ -76,15 +88,10 @@ class Store:
             raise
         transaction.commit()
 
-    def compact(self, max_parts: int = 1) -> list[str]:
-        """Merge the folders of each dataset to which polls have added more than `max_parts`; name those.
-
-        The old folders stay, since readers of earlier versions may still be using them.
-        """
-        with self.transaction() as transaction:
-            crowded = [name for name, parts in transaction.before.manifest.parts.items() if len(parts) > max_parts]
-            in_parallel(self.spark, transaction.compact, crowded)
-        return crowded
+    def read_parts(self, dataset: str, parts: Iterable[str]) -> DataFrame:
+        """The rows in some parts of a dataset, with its declared columns."""
+        schema, paths = SCHEMAS[dataset], [f"{self.root}/{part}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, schema)
 
 
 class Snapshot(Company):
@@ -99,16 +106,14 @@ class Snapshot(Company):
     def published(self, dataset: str) -> DataFrame:
         """Only the rows that jobs have published, without those of the base company."""
         self.opened.add(dataset)
-        spark, schema = self._store.spark, SCHEMAS[dataset]
-        paths = [f"{self._store.root}/{part}" for part in self.manifest.parts.get(dataset, [])]
-        return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, schema).limit(0)
+        return self._store.read_parts(dataset, self.manifest.parts.get(dataset, {}))
 
     def _whole(self, dataset: str) -> DataFrame:
         self.opened.add(dataset)
         base = self._store.base
         if base is None or dataset not in ERP_SCHEMAS or dataset in self.manifest.replaced:
             return self.published(dataset)
-        if not self.manifest.parts.get(dataset):
+        if dataset not in self.manifest.parts:
             return base[dataset]
         return base[dataset].unionByName(self.published(dataset))
 
@@ -124,81 +129,73 @@ class StoreTransaction:
         self.before = store.snapshot()
         self._store = store
         self._folder = Scratch(store.spark, f"{store.root}/data")
-        self._next = copy.deepcopy(self.before.manifest)
-        self._claimed: dict[str, int] = {}
+        self._changes = Manifest()
 
     def append(self, dataset: str, rows: DataFrame) -> Written:
         """Add rows to a dataset."""
-        written, part = self._write(dataset, rows, F.count("*"))
+        written, part = self._write(dataset, rows)
         if written.count:
-            self._next.parts.setdefault(dataset, []).append(part)
+            earlier = self._changes.parts.get(dataset) or self.before.manifest.parts.get(dataset, {})
+            self._changes.parts[dataset] = self._merge_small(dataset, earlier | part)
         return written
 
     def replace(self, dataset: str, rows: DataFrame) -> Written:
         """Make `rows` the whole content of a dataset."""
-        return self._overwrite(dataset, rows, F.count("*"))
+        return self._overwrite(dataset, rows)
 
     def update(self, dataset: str, values: DataFrame, keys: Sequence[str], column: str) -> Written:
         """Set `column` on the existing rows for which `values`, unique in `keys`, has a value."""
-        rows = update_by_key(self.before[dataset], values, keys, column)
-        return self._overwrite(dataset, rows, F.count_if("updated"))
-
-    def compact(self, dataset: str) -> Written:
-        """Rewrite the many small folders that polls have added to a dataset as one."""
-        written, part = self._write(dataset, self.before.published(dataset).hint("rebalance"), F.count("*"))
-        self._next.parts[dataset] = [part]
-        return written
+        return self._overwrite(dataset, update_by_key(self.before[dataset], values, keys, column), F.col("updated"))
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Note that this transaction publishes a micro-batch; false if that was done before."""
         if batch_id <= self.before.manifest.batches.get(stream, -1):
             return False
-        self._claimed[stream] = batch_id
+        self._changes.batches[stream] = batch_id
         return True
 
     def commit(self) -> None:
         """Make the writes visible. A transaction that changed nothing adds no version."""
-        if self._next == self.before.manifest and not self._claimed:
+        if self._changes == Manifest():
             return
-        latest = self.before.manifest
+        start = latest = self.before.manifest
         for _ in range(COMMIT_ATTEMPTS):
-            if self._publish_after(latest):
+            if self._try_to_publish(latest.followed_by(self._changes)):
                 return
             latest = self._store.snapshot().manifest
+            used = {*self._changes.parts, *self.before.opened}
+            if contested := sorted(name for name in used if latest.parts.get(name) != start.parts.get(name)):
+                raise ConcurrentRun(f"another job changed {', '.join(contested)} in {self._store.root} meanwhile")
         raise OSError(f"could not add a version to {self._store.root}")
 
     def rollback(self) -> None:
         """Remove what this transaction wrote."""
         self._folder.discard()
 
-    def _publish_after(self, latest: Manifest) -> bool:
-        """Try to publish this transaction's changes as the version that follows `latest`."""
-        spark, root = self._store.spark, self._store.root
-        changed = self._next.differences(self.before.manifest)
-        if contested := latest.differences(self.before.manifest) & (changed | self.before.opened):
-            raise ConcurrentRun(f"another job changed {', '.join(sorted(contested))} in {root} meanwhile")
-        manifest = Manifest(
-            version=latest.version + 1,
-            parts=latest.parts | {name: self._next.parts[name] for name in changed},
-            replaced=sorted({*latest.replaced, *self._next.replaced}),
-            batches=latest.batches | self._claimed,
-        )
+    def _try_to_publish(self, manifest: Manifest) -> bool:
+        spark = self._store.spark
         draft = SharedPath(spark, self._folder.new_path("manifest"))
         draft.write_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))
-        return draft.move_if_free(SharedPath(spark, f"{root}/versions/{manifest.version:010d}.json"))
-
-    def _overwrite(self, dataset: str, rows: DataFrame, count: Column) -> Written:
-        written, part = self._write(dataset, rows, count)
-        self._next.parts[dataset] = [part]
-        if dataset not in self._next.replaced:
-            self._next.replaced.append(dataset)
+        return draft.move_if_free(SharedPath(spark, f"{self._store.root}/versions/{manifest.version:010d}.json"))
+
+    def _merge_small(self, dataset: str, parts: dict[str, int]) -> dict[str, int]:
+        small = [part for part, size in parts.items() if size < self._store.small_part_rows]
+        if len(small) <= self._store.max_small_parts:
+            return parts
+        _, merged = self._write(dataset, self._store.read_parts(dataset, small).hint("rebalance"))
+        return {part: size for part, size in parts.items() if part not in small} | merged
+
+    def _overwrite(self, dataset: str, rows: DataFrame, changed: Column | None = None) -> Written:
+        written, self._changes.parts[dataset] = self._write(dataset, rows, changed)
+        self._changes.replaced.append(dataset)
         return written
 
-    def _write(self, dataset: str, rows: DataFrame, count: Column) -> tuple[Written, str]:
+    def _write(self, dataset: str, rows: DataFrame, changed: Column | None = None) -> tuple[Written, dict[str, int]]:
+        """Write a new part; return its rows, with the count of the `changed` ones, and its manifest entry."""
         given = {column.name: column.dataType for column in rows.schema}
-        wrong = [column.name for column in SCHEMAS[dataset] if given.get(column.name) != column.dataType]
-        if wrong:
+        if wrong := [column.name for column in SCHEMAS[dataset] if given.get(column.name) != column.dataType]:
             raise TypeError(f"rows for {dataset} lack or mistype {', '.join(wrong)}")
+        counts = F.array(F.count("*"), F.count("*") if changed is None else F.count_if(changed))
         path = self._folder.new_path(dataset)
-        written = Written(*write_table(self._store.spark, rows, path, count))
-        return written, path.removeprefix(f"{self._store.root}/")
+        stored, (size, count) = write_table(self._store.spark, rows, path, counts)
+        return Written(stored, count), {path.removeprefix(f"{self._store.root}/"): size}

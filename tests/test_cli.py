@@ -7,7 +7,7 @@ from company_sync.cli import main
 from tests.support import Companies, bag
 
 
-def test_load_sync_watch_repair_and_compact(spark, tmp_path, capsys):
+def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
     extracts = Companies().with_masters().note(1).write(tmp_path / "extracts")
     loaded, store = str(tmp_path / "loaded"), str(tmp_path / "store")
     run = ["--store", store, "--order-book", "105", "--run-time", "2024-06-01T14:05"]
@@ -21,8 +21,6 @@ def test_load_sync_watch_repair_and_compact(spark, tmp_path, capsys):
     main(["repair", "stock", "--source", extracts, "--destination", extracts, *run])
     assert "keep" in capsys.readouterr().out
 
-    main(["compact", "--store", store, "--max-parts", "1"])
-    assert "doc_header" in json.loads(capsys.readouterr().out)
     after = Store(spark, store, Extracts(spark, extracts).company("A")).snapshot()
     assert after["doc_header"].count() == 2 and bag(after["stock"]) == bag([("NUT", "01", -4)])
 

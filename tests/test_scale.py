@@ -26,7 +26,7 @@ def crowded_company(spark, **datasets):
     """A company whose datasets have `CROWD` rows each, given as SQL expressions over ``id``."""
 
     def read(dataset):
-        empty = literal_rows(spark, SCHEMAS[dataset]).limit(0)
+        empty = literal_rows(spark, SCHEMAS[dataset])
         if dataset not in datasets:
             return empty
         return empty.unionByName(spark.sql(f"SELECT {datasets[dataset]} FROM range({CROWD})"), allowMissingColumns=True)

@@ -77,14 +77,16 @@ def test_jobs_on_different_datasets_both_publish(spark, store, warehouses):
     assert after.manifest.batches == {"slow": 0, "fast": 4}
 
 
-def test_compaction_keeps_the_rows(store, warehouses):
-    for code in ("02", "03", "03"):
+def test_small_parts_are_merged_and_large_ones_left_alone(store, warehouses):
+    store.max_small_parts, store.small_part_rows = 2, 3
+    sizes = []
+    for added in (["02", "03", "04"], ["05"], ["05", "06"], ["07"]):
         with store.transaction() as transaction:
-            transaction.append("warehouse", warehouses(code))
+            assert transaction.append("warehouse", warehouses(*added)).rows.count() == len(added)
+        sizes.append(sorted(store.snapshot().manifest.parts["warehouse"].values()))
 
-    assert store.compact(max_parts=3) == [] and store.compact() == ["warehouse"]
-    assert len(store.snapshot().manifest.parts["warehouse"]) == 1
-    assert codes(store.snapshot()) == ["01", "02", "03", "03"]
+    assert sizes == [[3], [1, 3], [1, 2, 3], [3, 4]]
+    assert codes(store.snapshot()) == ["01", "02", "03", "04", "05", "05", "06", "07"]
 
 
 def test_scratch_removes_its_own_folder_only(spark, tmp_path):
