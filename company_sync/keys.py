@@ -18,3 +18,7 @@ DELIVERY_LINK_KEY = [*LINE_KEY, *ORDER_KEY, "n_reng_ped"]
 STOCK_KEY = ["cod_articu", "cod_deposi"]
 LOT_STOCK_KEY = [*STOCK_KEY, "n_partida"]
 SERIAL_KEY = ["n_partida", "n_serie", "cod_articu"]
+
+# A customer with an address code: as a source header names them, and in the destination's master data.
+PARTY_KEY = ["cod_pro_cl", "cod_direccion_entrega"]
+ADDRESS_KEY = ["cod_client", "cod_direccion_entrega"]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from company_sync.concurrency import side_by_side
 from company_sync.functions.text import folded, folded_words
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators.detection import notes
-from company_sync.operators.joins import first_by, having, lacking, lookup, union_all
+from company_sync.operators.joins import first_by, having, lookup, union_all
 from company_sync.operators.parties import customer_crosswalk, customer_matches
 from company_sync.operators.spelling import near_spellings
 from company_sync.settings import SyncSettings
@@ -121,9 +123,6 @@ class MatchModel:
     @classmethod
     def fit(cls, pairs: DataFrame, names: CustomerNames, scratch: Scratch) -> MatchModel:
         """Learn from the names of known `pairs` of customer codes, and from near misses made of them."""
-        from pyspark.ml.classification import LogisticRegression
-        from pyspark.ml.feature import VectorAssembler
-
         # One name per customer is example enough, and keeps a code with many names from multiplying.
         b_names = first_by(names.source, ["b_cod_client"], ["b"])
         a_names = first_by(names.destination, ["a_cod_client"], ["a"])
@@ -136,7 +135,9 @@ class MatchModel:
 
         features = name_features()
         labelled = right.withColumn("label", F.lit(1.0)).unionByName(wrong.withColumn("label", F.lit(0.0)))
-        examples = labelled.groupBy("label", *(F.round(value, 2).alias(name) for name, value in features.items())).count()
+        # To two places, the examples fall into a bounded number of weighted rows, which makes each pass cheap.
+        coarse = [F.round(value, 2).alias(name) for name, value in features.items()]
+        examples = labelled.groupBy("label", *coarse).count()
         examples, has_both_labels = scratch.keep_measured(examples, "examples", F.min("label") < F.max("label"))
         if not has_both_labels:
             return cls({})

@@ -98,7 +98,9 @@ def forecast_outflow(lines: DataFrame, month: date, scratch: Scratch, folder: st
         return or_zero(total(F.when(F.col("months_ago") == months_ago, F.col("quantity"))))
 
     outcomes = monthly.groupBy("cod_articu").agg(outflow(1).alias("previous"), outflow(0).alias("actual"))
-    forecasts = model.join(outcomes, "cod_articu").selectExpr("cod_articu", "level * factor AS forecast", "previous", "actual")
+    forecasts = model.join(outcomes, "cod_articu").selectExpr(
+        "cod_articu", "level * factor AS forecast", "previous", "actual"
+    )
     forecasts.selectExpr(
         "sum(abs(forecast - actual)) AS forecast_error", "sum(abs(double(previous) - actual)) AS previous_month_error"
     ).write.parquet(f"{folder}/report")

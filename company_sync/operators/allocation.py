@@ -32,8 +32,10 @@ def key_map(headers: DataFrame, existing: DataFrame, scratch: Scratch) -> DataFr
         NumbersExhausted: Before anything is written to the destination.
     """
     placed = numbered(headers.select(*INTERNAL_KEY, *DOCUMENT_KEY), scratch, INTERNAL_KEY)
+    used = existing.select("tcomp_in_s", internal_number().alias("used"))
+    # A type's headers have consecutive positions, so one shift per type turns them into its next numbers.
     shifts = (
-        union_all([placed.select("tcomp_in_s", "position"), existing.select("tcomp_in_s", internal_number().alias("used"))])
+        union_all([placed.select("tcomp_in_s", "position"), used])
         .groupBy("tcomp_in_s")
         .agg((or_zero(F.max("used")) - F.min("position") + 1).alias("shift"))
     )

@@ -105,6 +105,7 @@ def rebuilt_stock(balances: DataFrame, stored: DataFrame, table: StockTable) ->
         balances.dropna(subset=keys)
         .join(figures, keys, "full")
         .withColumn("saldo", or_zero("saldo"))
-        .select(*keys, F.col("saldo").cast(QUANTITY).alias(table.column), "stored_quantity", "saldo", action.alias("action"))
+        .withColumn(table.column, F.col("saldo").cast(QUANTITY))
+        .select(*keys, table.column, "stored_quantity", "saldo", action.alias("action"))
     )
     return union_all([rebuilt, stored.where(" OR ".join(f"{key} IS NULL" for key in keys))])

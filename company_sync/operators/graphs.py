@@ -61,7 +61,7 @@ def chain_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     the same nodes with ``root``, ``depth``, the summed ``weight`` and ``in_loop``; the first three are
     null for a walk that never ends. Each pass doubles the distance covered.
     """
-    walking = scratch.keep(links.select("node", F.col("parent").alias("root"), "weight", F.expr("1L AS depth")), "walks")
+    walking = scratch.keep(links.selectExpr("node", "parent AS root", "weight", "1L AS depth"), "walks")
     arrived: list[DataFrame] = []
     while True:
         onward = union_all([walking.withColumn("done", F.lit(False)), *arrived]).selectExpr(

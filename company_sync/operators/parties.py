@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from company_sync.functions.quantities import or_zero
 from company_sync.functions.text import or_empty
-from company_sync.keys import DOCUMENT_KEY
+from company_sync.keys import ADDRESS_KEY, DOCUMENT_KEY
 from company_sync.operators.joins import having, lookup
 from company_sync.sources.company import Company
 
-ADDRESS_KEY = ["cod_client", "cod_direccion_entrega"]
-
 
 def cohort_members(destination: Company) -> DataFrame:
     """The ``cohort`` of each ``cod_client`` of the destination that has a name."""
@@ -71,7 +69,8 @@ def customer_candidates(headers: DataFrame, matches: DataFrame) -> DataFrame:
     )
     # A document's count is its customer's, unless its headers name several, whose candidates may overlap.
     mixed = having(customers, documents.where("n > 1"), DOCUMENT_KEY).join(matches, "cod_pro_cl")
-    return documents.join(_candidates(mixed, DOCUMENT_KEY).select(*DOCUMENT_KEY, "n_matches"), DOCUMENT_KEY, "left").select(
+    recounted = _candidates(mixed, DOCUMENT_KEY).select(*DOCUMENT_KEY, "n_matches")
+    return documents.join(recounted, DOCUMENT_KEY, "left").select(
         *DOCUMENT_KEY, "cod_client", F.coalesce("n_matches", "n_of_one").alias("n_matches")
     )
 
@@ -123,14 +122,15 @@ def address_candidates(customers: DataFrame, delivered: DataFrame, destination:
         )
     )
     # Only where several of a document's address codes have ids can one id be met twice.
-    mixed = (
+    recounted = (
         having(wanted, documents.where("n > 1"), DOCUMENT_KEY)
         .join(known_addresses(destination).distinct(), ADDRESS_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.count_distinct("id_direccion_entrega").alias("n_matches"))
     )
-    return documents.join(mixed, DOCUMENT_KEY, "left").select(
-        *DOCUMENT_KEY, "cod_client", "id_direccion_entrega", F.coalesce("n_matches", or_zero("n_of_one")).alias("n_matches")
+    n_matches = F.coalesce("n_matches", or_zero("n_of_one"))
+    return documents.join(recounted, DOCUMENT_KEY, "left").select(
+        *DOCUMENT_KEY, "cod_client", "id_direccion_entrega", n_matches.alias("n_matches")
     )
 
 

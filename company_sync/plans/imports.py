@@ -44,7 +44,7 @@ class ImportPlan(Review):
     @shared_property
     def imports(self) -> DataFrame:
         """The key map with the destination's customer and address of each header."""
-        key_map, resolved = self.prepare("key_map", "_resolved_parties")
+        key_map, resolved = self._together(lambda: self.key_map, self._resolve_parties)
         return self.scratch.keep(key_map.join(resolved, DOCUMENT_KEY), "imports")
 
     @shared_property
@@ -75,7 +75,8 @@ class ImportPlan(Review):
             case "serial_line":
                 return transfer.accepted_details(dataset, self._offered_serial_lines)
             case "order_header":
-                return transfer.new_orders(source, destination, *self.prepare("_orders", "imports"))
+                orders, imports = self._together(lambda: self._orders, lambda: self.imports)
+                return transfer.new_orders(source, destination, orders, imports)
             case "order_line":
                 return transfer.new_order_lines(source, destination, self._orders)
             case "order_text":
@@ -89,17 +90,13 @@ class ImportPlan(Review):
 
         Summing the history rather than adding the new lines also repairs drift in these articles.
         """
-        if table == balances.LOT_STOCK:
-            self.prepare("_offered_lines", "_offered_lot_lines")
-        offered = self._offered_lines
-        lines = self.destination["doc_line"].select(*MOVEMENT).unionByName(self.movements.select(*MOVEMENT))
         if table == balances.STOCK:
-            return having(balances.stock_balances(lines), offered, ["cod_articu"])
-        lot_lines = having(self.destination["lot_line"].unionByName(self._lot_lines), offered, ["cod_articu"])
+            return having(balances.stock_balances(self._all_lines), self._offered_lines, ["cod_articu"])
+        lines, new_lot_lines = self._together(lambda: self._all_lines, lambda: self._lot_lines)
+        lot_lines = having(self.destination["lot_line"].unionByName(new_lot_lines), self._offered_lines, ["cod_articu"])
         return balances.lot_balances(lot_lines, balances.line_directions(lines))
 
-    @shared_property
-    def _resolved_parties(self) -> DataFrame:
+    def _resolve_parties(self) -> DataFrame:
         resolved = parties.resolved_addresses(self.customers, self.deliveries, self.destination)
         return self.scratch.keep(resolved, "resolved_parties")
 
@@ -108,6 +105,10 @@ class ImportPlan(Review):
         columns = ["id_sta20 AS source_id_sta20", "id_sta14", *MOVEMENT, "accepted"]
         return self.scratch.keep(self.offered("doc_line").selectExpr(*columns), "lines")
 
+    @shared_property
+    def _all_lines(self) -> DataFrame:
+        return self.destination["doc_line"].select(*MOVEMENT).unionByName(self.movements.select(*MOVEMENT))
+
     @shared_property
     def _line_map(self) -> DataFrame:
         """New line ids follow the order of entry, which decides between movements of one day."""

@@ -87,7 +87,8 @@ def clean_ledger(review: Review, transaction: Transaction) -> DataFrame:
     entries = review.destination["error_ledger"]
     status = ledger.ledger_status(entries, review.destination["doc_header"], review.verdicts)
     status = review.scratch.keep(status, "ledger_status")
-    transaction.replace("error_ledger", having(entries, status.where("status IN ('ready', 'rejected')"), DOCUMENT_NUMBER))
+    pending = status.where("status IN ('ready', 'rejected')")
+    transaction.replace("error_ledger", having(entries, pending, DOCUMENT_NUMBER))
     return status
 
 

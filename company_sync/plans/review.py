@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from company_sync.concurrency import shared_property, side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators import detection, parties, validation
+from company_sync.operators.findings import Findings, PartyFindings, line_findings, party_findings
 from company_sync.operators.joins import union_all
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company
@@ -69,19 +70,24 @@ class Review:
         """Where the source's customers lead in the destination."""
         return self.scratch.keep(parties.customer_matches(self.source, self.destination), "customer_matches")
 
+    @shared_property
+    def headers_and_matches(self) -> list[DataFrame]:
+        """`headers` and `customer_matches`, which don't depend on each other, computed together."""
+        return self._together(lambda: self.headers, lambda: self.customer_matches)
+
     @shared_property
     def customers(self) -> DataFrame:
         """The destination's customer for each pending document that has one."""
-        return parties.resolved_customers(*self.prepare("headers", "customer_matches"))
+        return parties.resolved_customers(*self.headers_and_matches)
 
     @shared_property
-    def findings(self) -> validation.Findings:
+    def findings(self) -> Findings:
         """Why the pending documents fail."""
-        return self._explain(self.prepare("headers", "customer_matches")[0])
+        return self._explain(*self.headers_and_matches)
 
-    def findings_of(self, documents: DataFrame) -> validation.Findings:
+    def findings_of(self, documents: DataFrame) -> Findings:
         """Why some of the pending documents, given by their distinct keys, fail."""
-        return self._explain(self.headers.join(documents, DOCUMENT_KEY, "left_semi"))
+        return self._explain(self.headers.join(documents, DOCUMENT_KEY, "left_semi"), self.customer_matches)
 
     @property
     def verdicts(self) -> DataFrame:
@@ -113,31 +119,22 @@ class Review:
             *DOCUMENT_KEY, "verdict", *counts
         )
 
-    def prepare(self, *steps: str) -> list:
-        """Compute the named steps side by side, and return them."""
-        return side_by_side(self.scratch.spark, *(partial(getattr, self, step) for step in steps))
-
     @shared_property
     def _counted_verdicts(self) -> tuple[DataFrame, Row]:
-        lines, deliverable = self.prepare("lines", "_deliverable_parties")
-        failing = validation.failing_documents(lines, self.deliveries, deliverable, self.destination)
-        checked = (
-            union_all([self.documents, failing.withColumn("failed", F.lit(True))])
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.min("order_book").alias("order_book"), F.count("failed").alias("n_failed"))
+        refused_lines, deliverable = self._together(
+            lambda: validation.refused_lines(self.lines, self.destination),
+            lambda: self.scratch.keep(validation.deliverable_parties(self.source, self.destination), "deliverable"),
         )
-        verdicts = validation.with_verdict(checked, F.col("n_failed") > 0, self.destination["error_ledger"])
+        refusals = [refused_lines, validation.refused_deliveries(self.deliveries, deliverable)]
+        verdicts = validation.verdicts(self.documents, refusals, self.destination["error_ledger"])
         counts = F.struct(*(F.count_if(F.col("verdict") == name).alias(name) for name in validation.VERDICTS))
-        return self.scratch.keep_measured(verdicts.select(*DOCUMENT_KEY, "order_book", "verdict"), "verdicts", counts)
+        return self.scratch.keep_measured(verdicts, "verdicts", counts)
 
-    @shared_property
-    def _deliverable_parties(self) -> DataFrame:
-        return self.scratch.keep(validation.deliverable_parties(self.source, self.destination), "deliverable_parties")
-
-    def _explain(self, headers: DataFrame) -> validation.Findings:
+    def _explain(self, headers: DataFrame, matches: DataFrame) -> Findings:
         delivered = parties.deliveries(headers, self.source).distinct()
-        of_parties = validation.party_findings(delivered, self.customer_matches, self.destination)
-        return validation.Findings(
-            validation.line_findings(detection.document_lines(self.source, headers), self.destination),
-            validation.PartyFindings(self.scratch.keep(of_parties, "party_findings"), delivered, self.destination),
-        )
+        of_parties = self.scratch.keep(party_findings(delivered, matches, self.destination), "party_findings")
+        of_lines = line_findings(detection.document_lines(self.source, headers), self.destination)
+        return Findings(of_lines, PartyFindings(of_parties, delivered, self.destination))
+
+    def _together(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        return side_by_side(self.scratch.spark, *steps)

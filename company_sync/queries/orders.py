@@ -26,7 +26,8 @@ def order_origin_chains(spark: SparkSession, folder: str, settings: SyncSettings
 def unmapped_order_addresses(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """The copied orders whose address id is unknown or someone else's in the destination, and the right one."""
     trial = Trial(spark, folder, settings)
-    return orders.unmapped_addresses(trial.plan.inserts("order_header"), trial.source, trial.destination)
+    copied = trial.plan.inserts("order_header")
+    return orders.unmapped_addresses(copied, trial.source, trial.destination, trial.scratch)
 
 
 def order_line_refresh(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:

@@ -40,7 +40,16 @@ def sync_rerun(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_
     )
 
 
-def sync_several_order_books(spark: SparkSession, folder: str, settings: SyncSettings = SEVERAL_BOOKS_SETTINGS) -> DataFrame:
+def run_audit(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+    """The record that a run leaves: its time, its parameters and its changes per dataset."""
+    trial = Trial(spark, folder, settings)
+    run_sync(trial.source, trial.store, settings)
+    return runs.audit_trail(trial.store.snapshot())
+
+
+def sync_several_order_books(
+    spark: SparkSession, folder: str, settings: SyncSettings = SEVERAL_BOOKS_SETTINGS
+) -> DataFrame:
     """Run several order books at once: each pending note's book, verdict and number of published headers."""
     trial = Trial(spark, folder, settings)
     with trial.store.transaction() as transaction:

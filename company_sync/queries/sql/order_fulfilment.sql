@@ -12,7 +12,7 @@ WITH ordered_lines AS (
 SELECT nro_pedido, n_renglon, ordered,
   coalesce(sum(cant_rem) FILTER (empresa = 'B'), 0) AS delivered_b,
   coalesce(sum(cant_rem) FILTER (empresa = 'A'), 0) AS delivered_a,
-  CASE WHEN ordered IS NULL THEN 'unknown' WHEN delivered_b = ordered THEN 'complete' WHEN delivered_b > ordered THEN 'over'
-    WHEN delivered_b = 0 THEN 'open' ELSE 'partial' END AS status
+  CASE WHEN ordered IS NULL THEN 'unknown' WHEN delivered_b = ordered THEN 'complete'
+    WHEN delivered_b > ordered THEN 'over' WHEN delivered_b = 0 THEN 'open' ELSE 'partial' END AS status
 FROM ordered_lines LEFT JOIN deliveries USING (nro_pedido, n_renglon)
 GROUP BY nro_pedido, n_renglon, ordered

@@ -3,7 +3,8 @@ WITH RECURSIVE known AS (
   SELECT DISTINCT talon_ped, nro_pedido FROM b_order_header WHERE talon_ped IS NOT NULL AND nro_pedido IS NOT NULL
 ), parents AS (
   SELECT o.talon_ped, o.nro_pedido, o.tal_pe_ori, o.nro_pe_ori,
-    NOT EXISTS (SELECT 1 FROM a_order_header a WHERE a.talon_ped = o.tal_pe_ori AND a.nro_pedido = o.nro_pe_ori) AS lacked
+    NOT EXISTS (SELECT 1 FROM a_order_header a WHERE a.talon_ped = o.tal_pe_ori AND a.nro_pedido = o.nro_pe_ori)
+      AS lacked
   FROM b_order_header o JOIN known p ON p.talon_ped = o.tal_pe_ori AND p.nro_pedido = o.nro_pe_ori
   QUALIFY row_number() OVER (PARTITION BY o.talon_ped, o.nro_pedido ORDER BY o.tal_pe_ori, o.nro_pe_ori) = 1
 ), rooted AS (

@@ -1,0 +1,4 @@
+-- The record of a first run: its parameters and its changes per dataset.
+SELECT 1 AS run_no, TIMESTAMP '2024-06-01 14:05:00' AS run_time, '105' AS order_books, 'REM' AS document_type,
+  dataset, rows_inserted, rows_updated
+FROM sync_run

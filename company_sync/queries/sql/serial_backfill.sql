@@ -1,7 +1,9 @@
 -- The serials that the destination has moved without a master row.
 SELECT m.*,
   if(
-    EXISTS (SELECT 1 FROM b_serial b WHERE b.n_partida = m.n_partida AND b.n_serie = m.n_serie AND b.cod_articu = m.cod_articu),
+    EXISTS (
+      SELECT 1 FROM b_serial b WHERE b.n_partida = m.n_partida AND b.n_serie = m.n_serie AND b.cod_articu = m.cod_articu
+    ),
     'copy', 'not_in_source'
   ) AS action
 FROM (SELECT n_partida, n_serie, cod_articu, count(*) AS n_movements FROM a_serial_line GROUP BY ALL) m

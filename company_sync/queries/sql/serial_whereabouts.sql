@@ -6,4 +6,5 @@ FROM (
   FROM all_serial_line s JOIN all_doc_line l USING (empresa, tcomp_in_s, ncomp_in_s, n_rengl_s)
   WHERE s.cod_articu IS NOT NULL AND s.n_serie IS NOT NULL
 )
-QUALIFY row_number() OVER (PARTITION BY empresa, cod_articu, n_serie ORDER BY fecha_mov DESC NULLS LAST, id_sta20 DESC) = 1
+QUALIFY row_number()
+  OVER (PARTITION BY empresa, cod_articu, n_serie ORDER BY fecha_mov DESC NULLS LAST, id_sta20 DESC) = 1

@@ -5,7 +5,9 @@ FROM (
   FROM all_lot_line
   GROUP BY ALL
   UNION ALL
-  SELECT empresa, 'serial_line', tcomp_in_s, ncomp_in_s, n_rengl_s, count(DISTINCT n_serie) FROM all_serial_line GROUP BY ALL
+  SELECT empresa, 'serial_line', tcomp_in_s, ncomp_in_s, n_rengl_s, count(DISTINCT n_serie)
+  FROM all_serial_line
+  GROUP BY ALL
 ) t
 LEFT JOIN (
   SELECT empresa, tcomp_in_s, ncomp_in_s, n_rengl_s, coalesce(sum(cantidad), 0) AS line_quantity

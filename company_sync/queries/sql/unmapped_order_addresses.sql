@@ -1,7 +1,7 @@
 -- The inserted orders whose address id isn't their customer's in the destination.
 SELECT o.*,
-  if(EXISTS (SELECT 1 FROM a_address a WHERE a.id_direccion_entrega = o.id_direccion_entrega), 'other_customer', 'absent')
-    AS problem,
+  if(EXISTS (SELECT 1 FROM a_address a WHERE a.id_direccion_entrega = o.id_direccion_entrega),
+    'other_customer', 'absent') AS problem,
   (
     SELECT min(a.id_direccion_entrega)
     FROM a_address a JOIN b_address b USING (cod_direccion_entrega)

@@ -46,5 +46,6 @@ def _definitions() -> dict[str, str]:
         of_kind = f" WHERE rtrim(kind, ' ') = '{dataset}'" if has_kinds(table) else ""
         definitions[f"all_{dataset}"] = f"SELECT {company} AS empresa, {columns} FROM {table}{of_kind}"
         for code in (SOURCE_CODE, DESTINATION_CODE):
-            definitions[f"{code.lower()}_{dataset}"] = f"SELECT * EXCLUDE (empresa) FROM all_{dataset} WHERE empresa = '{code}'"
+            of_company = f"SELECT * EXCLUDE (empresa) FROM all_{dataset} WHERE empresa = '{code}'"
+            definitions[f"{code.lower()}_{dataset}"] = of_company
     return definitions

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.operators import detection, parties
-from company_sync.operators.validation import line_findings
+from company_sync.operators.findings import line_findings
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
+from company_sync.reports import masters
 from company_sync.settings import SyncSettings
 
 
@@ -44,8 +45,7 @@ def missing_addresses(spark: SparkSession, folder: str, settings: SyncSettings =
 
 def resolved_customers(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Each pending note's customer as the destination's code, with the number of namesakes."""
-    plan = Trial(spark, folder, settings).plan
-    return parties.customer_candidates(*plan.prepare("headers", "customer_matches"))
+    return parties.customer_candidates(*Trial(spark, folder, settings).plan.headers_and_matches)
 
 
 def resolved_addresses(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
@@ -68,3 +68,15 @@ def customer_crosswalk(spark: SparkSession, folder: str, settings: SyncSettings
     """The source's whole customer master mapped onto the destination's, before any note runs into a gap."""
     trial = Trial(spark, folder, settings)
     return parties.customer_crosswalk(parties.customer_matches(trial.source, trial.destination))
+
+
+def address_crosswalk(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+    """Whether a note to each of the source's delivery addresses would pass, and where it would arrive."""
+    trial = Trial(spark, folder, settings)
+    return masters.address_crosswalk(trial.source, trial.destination)
+
+
+def article_code_suggestions(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+    """The unknown articles on pending notes that the destination has under a slightly different code."""
+    plan = Trial(spark, folder, settings).plan
+    return masters.code_suggestions(plan.lines, plan.destination)

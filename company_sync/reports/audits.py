@@ -31,11 +31,12 @@ def reconciliation(source: Company, destination: Company, settings: SyncSettings
 
     Source rows count +1 and destination rows -1, so equal lines cancel in one aggregation.
     """
-    sides = {1: source, -1: destination}
-    headers = union_all([detection.notes(sides[side]["doc_header"], settings).withColumn("side", F.lit(side)) for side in sides])
-    headers = headers.dropna(subset=DOCUMENT_KEY)
-    lines = union_all([sides[side]["doc_line"].select(*INTERNAL_KEY, *LINE_CONTENT, F.lit(side).alias("side")) for side in sides])
 
+    def of_both(dataset: str) -> DataFrame:
+        sides = ((source, 1), (destination, -1))
+        return union_all([company[dataset].withColumn("side", F.lit(side)) for company, side in sides])
+
+    headers = detection.notes(of_both("doc_header"), settings).dropna(subset=DOCUMENT_KEY)
     in_source, voided = F.col("side") == 1, F.isnotnull("fecha_anu")
     shared = (
         headers.groupBy(*DOCUMENT_KEY)
@@ -49,7 +50,8 @@ def reconciliation(source: Company, destination: Company, settings: SyncSettings
     shared = scratch.keep(shared, "shared_documents")
     shared_headers = lookup(headers.select("side", *INTERNAL_KEY, *DOCUMENT_KEY), shared, DOCUMENT_KEY, "left_semi")
     surplus = (
-        lines.join(shared_headers, ["side", *INTERNAL_KEY])
+        of_both("doc_line")
+        .join(shared_headers, ["side", *INTERNAL_KEY])
         .groupBy(*DOCUMENT_KEY, *LINE_CONTENT)
         .agg(F.sum("side").alias("surplus"))
         .where("surplus != 0")
@@ -72,8 +74,10 @@ def hidden_documents(source: Company, destination: Company, settings: SyncSettin
     blocking = arrived.groupBy(*DOCUMENT_NUMBER).agg(
         F.min("talonario").alias("blocking_talonario"), F.count("*").alias("n_blocking")
     )
-    not_copied = lacking(detection.linked_headers(source, settings).where("talonario IS NOT NULL"), arrived, DOCUMENT_KEY)
-    return lookup(not_copied, blocking, DOCUMENT_NUMBER).select(*INTERNAL_KEY, *DOCUMENT_KEY, "blocking_talonario", "n_blocking")
+    linked = detection.linked_headers(source, settings).where("talonario IS NOT NULL")
+    return lookup(lacking(linked, arrived, DOCUMENT_KEY), blocking, DOCUMENT_NUMBER).select(
+        *INTERNAL_KEY, *DOCUMENT_KEY, "blocking_talonario", "n_blocking"
+    )
 
 
 def duplicate_numbers(companies: Company) -> DataFrame:
@@ -99,7 +103,7 @@ def duplicate_numbers(companies: Company) -> DataFrame:
 def orphan_rows(companies: Company) -> DataFrame:
     """Per dataset and internal key, the detail rows whose company has no such header."""
     header_key = ["empresa", *INTERNAL_KEY]
-    details = union_all([companies[dataset].select(*header_key, F.lit(dataset).alias("dataset")) for dataset in DETAILS])
+    details = union_all([companies[name].select(*header_key, F.lit(name).alias("dataset")) for name in DETAILS])
     counts = details.groupBy(*header_key).agg(*(F.count_if(F.col("dataset") == name).alias(name) for name in DETAILS))
     return (
         counts.join(companies["doc_header"], header_key, "left_anti")
@@ -112,7 +116,7 @@ def orphan_rows(companies: Company) -> DataFrame:
 def incomplete_imports(plan: ImportPlan) -> DataFrame:
     """The imported headers and datasets of which the plan inserts fewer rows than the source has."""
     header = [*SOURCE_KEY, "ncomp_in_s"]
-    offered = [plan.offered(dataset).select(*header, F.lit(dataset).alias("dataset"), "accepted") for dataset in DETAILS]
+    offered = [plan.offered(name).select(*header, F.lit(name).alias("dataset"), "accepted") for name in DETAILS]
     return (
         union_all(offered)
         .groupBy(*header, "dataset")
@@ -135,15 +139,14 @@ def number_gaps(companies: Company) -> DataFrame:
         .groupBy(*series, F.expr(f"number DIV {NUMBERS_PER_BLOCK}").alias("block"))
         .agg(F.sort_array(F.collect_set("number")).alias("used"))
     )
-    # Two neighbours in a block with room between them: the number before each gap and the one after.
-    steps = "filter(transform(used, (next, i) -> struct(get(used, i - 1) AS previous, next)), s -> s.next > s.previous + 1)"
-    within = blocks.selectExpr(*series, f"inline({steps})")
+    steps = F.transform("used", lambda number, i: F.struct(F.get("used", i - 1).alias("low"), number.alias("high")))
+    within = blocks.select(*series, F.inline(steps))
+    ends = blocks.select(*series, "block", F.array_min("used").alias("high"), F.array_max("used").alias("last"))
     in_order = Window.partitionBy(*series).orderBy("block")
-    ends = blocks.select(*series, "block", F.array_min("used").alias("next"), F.array_max("used").alias("last"))
-    between = ends.select(*series, F.lag("last").over(in_order).alias("previous"), "next")
+    between = ends.select(*series, F.lag("last").over(in_order).alias("low"), "high")
     return (
         within.unionByName(between)
-        .selectExpr(*series, "previous + 1 AS first_missing", "next - 1 AS last_missing", "next - previous - 1 AS n_missing")
+        .selectExpr(*series, "low + 1 AS first_missing", "high - 1 AS last_missing", "high - low - 1 AS n_missing")
         .where("n_missing > 0")
     )
 
@@ -153,7 +156,10 @@ def trace_mismatches(companies: Company) -> DataFrame:
     line = ["empresa", *LINE_KEY]
     measures = {"lot_line": or_zero(F.sum("cantidad")), "serial_line": F.count_distinct("n_serie")}
     traced = [
-        companies[kind].dropna(subset=line).groupBy(*line).agg(measure.cast(TOTAL).alias("traced"), F.lit(kind).alias("kind"))
+        companies[kind]
+        .dropna(subset=line)
+        .groupBy(*line)
+        .agg(measure.cast(TOTAL).alias("traced"), F.lit(kind).alias("kind"))
         for kind, measure in measures.items()
     ]
     quantities = companies["doc_line"].groupBy(*line).agg(or_zero(total("cantidad")).alias("line_quantity"))

@@ -9,10 +9,10 @@ from company_sync.functions.quantities import or_zero, total
 from company_sync.functions.times import age_in_days, day_of
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, ORDER_KEY
 from company_sync.operators import detection
+from company_sync.operators.findings import ERROR_CODES, error_rank
 from company_sync.operators.graphs import connected_groups
 from company_sync.operators.joins import flag_found, left_over, lookup, picked_by, union_all
 from company_sync.operators.sequences import numbered
-from company_sync.operators.validation import ERROR_CODES, error_rank
 from company_sync.plans.review import Review
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import INT, LONG, STRING, schema
@@ -62,8 +62,9 @@ def fix_plan(review: Review, steps: int = 10) -> DataFrame:
     """
     scratch = review.scratch
     lacked = blockers(review).select(*DOCUMENT_KEY, F.struct(*BLOCKER).alias("blocker"))
+    # From here on a blocker is its position in the order that settles ties.
     counted = lacked.groupBy("blocker").agg((-F.count("*")).alias("fewer_documents"))
-    ranked = numbered(counted, scratch, ["fewer_documents", "blocker"]).select("blocker", "position")
+    ranked = numbered(counted, scratch, ["fewer_documents", "blocker"]).select("position", "blocker")
     sizes, blocked = scratch.keep_measured(lacked.groupBy(*DOCUMENT_KEY).count(), "blocker_counts", F.count("*"))
     releasable = lookup(lacked, sizes.where(F.col("count") <= steps), DOCUMENT_KEY, "left_semi")
     sets = (
@@ -73,23 +74,14 @@ def fix_plan(review: Review, steps: int = 10) -> DataFrame:
         .groupBy("positions")
         .count()
     )
-    sets = scratch.keep(sets, "blocker_sets")
+    released = _greedy_choices(scratch.keep(sets, "blocker_sets"), steps)
 
-    released: dict[int, int] = {}
-    for _ in range(steps):
-        left = F.array_except("positions", F.lit(list(released)).cast("array<long>"))
-        gains = sets.where(F.size(left) == 1).groupBy(F.get(left, 0).alias("position")).agg(F.sum("count").alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "position").first()
-        position, gain = best or (min(set(range(1, steps + 1)) - set(released)), 0)
-        released[position] = gain
-
-    chosen = dict(ranked.where(F.col("position").isin(*released)).select("position", "blocker").take(steps))
+    names = dict(ranked.where(F.col("position").isin(*released)).take(steps))
     plan = []
-    for position, gain in released.items():
-        if position in chosen:
-            blocked -= gain
-            step = {"step_no": len(plan) + 1, "n_released": gain, "n_still_blocked": blocked}
-            plan.append(step | chosen[position].asDict())
+    for position in (position for position in released if position in names):
+        blocked -= released[position]
+        step = {"step_no": len(plan) + 1, "n_released": released[position], "n_still_blocked": blocked}
+        plan.append(step | names[position].asDict())
     return literal_rows(scratch.spark, FIX_PLAN_SCHEMA, plan)
 
 
@@ -100,7 +92,13 @@ def aging(review: Review) -> DataFrame:
         F.min("fecha_mov").alias("fecha_mov"), F.sum("importe_to").alias("importe")
     )
     age = age_in_days("fecha_mov", review.settings.run_time.date())
-    band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").when(age > 90, "91+").otherwise("unknown")
+    band = (
+        F.when(age <= 7, "0-7")
+        .when(age <= 30, "8-30")
+        .when(age <= 90, "31-90")
+        .when(age > 90, "91+")
+        .otherwise("unknown")
+    )
     error_code = F.element_at(F.lit(list(ERROR_CODES)), F.col("rank").cast("int"))
     return (
         documents.join(first_errors, DOCUMENT_KEY)
@@ -120,7 +118,8 @@ def age_quantiles(review: Review, percents: tuple[int, ...] = (50, 90, 99)) -> D
     book = Window.partitionBy("talonario")
     return (
         ages.count()
-        .withColumns({"up_to_here": F.sum("count").over(book.orderBy("age_days")), "n_headers": F.sum("count").over(book)})
+        .withColumn("up_to_here", F.sum("count").over(book.orderBy("age_days")))
+        .withColumn("n_headers", F.sum("count").over(book))
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("100 * up_to_here >= pct * n_headers")
         .groupBy("talonario", "pct", "n_headers")
@@ -131,8 +130,9 @@ def age_quantiles(review: Review, percents: tuple[int, ...] = (50, 90, 99)) -> D
 def daily_coverage(review: Review) -> DataFrame:
     """Per delivery date, how many of the order books' headers have arrived, are ready or are stuck."""
     linked = detection.linked_headers(review.source, review.settings)
+    arrived = detection.arrived_headers(review.destination, review.settings)
     linked = flag_found(linked, review.valid_headers, INTERNAL_KEY, "ready")
-    linked = flag_found(linked, detection.arrived_headers(review.destination, review.settings), DOCUMENT_NUMBER, "arrived")
+    linked = flag_found(linked, arrived, DOCUMENT_NUMBER, "arrived")
     return linked.groupBy(day_of("fecha_mov").alias("delivery_date")).agg(
         F.count("*").alias("n_headers"),
         F.count_if("arrived").alias("n_arrived"),
@@ -173,6 +173,23 @@ def dependency_groups(review: Review) -> DataFrame:
     )
 
 
+def _greedy_choices(sets: DataFrame, steps: int) -> dict[int, int]:
+    """The position chosen in each step, with the documents it releases; if none would, the first one left."""
+    released: dict[int, int] = {}
+    for _ in range(steps):
+        left = F.array_except("positions", F.lit(list(released)).cast("array<long>"))
+        best = (
+            sets.where(F.size(left) == 1)
+            .groupBy(F.get(left, 0).alias("position"))
+            .agg(F.sum("count").alias("gain"))
+            .orderBy(F.desc("gain"), "position")
+            .first()
+        )
+        position, gain = best or (min(set(range(1, steps + 1)) - set(released)), 0)
+        released[position] = gain
+    return released
+
+
 def _to_first_user(uses: DataFrame, resource: list[str]) -> DataFrame:
     """Tie each user of a resource to its first user, which connects them all with one edge each."""
     firsts = uses.groupBy(*resource).agg(F.min("node").alias("neighbour"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from company_sync.functions.quantities import or_zero, total
-from company_sync.keys import DELIVERY_LINK_KEY, ORDER_KEY, ORDER_LINE_KEY
+from company_sync.keys import ADDRESS_KEY, DELIVERY_LINK_KEY, ORDER_KEY, ORDER_LINE_KEY
 from company_sync.operators.detection import book_links
 from company_sync.operators.graphs import chain_roots
-from company_sync.operators.joins import flag_found, having, lacking, lookup
-from company_sync.operators.parties import ADDRESS_KEY, address_ids, known_addresses
+from company_sync.operators.joins import flag_found, having, left_over, lookup
+from company_sync.operators.parties import address_ids, known_addresses
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company
 from company_sync.sources.scratch import Scratch
@@ -48,14 +48,15 @@ def fulfilment(source: Company, destination: Company, settings: SyncSettings) ->
     )
 
 
-def unmapped_addresses(orders: DataFrame, source: Company, destination: Company) -> DataFrame:
+def unmapped_addresses(orders: DataFrame, source: Company, destination: Company, scratch: Scratch) -> DataFrame:
     """The copied `orders` whose address id, kept from the source, isn't their customer's in the destination.
 
     ``proposed_id`` is the customer's address there that has the code of the source's address.
     """
     claim = ["id_direccion_entrega", "cod_client"]
     addresses = known_addresses(destination)
-    wrong = lacking(orders.where("id_direccion_entrega IS NOT NULL"), addresses, claim).select(*ORDER_KEY, *claim).distinct()
+    claims = orders.where("id_direccion_entrega IS NOT NULL").select(*ORDER_KEY, *claim)
+    wrong = scratch.keep(left_over(claims, addresses, claim).distinct(), "wrong_addresses")
 
     codes = source["address"].select("id_direccion_entrega", "cod_direccion_entrega").distinct()
     ids = address_ids(destination).select(*ADDRESS_KEY, F.col("id_direccion_entrega").alias("proposed_id"))

@@ -46,7 +46,8 @@ def heavy_articles(company: Company, min_share: float = 0.003) -> DataFrame:
 
     Lines are counted per partition before the shuffle, so the counts can afford to be exact.
     """
-    counts = company["doc_line"].where("cod_articu IS NOT NULL").groupBy("cod_articu").agg(F.count("*").alias("approx_lines"))
+    lines = company["doc_line"].where("cod_articu IS NOT NULL")
+    counts = lines.groupBy("cod_articu").agg(F.count("*").alias("approx_lines"))
     return counts.withColumn("total_lines", counts.agg(F.sum("approx_lines")).scalar()).where(
         F.col("approx_lines") >= min_share * F.col("total_lines")
     )

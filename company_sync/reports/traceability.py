@@ -41,7 +41,8 @@ def _shipments(company: Company, headers: DataFrame) -> DataFrame:
         .agg(F.sum("cantidad").alias("cantidad"))
     )
     shipped = moved.join(headers.where("fecha_anu IS NULL"), INTERNAL_KEY)
-    names = company["customer"].groupBy(F.col("cod_client").alias("cod_pro_cl")).agg(F.min("razon_soci").alias("razon_soci"))
+    customers = company["customer"].withColumnRenamed("cod_client", "cod_pro_cl")
+    names = customers.groupBy("cod_pro_cl").agg(F.min("razon_soci").alias("razon_soci"))
     return lookup(shipped, names, ["cod_pro_cl"], "left").select("n_partida", "razon_soci", "cantidad", "fecha_mov")
 
 

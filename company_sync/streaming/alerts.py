@@ -10,7 +10,7 @@ from company_sync.functions.times import day_of
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, STOCK_KEY
 from company_sync.operators import detection
 from company_sync.operators.joins import having, lacking, union_all
-from company_sync.operators.validation import flag_known_masters
+from company_sync.operators.validation import refused_lines
 from company_sync.settings import SyncSettings
 from company_sync.sources.schemas import SCHEMAS
 from company_sync.sources.store import Store, StoreTransaction
@@ -18,7 +18,11 @@ from company_sync.streaming.sinks import POLL_SECONDS, publish_batches, stream_w
 
 
 def start_pending_queue(
-    headers: DataFrame, links: DataFrame, store: Store, settings: SyncSettings, poll_seconds: float | None = POLL_SECONDS
+    headers: DataFrame,
+    links: DataFrame,
+    store: Store,
+    settings: SyncSettings,
+    poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Append each new note to ``pending_queue`` once its header and a link have both arrived.
 
@@ -49,18 +53,15 @@ def start_pending_queue(
 
 def start_line_quarantine(lines: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
     """Set aside each line whose article or warehouse the destination lacked when the stream started."""
-    refused = (
-        flag_known_masters(lines, store.snapshot())
-        .selectExpr(
-            "id_sta20",
-            *INTERNAL_KEY,
-            *STOCK_KEY,
-            "NOT known_article AS missing_article",
-            "NOT known_warehouse AS missing_warehouse",
-        )
-        .where("missing_article OR missing_warehouse")
+    refused = refused_lines(lines, store.snapshot()).selectExpr(
+        "id_sta20",
+        *INTERNAL_KEY,
+        *STOCK_KEY,
+        "NOT known_article AS missing_article",
+        "NOT known_warehouse AS missing_warehouse",
     )
-    return stream_writer(refused, store, "line_quarantine", poll_seconds).format("parquet").start(_quarantine_path(store))
+    writer = stream_writer(refused, store, "line_quarantine", poll_seconds)
+    return writer.format("parquet").start(_quarantine_path(store))
 
 
 def quarantined_lines(store: Store) -> DataFrame:
@@ -68,7 +69,9 @@ def quarantined_lines(store: Store) -> DataFrame:
     return store.spark.read.schema(SCHEMAS["line_quarantine"]).parquet(_quarantine_path(store))
 
 
-def start_daily_notices(rejections: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
+def start_daily_notices(
+    rejections: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS
+) -> StreamingQuery:
     """Append one row per note and calendar day of its rejections to ``daily_notices``.
 
     That table is also the memory of what was sent, so no state grows with the years. A batch looks

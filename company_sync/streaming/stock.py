@@ -44,14 +44,14 @@ def start_live_lot_stock(
         before = transaction.before
         movements = transaction.append("seen_lot_lines", batch.where("NOT is_line").select(*LOT_MOVEMENT)).rows
         directions = transaction.append("seen_directions", line_directions(batch.where("is_line"))).rows
-        all_directions = (
-            before["seen_directions"].unionByName(directions).groupBy(*LINE_KEY).agg(F.sum("direction").alias("direction"))
-        )
-        parts = [
+        seen = before["seen_directions"].unionByName(directions)
+        all_directions = seen.groupBy(*LINE_KEY).agg(F.sum("direction").alias("direction"))
+        terms = [
             before["live_lot_stock"],
             lot_balances(movements, having(all_directions, movements, LINE_KEY)),
             lot_balances(before["seen_lot_lines"], directions),
         ]
-        transaction.replace("live_lot_stock", union_all(parts).groupBy(*LOT_STOCK_KEY).agg(total("saldo").alias("saldo")))
+        balances = union_all(terms).groupBy(*LOT_STOCK_KEY).agg(total("saldo").alias("saldo"))
+        transaction.replace("live_lot_stock", balances)
 
     return publish_batches(union_all(sides).dropna(subset=LINE_KEY), store, "live_lot_stock", merge, poll_seconds)

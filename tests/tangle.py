@@ -138,8 +138,8 @@ class _Tangle:
         )
         for _ in range(self.pick([0, 1, 2])):
             traced = line | self.pick([place, place, self.place()])
-            quantity = self.pick(QUANTITIES)
-            self.add(company, "lot_line", n_partida=self.pick(LOTS), cantidad=quantity, id_sta09=next(self.ids), **traced)
+            quantity, lot = self.pick(QUANTITIES), self.pick(LOTS)
+            self.add(company, "lot_line", n_partida=lot, cantidad=quantity, id_sta09=next(self.ids), **traced)
             self.add(company, "serial_line", n_partida=self.pick(LOTS[:2]), n_serie=self.pick(SERIALS), **traced)
 
     def add_orders(self, company, orders):

@@ -65,16 +65,14 @@ def test_forecast_model_ignores_later_exits_and_row_order(spark, samples):
 
 
 def test_forecast_on_odd_rows(spark, tangle, tangle_folder):
-    exits = [
-        line
-        for line in tangle.trimmed("B")["doc_line"]
-        if None not in (line["cod_articu"], line["fecha_mov"]) and (line["cantidad"] or 0) > 0 and line["tipo_mov"] != "E"
-    ]
+    lines = [line for line in tangle.trimmed("B")["doc_line"] if None not in (line["cod_articu"], line["fecha_mov"])]
+    exits = [line for line in lines if (line["cantidad"] or 0) > 0 and line["tipo_mov"] != "E"]
 
     def shipped(article, month):
         return sum(row["cantidad"] for row in exits if row["cod_articu"] == article and row["fecha_mov"].month == month)
 
     articles = {line["cod_articu"] for line in exits if line["fecha_mov"] < datetime(2024, 5, 1)}
     result = outflow_forecast(spark, tangle_folder)
-    assert bag(result.select("cod_articu", "april", "actual")) == bag((a, shipped(a, 4), shipped(a, 5)) for a in articles)
+    expected = [(article, shipped(article, 4), shipped(article, 5)) for article in articles]
+    assert bag(result.select("cod_articu", "april", "actual")) == bag(expected)
     assert all(0 <= row.forecast < float("inf") for row in result.collect())

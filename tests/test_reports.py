@@ -30,7 +30,8 @@ def test_dependency_groups(spark, folder):
     for header in sql_rows("pending_headers", folder):
         document = (header["n_comp"], header["talonario"])
         uses = [(link["talon_ped"], link["nro_pedido"]) for link in alike(links, header, NUMBER)]
-        uses += [(row["n_partida"],) for row in alike(lot_lines, header, INTERNAL) if not alike(lots, row, ["n_partida"])]
+        moved = alike(lot_lines, header, INTERNAL)
+        uses += [(row["n_partida"],) for row in moved if not alike(lots, row, ["n_partida"])]
         edges.append((document, document))
         edges += [(document, first_user.setdefault(used, document)) for used in uses if None not in used]
     roots = smallest_connected(edges)

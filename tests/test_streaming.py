@@ -61,9 +61,10 @@ def test_each_refused_line_is_set_aside_once(trial, tangle_folder, deliver_in_pa
 
 
 def test_one_notice_per_note_and_day(trial, tangle_folder, deliver_in_parts):
-    after = deliver_in_parts(lambda feed: alerts.start_daily_notices(feed.stream("A", "error_ledger"), trial.store, None))
+    def start(feed):
+        return alerts.start_daily_notices(feed.stream("A", "error_ledger"), trial.store, None)
 
-    notices = after["daily_notices"]
+    notices = deliver_in_parts(start)["daily_notices"]
     _, expected = sql_result(statement("stream_notifications"), tangle_folder)
     assert bag(notices.drop("notified_at")) == bag(row[:3] for row in expected)
     assert set(bag(notices.drop("notice_date"))) <= set(bag(trial.destination["error_ledger"].drop("talonario")))
