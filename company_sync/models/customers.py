@@ -45,7 +45,7 @@ def spelling_suggestions(source: Company, destination: Company, scratch: Scratch
     names = scratch.keep(names, "folded_names").where("form != ''")
     unmatched = names.where("NOT known").selectExpr("razon_soci AS b_name", "form AS probe")
     known = names.where("known").selectExpr("razon_soci AS a_name", "form AS target")
-    close = near_spellings(unmatched, known)
+    close = near_spellings(unmatched, known, scratch)
     return unmatched.join(close, "probe").join(known, "target").select("b_name", "a_name", "distance")
 
 
@@ -98,6 +98,17 @@ class CustomerNames:
             for side in sides
         )
 
+    def of_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The distinct names ``b`` and ``a`` of pairs of customer codes.
+
+        Where customers have several names, each is set against the first of the other customer's.
+        """
+        first_b = first_by(self.source, ["b_cod_client"], ["b"])
+        first_a = first_by(self.destination, ["a_cod_client"], ["a"])
+        every_b = lookup(pairs, first_a, ["a_cod_client"]).join(self.source, "b_cod_client")
+        every_a = lookup(pairs, first_b, ["b_cod_client"]).join(self.destination, "a_cod_client")
+        return every_b.unionByName(every_a).select("b", "a").distinct()
+
 
 def name_features() -> dict[str, Column]:
     """How alike the names ``a`` and ``b`` are, in several ways, each from 0 to 1."""
@@ -123,11 +134,7 @@ class MatchModel:
     @classmethod
     def fit(cls, pairs: DataFrame, names: CustomerNames, scratch: Scratch) -> MatchModel:
         """Learn from the names of known `pairs` of customer codes, and from near misses made of them."""
-        # One name per customer is example enough, and keeps a code with many names from multiplying.
-        b_names = first_by(names.source, ["b_cod_client"], ["b"])
-        a_names = first_by(names.destination, ["a_cod_client"], ["a"])
-        right = lookup(lookup(pairs, b_names, ["b_cod_client"]), a_names, ["a_cod_client"]).select("b", "a").distinct()
-        right, count = scratch.keep_measured(right, "right_pairs", F.count("*"))
+        right, count = scratch.keep_measured(names.of_pairs(pairs), "right_pairs", F.count("*"))
 
         group = F.pmod(F.xxhash64("a", "b"), F.lit(count // NEIGHBOURHOOD + 1))
         neighbours = right.withColumn("a", F.lag("a").over(Window.partitionBy(group).orderBy("a", "b")))
@@ -179,7 +186,7 @@ def propose_partners(customers: DataFrame, names: CustomerNames, model: MatchMod
     customers = scratch.keep(customers.join(names.source, "b_cod_client", "left"), "unmatched")
     probes = with_forms(customers.select("b").dropna().distinct(), "b", "probe")
     targets = with_forms(first_by(names.destination, ["a"], ["a_cod_client"]), "a", "target")
-    close = near_spellings(probes, targets)
+    close = near_spellings(probes, targets, scratch)
     scored = probes.join(close, "probe").join(targets, "target").withColumn("doubt", -model.score())
 
     choice = ["doubt", "a_cod_client"]

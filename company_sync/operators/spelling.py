@@ -2,8 +2,12 @@
 
 Each string of one side is cut into eight segments. Two edits touch at most two of them, so a
 string that is close enough holds the other six unchanged, only shifted. Both sides are joined on
-such choices of six segments. A choice covers three quarters of a string, which keeps the many names
-that merely begin or end alike apart, and the number of choices doesn't depend on the length.
+such choices of six segments, their *signatures*. A signature covers three quarters of a string, which
+keeps names that merely begin or end alike apart, and their number doesn't depend on the length.
+
+Strings like "cliente0001" and "cliente0002" can still crowd one signature. They differ only in the
+two segments that it leaves open, and those are again at most two edits apart; so a crowd is split by
+applying the same step to that rest. No pair is lost.
 """
 
 from __future__ import annotations
@@ -13,59 +17,80 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from company_sync.operators.joins import union_all
+from company_sync.sources.scratch import Scratch
+
 MAX_DISTANCE = 2
 SEGMENTS = 8
+# Beyond this many targets under one signature, splitting costs a probe less than comparing with them all.
+CROWD = 500
 
 # How many characters each of the two edited segments may have gained or lost.
 GROWTHS = [
-    growth
-    for growth in product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)
-    if abs(growth[0]) + abs(growth[1]) <= MAX_DISTANCE
+    (first, second)
+    for first, second in product(range(-MAX_DISTANCE, MAX_DISTANCE + 1), repeat=2)
+    if abs(first) + abs(second) <= MAX_DISTANCE
 ]
+UNEDITED = [(0, 0)]
 
 
-def near_spellings(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every ``probe`` and ``target`` within `MAX_DISTANCE` of each other, with their ``distance``.
+def near_spellings(probes: DataFrame, targets: DataFrame, scratch: Scratch, crowd: int = CROWD) -> DataFrame:
+    """Every distinct ``probe`` and ``target`` within `MAX_DISTANCE` of each other, with their ``distance``.
 
-    A probe needs thirteen times as many join keys as a target, so `probes` should be the smaller side.
+    A probe needs thirteen times as many signatures as a target, so `probes` should be the smaller side.
     """
-    return (
-        _signatures(probes, "probe", GROWTHS)
-        .join(_signatures(targets, "target", [(0, 0)]), "signature")
-        .select("probe", "target", F.levenshtein("probe", "target", MAX_DISTANCE).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
+    probes, targets = (
+        strings.select(column).distinct().selectExpr(column, f"{column} AS rest", "0L AS signature")
+        for strings, column in ((probes, "probe"), (targets, "target"))
     )
+    candidates, crowds_left = [], True
+    while crowds_left:
+        probes, targets = _signed(probes, GROWTHS), _signed(targets, UNEDITED)
+        # A rest no longer than the distance can't be split, and needn't: nearly all its pairs are results.
+        sizes = targets.where(F.length("rest") > MAX_DISTANCE).groupBy("signature").count()
+        crowded, crowds_left = scratch.keep_measured(sizes.where(F.col("count") > crowd), "crowds", F.count("*"))
+        # Spark takes the exploded rows to be as small as the strings, so it is told not to broadcast them.
+        uncrowded = targets.join(crowded, "signature", "left_anti").hint("merge")
+        candidates.append(probes.join(uncrowded, "signature").select("probe", "target"))
+        if crowds_left:
+            probes, targets = (
+                scratch.keep(side.join(crowded, "signature", "left_semi").distinct(), "crowded")
+                for side in (probes, targets)
+            )
+    distance = F.levenshtein("probe", "target", MAX_DISTANCE)
+    return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _signatures(strings: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Each distinct string with a hash of what is left around any two segments that grew by any of `growths`."""
+def _signed(strings: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Each row once per two segments of its ``rest`` and their growths.
+
+    The two segments become the new rest, and all around them is hashed into the ``signature``.
+    """
     edits = ", ".join(
         f"struct({first}, {second}, {first_growth}, {first_growth + second_growth})"
         for (first, second), (first_growth, second_growth) in product(combinations(range(SEGMENTS), 2), growths)
     )
     first, second, first_growth, growth = map(F.col, ("first", "second", "first_growth", "growth"))
-    text = F.col(column)
-    unedited_length = F.length(text) - growth
-
-    def segments(start: Column, end: Column, shift: Column) -> Column:
-        begin, stop = (F.floor(index * unedited_length / SEGMENTS) for index in (start, end))
-        return F.substring(text, begin + shift + 1, stop - begin)
-
-    signature = F.xxhash64(
-        unedited_length,
-        first,
-        second,
-        segments(F.lit(0), first, F.lit(0)),
-        segments(first + 1, second, first_growth),
-        segments(second + 1, F.lit(SEGMENTS), growth),
-    )
-    # Spark takes the exploded rows to be as small as the strings: it would use few tasks, and broadcast.
+    unedited_length = F.length("rest") - growth
+
+    def start_of(segment: Column) -> Column:
+        return F.floor(segment * unedited_length / SEGMENTS)
+
+    def between(begin: Column, end: Column) -> Column:
+        return F.substring("rest", begin + 1, end - begin)
+
+    first_begin, first_end = start_of(first), start_of(first + 1) + first_growth
+    second_begin, second_end = start_of(second) + first_growth, start_of(second + 1) + growth
+    around = between(F.lit(0), first_begin), between(first_end, second_begin), between(second_end, F.length("rest"))
+    signed = {
+        "signature": F.xxhash64("signature", unedited_length, first, second, *around),
+        "rest": F.concat(between(first_begin, first_end), between(second_begin, second_end)),
+    }
+    # The rows multiply here, so they are spread over all tasks first, however few they are.
+    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        strings.select(column)
-        .distinct()
-        .repartition(int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
-        .selectExpr(column, f"inline(array({edits})) AS (first, second, first_growth, growth)")
-        .select(column, signature.alias("signature"))
-        .hint("merge")
+        strings.repartition(tasks, *strings.columns)
+        .selectExpr("*", f"inline(array({edits})) AS (first, second, first_growth, growth)")
+        .withColumns(signed)
+        .select(*strings.columns)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, time
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,17 @@ from company_sync.sources.schemas import SCHEMAS
 IDLE_RESET_ENDS = time(0, 6)
 
 
+@dataclass(frozen=True)
+class ResetResult:
+    """What a poll found pending, what it did to the ledger, and the date of the last reset afterwards."""
+
+    n_pending: int
+    was_reset: bool
+    rows_deleted: int
+    rows_kept: int
+    last_reset: date | None
+
+
 def last_reset(destination: Company) -> date | None:
     """The date on which the ledger was last emptied."""
     return destination["ledger_resets"].agg(F.max("reset_date")).first()[0]
@@ -37,13 +49,14 @@ def reset_is_due(review: Review) -> bool:
     return not when_idle or review.pending.isEmpty()
 
 
-def reset_ledger(review: Review, transaction: Transaction) -> bool:
-    """Empty the ledger if that is due, without validating anything. Tells whether it was."""
+def reset_ledger(review: Review, transaction: Transaction) -> ResetResult:
+    """Empty the ledger if that is due, without validating or importing anything."""
+    entries, pending = review.destination["error_ledger"].count(), review.pending.count()
     if not reset_is_due(review):
-        return False
+        return ResetResult(pending, False, 0, entries, last_reset(review.destination))
     transaction.replace("error_ledger", literal_rows(review.scratch.spark, SCHEMAS["error_ledger"]))
     _note_reset(review, transaction)
-    return True
+    return ResetResult(pending, True, entries, 0, review.settings.run_time.date())
 
 
 def new_rejections(review: Review) -> DataFrame:

@@ -20,7 +20,7 @@ def with_ledger(companies, *numbers):
 def poll(trial, moment, policy=ResetPolicy.WHEN_IDLE):
     settings = replace(trial.settings, run_time=moment, reset_policy=policy)
     with trial.store.transaction() as transaction:
-        return reset_ledger(Review(trial.source, transaction.before, settings, trial.scratch), transaction)
+        return reset_ledger(Review(trial.source, transaction.before, settings, trial.scratch), transaction).was_reset
 
 
 def test_idle_reset_happens_once_a_day_in_the_first_six_minutes(spark, tmp_path):

@@ -74,7 +74,8 @@ def test_chains_end_at_a_root_or_in_a_loop(spark, scratch):
     assert bag(result) == bag(map(walk, parents))
 
 
-def test_near_spellings_misses_no_pair(spark):
+@pytest.mark.parametrize("crowd", [1, 500])
+def test_near_spellings_misses_no_pair(spark, scratch, crowd):
     generator = random.Random(4)
 
     def edited(text):
@@ -84,12 +85,15 @@ def test_near_spellings_misses_no_pair(spark):
         return text
 
     targets = {"".join(generator.choices("ab", k=length)) for length in [*range(1, 20)] * 5 + [33, 64, 200]}
+    targets |= {f"cliente{number:04b}" for number in range(16)} | {"x" * 60 + edited("abcabcabc") for _ in range(9)}
     probes = {edited(target) for target in sorted(targets) for _ in range(4)} - {""}
     pairs = [(p, t, edit_distance(p, t)) for p in probes for t in targets if abs(len(p) - len(t)) <= 2]
 
     result = near_spellings(
         spark.createDataFrame([(probe,) for probe in probes], "probe string"),
         spark.createDataFrame([(target,) for target in targets], "target string"),
+        scratch,
+        crowd,
     )
     assert bag(result) == bag(pair for pair in pairs if pair[2] <= 2)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from company_sync import Review, run_sync
 from company_sync.operators import balances, parties
 from company_sync.operators.joins import flag_found, having, lacking, picked_by
+from company_sync.operators.spelling import near_spellings
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
 from company_sync.sources.company import Company
 from company_sync.sources.literals import literal_rows
@@ -76,6 +77,13 @@ def test_namesakes_are_counted_without_pairing_them(spark, scratch):
     assert candidates.agg(F.sum("n_matches")).first()[0] == CROWD * CROWD
 
 
+def test_names_that_differ_in_one_place_are_not_all_compared(spark, scratch):
+    names = spark.range(CROWD // 4).selectExpr("id", "repeat('cliente', 8) || left(sha(string(id)), 16) AS target")
+    mistyped = names.where("id < 300").selectExpr("overlay(target PLACING 'zz' FROM 60) AS probe")
+    pairs = near_spellings(mistyped, names, scratch)
+    assert len(pairs.collect()) == 300 and "Union" in plan_of(pairs)
+
+
 def test_repeated_line_number_is_multiplied_and_not_paired(spark):
     line = "'RE' AS tcomp_in_s, '1' AS ncomp_in_s, 1 AS n_rengl_s"
     movement = f"{line}, CAST(0.0000001 AS DECIMAL(22,7)) AS cantidad"
