@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -16,8 +15,7 @@ from company_sync.operators.balances import LOT_STOCK, STOCK
 from company_sync.plans import rejections, repairs
 from company_sync.plans.review import Review
 from company_sync.plans.run import run_sync, sync_databases
-from company_sync.queries import audits, backlog, ledger, models, orders, runs, stock, streams
-from company_sync.queries import traceability, transfer, validation
+from company_sync.queries.catalogue import QUERIES
 from company_sync.session import build_session
 from company_sync.settings import ResetPolicy, SyncSettings
 from company_sync.sources.company import Company, Transaction
@@ -29,15 +27,6 @@ from company_sync.sources.store import Store
 from company_sync.streaming.sinks import POLL_SECONDS
 from company_sync.streaming.sync import RETRY_SECONDS, start_sync
 
-QUERY_MODULES = (audits, backlog, ledger, models, orders, runs, stock, streams, traceability, transfer, validation)
-
-QUERIES = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
-
 REPAIRS: dict[str, Callable[[Review, Transaction], DataFrame]] = {
     "stock": lambda review, changes: repairs.rebuild_stock(changes, STOCK),
     "lot-stock": lambda review, changes: repairs.rebuild_stock(changes, LOT_STOCK),

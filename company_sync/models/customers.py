@@ -99,15 +99,10 @@ class CustomerNames:
         )
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The distinct names ``b`` and ``a`` of pairs of customer codes.
-
-        Where customers have several names, each is set against the first of the other customer's.
-        """
-        first_b = first_by(self.source, ["b_cod_client"], ["b"])
-        first_a = first_by(self.destination, ["a_cod_client"], ["a"])
-        every_b = lookup(pairs, first_a, ["a_cod_client"]).join(self.source, "b_cod_client")
-        every_a = lookup(pairs, first_b, ["b_cod_client"]).join(self.destination, "a_cod_client")
-        return every_b.unionByName(every_a).select("b", "a").distinct()
+        """One example per pair of customer codes: the first name of each, as ``b`` and ``a``."""
+        with_b = lookup(pairs, first_by(self.source, ["b_cod_client"], ["b"]), ["b_cod_client"])
+        with_both = lookup(with_b, first_by(self.destination, ["a_cod_client"], ["a"]), ["a_cod_client"])
+        return with_both.select("b", "a").distinct()
 
 
 def name_features() -> dict[str, Column]:

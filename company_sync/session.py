@@ -34,6 +34,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # With a class loader per session, each of them is compiled once more and far more slowly.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Row counts of writes arrive as listener events, which Spark drops when this queue is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every column costs more than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

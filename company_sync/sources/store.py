@@ -77,10 +77,14 @@ class Store:
         latest = SharedPath(self.spark, f"{self.root}/versions/*.json").last_match()
         return Snapshot(self, Manifest(**json.loads(latest.read_text())) if latest else Manifest())
 
+    def begin(self) -> StoreTransaction:
+        """Start a transaction on the latest version; the caller commits it or rolls it back."""
+        return StoreTransaction(self)
+
     @contextmanager
     def transaction(self) -> Iterator[StoreTransaction]:
         """Publish the block's changes as one new version, or none of them if it raises."""
-        transaction = StoreTransaction(self)
+        transaction = self.begin()
         try:
             yield transaction
         except Exception:

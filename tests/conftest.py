@@ -14,15 +14,17 @@ from tests.tangle import tangled_companies
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # On a few rows, compiling and optimising code takes far longer than running it.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
+            "spark.shuffle.compress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # No result may depend on the zone, so the tests use one with an offset and daylight saving.
             "spark.sql.session.timeZone": "America/Santiago",

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from company_sync.cli import QUERIES
+from company_sync.queries.catalogue import QUERIES
 from company_sync.queries.statements import statement, statement_names
 from tests.support import CLUSTER_LIKE, Companies, assert_matches_sql
 
