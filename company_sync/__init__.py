@@ -1,23 +1,28 @@
 """Keep the delivery notes of two companies in step, with Spark."""
 
 from company_sync.plans.imports import ImportPlan
-from company_sync.plans.review import Review
-from company_sync.plans.run import RunResult, run_sync
+from company_sync.plans.run import RunResult, run_sync, sync_databases
+from company_sync.plans.screening import Screening
 from company_sync.session import build_session
 from company_sync.settings import ResetPolicy, SyncSettings
+from company_sync.sources.company import Company
+from company_sync.sources.database import Database
 from company_sync.sources.extracts import Extracts
 from company_sync.sources.scratch import Scratch
 from company_sync.sources.store import Store
 
 __all__ = [
+    "Company",
+    "Database",
     "Extracts",
     "ImportPlan",
     "ResetPolicy",
-    "Review",
     "RunResult",
     "Scratch",
+    "Screening",
     "Store",
     "SyncSettings",
     "build_session",
     "run_sync",
+    "sync_databases",
 ]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from company_sync.operators.balances import LOT_STOCK, STOCK
 from company_sync.plans import rejections, repairs
-from company_sync.plans.review import Review
 from company_sync.plans.run import run_sync, sync_databases
+from company_sync.plans.screening import Screening
 from company_sync.queries.catalogue import QUERIES
 from company_sync.session import build_session
 from company_sync.settings import ResetPolicy, SyncSettings
@@ -27,12 +27,12 @@ from company_sync.sources.store import Store
 from company_sync.streaming.sinks import POLL_SECONDS
 from company_sync.streaming.sync import RETRY_SECONDS, start_sync
 
-REPAIRS: dict[str, Callable[[Review, Transaction], DataFrame]] = {
-    "stock": lambda review, changes: repairs.rebuild_stock(changes, STOCK),
-    "lot-stock": lambda review, changes: repairs.rebuild_stock(changes, LOT_STOCK),
-    "serials": lambda review, changes: repairs.backfill_serials(review.source, changes, review.scratch),
-    "delivery-links": lambda review, changes: repairs.backfill_delivery_links(review.source, changes, review.settings),
-    "order-lines": lambda review, changes: repairs.refresh_order_lines(review.source, changes, review.scratch),
+REPAIRS: dict[str, Callable[[Screening, Transaction], DataFrame]] = {
+    "stock": lambda job, changes: repairs.rebuild_stock(changes, STOCK),
+    "lot-stock": lambda job, changes: repairs.rebuild_stock(changes, LOT_STOCK),
+    "serials": lambda job, changes: repairs.backfill_serials(job.source, changes, job.scratch),
+    "delivery-links": lambda job, changes: repairs.backfill_delivery_links(job.source, changes, job.settings),
+    "order-lines": lambda job, changes: repairs.refresh_order_lines(job.source, changes, job.scratch),
     "ledger": rejections.clean_ledger,
 }
 
@@ -71,8 +71,8 @@ def watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Repair what runs leave behind in the store."""
     with Scratch(spark) as scratch, _store(spark, arguments).transaction() as transaction:
-        review = Review(_source(spark, arguments), transaction.before, _settings(arguments), scratch)
-        _deliver(REPAIRS[arguments.what](review, transaction), arguments)
+        screening = Screening(_source(spark, arguments), transaction.before, _settings(arguments), scratch)
+        _deliver(REPAIRS[arguments.what](screening, transaction), arguments)
 
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:

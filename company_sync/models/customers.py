@@ -195,16 +195,16 @@ def propose_partners(customers: DataFrame, names: CustomerNames, model: MatchMod
 
 
 def hit_rate(proposals: DataFrame, pairs: DataFrame, destination: Company) -> DataFrame:
-    """One row: the proposals that `pairs` can judge, how many of them are right, and that share."""
+    """One row: the proposals that `pairs` can check, how many of them are right, and that share."""
     named = destination["customer"].dropna().withColumnRenamed("cod_client", "a_cod_client")
     truth = having(pairs, named, ["a_cod_client"]).withColumnRenamed("a_cod_client", "partner")
-    judged = (
+    checked = (
         truth.join(proposals, "b_cod_client")
         .groupBy("b_cod_client")
         .agg(F.bool_or(F.col("a_cod_client").eqNullSafe(F.col("partner"))).alias("hit"))
     )
-    return judged.agg(F.count("*").alias("n_judged"), F.count_if("hit").alias("n_hits")).withColumn(
-        "hit_rate", F.try_divide("n_hits", "n_judged")
+    return checked.agg(F.count("*").alias("n_checked"), F.count_if("hit").alias("n_hits")).withColumn(
+        "hit_rate", F.try_divide("n_hits", "n_checked")
     )
 
 

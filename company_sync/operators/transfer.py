@@ -108,7 +108,7 @@ def new_lines(source: Company, line_map: DataFrame) -> DataFrame:
 def new_lots(source: Company, destination: Company, offered_lot_lines: DataFrame) -> DataFrame:
     """The moved lots that the destination lacks, each opened by the first header that moves it.
 
-    Their ties to the source's purchases and assemblies mean nothing here and are cleared.
+    Their other ids point into the source's tables, mean nothing here, and are cleared.
     """
     openers = offered_lot_lines.where("known_warehouse").groupBy("n_partida").agg(F.min("id_sta14").alias("id_sta14"))
     no_id = F.lit(None).cast("long")

@@ -8,7 +8,7 @@ from company_sync.concurrency import shared_property
 from company_sync.keys import DOCUMENT_KEY, LINE_KEY, STOCK_KEY
 from company_sync.operators import allocation, balances, parties, transfer
 from company_sync.operators.joins import having
-from company_sync.plans.review import Review
+from company_sync.plans.screening import Screening
 
 INSERTED_DATASETS = (
     "doc_header",
@@ -29,7 +29,7 @@ INSERTED_DATASETS = (
 MOVEMENT = [*LINE_KEY, *STOCK_KEY, "tipo_mov", "cantidad", "fecha_mov"]
 
 
-class ImportPlan(Review):
+class ImportPlan(Screening):
     """Everything that importing the valid documents would change. It changes nothing itself.
 
     The outcome equals that of importing the documents one by one in import order, but the number

@@ -12,7 +12,7 @@ from company_sync.concurrency import in_parallel
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER
 from company_sync.operators import ledger
 from company_sync.operators.joins import having
-from company_sync.plans.review import Review
+from company_sync.plans.screening import Screening
 from company_sync.settings import ResetPolicy
 from company_sync.sources.company import Company, Transaction, Written
 from company_sync.sources.literals import literal_rows
@@ -38,46 +38,46 @@ def last_reset(destination: Company) -> date | None:
     return destination["ledger_resets"].agg(F.max("reset_date")).first()[0]
 
 
-def reset_is_due(review: Review) -> bool:
+def reset_is_due(screening: Screening) -> bool:
     """Whether the poll empties the ledger under its reset policy. That happens once a day at most."""
-    settings = review.settings
+    settings = screening.settings
     when_idle = settings.reset_policy is ResetPolicy.WHEN_IDLE
     if settings.reset_policy is ResetPolicy.NEVER or (when_idle and settings.run_time.time() >= IDLE_RESET_ENDS):
         return False
-    if last_reset(review.destination) == settings.run_time.date():
+    if last_reset(screening.destination) == settings.run_time.date():
         return False
-    return not when_idle or review.pending.isEmpty()
+    return not when_idle or screening.pending.isEmpty()
 
 
-def reset_ledger(review: Review, transaction: Transaction) -> ResetResult:
+def reset_ledger(screening: Screening, transaction: Transaction) -> ResetResult:
     """Empty the ledger if that is due, without validating or importing anything."""
-    entries, pending = review.destination["error_ledger"].count(), review.pending.count()
-    if not reset_is_due(review):
-        return ResetResult(pending, False, 0, entries, last_reset(review.destination))
-    transaction.replace("error_ledger", literal_rows(review.scratch.spark, SCHEMAS["error_ledger"]))
-    _note_reset(review, transaction)
-    return ResetResult(pending, True, entries, 0, review.settings.run_time.date())
+    entries, pending = screening.destination["error_ledger"].count(), screening.pending.count()
+    if not reset_is_due(screening):
+        return ResetResult(pending, False, 0, entries, last_reset(screening.destination))
+    transaction.replace("error_ledger", literal_rows(screening.scratch.spark, SCHEMAS["error_ledger"]))
+    _note_reset(screening, transaction)
+    return ResetResult(pending, True, entries, 0, screening.settings.run_time.date())
 
 
-def new_rejections(review: Review) -> DataFrame:
+def new_rejections(screening: Screening) -> DataFrame:
     """The rejected documents that haven't been reported yet."""
-    return review.verdicts.where("verdict = 'rejected_new'").select(*DOCUMENT_KEY)
+    return screening.verdicts.where("verdict = 'rejected_new'").select(*DOCUMENT_KEY)
 
 
-def report_rejections(review: Review, transaction: Transaction) -> Written:
+def report_rejections(screening: Screening, transaction: Transaction) -> Written:
     """Enter new rejections in the ledger, log them and write their notices; return the ledger rows.
 
     If a reset is due, the ledger is replaced instead and every rejection is reported again;
     ``is_reminder`` then marks those that it had before.
     """
-    settings, counts = review.settings, review.verdict_counts
-    if reset_is_due(review):
-        _note_reset(review, transaction)
+    settings, counts = screening.settings, screening.verdict_counts
+    if reset_is_due(screening):
+        _note_reset(screening, transaction)
         is_reminder = (F.col("verdict") == "rejected_known").alias("is_reminder")
-        documents = review.verdicts.where("verdict != 'valid'").select(*DOCUMENT_KEY, is_reminder)
+        documents = screening.verdicts.where("verdict != 'valid'").select(*DOCUMENT_KEY, is_reminder)
         write_ledger = transaction.replace
     else:
-        documents = new_rejections(review)
+        documents = new_rejections(screening)
         write_ledger = transaction.append
         if not counts["rejected_new"]:
             return Written(ledger.ledger_entries(documents, settings.run_time), 0)
@@ -87,24 +87,25 @@ def report_rejections(review: Review, transaction: Transaction) -> Written:
             return write_ledger(dataset, ledger.ledger_entries(documents, settings.run_time))
         if dataset == "run_log":
             return transaction.append(dataset, ledger.rejection_log(documents, settings.run_time))
-        return transaction.append(dataset, ledger.rejection_notices(review.findings_of(documents).errors(), settings))
+        errors = screening.findings_of(documents).errors()
+        return transaction.append(dataset, ledger.rejection_notices(errors, settings))
 
-    return in_parallel(review.scratch.spark, write, ["error_ledger", "run_log", "outbox"])["error_ledger"]
+    return in_parallel(screening.scratch.spark, write, ["error_ledger", "run_log", "outbox"])["error_ledger"]
 
 
-def clean_ledger(review: Review, transaction: Transaction) -> DataFrame:
+def clean_ledger(screening: Screening, transaction: Transaction) -> DataFrame:
     """Keep only the ledger entries of documents that are still pending; return each number's status.
 
     The idle reset never fires while a rejected note stays pending, so the ledger would only grow.
     """
-    entries = review.destination["error_ledger"]
-    status = ledger.ledger_status(entries, review.destination["doc_header"], review.verdicts)
-    status = review.scratch.keep(status, "ledger_status")
+    entries = screening.destination["error_ledger"]
+    status = ledger.ledger_status(entries, screening.destination["doc_header"], screening.verdicts)
+    status = screening.scratch.keep(status, "ledger_status")
     pending = status.where("status IN ('ready', 'rejected')")
     transaction.replace("error_ledger", having(entries, pending, DOCUMENT_NUMBER))
     return status
 
 
-def _note_reset(review: Review, transaction: Transaction) -> None:
-    today = {"reset_date": review.settings.run_time.date()}
-    transaction.append("ledger_resets", literal_rows(review.scratch.spark, SCHEMAS["ledger_resets"], [today]))
+def _note_reset(screening: Screening, transaction: Transaction) -> None:
+    today = {"reset_date": screening.settings.run_time.date()}
+    transaction.append("ledger_resets", literal_rows(screening.scratch.spark, SCHEMAS["ledger_resets"], [today]))

@@ -18,11 +18,11 @@ from company_sync.sources.company import Company
 from company_sync.sources.scratch import Scratch
 
 
-class Review:
+class Screening:
     """Detection and validation of all pending documents at once. It changes nothing.
 
     Each step runs when it is first asked for. Steps that several others build on are kept in
-    `scratch`, so that the large tables are read once for them. `links` limits the review to the
+    `scratch`, so that the large tables are read once for them. `links` limits the screening to the
     documents that some delivery links make pending.
     """
 

@@ -13,7 +13,7 @@ from company_sync.operators.findings import ERROR_CODES, error_rank
 from company_sync.operators.graphs import connected_groups
 from company_sync.operators.joins import flag_found, left_over, lookup, picked_by, union_all
 from company_sync.operators.sequences import numbered
-from company_sync.plans.review import Review
+from company_sync.plans.screening import Screening
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import INT, LONG, STRING, schema
 
@@ -21,23 +21,23 @@ BLOCKER = ["item_type", "item"]
 FIX_PLAN_SCHEMA = schema((INT, "step_no"), (STRING, "item_type item"), (LONG, "n_released n_still_blocked"))
 
 
-def blockers(review: Review) -> DataFrame:
+def blockers(screening: Screening) -> DataFrame:
     """One row per rejected document and master record that it lacks: ``item_type`` and ``item``."""
-    findings = review.findings
+    findings = screening.findings
     addresses = findings.of_parties.missing_addresses().select(
         *DOCUMENT_KEY,
         F.lit("address").alias("error_code"),
         F.concat_ws("/", "cod_client", "cod_direccion_entrega").alias("item"),
     )
     lacked = findings.missing_items().unionByName(addresses).distinct()
-    return review.scratch.keep(lacked.withColumnRenamed("error_code", "item_type"), "blockers")
+    return screening.scratch.keep(lacked.withColumnRenamed("error_code", "item_type"), "blockers")
 
 
-def master_worklist(review: Review) -> DataFrame:
+def master_worklist(screening: Screening) -> DataFrame:
     """Per missing master record: the documents it blocks, those it alone blocks, and the oldest date."""
-    lacked = blockers(review)
+    lacked = blockers(screening)
     documents = (
-        union_all([lacked, review.headers.select(*DOCUMENT_KEY, "fecha_mov")])
+        union_all([lacked, screening.headers.select(*DOCUMENT_KEY, "fecha_mov")])
         .groupBy(*DOCUMENT_KEY)
         .agg(F.count("item_type").alias("n_blockers"), F.min("fecha_mov").alias("fecha_mov"))
         .where("n_blockers > 0")
@@ -53,15 +53,15 @@ def master_worklist(review: Review) -> DataFrame:
     )
 
 
-def fix_plan(review: Review, steps: int = 10) -> DataFrame:
+def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
     """Choose greedily the `steps` repairs that release the most documents.
 
     Ties go to the record that blocks more documents, then to the smaller type and item. A document
     with more blockers than there are steps can't be released, so it is only counted; the others are
     merged by their set of blockers. Each step then fetches a single row, its choice.
     """
-    scratch = review.scratch
-    lacked = blockers(review).select(*DOCUMENT_KEY, F.struct(*BLOCKER).alias("blocker"))
+    scratch = screening.scratch
+    lacked = blockers(screening).select(*DOCUMENT_KEY, F.struct(*BLOCKER).alias("blocker"))
     # From here on a blocker is its position in the order that settles ties.
     counted = lacked.groupBy("blocker").agg((-F.count("*")).alias("fewer_documents"))
     ranked = numbered(counted, scratch, ["fewer_documents", "blocker"]).select("position", "blocker")
@@ -85,13 +85,13 @@ def fix_plan(review: Review, steps: int = 10) -> DataFrame:
     return literal_rows(scratch.spark, FIX_PLAN_SCHEMA, plan)
 
 
-def aging(review: Review) -> DataFrame:
+def aging(screening: Screening) -> DataFrame:
     """The number and value of rejected documents by their first error and their age."""
-    first_errors = review.findings.failed_checks().groupBy(*DOCUMENT_KEY).agg(F.min(error_rank()).alias("rank"))
-    documents = review.headers.groupBy(*DOCUMENT_KEY).agg(
+    first_errors = screening.findings.failed_checks().groupBy(*DOCUMENT_KEY).agg(F.min(error_rank()).alias("rank"))
+    documents = screening.headers.groupBy(*DOCUMENT_KEY).agg(
         F.min("fecha_mov").alias("fecha_mov"), F.sum("importe_to").alias("importe")
     )
-    age = age_in_days("fecha_mov", review.settings.run_time.date())
+    age = age_in_days("fecha_mov", screening.settings.run_time.date())
     band = (
         F.when(age <= 7, "0-7")
         .when(age <= 30, "8-30")
@@ -107,13 +107,13 @@ def aging(review: Review) -> DataFrame:
     )
 
 
-def age_quantiles(review: Review, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def age_quantiles(screening: Screening, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per book and percentage, the age in days that this share of the pending headers doesn't exceed.
 
     Ages are whole days, so a count per day is as small as a sketch would be, and exact.
     """
-    ages = review.pending.dropna(subset=["talonario", "fecha_mov"]).groupBy(
-        "talonario", age_in_days("fecha_mov", review.settings.run_time.date()).alias("age_days")
+    ages = screening.pending.dropna(subset=["talonario", "fecha_mov"]).groupBy(
+        "talonario", age_in_days("fecha_mov", screening.settings.run_time.date()).alias("age_days")
     )
     book = Window.partitionBy("talonario")
     return (
@@ -127,11 +127,11 @@ def age_quantiles(review: Review, percents: tuple[int, ...] = (50, 90, 99)) -> D
     )
 
 
-def daily_coverage(review: Review) -> DataFrame:
+def daily_coverage(screening: Screening) -> DataFrame:
     """Per delivery date, how many of the order books' headers have arrived, are ready or are stuck."""
-    linked = detection.linked_headers(review.source, review.settings)
-    arrived = detection.arrived_headers(review.destination, review.settings)
-    linked = flag_found(linked, review.valid_headers, INTERNAL_KEY, "ready")
+    linked = detection.linked_headers(screening.source, screening.settings)
+    arrived = detection.arrived_headers(screening.destination, screening.settings)
+    linked = flag_found(linked, screening.valid_headers, INTERNAL_KEY, "ready")
     linked = flag_found(linked, arrived, DOCUMENT_NUMBER, "arrived")
     return linked.groupBy(day_of("fecha_mov").alias("delivery_date")).agg(
         F.count("*").alias("n_headers"),
@@ -141,29 +141,30 @@ def daily_coverage(review: Review) -> DataFrame:
     )
 
 
-def dependency_groups(review: Review) -> DataFrame:
+def dependency_groups(screening: Screening) -> DataFrame:
     """Group the pending documents that share orders or new lots, directly or through others.
 
     Which document comes first matters only within a group, so groups can be imported in any order.
     A group is named after its smallest document.
     """
-    source = review.source
-    documents = numbered(review.headers.select(*DOCUMENT_KEY).distinct(), review.scratch, ["n_comp", "talonario"])
+    source = screening.source
+    documents = numbered(screening.headers.select(*DOCUMENT_KEY).distinct(), screening.scratch, ["n_comp", "talonario"])
     documents = documents.withColumnRenamed("position", "node")
 
     # An order link names no book: it ties all documents with its number to the first of them.
     firsts = documents.groupBy(*DOCUMENT_NUMBER).agg(F.min("node").alias("node"))
     order_uses = lookup(source["order_doc_link"].dropna(subset=ORDER_KEY), firsts, DOCUMENT_NUMBER)
-    order_uses = review.scratch.keep(order_uses.select("node", *DOCUMENT_NUMBER, *ORDER_KEY), "order_uses")
+    order_uses = screening.scratch.keep(order_uses.select("node", *DOCUMENT_NUMBER, *ORDER_KEY), "order_uses")
     linked_firsts = order_uses.select(*DOCUMENT_NUMBER, F.col("node").alias("neighbour")).distinct()
     same_number = lookup(documents, linked_firsts, DOCUMENT_NUMBER).select("node", "neighbour")
 
-    headers = lookup(review.headers, documents, DOCUMENT_KEY).select(*INTERNAL_KEY, "node")
-    lot_uses = left_over(picked_by(source["lot_line"], headers, INTERNAL_KEY), review.destination["lot"], ["n_partida"])
-    lot_uses = review.scratch.keep(lot_uses.select("node", "n_partida"), "lot_uses")
+    headers = lookup(screening.headers, documents, DOCUMENT_KEY).select(*INTERNAL_KEY, "node")
+    lot_lines = picked_by(source["lot_line"], headers, INTERNAL_KEY)
+    lot_uses = left_over(lot_lines, screening.destination["lot"], ["n_partida"])
+    lot_uses = screening.scratch.keep(lot_uses.select("node", "n_partida"), "lot_uses")
 
     edges = union_all([same_number, _to_first_user(order_uses, ORDER_KEY), _to_first_user(lot_uses, ["n_partida"])])
-    roots = connected_groups(edges, review.scratch)
+    roots = connected_groups(edges, screening.scratch)
     members = documents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = documents.selectExpr("node AS root", "n_comp AS group_n_comp", "talonario AS group_talonario").join(
         roots.groupBy("root").count(), "root", "left"

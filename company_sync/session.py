@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Don't sort for a join whose smaller side turns out to fit a hash table in every partition.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # When the imported keys are too many to broadcast, sift the history by a Bloom filter of them.
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "200m",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
@@ -50,7 +48,10 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs. Without `master`, ``spark-submit`` decides where it runs."""
+    """Start a session with `STARTUP_DEFAULTS`, which `conf` overrides.
+
+    Without `master`, ``spark-submit`` decides where it runs.
+    """
     builder = SparkSession.builder.appName("company-sync").config(map={**STARTUP_DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)

@@ -169,6 +169,7 @@ class StoreTransaction:
             latest = self._store.snapshot().manifest
             used = {*self._changes.parts, *self.before.opened}
             if contested := sorted(name for name in used if latest.parts.get(name) != start.parts.get(name)):
+                self.rollback()
                 raise ConcurrentRun(f"another job changed {', '.join(contested)} in {self._store.root} meanwhile")
         raise OSError(f"could not add a version to {self._store.root}")
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from company_sync import ResetPolicy, Review, run_sync
+from company_sync import ResetPolicy, Screening, run_sync
 from company_sync.plans.rejections import clean_ledger, last_reset, reset_ledger
 from company_sync.queries.trial import Trial
 from tests.support import Companies, bag, internal_key
@@ -20,7 +20,7 @@ def with_ledger(companies, *numbers):
 def poll(trial, moment, policy=ResetPolicy.WHEN_IDLE):
     settings = replace(trial.settings, run_time=moment, reset_policy=policy)
     with trial.store.transaction() as transaction:
-        return reset_ledger(Review(trial.source, transaction.before, settings, trial.scratch), transaction).was_reset
+        return reset_ledger(Screening(trial.source, transaction.before, settings, trial.scratch), transaction).was_reset
 
 
 def test_idle_reset_happens_once_a_day_in_the_first_six_minutes(spark, tmp_path):

@@ -22,9 +22,9 @@ def test_customer_model_finds_withheld_partners_and_can_be_used_again(spark, sam
     pairs = bag(customers.known_pairs(source, destination, trial.settings))
     named = {row.cod_client for row in destination["customer"].dropna().collect()}
     withheld = {(b, a) for b, a in pairs if b[-1] in "13579" and a in named}
-    judged = [row[:2] in withheld for row in proposals if row.b_cod_client in dict(withheld)]
-    assert len(judged) >= 20 and sum(judged) >= 0.9 * len(judged)
-    assert spark.read.parquet(f"{tmp_path}/report").first()[:2] == (len(judged), sum(judged))
+    checked = [row[:2] in withheld for row in proposals if row.b_cod_client in dict(withheld)]
+    assert len(checked) >= 20 and sum(checked) >= 0.9 * len(checked)
+    assert spark.read.parquet(f"{tmp_path}/report").first()[:2] == (len(checked), sum(checked))
 
     stored = customers.MatchModel.load(spark, f"{tmp_path}/model")
     names = customers.CustomerNames(source, destination, scratch)

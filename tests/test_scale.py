@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from company_sync import Review, run_sync
+from company_sync import Screening, run_sync
 from company_sync.operators import balances, parties
 from company_sync.operators.joins import flag_found, having, lacking, picked_by
 from company_sync.operators.spelling import near_spellings
@@ -69,11 +69,12 @@ def test_namesakes_are_counted_without_pairing_them(spark, scratch):
         customer=customer,
     )
     every_other = "string(id * 2) AS cod_cliente, '' AS cod_direccion_entrega"
-    review = Review(source, crowded_company(spark, customer=customer, address=every_other), TRIAL_SETTINGS, scratch)
+    destination = crowded_company(spark, customer=customer, address=every_other)
+    screening = Screening(source, destination, TRIAL_SETTINGS, scratch)
 
-    assert review.verdict_counts["rejected_new"] == CROWD
-    assert review.verdict_report().agg(F.sum("n_errors")).first()[0] == CROWD * CROWD // 2
-    candidates = parties.customer_candidates(review.headers, review.customer_matches)
+    assert screening.verdict_counts["rejected_new"] == CROWD
+    assert screening.verdict_report().agg(F.sum("n_errors")).first()[0] == CROWD * CROWD // 2
+    candidates = parties.customer_candidates(screening.headers, screening.customer_matches)
     assert candidates.agg(F.sum("n_matches")).first()[0] == CROWD * CROWD
 
 
