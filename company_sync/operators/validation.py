@@ -69,7 +69,9 @@ def with_verdict(documents: DataFrame, failed: Column, ledger: DataFrame) -> Dat
 
 
 def _common_addresses(customers: DataFrame, group: str, addresses: DataFrame, member: str) -> DataFrame:
-    """Per `group` of the customers, the address codes that `addresses` has for every one of its members."""
-    members = customers.distinct()
-    offered = members.join(addresses, member).groupBy(group, "cod_direccion_entrega").count()
-    return lookup(offered, members.groupBy(group).count(), [group, "count"], "left_semi").drop("count")
+    """Per `group` of the customers, the address codes that `addresses` has for every one of its members.
+
+    A repeated customer row counts alike in the size of its group and in the offers, so it does no harm.
+    """
+    offered = lookup(customers, addresses, [member]).groupBy(group, "cod_direccion_entrega").count()
+    return lookup(offered, customers.groupBy(group).count(), [group, "count"], "left_semi").drop("count")
