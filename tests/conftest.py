@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     # On a few rows, compiling and optimising code takes far longer than running it.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",

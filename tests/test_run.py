@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -102,6 +103,25 @@ def test_failed_run_leaves_only_its_failure_notice(trial):
     assert len(list(Path(trial.store.root, "data").iterdir())) == 1
 
 
+def test_tasks_that_die_midway_change_no_row_or_count(spark, tangle_folder):
+    @F.udf("decimal(22,7)")
+    def dies_on_first_attempt(value, line_id):
+        if line_id > 500 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return value
+
+    def unreliable(dataset):
+        shaky = {column: dies_on_first_attempt(column, "id_sta20") for column in ("cantidad", "precio")}
+        return calm.source[dataset].withColumns(shaky if dataset == "doc_line" else {})
+
+    calm, troubled = Trial(spark, tangle_folder), Trial(spark, tangle_folder)
+    result = run_sync(Company("unreliable", unreliable), troubled.store, troubled.settings)
+
+    assert result == run_sync(calm.source, calm.store, calm.settings)
+    datasets = ["doc_header", "doc_line", "stock", "lot_stock"]
+    assert contents(troubled.store.snapshot(), datasets) == contents(calm.store.snapshot(), datasets)
+
+
 def test_stopped_run_shows_nothing_and_uses_up_no_number(trial):
     with pytest.raises(KeyboardInterrupt), trial.store.transaction() as transaction:
         publish(trial.plan, transaction)
