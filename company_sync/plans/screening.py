@@ -70,24 +70,28 @@ class Screening:
         """Where the source's customers lead in the destination."""
         return self.scratch.keep(parties.customer_matches(self.source, self.destination), "customer_matches")
 
-    @shared_property
-    def headers_and_matches(self) -> list[DataFrame]:
-        """`headers` and `customer_matches`, which don't depend on each other, computed together."""
-        return self._together(lambda: self.headers, lambda: self.customer_matches)
-
     @shared_property
     def customers(self) -> DataFrame:
         """The destination's customer for each pending document that has one."""
-        return parties.resolved_customers(*self.headers_and_matches)
+        return parties.resolved_customers(*self._together(lambda: self.headers, lambda: self.customer_matches))
+
+    def customer_candidates(self) -> DataFrame:
+        """`customers`, each with the number of namesakes it was chosen from."""
+        return parties.customer_candidates(*self._together(lambda: self.headers, lambda: self.customer_matches))
+
+    def address_candidates(self) -> DataFrame:
+        """`customers`, each with the destination's address and the number of ids it was chosen from."""
+        customers = self.scratch.keep(self.customers, "customers")
+        return parties.address_candidates(customers, self.deliveries, self.destination)
 
     @shared_property
     def findings(self) -> Findings:
         """Why the pending documents fail."""
-        return self._explain(*self.headers_and_matches)
+        return self._explain(lambda: self.headers)
 
     def findings_of(self, documents: DataFrame) -> Findings:
         """Why some of the pending documents, given by their distinct keys, fail."""
-        return self._explain(self.headers.join(documents, DOCUMENT_KEY, "left_semi"), self.customer_matches)
+        return self._explain(lambda: self.headers.join(documents, DOCUMENT_KEY, "left_semi"))
 
     @property
     def verdicts(self) -> DataFrame:
@@ -130,10 +134,15 @@ class Screening:
         counts = F.struct(*(F.count_if(F.col("verdict") == name).alias(name) for name in validation.VERDICTS))
         return self.scratch.keep_measured(verdicts, "verdicts", counts)
 
-    def _explain(self, headers: DataFrame, matches: DataFrame) -> Findings:
-        delivered = parties.deliveries(headers, self.source).distinct()
-        of_parties = self.scratch.keep(party_findings(delivered, matches, self.destination), "party_findings")
-        of_lines = line_findings(detection.document_lines(self.source, headers), self.destination)
+    def _explain(self, headers: Callable[[], DataFrame]) -> Findings:
+        delivered, matches = self._together(
+            lambda: self.scratch.keep(parties.deliveries(headers(), self.source).distinct(), "deliveries"),
+            lambda: self.customer_matches,
+        )
+        of_parties, of_lines = self._together(
+            lambda: self.scratch.keep(party_findings(delivered, matches, self.destination), "party_findings"),
+            lambda: line_findings(detection.document_lines(self.source, headers()), self.destination),
+        )
         return Findings(of_lines, PartyFindings(of_parties, delivered, self.destination))
 
     def _together(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:

@@ -45,13 +45,12 @@ def missing_addresses(spark: SparkSession, folder: str, settings: SyncSettings =
 
 def resolved_customers(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Each pending note's customer as the destination's code, with the number of namesakes."""
-    return parties.customer_candidates(*Trial(spark, folder, settings).plan.headers_and_matches)
+    return Trial(spark, folder, settings).plan.customer_candidates()
 
 
 def resolved_addresses(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Each pending note's delivery address as the destination's id, with the number of candidates."""
-    plan = Trial(spark, folder, settings).plan
-    return parties.address_candidates(plan.customers, plan.deliveries, plan.destination)
+    return Trial(spark, folder, settings).plan.address_candidates()
 
 
 def document_errors(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
