@@ -18,7 +18,7 @@ from company_sync.operators.balances import STOCK_TABLES, stock_values
 from company_sync.plans.imports import INSERTED_DATASETS, ImportPlan
 from company_sync.plans.rejections import report_rejections
 from company_sync.settings import SyncSettings
-from company_sync.sources.company import Company, Destination, Transaction, Written
+from company_sync.sources.company import Company, ConcurrentRun, Destination, Transaction, Written
 from company_sync.sources.database import Database
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
@@ -124,7 +124,7 @@ def _trace(plan: ImportPlan, result: RunResult) -> dict[str, list[dict[str, obje
 
 def _report_failure(destination: Destination, settings: SyncSettings, error: Exception) -> None:
     """Publish the failure on its own. The destination may be what failed, so this can't be relied on."""
-    from_storage = isinstance(error, (Py4JError, PySparkException, OSError))
+    from_storage = isinstance(error, (Py4JError, PySparkException, OSError, ConcurrentRun))
     wording = messages.STORAGE_FAILURE if from_storage else messages.GENERAL_FAILURE
     try:
         with destination.transaction() as transaction:

@@ -37,7 +37,10 @@ class Written:
 
 
 class Transaction(Protocol):
-    """Changes to several datasets that readers get to see together or not at all."""
+    """Changes to several datasets that readers get to see together or not at all.
+
+    `before` is the company as the transaction found it; the transaction's own writes don't show there.
+    """
 
     before: Company
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from company_sync.concurrency import in_parallel
+from company_sync.sources.database import ERP_TABLES, Database
 from company_sync.sources.extracts import TABLE_DATASETS, table_schema
 from company_sync.sources.schemas import DECIMAL, ERP_SCHEMAS
 
@@ -113,3 +114,14 @@ def assert_matches_sql(result, sql, folder):
 def contents(company, datasets):
     """The rows of several datasets, each as a `bag`."""
     return in_parallel(company[datasets[0]].sparkSession, lambda dataset: bag(company[dataset]), datasets)
+
+
+def new_database(spark, company=None, datasets=tuple(ERP_TABLES)):
+    """An embedded, in-memory Derby database with the ERP's tables and the company's rows in them."""
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", rows_per_read=40)
+    database.create_tables(ERP_TABLES, "VARCHAR(8000)")
+    database.create_tables()
+    if company:
+        with database.transaction() as transaction:
+            in_parallel(spark, lambda dataset: transaction.append(dataset, company[dataset]), datasets)
+    return database

@@ -4,7 +4,7 @@ import json
 
 from company_sync import Extracts, Store
 from company_sync.cli import main
-from tests.support import Companies, bag
+from tests.support import Companies, bag, new_database
 
 
 def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
@@ -25,6 +25,21 @@ def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
     assert after["doc_header"].count() == 2 and bag(after["stock"]) == bag([("NUT", "01", -4)])
 
 
+def test_sync_between_databases_named_in_files(spark, tmp_path, capsys):
+    extracts = Extracts(spark, Companies().note(1).write(tmp_path / "extracts"))
+    source = new_database(spark, extracts.company("B"), ["doc_header", "delivery_link"])
+    destination = new_database(spark)
+    options = []
+    for name, database in (("source", source), ("destination", destination)):
+        (tmp_path / name).write_text(json.dumps({"url": database.url, "connections": 2}))
+        options += [f"--{name}", str(tmp_path / name)]
+
+    main(["sync-live", *options, "--order-book", "105", "--recipients", "stock@example.invalid"])
+
+    assert json.loads(capsys.readouterr().out)["documents"]["rejected_new"] == 1
+    assert "El cliente B1 del remito NO existen en la empresa B" in destination.read("outbox").first().body
+
+
 def test_query_writes_its_result(spark, tmp_path):
     extracts, output = Companies().note(1).write(tmp_path / "extracts"), str(tmp_path / "pending")
     main(["query", "pending_documents", "--extracts", extracts, "--order-book", "105", "--output", output])
