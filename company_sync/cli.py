@@ -38,6 +38,7 @@ REPAIRS: dict[str, Callable[[Screening, Transaction], DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     arguments.command(build_session(), arguments)
 

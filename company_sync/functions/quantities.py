@@ -34,6 +34,7 @@ def signed_quantity() -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The number, or 0 for null."""
     return F.coalesce(value, F.lit(0))
 
 

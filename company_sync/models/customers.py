@@ -151,9 +151,11 @@ class MatchModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MatchModel:
+        """Read a model that `save` wrote."""
         return cls(dict(spark.read.schema(WEIGHTS_SCHEMA).parquet(path).take(len(name_features()) + 1)))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights as a new Parquet table."""
         rows = [{"feature": feature, "weight": weight} for feature, weight in self.weights.items()]
         literal_rows(spark, WEIGHTS_SCHEMA, rows).write.parquet(path)
 

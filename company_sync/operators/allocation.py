@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from company_sync.concurrency import side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.functions.text import NUMBER_DIGITS, internal_number, padded_number
 from company_sync.keys import DOCUMENT_KEY, INTERNAL_KEY
@@ -31,11 +32,15 @@ def key_map(headers: DataFrame, existing: DataFrame, scratch: Scratch) -> DataFr
     Raises:
         NumbersExhausted: Before anything is written to the destination.
     """
-    placed = numbered(headers.select(*INTERNAL_KEY, *DOCUMENT_KEY), scratch, INTERNAL_KEY)
-    used = existing.select("tcomp_in_s", internal_number().alias("used"))
+    highest = existing.groupBy("tcomp_in_s").agg(F.max(internal_number()).alias("used"), F.max("id_sta14").alias("id"))
+    placed, (highest, highest_id) = side_by_side(
+        scratch.spark,
+        lambda: numbered(headers.select(*INTERNAL_KEY, *DOCUMENT_KEY), scratch, INTERNAL_KEY),
+        lambda: scratch.keep_measured(highest, "highest_numbers", or_zero(F.max("id"))),
+    )
     # A type's headers have consecutive positions, so one shift per type turns them into its next numbers.
     shifts = (
-        union_all([placed.select("tcomp_in_s", "position"), used])
+        union_all([placed.select("tcomp_in_s", "position"), highest])
         .groupBy("tcomp_in_s")
         .agg((or_zero(F.max("used")) - F.min("position") + 1).alias("shift"))
     )
@@ -44,7 +49,7 @@ def key_map(headers: DataFrame, existing: DataFrame, scratch: Scratch) -> DataFr
         F.col("ncomp_in_s").alias("source_ncomp_in_s"),
         *DOCUMENT_KEY,
         (F.col("position") + F.col("shift")).alias("ncomp_in_s"),
-        (F.col("position") + _highest(existing, "id_sta14")).alias("id_sta14"),
+        (F.col("position") + highest_id).alias("id_sta14"),
     )
     kept, last = scratch.keep_measured(mapped, "key_map", F.max("ncomp_in_s"))
     if last is not None and last > LAST_NUMBER:
@@ -56,9 +61,7 @@ def with_new_ids(
     rows: DataFrame, existing: DataFrame, column: str, scratch: Scratch, order: Sequence[str] = ()
 ) -> DataFrame:
     """Set `column` to ids that continue, without gaps, after the highest among the `existing` rows."""
-    placed = numbered(rows, scratch, order)
-    return placed.withColumn(column, F.col("position") + _highest(existing, column)).drop("position")
-
-
-def _highest(existing: DataFrame, column: str) -> Column:
-    return existing.agg(or_zero(F.max(column))).scalar()
+    placed, highest_id = side_by_side(
+        scratch.spark, lambda: numbered(rows, scratch, order), lambda: existing.agg(or_zero(F.max(column))).first()[0]
+    )
+    return placed.withColumn(column, F.col("position") + highest_id).drop("position")

@@ -52,6 +52,10 @@ class ImportPlan(Screening):
         """The inserted lines, reduced to their keys and what stock depends on."""
         return self._offered_lines.where("accepted")
 
+    def allocate_numbers(self) -> DataFrame:
+        """Compute the `key_map` now rather than when it is first needed, and raise if the numbers run out."""
+        return self.key_map
+
     def offered(self, dataset: str) -> DataFrame:
         """The imported headers' rows of a detail dataset, each flagged as ``accepted`` or not."""
         return transfer.offered_details(dataset, self.source, self.destination, self.key_map)

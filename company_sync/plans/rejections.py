@@ -41,8 +41,8 @@ def last_reset(destination: Company) -> date | None:
 def reset_is_due(screening: Screening) -> bool:
     """Whether the poll empties the ledger under its reset policy. That happens once a day at most."""
     settings = screening.settings
-    when_idle = settings.reset_policy is ResetPolicy.WHEN_IDLE
-    if settings.reset_policy is ResetPolicy.NEVER or (when_idle and settings.run_time.time() >= IDLE_RESET_ENDS):
+    when_idle = settings.reset_policy == ResetPolicy.WHEN_IDLE
+    if settings.reset_policy == ResetPolicy.NEVER or (when_idle and settings.run_time.time() >= IDLE_RESET_ENDS):
         return False
     if last_reset(screening.destination) == settings.run_time.date():
         return False

@@ -55,12 +55,13 @@ def run_sync(
     the destination stays as it was, apart from a log line and a notice about the failure, and the
     error is raised. `links` limits the run to the documents that these delivery links make pending.
     """
-    try:
-        with Scratch(destination.spark) as scratch, destination.transaction() as transaction:
-            return publish(ImportPlan(source, transaction.before, settings, scratch, links), transaction)
-    except Exception as error:
-        _report_failure(destination, settings, error)
-        raise
+    with Scratch(destination.spark) as scratch:
+        try:
+            with destination.transaction() as transaction:
+                return publish(ImportPlan(source, transaction.before, settings, scratch, links), transaction)
+        except Exception as error:
+            _report_failure(destination, settings, error)
+            raise
 
 
 def sync_databases(source: Database, destination: Database, settings: SyncSettings) -> RunResult:
@@ -73,8 +74,15 @@ def sync_databases(source: Database, destination: Database, settings: SyncSettin
 def publish(plan: ImportPlan, transaction: Transaction) -> RunResult:
     """Write all changes of a plan and its trace into a transaction."""
     spark = plan.scratch.spark
-    datasets = CHANGED_DATASETS if plan.verdict_counts["valid"] else ["error_ledger"]
-    written = in_parallel(spark, lambda dataset: write_changes(plan, transaction, dataset), datasets)
+    has_imports = plan.verdict_counts["valid"] > 0
+
+    def write(dataset: str) -> Written:
+        # All other writes wait for the new numbers by themselves. None may start if these run out.
+        if has_imports and dataset == "error_ledger":
+            plan.allocate_numbers()
+        return write_changes(plan, transaction, dataset)
+
+    written = in_parallel(spark, write, CHANGED_DATASETS if has_imports else ["error_ledger"])
     counts = {dataset: written[dataset].count if dataset in written else 0 for dataset in CHANGED_DATASETS}
     result = RunResult(
         run_no=transaction.before["run_trace"].agg(or_zero(F.max("run_no"))).first()[0] + 1,

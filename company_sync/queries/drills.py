@@ -41,6 +41,7 @@ class DrillStore(Store):
         self.struck = False
 
     def begin(self) -> StoreTransaction:
+        """Transactions after the fault, such as the one that reports it, are ordinary ones."""
         return super().begin() if self.struck else _DrillTransaction(self)
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from company_sync.concurrency import side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
 from company_sync.plans.run import publish, run_sync
@@ -63,5 +64,9 @@ def sync_several_order_books(
 def company_load(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Store each company's datasets apart: the rows read back, and how many had trailing spaces."""
     trial = Trial(spark, folder, settings)
-    loaded = load_extracts(trial.extracts, trial.scratch.new_path("companies"))
-    return loaded.row_counts().join(padded_row_counts(trial.extracts), ["empresa", "dataset"])
+    loaded, padded = side_by_side(
+        spark,
+        lambda: load_extracts(trial.extracts, trial.scratch.new_path("companies")),
+        lambda: trial.scratch.keep(padded_row_counts(trial.extracts), "padded_rows"),
+    )
+    return loaded.row_counts().join(padded, ["empresa", "dataset"])

@@ -58,7 +58,8 @@ def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
 
     Ties go to the record that blocks more documents, then to the smaller type and item. A document
     with more blockers than there are steps can't be released, so it is only counted; the others are
-    merged by their set of blockers. Each step then fetches a single row, its choice.
+    merged by their set of blockers. Each step then fetches a single row, its choice. The plan ends early
+    when no blocker is left.
     """
     scratch = screening.scratch
     lacked = blockers(screening).select(*DOCUMENT_KEY, F.struct(*BLOCKER).alias("blocker"))
@@ -78,9 +79,11 @@ def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
 
     names = dict(ranked.where(F.col("position").isin(*released)).take(steps))
     plan = []
-    for position in (position for position in released if position in names):
-        blocked -= released[position]
-        step = {"step_no": len(plan) + 1, "n_released": released[position], "n_still_blocked": blocked}
+    for position, gain in released.items():
+        if position not in names:
+            break
+        blocked -= gain
+        step = {"step_no": len(plan) + 1, "n_released": gain, "n_still_blocked": blocked}
         plan.append(step | names[position].asDict())
     return literal_rows(scratch.spark, FIX_PLAN_SCHEMA, plan)
 

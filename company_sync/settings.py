@@ -37,6 +37,8 @@ class SyncSettings:
     def __post_init__(self) -> None:
         if not self.order_books:
             raise ValueError("at least one order book is needed")
+        if self.reset_policy not in list(ResetPolicy):
+            raise ValueError(f"{self.reset_policy!r} is no reset policy")
         if self.run_time.tzinfo is not None:
             raise ValueError("run_time is local time and takes no zone")
 

@@ -21,6 +21,7 @@ class SharedPath:
         return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString())
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -41,4 +42,5 @@ class SharedPath:
         return not self._files.exists(target._path) and self._files.rename(self._path, target._path)
 
     def remove(self) -> None:
+        """Delete the file, or the folder with all that is in it."""
         self._files.delete(self._path, True)

@@ -27,6 +27,7 @@ def test_idle_reset_happens_once_a_day_in_the_first_six_minutes(spark, tmp_path)
     trial = Trial(spark, with_ledger(Companies(), "R1", "R1", None).write(tmp_path))
 
     assert not poll(trial, datetime(2024, 6, 1, 0, 6))
+    assert not poll(trial, datetime(2024, 6, 1, 12), "when-idle")
     assert not poll(trial, datetime(2024, 6, 1, 0, 1), ResetPolicy.NEVER)
     assert trial.store.snapshot()["error_ledger"].count() == 3
     assert poll(trial, datetime(2024, 6, 1, 0, 0))

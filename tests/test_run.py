@@ -136,7 +136,11 @@ def test_last_number_is_given_out_and_the_next_fails_the_run(spark, tmp_path):
     companies = Companies().with_masters().note(1).add("A", "doc_header", id_sta14=1, **internal_key(99_999_998))
     assert Trial(spark, companies.write(tmp_path)).plan.key_map.first().ncomp_in_s == "99999999"
 
-    trial = Trial(spark, Companies().note(2).write(tmp_path))
+    trial = Trial(spark, Companies().note(2).note(3, article="WASHER").write(tmp_path))
+    with pytest.raises(NumbersExhausted):
+        publish(trial.plan, trial.store.begin())
+    assert not Path(trial.store.root).exists()
+
     with pytest.raises(NumbersExhausted):
         run_sync(trial.source, trial.store, trial.settings)
     after = trial.store.snapshot()
@@ -147,6 +151,8 @@ def test_last_number_is_given_out_and_the_next_fails_the_run(spark, tmp_path):
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="order book"):
         SyncSettings(order_books=())
+    with pytest.raises(ValueError, match="reset policy"):
+        SyncSettings((1,), reset_policy="weekly")
     with pytest.raises(ValueError, match="zone"):
         replace(TRIAL_SETTINGS, run_time=datetime.now(timezone.utc))
     repeated = " a@example.invalid;;b@example.invalid; a@example.invalid"
