@@ -35,7 +35,7 @@ from company_sync.llm.tokenizing import Encoder
 
 MAGIC = b"RPT1"
 #: The magic, the bytes per symbol, and the numbers of documents, missing ids, terminals, rules and symbols.
-HEADER = struct.Struct("<4sI5Q")
+HEADER = "<4sI5Q"
 MARK_STEP = 512
 INDEX_SCHEMA = "part int, file string, offset long, n_bytes long, n_documents long, n_tokens long, start_in_file long"
 
@@ -48,7 +48,7 @@ def encode_shard(doc_ids: pa.Array, tokens: np.ndarray, doc_offsets: np.ndarray)
     sizes = len(doc_ids), doc_ids.null_count, len(grammar.terminals), len(grammar.rules), len(symbols)
     arrays = doc_ids.fill_null(0).to_numpy(), doc_offsets, marks, grammar.terminals, grammar.rule_lengths, grammar.rules, symbols
     body = (array.astype(array.dtype.newbyteorder("<"), copy=False).tobytes() for array in arrays)
-    return b"".join((HEADER.pack(MAGIC, symbols.itemsize, *sizes), *body))
+    return b"".join((struct.pack(HEADER, MAGIC, symbols.itemsize, *sizes), *body))
 
 
 class Shard:
@@ -59,7 +59,8 @@ class Shard:
             return np.frombuffer(file.read(count * np.dtype(kind).itemsize), kind, count)
 
         file.seek(offset)
-        magic, width, n_documents, n_missing, n_terminals, n_rules, n_symbols = HEADER.unpack(file.read(HEADER.size))
+        header = file.read(struct.calcsize(HEADER))
+        magic, width, n_documents, n_missing, n_terminals, n_rules, n_symbols = struct.unpack(HEADER, header)
         if magic != MAGIC:
             raise ValueError(f"no token shard starts at offset {offset}")
         self.doc_ids = pa.array(read(n_documents, "<i8"), mask=np.arange(n_documents) < n_missing)

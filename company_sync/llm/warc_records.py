@@ -17,7 +17,7 @@ import zstandard
 # The magic numbers of the skippable frame that holds the dictionary, and of an ordinary Zstandard frame.
 DICTIONARY_MAGIC = 0x184D2A5D
 FRAME_MAGIC = zstandard.FRAME_HEADER
-SKIPPABLE_HEADER = struct.Struct("<II")
+SKIPPABLE_HEADER = "<II"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
 
@@ -79,12 +79,12 @@ def parse_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
 def dictionary_frame(dictionary: bytes) -> bytes:
     """The skippable frame that opens a file. The dictionary in it is itself compressed."""
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
-    return SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(packed)) + packed
+    return struct.pack(SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
 
 
 def read_dictionary_frame(file: BinaryIO) -> zstandard.ZstdDecompressor:
     """Read a file's opening frame, and return the decompressor for the records after it."""
-    magic, size = SKIPPABLE_HEADER.unpack(file.read(SKIPPABLE_HEADER.size))
+    magic, size = struct.unpack(SKIPPABLE_HEADER, file.read(struct.calcsize(SKIPPABLE_HEADER)))
     if magic != DICTIONARY_MAGIC:
         raise ValueError("the file doesn't start with a dictionary frame")
     dictionary = file.read(size)
