@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from company_sync.session import tune
 from company_sync.sources.files import SharedPath
 
 
@@ -41,7 +40,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        self.spark = tune(spark)
+        self.spark = spark
         self._folder = f"{parent or shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
     def new_path(self, label: str) -> str:
