@@ -52,7 +52,8 @@ def rotate_perspectives(
     Other columns are ignored.
     """
     speaker = F.coalesce(F.nullif(text_or_empty(speaker_col), F.lit("")), F.lit(chat_format.unnamed))
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", speaker.alias("speaker"), text_or_empty("text").alias("text"))
+    text = text_or_empty("text")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", speaker.alias("speaker"), text.alias("text"))
     # Inside a struct, a null id joins like any other.
     turns = conversations.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
     sizes = turns.groupBy("conversation").count()
@@ -61,7 +62,8 @@ def rotate_perspectives(
     whole = _whole_conversations(turns.join(long, "conversation", "left_anti"))
     parted = _parted_conversations(turns.join(long, "conversation", "left_semi"), scratch, chat_format.part_turns)
     views = whole.unionByName(parted).where(F.col("perspective") != chat_format.system)
-    rendered = let(F.transform("turns", lambda each: _message(each, chat_format)), lambda messages: _dialogue(messages, chat_format))
+    messages = F.transform("turns", lambda each: _message(each, chat_format))
+    rendered = let(messages, lambda bound: _dialogue(bound, chat_format))
     return views.select("conversation.conv_id", "perspective", "part", F.inline(F.array(rendered)))
 
 
@@ -77,15 +79,16 @@ def _parted_conversations(turns: DataFrame, scratch: Scratch, part_turns: int) -
     speakers = turns.groupBy("conversation", F.col("turn.speaker").alias("perspective"))
     speakers = scratch.keep(speakers.agg(F.min("position").alias("first")), "speakers")
     firsts = scratch.keep(speakers.groupBy("conversation").agg(F.min("first").alias("first")), "firsts")
-    part = F.expr(f"(position - first) div {part_turns}").alias("part")
-    parts = turns.join(firsts, "conversation").groupBy("conversation", part)
+    turns = turns.join(firsts, "conversation").withColumn("part", F.expr(f"(position - first) div {part_turns}"))
+    parts = turns.repartition("conversation", "part").groupBy("conversation", "part")
     return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).join(speakers.drop("first"), "conversation")
 
 
 def _message(turn: Column, chat_format: ChatFormat) -> Column:
     """A turn as the row's ``perspective`` sees it."""
     speaker = turn["speaker"]
-    role = F.when(speaker == F.col("perspective"), "assistant").when(speaker == chat_format.system, "system").otherwise("user")
+    is_own, is_system = speaker == F.col("perspective"), speaker == chat_format.system
+    role = F.when(is_own, "assistant").when(is_system, "system").otherwise("user")
     name = F.when(role == "user", _without_markers(F.regexp_replace(speaker, r"(?U)\s", "_"), chat_format))
     head = F.concat(F.lit(chat_format.opening), F.concat_ws(" name=", role, name), F.lit("\n"))
     body = F.concat(_without_markers(turn["text"], chat_format), F.lit(chat_format.closing))
@@ -98,7 +101,8 @@ def _dialogue(messages: Column, chat_format: ChatFormat) -> Column:
 
     def placed(message: Column, printed_so_far: Column) -> Column:
         end = printed_so_far - len(chat_format.separator)
-        return message.dropFields("head", "body").withField("start", end - F.length(message["body"])).withField("end", end)
+        start = end - F.length(message["body"])
+        return message.dropFields("head", "body").withField("start", start).withField("end", end)
 
     def with_mask(pieces: Column, spans: Column) -> Column:
         own = F.filter(spans, lambda span: span["role"] == "assistant")

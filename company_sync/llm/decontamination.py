@@ -131,14 +131,14 @@ def find_leaks(
     items = scratch.keep(items, "items")
     n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.block_bytes
 
-    bucket_idf = corpus_idf(texts)
+    idf = corpus_idf(texts)
     sample = scratch.keep(bounded_sample(texts, "doc_id", settings.sample_documents, settings.seed), "sample")
     leaks = [documents.sparkSession.createDataFrame(arrow_schema(LEAK_SCHEMA).empty_table())]
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow().sort_by("text")
-        item_texts = block["text"].combine_chunks()
-        if Words.normalised(item_texts).counts.any():
-            index = build_index(item_texts, sample, bucket_idf, scratch, settings.rank, settings.min_cosine, settings.seed)
+        wordings = block["text"].combine_chunks()
+        if Words.normalised(wordings).counts.any():
+            index = build_index(wordings, sample, idf, scratch, settings.rank, settings.min_cosine, settings.seed)
             leaks.append(_search(texts, block, index, settings))
     return scratch.keep(union_all(leaks), "leaks")
 
@@ -177,8 +177,8 @@ def _search(texts: DataFrame, block: pa.Table, index: PassageIndex, settings: Le
             for (text, item, start), cosine in local_index.search(passages).items():
                 if evidence := local_items[item].check(passages.terms_of_text(text), start, cosine):
                     strongest[text, item] = max(evidence, strongest.get((text, item), evidence))
-            rows = [(batch["doc_id"][text].as_py(), item_ids[item], *found) for (text, item), found in strongest.items()]
-            if rows:
+            doc_ids = batch["doc_id"]
+            if rows := [(doc_ids[text].as_py(), item_ids[item], *found) for (text, item), found in strongest.items()]:
                 yield pa.record_batch(list(zip(*rows)), schema)
 
     return texts.mapInArrow(verified_candidates, LEAK_SCHEMA)

@@ -18,6 +18,7 @@ from company_sync.llm.quantisation import BinaryCoder, fit_coder
 from company_sync.sources.scratch import Scratch
 
 COMPONENTS_AT_ONCE = 2**21
+CODE_SCHEMA = "node long, space long, code binary, substrings array<long>"
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ def near_duplicate_vectors(
     """
     rows = _keyed_rows(embeddings, id_col, vector_col, label_col)
     # Copies enter the index as one node, however many there are.
-    copies = rows.where("usable").groupBy("identity", "space")
-    nodes = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    facts = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    nodes = rows.where("usable").groupBy("identity", "space").agg(*facts)
     nodes = scratch.keep(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     links = scratch.keep(_links(nodes, _fit(nodes, settings), settings, scratch), "links")
@@ -75,7 +76,8 @@ def near_duplicate_vectors(
 def _keyed_rows(embeddings: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
     """Only vectors of one ``space`` are compared. The 128 bits of ``identity`` tell copies from other vectors."""
     label = F.col(label_col) if label_col else F.lit(0)
-    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), label.alias("label"))
+    rows = embeddings.select(F.col(id_col).cast("long"), vector_col, label).toDF("vec_id", "vector", "label")
+    halves = [F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low")]
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     usable = F.isnotnull("label") & finite & F.exists("vector", lambda component: component != 0)
     return rows.select(
@@ -83,7 +85,7 @@ def _keyed_rows(embeddings: DataFrame, id_col: str, vector_col: str, label_col:
         "vector",
         F.coalesce(usable, F.lit(False)).alias("usable"),
         F.xxhash64("label", F.size("vector")).alias("space"),
-        F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))).alias("identity"),
+        F.struct(*halves).alias("identity"),
     )
 
 
@@ -92,11 +94,11 @@ def _fit(nodes: DataFrame, settings: EmbeddingDedupSettings) -> BinaryCoder:
     vectors = sample.toArrow()["vector"].combine_chunks()
     if not len(vectors):
         vectors = pa.array([[1.0]])
-    usual_length = int(np.median(vectors.value_lengths().to_numpy()))
+    units = _unit_vectors(vectors, int(np.median(vectors.value_lengths().to_numpy())))
     # Substrings grow with the largest label, so that unrelated vectors meet only a few dozen to a bucket.
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     substring_bits = min(max(16, largest.bit_length() - 5), 32)
-    return fit_coder(_unit_vectors(vectors, usual_length), settings.min_cosine, settings.recall, substring_bits, settings.seed)
+    return fit_coder(units, settings.min_cosine, settings.recall, substring_bits, settings.seed)
 
 
 def _links(nodes: DataFrame, coder: BinaryCoder, settings: EmbeddingDedupSettings, scratch: Scratch) -> DataFrame:
@@ -134,8 +136,7 @@ def _links(nodes: DataFrame, coder: BinaryCoder, settings: EmbeddingDedupSetting
     def rerank(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         return _exact_links(rows, candidates(rows, pairs), settings.min_cosine)
 
-    coded = nodes.select("node", "space", "vector").mapInArrow(encode, "node long, space long, code binary, substrings array<long>")
-    coded = scratch.keep(coded, "codes")
+    coded = scratch.keep(nodes.select("node", "space", "vector").mapInArrow(encode, CODE_SCHEMA), "codes")
     codes = coded.select("node", "code")
     entries = coded.select("node", "space", F.posexplode("substrings").alias("table", "substring"))
     entries = entries.select("node", "table", F.xxhash64("space", "table", "substring").alias("cell"))

@@ -28,7 +28,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_words``, the ``mentions`` of `phrases`, the ``matches`` of `templates`, a ``score``.
+    """For each row: ``doc_id``, ``n_words``, ``mentions`` of `phrases`, ``matches`` of `templates` and ``score``.
 
     Mentions and matches have a ``label`` and the ``start`` and exclusive ``end`` of their words, and are ordered
     by start, end and label. A template matches only where all of its mandatory wording stands exactly. The

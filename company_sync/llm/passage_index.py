@@ -25,6 +25,7 @@ from company_sync.sources.scratch import Scratch
 #: A passage is two blocks of this many words, and the next one starts a block later.
 BLOCK_WORDS = 16
 FREQUENCY_BITS = 18
+PASSAGES_AT_ONCE = 512
 PRODUCTS_AT_ONCE = 2**19
 
 
@@ -44,7 +45,8 @@ class Vocabulary:
     def __init__(self, benchmark: Words, bucket_idf: np.ndarray):
         self._hashes = np.unique(benchmark.hashes)
         self.n_known = len(self._hashes)
-        self.idf = np.concatenate((bucket_idf[bucket_of(self._hashes, FREQUENCY_BITS)], bucket_idf, [0]), dtype=np.float32)
+        known_idf = bucket_idf[bucket_of(self._hashes, FREQUENCY_BITS)]
+        self.idf = np.concatenate((known_idf, bucket_idf, [0]), dtype=np.float32)
         self.padding = len(self.idf) - 1
 
     def terms_of(self, words: Words) -> np.ndarray:
@@ -64,6 +66,9 @@ class Passages:
         self._blocks = np.full((first_block[-1], BLOCK_WORDS), vocabulary.padding, np.int32)
         shifts = np.repeat((first_block * BLOCK_WORDS - words.offsets)[:-1], words.counts)
         self._blocks.ravel()[np.arange(len(shifts)) + shifts] = self._terms
+        # A word counts once per block, so that a stutter can't drown the words beside it.
+        self._blocks.sort()
+        self._blocks[:, 1:][self._blocks[:, 1:] == self._blocks[:, :-1]] = vocabulary.padding
 
         self.text, place = enumerate_ranges(np.maximum(n_blocks - 1, 0))
         self.start, self._block = place * BLOCK_WORDS, first_block[self.text] + place
@@ -120,7 +125,8 @@ class PassageIndex:
         """The best cosine for each candidate: a text, an item, and the word at which the item would start."""
         found: dict[tuple[int, int, int], float] = {}
         scaled = (self.vectors / self.thresholds[:, None]).T
-        for first, vectors in passages.latent_vectors(self.word_vectors, min(512, 1 + PRODUCTS_AT_ONCE // len(self.item))):
+        step = min(PASSAGES_AT_ONCE, 1 + PRODUCTS_AT_ONCE // len(self.item))
+        for first, vectors in passages.latent_vectors(self.word_vectors, step):
             scores = vectors @ scaled
             hits = np.flatnonzero(scores >= 1)
             own, other = np.divmod(hits, len(self.item))
@@ -132,7 +138,13 @@ class PassageIndex:
 
 
 def build_index(
-    items: pa.Array, corpus_sample: DataFrame, bucket_idf: np.ndarray, scratch: Scratch, rank: int, min_cosine: float, seed: int
+    items: pa.Array,
+    corpus_sample: DataFrame,
+    bucket_idf: np.ndarray,
+    scratch: Scratch,
+    rank: int,
+    min_cosine: float,
+    seed: int,
 ) -> PassageIndex:
     """Index benchmark texts, of which at least one has a word."""
     spark = corpus_sample.sparkSession
@@ -156,7 +168,7 @@ def build_index(
     _, basis = latent.randomised_svd(rows, vocabulary.n_known, rank, seed=seed)
 
     word_vectors = np.pad(basis * vocabulary.idf[: vocabulary.n_known, None], ((0, 1), (0, 0)))
-    vectors = np.concatenate([some for _, some in own.latent_vectors(word_vectors, 512)])
+    vectors = np.concatenate([some for _, some in own.latent_vectors(word_vectors, PASSAGES_AT_ONCE)])
     vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
     thresholds = (min_cosine * np.sqrt(own.n_words / (2 * BLOCK_WORDS))).astype(np.float32)
     return PassageIndex(vocabulary, word_vectors, vectors, thresholds, own.text, own.start)

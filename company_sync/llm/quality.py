@@ -133,7 +133,9 @@ def quality_score(spark: SparkSession, model: QualityModel, text_col: str = "tex
     return F.arrow_udf(scores, "double")(text_or_empty(text_col))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float = 0.5, *, text_col: str = "text") -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, min_score: float = 0.5, *, text_col: str = "text"
+) -> DataFrame:
     """The rows, with all their columns and repeats, whose `quality_score` reaches `min_score`."""
     return documents.where(quality_score(documents.sparkSession, model, text_col) >= min_score)
 

@@ -57,16 +57,18 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations:
 def fit_coder(sample: np.ndarray, min_cosine: float, recall: float, substring_bits: int, seed: int) -> BinaryCoder:
     """Learn a coder from unit vectors, with enough tables to retrieve `recall` of the hardest pairs.
 
-    The hardest pairs are those at exactly `min_cosine`; some are made from the sample. One rotation has
-    too few bits for them, so further ones are learned from other random starts. Where even `MAX_TABLES`
-    don't reach the recall, as with very few dimensions, the substrings are shortened.
+    The hardest pairs are those at exactly `min_cosine`. They are made from a quarter of the sample that is
+    held out, since a rotation suits the vectors that it was learned from better than others. One rotation
+    has too few bits for them, so further ones are learned from other random starts. Where even
+    `MAX_TABLES` don't reach the recall, as with very few dimensions, the substrings are shortened.
     """
     random = np.random.default_rng(seed)
-    centre = sample.mean(axis=0)
-    centred = sample - centre
+    held_out, training = sample[: 1 + len(sample) // 4], sample[len(sample) // 4 :]
+    centre = training.mean(axis=0)
+    centred = training - centre
     axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :MAX_AXES]
     points = centred @ axes
-    first, second = (side - centre for side in _pairs_at(min_cosine, sample, random))
+    first, second = (side - centre for side in _pairs_at(min_cosine, held_out, random))
 
     projection, flips = axes[:, :0], np.zeros((TRIAL_PAIRS, 0), bool)
     for width in range(substring_bits, 0, -1):

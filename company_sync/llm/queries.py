@@ -25,6 +25,17 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+#: What `warc_round_trip` must give back, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+held AS (
+  SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+  if(holder = page_id, 'response', 'revisit') AS record_type, nullif(holder, page_id) AS refers_to
+FROM held
+"""
+
 
 def tokenizer_file() -> Path:
     """The production tokenizer, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -45,7 +56,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        printed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(printed, ",")
 
     by_pattern = ("assign", "access", "hex")
     return found.select(
@@ -63,13 +75,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch.new_path("archives")
     write_archives(read_table(spark, folder, "pages"), archives, scratch)
     records = read_archives(spark, archives, payloads=False)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it leaks benchmark items, how many, and the evidence for the clearest."""
     documents = read_table(spark, folder, "documents")
-    return contamination_report(documents, find_leaks(documents, read_table(spark, folder, "benchmark"), Scratch(spark)))
+    leaks = find_leaks(documents, read_table(spark, folder, "benchmark"), Scratch(spark))
+    return contamination_report(documents, leaks)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,8 @@ def encode_shard(doc_ids: pa.Array, tokens: np.ndarray, doc_offsets: np.ndarray)
     lengths = np.concatenate((np.ones(len(grammar.terminals), np.uint32), grammar.rule_lengths))
     marks = offsets_of(np.add.reduceat(lengths.take(symbols), np.arange(0, len(symbols), MARK_STEP)))[:-1]
     sizes = len(doc_ids), doc_ids.null_count, len(grammar.terminals), len(grammar.rules), len(symbols)
-    arrays = doc_ids.fill_null(0).to_numpy(), doc_offsets, marks, grammar.terminals, grammar.rule_lengths, grammar.rules, symbols
+    ids = doc_ids.fill_null(0).to_numpy()
+    arrays = ids, doc_offsets, marks, grammar.terminals, grammar.rule_lengths, grammar.rules, symbols
     body = (array.astype(array.dtype.newbyteorder("<"), copy=False).tobytes() for array in arrays)
     return b"".join((struct.pack(HEADER, MAGIC, symbols.itemsize, *sizes), *body))
 
@@ -79,7 +80,8 @@ class Shard:
         last = min(int(np.searchsorted(self._marks, stop)) * MARK_STEP, self._n_symbols)
         kind = self.grammar.rules.dtype
         stored = self._file.read_at((last - first) * kind.itemsize, self._symbols_at + first * kind.itemsize)
-        return self.grammar.expand(np.frombuffer(stored, kind, last - first), start - self._marks[mark], stop - self._marks[mark])
+        skipped = self._marks[mark]
+        return self.grammar.expand(np.frombuffer(stored, kind, last - first), start - skipped, stop - skipped)
 
     def document(self, number: int) -> np.ndarray:
         """The ids of the shard's document at this place, with its end id."""
@@ -136,7 +138,7 @@ def shard_index(spark: SparkSession, folder: str) -> DataFrame:
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     starts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start"))
     start = F.col("file_start") + F.col("start_in_file")
-    return shards.join(starts, "part").select("file", "offset", "n_bytes", "n_documents", "n_tokens", start.alias("start"))
+    return shards.join(starts, "part").withColumn("start", start).drop("part", "file_start", "start_in_file")
 
 
 def read_token_shards(spark: SparkSession, folder: str, *, ids: bool = True) -> DataFrame:

@@ -71,9 +71,8 @@ def write_archives(
     A null id counts as the smallest. Other columns are ignored; no rows give an empty index and no files.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").cast("binary").alias("payload")
-    )
+    payload = text_or_empty("html").cast("binary")
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     pages = pages.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "size": F.length("payload")})
     captures = scratch.keep(pages.drop("payload"), "captures")
     revisits = scratch.keep(_revisits(captures, scratch, settings), "revisits")
@@ -85,7 +84,8 @@ def write_archives(
         return _batches_of(entries, schema)
 
     same_capture = F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest"))
-    records = pages.join(revisits, same_capture, "left").select("page_id", "url", "payload", "refers_to", "refers_to_url")
+    records = pages.join(revisits, same_capture, "left")
+    records = records.select("page_id", "url", "payload", "refers_to", "refers_to_url")
     return commit_index(records.mapInArrow(write_files, INDEX_SCHEMA), folder)
 
 
@@ -93,18 +93,24 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     """One row of `RECORD_SCHEMA` for each record in the folder's files.
 
     Every payload is decompressed and checked against its digest, even if `payloads` leaves it out of the
-    result. A revisit has no payload, but the size and the SHA-1 of the one that it ``refers_to``.
+    result, and a file that lacks records of the index raises. A revisit has no payload, but the size and
+    the SHA-1 of the one that it ``refers_to``.
     """
     columns = RECORD_SCHEMA if payloads else RECORD_SCHEMA.removesuffix(", payload binary")
     schema = arrow_schema(columns)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows_of(batches):
+            n_read = 0
             with open_file(folder, row["file"]) as file:
-                records = read_dictionary_frame(file).stream_reader(file, read_across_frames=True)
-                yield from _batches_of(parse_records(io.BufferedReader(records)), schema)
+                stream = read_dictionary_frame(file).stream_reader(file, read_across_frames=True)
+                for records in _batches_of(parse_records(io.BufferedReader(stream)), schema):
+                    n_read += records.num_rows
+                    yield records
+            if n_read != row["count"]:
+                raise ValueError(f"{row['file']} has {n_read} records, and its index {row['count']}")
 
-    return spread(read_index(spark, folder).select("file").distinct()).mapInArrow(read_files, columns)
+    return spread(read_index(spark, folder).groupBy("file").count()).mapInArrow(read_files, columns)
 
 
 def fetch_record(folder: str, file: str, offset: int, length: int) -> dict[str, Any]:
@@ -119,17 +125,19 @@ def _revisits(captures: DataFrame, scratch: Scratch, settings: WarcSettings) ->
     large = captures.where(F.col("size") >= settings.min_revisit_bytes)
     groups = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
     return (
-        large.join(scratch.keep(groups.where("n > 1"), "originals"), "digest")
-        .where("NOT page_id <=> original.page_id")
-        .selectExpr("page_id AS revisit_id", "digest AS revisit_digest", "original.page_id AS refers_to", "original.url AS refers_to_url")
+        large.select("page_id", "digest")
         .distinct()
+        .join(scratch.keep(groups.where("n > 1"), "originals"), "digest")
+        .where("NOT page_id <=> original.page_id")
+        .select("page_id", "digest", "original.*")
+        .toDF("revisit_id", "revisit_digest", "refers_to", "refers_to_url")
     )
 
 
 def _train_dictionary(pages: DataFrame, captures: DataFrame, date: str, settings: WarcSettings) -> bytes:
     small = F.col("size") <= settings.max_training_bytes
-    candidates = pages.where(small).select("page_id", "url", "payload")
-    sample = bounded_sample(candidates, "page_id", settings.training_records, settings.seed, captures.where(small).count())
+    candidates, n_candidates = pages.where(small).select("page_id", "url", "payload"), captures.where(small).count()
+    sample = bounded_sample(candidates, "page_id", settings.training_records, settings.seed, n_candidates)
     rows = [row.asDict() for row in sample.collect()] or [{"page_id": 0, "url": None, "payload": b""}]
     records = [render_record(row, date) for row in islice(cycle(rows), max(len(rows), MIN_TRAINING_RECORDS))]
     # Given segment and match lengths spare the trainer its search over them.
@@ -140,7 +148,8 @@ def _write_records(
     pages: Iterator[dict[str, Any]], folder: str, dictionary: bytes, date: str, settings: WarcSettings
 ) -> Iterator[dict[str, Any]]:
     """Write a task's pages into as many files as they need, yielding an index entry for each."""
-    compressor = zstandard.ZstdCompressor(settings.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(settings.level, prepared, write_checksum=True)
     for first in pages:
         name, file = create_file(folder, ".warc.zst")
         with file:

@@ -31,7 +31,8 @@ def render_record(page: Mapping[str, Any], date: str) -> bytes:
     """A response with the page's ``payload``, or a revisit without it if the page ``refers_to`` another."""
     payload, original = page["payload"], page.get("refers_to")
     digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
-    http_header = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    http_header = _header("HTTP/1.1 200 OK", http_fields)
     block = http_header + payload if original is None else http_header
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
