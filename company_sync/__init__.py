@@ -1,10 +1,14 @@
 """Keep the delivery notes of two companies in step, with Spark."""
 
 from company_sync.plans.imports import ImportPlan
-from company_sync.plans.run import RunResult, run_sync, sync_databases
+from company_sync.plans.live import sync_databases
+from company_sync.plans.notices import dispatch_notices
+from company_sync.plans.polling import Timer, keep_in_step
+from company_sync.plans.refresh import refresh_destination
+from company_sync.plans.run import RunResult, run_sync
 from company_sync.plans.screening import Screening
 from company_sync.session import build_session
-from company_sync.settings import ResetPolicy, SyncSettings
+from company_sync.settings import ResetPolicy, StockMode, SyncSettings
 from company_sync.sources.company import Company
 from company_sync.sources.database import Database
 from company_sync.sources.extracts import Extracts
@@ -20,9 +24,14 @@ __all__ = [
     "RunResult",
     "Scratch",
     "Screening",
+    "StockMode",
     "Store",
     "SyncSettings",
+    "Timer",
     "build_session",
+    "dispatch_notices",
+    "keep_in_step",
+    "refresh_destination",
     "run_sync",
     "sync_databases",
 ]

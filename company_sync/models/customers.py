@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from company_sync.concurrency import side_by_side
 from company_sync.functions.text import folded, folded_words
 from company_sync.keys import DOCUMENT_KEY
+from company_sync.models.folders import ModelFolder
 from company_sync.operators.detection import notes
 from company_sync.operators.joins import first_by, having, lookup, union_all
 from company_sync.operators.parties import customer_crosswalk, customer_matches
@@ -99,10 +100,17 @@ class CustomerNames:
         )
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
-        """One example per pair of customer codes: the first name of each, as ``b`` and ``a``."""
-        with_b = lookup(pairs, first_by(self.source, ["b_cod_client"], ["b"]), ["b_cod_client"])
-        with_both = lookup(with_b, first_by(self.destination, ["a_cod_client"], ["a"]), ["a_cod_client"])
-        return with_both.select("b", "a").distinct()
+        """Examples ``b`` and ``a`` for pairs of customer codes: every name of either with the other's first.
+
+        All names are thus learned from, without pairing all of one customer's with all of the other's.
+        """
+
+        def examples(b_names: DataFrame, a_names: DataFrame) -> DataFrame:
+            return lookup(lookup(pairs, b_names, ["b_cod_client"]), a_names, ["a_cod_client"]).select("b", "a")
+
+        first_b = first_by(self.source, ["b_cod_client"], ["b"])
+        first_a = first_by(self.destination, ["a_cod_client"], ["a"])
+        return examples(self.source, first_a).union(examples(first_b, self.destination)).distinct()
 
 
 def name_features() -> dict[str, Column]:
@@ -150,14 +158,14 @@ class MatchModel:
         return cls({feature: round(float(weight), 4) for feature, weight in weights.items()})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> MatchModel:
-        """Read a model that `save` wrote."""
-        return cls(dict(spark.read.schema(WEIGHTS_SCHEMA).parquet(path).take(len(name_features()) + 1)))
+    def from_table(cls, weights: DataFrame) -> MatchModel:
+        """The model that `as_table` gave these rows for."""
+        return cls(dict(weights.take(len(name_features()) + 1)))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the weights as a new Parquet table."""
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The weights, to be stored."""
         rows = [{"feature": feature, "weight": weight} for feature, weight in self.weights.items()]
-        literal_rows(spark, WEIGHTS_SCHEMA, rows).write.parquet(path)
+        return literal_rows(spark, WEIGHTS_SCHEMA, rows)
 
     def score(self) -> Column:
         """The likelihood that the names ``a`` and ``b`` are one customer's."""
@@ -211,11 +219,11 @@ def hit_rate(proposals: DataFrame, pairs: DataFrame, destination: Company) -> Da
 
 
 def match_customers(
-    source: Company, destination: Company, settings: SyncSettings, scratch: Scratch, folder: str
+    source: Company, destination: Company, settings: SyncSettings, scratch: Scratch, folder: ModelFolder
 ) -> DataFrame:
-    """Train a model, and propose partners for all unmatched customers with it.
+    """Propose partners for all unmatched customers by the folder's model, which is trained if there is none yet.
 
-    The model goes to ``<folder>/model`` and its hit rate on the withheld pairs to ``<folder>/report``.
+    Its hit rate on the withheld pairs is recorded in the folder.
     """
     names, pairs, unmatched = side_by_side(
         scratch.spark,
@@ -223,8 +231,8 @@ def match_customers(
         lambda: scratch.keep(known_pairs(source, destination, settings), "known_pairs"),
         lambda: scratch.keep(unmatched_customers(source, destination), "unmatched"),
     )
-    model = MatchModel.fit(pairs.where(~is_withheld()), names, scratch)
-    model.save(scratch.spark, f"{folder}/model")
+    weights = folder.model(lambda: MatchModel.fit(pairs.where(~is_withheld()), names, scratch).as_table(scratch.spark))
+    model = MatchModel.from_table(weights)
     proposals = scratch.keep(propose_partners(unmatched, names, model, scratch), "proposals")
-    hit_rate(proposals, pairs.where(is_withheld()), destination).write.parquet(f"{folder}/report")
+    folder.record(hit_rate(proposals, pairs.where(is_withheld()), destination))
     return proposals

@@ -3,7 +3,7 @@
 An article's *level* is its recent number of exits per month times its typical quantity, a geometric
 mean that a mistyped hundredfold quantity hardly moves. The absolute error is smallest at the median,
 which is below the level for rarely sold articles and above it for busy ones. So the level is scaled
-by a factor per band of activity, chosen by how it would have done in the last months of the history.
+by a factor per band of activity, chosen by how it would have done in each month of the history.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from company_sync.functions.quantities import is_exit, or_zero, total
-from company_sync.sources.scratch import Scratch, write_table
+from company_sync.functions.quantities import TOTAL, is_exit, or_zero
+from company_sync.models.folders import ModelFolder
+from company_sync.sources.scratch import Scratch
 
-# Each month counts this much less than the next towards the rate of exits.
+# Each month counts this much less than the next towards the rate of exits, and towards the factors.
 MONTHLY_DECAY = 0.8
-BACKTEST_MONTHS = 3
-MAX_FACTOR = 3.0
 
 # Sums of this type don't depend on the order of their terms, so the same input gives the same model.
 EXACT = "decimal(38,9)"
@@ -41,67 +40,65 @@ def monthly_exits(lines: DataFrame, month: date) -> DataFrame:
 
 
 def fit_outflow(monthly: DataFrame) -> DataFrame:
-    """The model: each article's ``level`` and ``factor``. Only the months before the target count."""
-    history = monthly.where("months_ago > 0")
-    trials = _levels(history, list(range(1, BACKTEST_MONTHS + 1))).where("level > 0")
+    """The model: the ``factor`` of each ``band``. All months before the target count, the recent ones most."""
     # The factor with the least absolute error is the median of outcome / level, weighted by level.
-    ratio = F.round(F.least(F.col("outcome") / F.col("level"), F.lit(MAX_FACTOR)), 2)
+    ratio = F.exp(F.round(F.log(F.col("quantity") / F.col("level")), 2))
+    weight = F.col("level") * F.pow(F.lit(MONTHLY_DECAY), "months_ago")
     band = Window.partitionBy("band")
-    factors = (
-        trials.groupBy("band", ratio.alias("factor"))
-        .agg(F.sum(F.col("level").cast(EXACT)).alias("weight"))
+    return (
+        _levels(monthly)
+        .where("months_ago > 0 AND level > 0")
+        .groupBy("band", or_zero(ratio).alias("factor"))
+        .agg(F.sum(weight.cast(EXACT)).alias("weight"))
         .withColumn("past_half", 2 * F.sum("weight").over(band.orderBy("factor")) >= F.sum("weight").over(band))
         .where("past_half")
         .groupBy("band")
         .agg(F.min("factor").alias("factor"))
     )
-    # A band is a power of two, so there are fewer than a hundred of them.
-    return (
-        _levels(history, [0])
-        .join(F.broadcast(factors), "band", "left")
-        .select("cod_articu", "level", F.coalesce("factor", F.lit(1.0)).alias("factor"))
-    )
-
 
-def _levels(history: DataFrame, origins: list[int]) -> DataFrame:
-    """Each article's ``level`` and ``band`` as known `origins` months ago, and that month's ``outcome``."""
-    age = F.col("months_ago") - F.col("origin")
 
-    def earlier(value: Column) -> Column:
-        return F.sum(F.when(age > 0, value))
+def forecast_outflow(lines: DataFrame, month: date, scratch: Scratch, folder: ModelFolder) -> DataFrame:
+    """Per article with an earlier exit: the month's ``forecast``, its ``actual`` and the ``previous`` month's.
 
-    weight = (1 - MONTHLY_DECAY) * F.pow(F.lit(MONTHLY_DECAY), age - 1)
-    rate = earlier((F.col("n_exits") * weight).cast(EXACT)).cast("double")
-    typical_quantity = F.exp(earlier(F.col("log_quantity")) / earlier(F.col("n_exits")))
-    return (
-        history.withColumn("origin", F.explode(F.lit(origins)))
-        .groupBy("cod_articu", "origin")
-        .agg(
-            (rate * typical_quantity).alias("level"),
-            F.floor(F.log2(F.greatest(rate, F.lit(0.125)))).alias("band"),
-            or_zero(F.sum(F.when(age == 0, F.col("quantity")))).alias("outcome"),
-        )
-        .where("level IS NOT NULL")
+    The factors are those in the folder, and are fitted if there are none yet; the levels are always the
+    month's own. The total absolute error, and that of repeating the previous month, are recorded there.
+    """
+    monthly = scratch.keep(monthly_exits(lines, month), "monthly_exits")
+    # A band is a power of two, so there are fewer than a hundred of them.
+    factors = F.broadcast(folder.model(lambda: fit_outflow(monthly)))
+    forecasts = (
+        _levels(monthly)
+        .where("months_ago = 0")
+        .join(factors, "band", "left")
+        .selectExpr("cod_articu", "level * coalesce(factor, 1) AS forecast", "previous", "quantity AS actual")
     )
+    forecasts = scratch.keep(forecasts, "forecasts")
+    errors = F.sum(F.abs(F.col("forecast") - F.col("actual"))), F.expr("sum(abs(double(previous) - actual))")
+    folder.record(forecasts.agg(*errors).toDF("forecast_error", "previous_month_error"))
+    return forecasts
 
 
-def forecast_outflow(lines: DataFrame, month: date, scratch: Scratch, folder: str) -> DataFrame:
-    """Per article with an earlier exit: the month's ``forecast``, its ``actual`` and the ``previous`` month's.
+def _levels(monthly: DataFrame) -> DataFrame:
+    """Per article and month after its first, up to the target: the ``level`` and ``band`` known at its start.
 
-    The model goes to ``<folder>/model``. Its total absolute error, and that of simply repeating the
-    previous month, go to ``<folder>/report``.
+    Beside them stand the month's own ``quantity`` and the ``previous`` one's.
     """
-    monthly = scratch.keep(monthly_exits(lines, month), "monthly_exits")
-    model, _ = write_table(scratch.spark, fit_outflow(monthly), f"{folder}/model")
+    history = monthly.where("months_ago >= 0")
+    spans = history.groupBy("cod_articu").agg(F.max("months_ago").alias("first"))
+    months = spans.withColumn("months_ago", F.explode(F.sequence(F.lit(0), "first")))
+    in_time = Window.partitionBy("cod_articu").orderBy(F.desc("months_ago"))
 
-    def outflow(months_ago: int) -> Column:
-        return or_zero(total(F.when(F.col("months_ago") == months_ago, F.col("quantity"))))
+    def earlier(value: Column | str) -> Column:
+        return F.sum(value).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
 
-    outcomes = monthly.groupBy("cod_articu").agg(outflow(1).alias("previous"), outflow(0).alias("actual"))
-    forecasts = model.join(outcomes, "cod_articu").selectExpr(
-        "cod_articu", "level * factor AS forecast", "previous", "actual"
+    faded = F.pow(F.lit(MONTHLY_DECAY), "months_ago")
+    rate = or_zero(F.try_divide((1 - MONTHLY_DECAY) * earlier(F.col("n_exits") * faded), MONTHLY_DECAY * faded))
+    typical_quantity = F.exp(earlier("log_quantity") / earlier("n_exits"))
+    return (
+        months.join(history, ["cod_articu", "months_ago"], "left")
+        .withColumn("quantity", or_zero("quantity").cast(TOTAL))
+        .withColumn("level", rate * typical_quantity)
+        .withColumn("band", F.floor(F.log2(F.greatest(rate, F.lit(0.125)))))
+        .withColumn("previous", F.lag("quantity").over(in_time))
+        .where("months_ago < first")
     )
-    forecasts.selectExpr(
-        "sum(abs(forecast - actual)) AS forecast_error", "sum(abs(double(previous) - actual)) AS previous_month_error"
-    ).write.parquet(f"{folder}/report")
-    return forecasts

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from company_sync.functions.quantities import is_exit
+from company_sync.models.folders import ModelFolder
 from company_sync.operators.joins import lookup
-from company_sync.sources.scratch import write_table
+from company_sync.sources.scratch import Scratch
 
 MIN_EXITS = 10
 Z_LIMIT = 3.0
@@ -32,11 +33,6 @@ def fit_quantities(lines: DataFrame) -> DataFrame:
     )
 
 
-def train_quantities(lines: DataFrame, path: str) -> DataFrame:
-    """Store `fit_quantities` as a new Parquet table for later runs, and return it."""
-    return write_table(lines.sparkSession, fit_quantities(lines), path)[0]
-
-
 def unusual_exits(lines: DataFrame, fitted: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
     """The exits at least `limit` deviations from their article's ``usual_quantity``, with that ``z``."""
     z = F.try_divide(F.log("cantidad") - F.col("log_mean"), F.col("log_deviation"))
@@ -45,3 +41,10 @@ def unusual_exits(lines: DataFrame, fitted: DataFrame, limit: float = Z_LIMIT) -
         .withColumns({"usual_quantity": F.exp("log_mean"), "z": z})
         .where(F.abs("z") >= limit)
     )
+
+
+def flag_quantities(lines: DataFrame, history: DataFrame, scratch: Scratch, folder: ModelFolder) -> DataFrame:
+    """The `unusual_exits` by the folder's model, which is fitted on `history` if there is none yet."""
+    unusual = scratch.keep(unusual_exits(lines, folder.model(lambda: fit_quantities(history))), "unusual_exits")
+    folder.record(unusual.agg(F.count("*").alias("n_flagged"), F.count_distinct("cod_articu").alias("n_articles")))
+    return unusual

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from company_sync.functions.quantities import QUANTITY, is_entry, or_zero, plus, signed_quantity, times, total
+from company_sync.functions.quantities import QUANTITY, is_entry, or_zero, signed_quantity, times, total
 from company_sync.keys import LINE_KEY, LOT_STOCK_KEY, STOCK_KEY
-from company_sync.operators.joins import flag_found, lookup, union_all
+from company_sync.operators.joins import flag_found, having, lookup, picked_by, union_all
+from company_sync.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,18 @@ def lot_balances(lot_lines: DataFrame, directions: DataFrame) -> DataFrame:
     )
 
 
+def balances_of(
+    articles: DataFrame, table: StockTable, lines: DataFrame, lot_lines: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The balances of some articles for one of the stock tables, from the whole history."""
+    if table == STOCK:
+        return having(stock_balances(lines), articles, ["cod_articu"])
+    moved = having(lot_lines, articles, ["cod_articu"]).select(*LINE_KEY, *LOT_STOCK_KEY, "cantidad")
+    moved = scratch.keep(moved, "lot_history")
+    # Only lines with such a movement are shuffled. Their own article can't pick them, since it may be another.
+    return lot_balances(moved, line_directions(picked_by(lines, moved.select(*LINE_KEY), LINE_KEY, "left_semi")))
+
+
 def stock_values(balances: DataFrame, table: StockTable) -> DataFrame:
     """The non-null balances as values for the stock table's quantity column."""
     return balances.where("saldo IS NOT NULL").select(*table.keys, F.col("saldo").cast(QUANTITY).alias(table.column))
@@ -69,16 +82,9 @@ def balance_gaps(balances: DataFrame, stored: DataFrame, table: StockTable) -> D
     )
 
 
-def posted_stock(stock: DataFrame, lines: DataFrame) -> DataFrame:
-    """The whole stock table with the lines added on, plus ``cant_stock_before`` and ``delta``.
-
-    ``delta`` is null on the rows that no line moves. Whatever drift the table had stays in it.
-    """
-    deltas = stock_balances(lines).select(*STOCK_KEY, or_zero("saldo").alias("delta"))
-    posted = F.when(F.isnotnull("delta"), plus("cant_stock", "delta").cast(QUANTITY)).otherwise(F.col("cant_stock"))
-    return lookup(stock, deltas, STOCK_KEY, "left").select(
-        *STOCK_KEY, F.col("cant_stock").alias("cant_stock_before"), "delta", posted.alias("cant_stock")
-    )
+def stock_deltas(balances: DataFrame, table: StockTable) -> DataFrame:
+    """The balances of some movements as amounts to add to the stock table's quantity column."""
+    return balances.select(*table.keys, or_zero("saldo").alias(table.column))
 
 
 def rebuilt_stock(balances: DataFrame, stored: DataFrame, table: StockTable) -> DataFrame:

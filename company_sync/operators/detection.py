@@ -46,6 +46,24 @@ def pending_headers(
     return lacking(linked_headers(source, settings, links), arrived_headers(destination, settings), DOCUMENT_NUMBER)
 
 
+def paired_headers(source: Company, destination: Company, settings: SyncSettings) -> DataFrame:
+    """Per note with exactly one header in each company, the internal keys of the ``original`` and its ``copy``.
+
+    Pairing any other headers would be a guess.
+    """
+
+    def only_headers(company: Company, name: str) -> DataFrame:
+        return (
+            notes(company["doc_header"], settings)
+            .groupBy(*DOCUMENT_KEY)
+            .agg(F.min(F.struct(*INTERNAL_KEY)).alias(name), F.count("*").alias("n"))
+            .where("n = 1")
+            .drop("n")
+        )
+
+    return only_headers(source, "original").join(only_headers(destination, "copy"), DOCUMENT_KEY)
+
+
 def flag_reported(headers: DataFrame, ledger: DataFrame) -> DataFrame:
     """The keys of the headers, with ``tiene_errores`` 'Si' if the ledger has their number, else 'No'."""
     return flag_found(headers, ledger, DOCUMENT_NUMBER, "reported").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from company_sync.functions.quantities import or_zero
 from company_sync.functions.text import or_empty
 from company_sync.keys import ADDRESS_KEY, DOCUMENT_KEY, PARTY_KEY
-from company_sync.operators.joins import lacking, lookup, union_all
+from company_sync.operators.joins import lacking, lookup, over_all_tasks, shuffle_tasks, union_all
 from company_sync.operators.parties import cohort_members, known_addresses
 from company_sync.operators.validation import refused_lines
 from company_sync.sources.company import Company
@@ -88,11 +88,16 @@ class PartyFindings:
         named = lacking(self._parties(), self.failed_checks().where("error_code = 'customer'"), DOCUMENT_KEY)
         return named.join(self._gaps(), "party").drop("party").distinct()
 
+    def lacking_members(self) -> DataFrame:
+        """Per cohort and address code of the findings, each ``cod_client`` that lacks the address."""
+        wanted = self._gaps().select(*COHORT_ADDRESS).distinct()
+        members = lookup(cohort_members(self.destination), wanted, ["cohort"])
+        return lacking(members, known_addresses(self.destination), ADDRESS_KEY)
+
     def missing_addresses(self) -> DataFrame:
         """Per document, each matched ``cod_client`` with a ``cod_direccion_entrega`` that it lacks."""
-        members = lookup(cohort_members(self.destination), self._gaps().select(*COHORT_ADDRESS).distinct(), ["cohort"])
-        without = lacking(members, known_addresses(self.destination), ADDRESS_KEY)
-        return self.address_gaps().join(without, COHORT_ADDRESS).select(*DOCUMENT_KEY, *ADDRESS_KEY)
+        gaps = self.address_gaps().drop("n_lacking")
+        return _spread_join(gaps, self.lacking_members(), COHORT_ADDRESS).select(*DOCUMENT_KEY, *ADDRESS_KEY)
 
     def _parties(self) -> DataFrame:
         return self.delivered.select(*DOCUMENT_KEY, _party())
@@ -140,6 +145,17 @@ class Findings:
         return union_all([checks, self.of_parties.address_gaps()]).selectExpr(*DOCUMENT_KEY, "n_lacking AS n_errors")
 
 
+def _spread_join(documents: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two sides that may both be crowded under one key, so that all tasks share that key's pairs.
+
+    The documents are dealt into as many shares as there are tasks, and each member goes to the shares of its key.
+    """
+    documents = documents.withColumn("share", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(shuffle_tasks(documents))))
+    shares = documents.groupBy(*keys).agg(F.collect_set("share").alias("share"))
+    members = over_all_tasks(lookup(members, shares, keys), "cod_client").withColumn("share", F.explode("share"))
+    return over_all_tasks(documents, *keys, "share").join(over_all_tasks(members, *keys, "share"), [*keys, "share"])
+
+
 def _party() -> Column:
     """Customer and address code as one value, which matches even where the customer is null."""
     return F.struct(*PARTY_KEY).alias("party")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from company_sync.functions.quantities import plus
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` that has one row per key, or a few.
@@ -66,17 +68,26 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("first")).select(*keys, "first.*")
 
 
-def update_by_key(target: DataFrame, values: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Set `column` wherever `values`, unique in `keys`, has a non-null one. No row is added.
+def updated_rows(target: DataFrame, values: DataFrame, keys: Sequence[str], column: str, add: bool) -> DataFrame:
+    """The rows for which `values`, unique in `keys`, has a non-null `column`, with that value set or added.
 
-    The result also has ``<column>_before`` and ``updated``.
+    The result also has ``<column>_before`` and, when adding, the ``delta``; a null then counts as 0.
     """
-    return (
-        lookup(target, values.select(*keys, F.col(column).alias("new_value")), keys, "left")
-        .withColumnRenamed(column, f"{column}_before")
-        .withColumns({column: F.coalesce("new_value", f"{column}_before"), "updated": F.isnotnull("new_value")})
-        .drop("new_value")
-    )
+    given = values.select(*keys, F.col(column).alias("delta")).where("delta IS NOT NULL")
+    before = f"{column}_before"
+    value = (plus(before, "delta") if add else F.col("delta")).cast(target.schema[column].dataType)
+    rows = lookup(target, given, keys).withColumnRenamed(column, before).withColumn(column, value)
+    return rows if add else rows.drop("delta")
+
+
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Adaptive execution would go by their size, and use one task."""
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from company_sync.functions import messages
@@ -12,6 +12,7 @@ from company_sync.functions.times import local_time
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER
 from company_sync.operators.joins import flag_found
 from company_sync.settings import SyncSettings
+from company_sync.sources.company import Company
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
 
@@ -22,6 +23,11 @@ def ledger_entries(documents: DataFrame, run_time: datetime) -> DataFrame:
     return documents.select(*DOCUMENT_KEY, local_time(run_time).alias("fecha"), *others)
 
 
+def last_reset(destination: Company) -> date | None:
+    """The date on which the ledger was last emptied."""
+    return destination["ledger_resets"].agg(F.max("reset_date")).first()[0]
+
+
 def rejection_log(documents: DataFrame, run_time: datetime) -> DataFrame:
     """One log line per document."""
     line = messages.log_line(run_time, messages.rejection_heading())
@@ -39,6 +45,13 @@ def rejection_notices(errors: DataFrame, settings: SyncSettings) -> DataFrame:
     return _addressed(bodies, settings)
 
 
+def reminder_notices(rejections: DataFrame, settings: SyncSettings) -> DataFrame:
+    """One outbox row per recipient and rejection, given as a document number and its ``notified_at``."""
+    body = messages.notice_body(messages.rejection_heading(), F.array().cast("array<string>"))
+    bodies = rejections.withColumns({"talonario": F.lit(None).cast("int"), "body": body})
+    return _addressed(bodies, settings, F.col("notified_at"))
+
+
 def failure_log(spark: SparkSession, error: Exception, run_time: datetime) -> DataFrame:
     """The log line of a run that failed."""
     line = messages.log_line(run_time, F.lit(f"{type(error).__name__}: {error}"))
@@ -73,11 +86,13 @@ def ledger_status(ledger: DataFrame, headers: DataFrame, verdicts: DataFrame) ->
     )
 
 
-def _addressed(bodies: DataFrame, settings: SyncSettings) -> DataFrame:
+def _addressed(bodies: DataFrame, settings: SyncSettings, moment: Column | None = None) -> DataFrame:
     return bodies.select(
         *DOCUMENT_KEY,
         F.explode(F.lit(settings.recipient_list).cast("array<string>")).alias("recipient"),
         F.lit(messages.SUBJECT).alias("subject"),
         "body",
-        local_time(settings.run_time).alias("run_time"),
+        (local_time(settings.run_time) if moment is None else moment).alias("run_time"),
+        # Drawn when the notice is written, and never again.
+        F.uuid().alias("notice_id"),
     )

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from company_sync.keys import ADDRESS_KEY, DOCUMENT_KEY, DOCUMENT_NUMBER, PARTY_KEY
+from company_sync.keys import ADDRESS_KEY, DOCUMENT_KEY, DOCUMENT_NUMBER
 from company_sync.operators.joins import flag_found, lookup, union_all
 from company_sync.operators.parties import known_addresses
 from company_sync.sources.company import Company
 
 VERDICTS = ("valid", "rejected_new", "rejected_known")
+NAMED_ADDRESS = ["razon_soci", "cod_direccion_entrega"]
 
 
 def flag_known_masters(movements: DataFrame, destination: Company) -> DataFrame:
@@ -31,21 +32,24 @@ def refused_lines(lines: DataFrame, destination: Company) -> DataFrame:
     return flag_known_masters(lines, destination).where("NOT (known_article AND known_warehouse)")
 
 
-def deliverable_parties(source: Company, destination: Company) -> DataFrame:
-    """The source customers and address codes that pass every check.
+def offered_addresses(destination: Company) -> DataFrame:
+    """Each name with the address codes that all of the destination's customers of that name have.
 
-    A name offers an address code if all of the destination's customers with that name have it, and a
-    source customer may use it if all of its names offer it. A customer row without a code or a name
-    has no address, and so spoils its group.
+    A customer row without a code has no address, and so spoils its name.
     """
+    customers = destination["customer"].distinct()
     addresses = known_addresses(destination).select(*ADDRESS_KEY).distinct()
-    by_name = _common_addresses(destination["customer"], "razon_soci", addresses, "cod_client")
-    return _common_addresses(source["customer"], "cod_client", by_name, "razon_soci").toDF(*PARTY_KEY)
+    offers = lookup(addresses, customers, ["cod_client"]).groupBy(*NAMED_ADDRESS).count()
+    return lookup(offers, customers.groupBy("razon_soci").count(), ["razon_soci", "count"], "left_semi").drop("count")
 
 
-def refused_deliveries(delivered: DataFrame, deliverable: DataFrame) -> DataFrame:
-    """The deliveries to a party that isn't among the `deliverable_parties`."""
-    return delivered.join(deliverable, PARTY_KEY, "left_anti")
+def refused_deliveries(delivered: DataFrame, source: Company, offered: DataFrame) -> DataFrame:
+    """The deliveries whose customer has no name, or one without their code among the `offered_addresses`.
+
+    Only a delivery's own names and code are looked up, so namesakes are never paired with addresses.
+    """
+    names = source["customer"].withColumnRenamed("cod_client", "cod_pro_cl").distinct()
+    return lookup(delivered, names, ["cod_pro_cl"], "left").join(offered, NAMED_ADDRESS, "left_anti").drop("razon_soci")
 
 
 def verdicts(documents: DataFrame, refusals: Sequence[DataFrame], ledger: DataFrame) -> DataFrame:
@@ -66,12 +70,3 @@ def with_verdict(documents: DataFrame, failed: Column, ledger: DataFrame) -> Dat
     """
     verdict = F.when(~failed, "valid").when(F.col("reported"), "rejected_known").otherwise("rejected_new")
     return flag_found(documents, ledger, DOCUMENT_NUMBER, "reported").withColumn("verdict", verdict).drop("reported")
-
-
-def _common_addresses(customers: DataFrame, group: str, addresses: DataFrame, member: str) -> DataFrame:
-    """Per `group` of the customers, the address codes that `addresses` has for every one of its members.
-
-    A repeated customer row counts alike in the size of its group and in the offers, so it does no harm.
-    """
-    offered = lookup(customers, addresses, [member]).groupBy(group, "cod_direccion_entrega").count()
-    return lookup(offered, customers.groupBy(group).count(), [group, "count"], "left_semi").drop("count")

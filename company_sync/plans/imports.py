@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from company_sync.concurrency import shared_property
 from company_sync.keys import DOCUMENT_KEY, LINE_KEY, STOCK_KEY
 from company_sync.operators import allocation, balances, parties, transfer
-from company_sync.operators.joins import having
 from company_sync.plans.screening import Screening
 
 INSERTED_DATASETS = (
@@ -36,6 +35,11 @@ class ImportPlan(Screening):
     of Spark jobs doesn't depend on how many there are.
     """
 
+    @shared_property
+    def run_no(self) -> int:
+        """The number that the run gets in the destination's trace, from 1."""
+        return self.destination["run_trace"].selectExpr("coalesce(max(run_no), 0) + 1").first()[0]
+
     @shared_property
     def key_map(self) -> DataFrame:
         """The new internal number and id of each imported header."""
@@ -94,10 +98,16 @@ class ImportPlan(Screening):
 
         Summing the history rather than adding the new lines also repairs drift in these articles.
         """
+        lot_lines = self.destination["lot_line"]
+        if table == balances.LOT_STOCK:
+            lot_lines = lot_lines.unionByName(self._together(lambda: self._lot_lines, lambda: self._all_lines)[0])
+        return balances.balances_of(self._offered_lines, table, self._all_lines, lot_lines, self.scratch)
+
+    def imported_balances(self, table: balances.StockTable) -> DataFrame:
+        """The balances of the inserted movements alone."""
         if table == balances.STOCK:
-            return having(balances.stock_balances(self._all_lines), self._offered_lines, ["cod_articu"])
-        lines, new_lot_lines = self._together(lambda: self._all_lines, lambda: self._lot_lines)
-        lot_lines = having(self.destination["lot_line"].unionByName(new_lot_lines), self._offered_lines, ["cod_articu"])
+            return balances.stock_balances(self.movements)
+        lines, lot_lines = self._together(lambda: self.movements, lambda: self._lot_lines)
         return balances.lot_balances(lot_lines, balances.line_directions(lines))
 
     def _resolve_parties(self) -> DataFrame:

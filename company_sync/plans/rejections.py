@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,10 @@ from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER
 from company_sync.operators import ledger
 from company_sync.operators.joins import having
 from company_sync.plans.screening import Screening
-from company_sync.settings import ResetPolicy
-from company_sync.sources.company import Company, Transaction, Written
+from company_sync.sources.company import Transaction, Written
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
 
-# An idle poll resets the ledger from midnight until just before this time.
-IDLE_RESET_ENDS = time(0, 6)
-
 
 @dataclass(frozen=True)
 class ResetResult:
@@ -33,27 +29,11 @@ class ResetResult:
     last_reset: date | None
 
 
-def last_reset(destination: Company) -> date | None:
-    """The date on which the ledger was last emptied."""
-    return destination["ledger_resets"].agg(F.max("reset_date")).first()[0]
-
-
-def reset_is_due(screening: Screening) -> bool:
-    """Whether the poll empties the ledger under its reset policy. That happens once a day at most."""
-    settings = screening.settings
-    when_idle = settings.reset_policy == ResetPolicy.WHEN_IDLE
-    if settings.reset_policy == ResetPolicy.NEVER or (when_idle and settings.run_time.time() >= IDLE_RESET_ENDS):
-        return False
-    if last_reset(screening.destination) == settings.run_time.date():
-        return False
-    return not when_idle or screening.pending.isEmpty()
-
-
 def reset_ledger(screening: Screening, transaction: Transaction) -> ResetResult:
     """Empty the ledger if that is due, without validating or importing anything."""
     entries, pending = screening.destination["error_ledger"].count(), screening.pending.count()
-    if not reset_is_due(screening):
-        return ResetResult(pending, False, 0, entries, last_reset(screening.destination))
+    if not screening.reset_is_due:
+        return ResetResult(pending, False, 0, entries, ledger.last_reset(screening.destination))
     transaction.replace("error_ledger", literal_rows(screening.scratch.spark, SCHEMAS["error_ledger"]))
     _note_reset(screening, transaction)
     return ResetResult(pending, True, entries, 0, screening.settings.run_time.date())
@@ -64,22 +44,26 @@ def new_rejections(screening: Screening) -> DataFrame:
     return screening.verdicts.where("verdict = 'rejected_new'").select(*DOCUMENT_KEY)
 
 
+def rejections_to_report(screening: Screening) -> DataFrame:
+    """The `new_rejections`. If a reset is due it is all of them, and ``is_reminder`` marks the known ones."""
+    if not screening.reset_is_due:
+        return new_rejections(screening)
+    is_reminder = (F.col("verdict") == "rejected_known").alias("is_reminder")
+    return screening.verdicts.where("verdict != 'valid'").select(*DOCUMENT_KEY, is_reminder)
+
+
 def report_rejections(screening: Screening, transaction: Transaction) -> Written:
-    """Enter new rejections in the ledger, log them and write their notices; return the ledger rows.
+    """Enter the `rejections_to_report` in the ledger, log them and write their notices; return the ledger rows.
 
-    If a reset is due, the ledger is replaced instead and every rejection is reported again;
-    ``is_reminder`` then marks those that it had before.
+    If a reset is due, these rows replace the ledger.
     """
-    settings, counts = screening.settings, screening.verdict_counts
-    if reset_is_due(screening):
+    settings, documents = screening.settings, rejections_to_report(screening)
+    if screening.reset_is_due:
         _note_reset(screening, transaction)
-        is_reminder = (F.col("verdict") == "rejected_known").alias("is_reminder")
-        documents = screening.verdicts.where("verdict != 'valid'").select(*DOCUMENT_KEY, is_reminder)
         write_ledger = transaction.replace
     else:
-        documents = new_rejections(screening)
         write_ledger = transaction.append
-        if not counts["rejected_new"]:
+        if not screening.verdict_counts["rejected_new"]:
             return Written(ledger.ledger_entries(documents, settings.run_time), 0)
 
     def write(dataset: str) -> Written:

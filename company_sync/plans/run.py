@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from company_sync.concurrency import in_parallel
+from company_sync.concurrency import in_parallel, side_by_side
 from company_sync.functions import messages
-from company_sync.functions.quantities import or_zero
 from company_sync.operators import ledger
-from company_sync.operators.balances import STOCK_TABLES, stock_values
+from company_sync.operators.balances import STOCK_TABLES
 from company_sync.plans.imports import INSERTED_DATASETS, ImportPlan
+from company_sync.plans.postings import posting_rows, update_stock
 from company_sync.plans.rejections import report_rejections
 from company_sync.settings import SyncSettings
 from company_sync.sources.company import Company, ConcurrentRun, Destination, Transaction, Written
-from company_sync.sources.database import Database
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
 from company_sync.sources.scratch import Scratch
@@ -38,12 +38,14 @@ class RunResult:
         documents: The number of pending documents by verdict.
         inserted: The number of rows added, by dataset.
         updated: The number of rows set, by stock table.
+        was_reset: Whether the run began by emptying the ledger.
     """
 
     run_no: int
     documents: dict[str, int]
     inserted: dict[str, int]
     updated: dict[str, int]
+    was_reset: bool
 
 
 def run_sync(
@@ -55,26 +57,26 @@ def run_sync(
     the destination stays as it was, apart from a log line and a notice about the failure, and the
     error is raised. `links` limits the run to the documents that these delivery links make pending.
     """
-    with Scratch(destination.spark) as scratch:
-        try:
-            with destination.transaction() as transaction:
-                return publish(ImportPlan(source, transaction.before, settings, scratch, links), transaction)
-        except Exception as error:
-            _report_failure(destination, settings, error)
-            raise
+    with reporting_failure(destination, settings), Scratch(destination.spark) as scratch:
+        with destination.transaction() as transaction:
+            return publish(ImportPlan(source, transaction.before, settings, scratch, links), transaction)
 
 
-def sync_databases(source: Database, destination: Database, settings: SyncSettings) -> RunResult:
-    """`run_sync` directly between two live databases, with all changes in one database transaction."""
-    destination.create_tables()
-    with Scratch(source.spark) as scratch:
-        return run_sync(source.company(scratch), destination, settings)
+@contextmanager
+def reporting_failure(destination: Destination, settings: SyncSettings) -> Iterator[None]:
+    """If the block raises, publish a log line and a notice about it before the error goes on."""
+    try:
+        yield
+    except Exception as error:
+        _report_failure(destination, settings, error)
+        raise
 
 
 def publish(plan: ImportPlan, transaction: Transaction) -> RunResult:
     """Write all changes of a plan and its trace into a transaction."""
     spark = plan.scratch.spark
-    has_imports = plan.verdict_counts["valid"] > 0
+    documents, run_no = side_by_side(spark, lambda: plan.verdict_counts, lambda: plan.run_no)
+    has_imports = documents["valid"] > 0
 
     def write(dataset: str) -> Written:
         # All other writes wait for the new numbers by themselves. None may start if these run out.
@@ -85,13 +87,16 @@ def publish(plan: ImportPlan, transaction: Transaction) -> RunResult:
     written = in_parallel(spark, write, CHANGED_DATASETS if has_imports else ["error_ledger"])
     counts = {dataset: written[dataset].count if dataset in written else 0 for dataset in CHANGED_DATASETS}
     result = RunResult(
-        run_no=transaction.before["run_trace"].agg(or_zero(F.max("run_no"))).first()[0] + 1,
-        documents=plan.verdict_counts,
+        run_no=run_no,
+        documents=documents,
         inserted={dataset: count for dataset, count in counts.items() if dataset not in STOCK_TABLES},
         updated={dataset: counts[dataset] for dataset in STOCK_TABLES},
+        was_reset=plan.reset_is_due,
     )
-    trace = _trace(plan, result)
-    in_parallel(spark, lambda name: transaction.append(name, literal_rows(spark, SCHEMAS[name], trace[name])), trace)
+    records = {name: literal_rows(spark, SCHEMAS[name], rows) for name, rows in _trace(plan, result).items()}
+    if has_imports:
+        records["stock_postings"] = posting_rows(spark, run_no, STOCK_TABLES.values())
+    in_parallel(spark, lambda name: transaction.append(name, records[name]), records)
     return result
 
 
@@ -100,7 +105,7 @@ def write_changes(plan: ImportPlan, transaction: Transaction, dataset: str) -> W
     if dataset == "error_ledger":
         return report_rejections(plan, transaction)
     if table := STOCK_TABLES.get(dataset):
-        return transaction.update(dataset, stock_values(plan.balances(table), table), table.keys, table.column)
+        return update_stock(plan, transaction, table)
     return transaction.append(dataset, plan.inserts(dataset))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import time
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from company_sync.concurrency import shared_property, side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
-from company_sync.operators import detection, parties, validation
+from company_sync.operators import detection, ledger, parties, validation
 from company_sync.operators.findings import Findings, PartyFindings, line_findings, party_findings
 from company_sync.operators.joins import union_all
-from company_sync.settings import SyncSettings
+from company_sync.settings import ResetPolicy, SyncSettings
 from company_sync.sources.company import Company
 from company_sync.sources.scratch import Scratch
 
+# A reset at midnight takes place until just before this time.
+MIDNIGHT_ENDS = time(0, 6)
+
 
 class Screening:
     """Detection and validation of all pending documents at once. It changes nothing.
@@ -45,6 +49,16 @@ class Screening:
         """The linked headers that the destination lacks, even those without a book or number."""
         return detection.pending_headers(self.source, self.destination, self.settings, self._links)
 
+    @shared_property
+    def reset_is_due(self) -> bool:
+        """Whether this poll empties the ledger under its reset policy. That happens once a day at most."""
+        policy, now = self.settings.reset_policy, self.settings.run_time
+        if policy == ResetPolicy.NEVER or (policy != ResetPolicy.DAILY and now.time() >= MIDNIGHT_ENDS):
+            return False
+        if ledger.last_reset(self.destination) == now.date():
+            return False
+        return policy != ResetPolicy.WHEN_IDLE or self.pending.isEmpty()
+
     @shared_property
     def documents(self) -> DataFrame:
         """The pending documents, each with the smallest ``order_book`` that it delivers."""
@@ -125,11 +139,11 @@ class Screening:
 
     @shared_property
     def _counted_verdicts(self) -> tuple[DataFrame, Row]:
-        refused_lines, deliverable = self._together(
+        refused_lines, offered = self._together(
             lambda: validation.refused_lines(self.lines, self.destination),
-            lambda: self.scratch.keep(validation.deliverable_parties(self.source, self.destination), "deliverable"),
+            lambda: self.scratch.keep(validation.offered_addresses(self.destination), "offered_addresses"),
         )
-        refusals = [refused_lines, validation.refused_deliveries(self.deliveries, deliverable)]
+        refusals = [refused_lines, validation.refused_deliveries(self.deliveries, self.source, offered)]
         verdicts = validation.verdicts(self.documents, refusals, self.destination["error_ledger"])
         counts = F.struct(*(F.count_if(F.col("verdict") == name).alias(name) for name in validation.VERDICTS))
         return self.scratch.keep_measured(verdicts, "verdicts", counts)

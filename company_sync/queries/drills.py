@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.errors import PySparkException
@@ -27,6 +27,11 @@ class Killed(BaseException):
     """Stands in for the end of the process: the store neither commits nor removes what was written."""
 
 
+def _with_write_error(rows: DataFrame) -> DataFrame:
+    error = F.raise_error(F.lit("write error, forced as a drill")).cast("string")
+    return union_all([rows, rows.sparkSession.range(1).select(error.alias("filler"))])
+
+
 class DrillStore(Store):
     """A store whose first run writes all other datasets and then meets a fault in `STRUCK_DATASET`.
 
@@ -34,7 +39,7 @@ class DrillStore(Store):
     `planned` has the number of rows that the run was about to insert or update, per dataset.
     """
 
-    def __init__(self, store: Store, sabotage: Callable[[DataFrame], DataFrame]):
+    def __init__(self, store: Store, sabotage: Callable[[DataFrame], DataFrame] = _with_write_error):
         super().__init__(store.spark, store.root, store.base)
         self.sabotage = sabotage
         self.planned = dict.fromkeys(CHANGED_DATASETS, 0)
@@ -61,8 +66,8 @@ class _DrillTransaction(StoreTransaction):
             return self._noted(dataset, Written(rows, rows.count()))
         return self._noted(dataset, super().append(dataset, rows))
 
-    def update(self, dataset: str, values: DataFrame, keys: Sequence[str], column: str) -> Written:
-        return self._noted(dataset, super().update(dataset, values, keys, column))
+    def update(self, dataset: str, values: DataFrame, column: str, add: bool = False) -> Written:
+        return self._noted(dataset, super().update(dataset, values, column, add))
 
     def _noted(self, dataset: str, written: Written) -> Written:
         if dataset in CHANGED_DATASETS:
@@ -72,13 +77,8 @@ class _DrillTransaction(StoreTransaction):
 
 def sync_rollback(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Let a run's last write fail: the changes it had planned, and the rows and stock that readers then see."""
-
-    def with_write_error(rows: DataFrame) -> DataFrame:
-        error = F.raise_error(F.lit("write error, forced as a drill")).cast("string")
-        return union_all([rows, spark.range(1).select(error.alias("filler"))])
-
     trial = Trial(spark, folder, settings)
-    drill = DrillStore(trial.store, with_write_error)
+    drill = DrillStore(trial.store)
     try:
         run_sync(trial.source, drill, settings)
     except PySparkException:

@@ -36,7 +36,7 @@ def error_digest(spark: SparkSession, folder: str, settings: SyncSettings = TRIA
     errors = trial.plan.findings_of(rejections.new_rejections(trial.plan)).errors()
     notices = ledger.rejection_notices(errors, settings)
     with trial.store.transaction() as transaction:
-        return transaction.append("outbox", notices).rows.drop("run_time")
+        return transaction.append("outbox", notices).rows.drop("run_time", "notice_id")
 
 
 def daily_reminder_run(spark: SparkSession, folder: str, settings: SyncSettings = FIRST_POLL_SETTINGS) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Suggestions, anomalies and forecasts. Models and their reports are stored in the shared folder."""
+"""Suggestions, anomalies and forecasts.
+
+A query scores with the model in its `model_folder`, and trains and stores one first if there is none. Without
+that folder it trains into a new one under the shared folder. Both the place and the metrics are logged.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from company_sync.models import customers, outflow, quantities
+from company_sync.models.folders import ModelFolder
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
 from company_sync.settings import SyncSettings
 
@@ -17,28 +22,38 @@ def customer_match_suggestions(spark: SparkSession, folder: str, settings: SyncS
     return customers.spelling_suggestions(trial.source, trial.destination, trial.scratch)
 
 
-def customer_match_model(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+def customer_match_model(
+    spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS, model_folder: str | None = None
+) -> DataFrame:
     """The likeliest partner of each unmatched source customer, learned from the notes both companies hold."""
     trial = Trial(spark, folder, settings)
-    model_folder = trial.scratch.new_path("customer_match")
-    return customers.match_customers(trial.source, trial.destination, settings, trial.scratch, model_folder)
+    stored = _folder(trial, model_folder, "customer_match")
+    return customers.match_customers(trial.source, trial.destination, settings, trial.scratch, stored)
 
 
-def quantity_anomalies(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+def quantity_anomalies(
+    spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS, model_folder: str | None = None
+) -> DataFrame:
     """The pending lines whose quantity is far from what the destination usually ships of the article."""
     trial = Trial(spark, folder, settings)
-    fitted = quantities.train_quantities(trial.destination["doc_line"], trial.scratch.new_path("quantity_model"))
-    unusual = quantities.unusual_exits(trial.plan.lines, fitted)
+    stored = _folder(trial, model_folder, "quantities")
+    unusual = quantities.flag_quantities(trial.plan.lines, trial.destination["doc_line"], trial.scratch, stored)
     return unusual.select("id_sta20", "n_comp", "cod_articu", "cantidad", "usual_quantity", "z")
 
 
-def outflow_forecast(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+def outflow_forecast(
+    spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS, model_folder: str | None = None
+) -> DataFrame:
     """The source's outflow per article in the last full month, as forecast from the months before it.
 
     Beside it stand the actual outflow and, under that month's name, the outflow of the month before.
     """
     trial = Trial(spark, folder, settings)
     month = (settings.run_time.date().replace(day=1) - timedelta(days=1)).replace(day=1)
-    model_folder = trial.scratch.new_path("outflow")
-    forecasts = outflow.forecast_outflow(trial.source["doc_line"], month, trial.scratch, model_folder)
+    stored = _folder(trial, model_folder, "outflow")
+    forecasts = outflow.forecast_outflow(trial.source["doc_line"], month, trial.scratch, stored)
     return forecasts.withColumnRenamed("previous", f"{month - timedelta(days=1):%B}".lower())
+
+
+def _folder(trial: Trial, given: str | None, label: str) -> ModelFolder:
+    return ModelFolder(trial.scratch.spark, given or trial.scratch.new_path(label))

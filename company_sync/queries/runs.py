@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from company_sync.concurrency import side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
+from company_sync.plans.edits import propagate_edits
 from company_sync.plans.run import publish, run_sync
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
 from company_sync.reports import runs
@@ -22,8 +23,12 @@ SEVERAL_BOOKS_SETTINGS = replace(TRIAL_SETTINGS, order_books=(105, 106, 110))
 def sync_run(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Run the synchronisation once, and count each dataset's rows before and after."""
     trial = Trial(spark, folder, settings)
-    result = run_sync(trial.source, trial.store, settings)
-    return runs.published_changes(trial.store.snapshot(), result.run_no)
+    result, sizes_before = side_by_side(
+        spark,
+        lambda: run_sync(trial.source, trial.store, settings),
+        lambda: trial.scratch.keep(runs.dataset_sizes(trial.destination, "rows_before"), "sizes"),
+    )
+    return runs.published_changes(sizes_before, trial.store.snapshot(), result.run_no)
 
 
 def sync_summary(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
@@ -61,6 +66,13 @@ def sync_several_order_books(
     )
 
 
+def source_edit_propagation(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
+    """Carry later edits and voidings of notes into their copies: each such note, and what became of its copy."""
+    trial = Trial(spark, folder, settings)
+    with trial.store.transaction() as transaction:
+        return propagate_edits(trial.source, transaction, settings, trial.scratch)
+
+
 def company_load(spark: SparkSession, folder: str, settings: SyncSettings = TRIAL_SETTINGS) -> DataFrame:
     """Store each company's datasets apart: the rows read back, and how many had trailing spaces."""
     trial = Trial(spark, folder, settings)

@@ -30,7 +30,7 @@ def stream_notifications(spark: SparkSession, folder: str, settings: SyncSetting
     """One notice per note and day, from the ledger read as a stream of rejections."""
     trial = Trial(spark, folder, settings)
     rejections = trial.extracts.stream(DESTINATION_CODE, "error_ledger")
-    alerts.start_daily_notices(rejections, trial.store, poll_seconds=None).awaitTermination()
+    alerts.start_daily_notices(rejections, trial.store, settings, poll_seconds=None).awaitTermination()
     return trial.store.snapshot()["daily_notices"]
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from company_sync.concurrency import side_by_side
 from company_sync.functions.quantities import or_zero, total
 from company_sync.functions.times import age_in_days, day_of
-from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, ORDER_KEY
+from company_sync.keys import ADDRESS_KEY, DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, ORDER_KEY
 from company_sync.operators import detection
-from company_sync.operators.findings import ERROR_CODES, error_rank
+from company_sync.operators.findings import COHORT_ADDRESS, ERROR_CODES, error_rank
 from company_sync.operators.graphs import connected_groups
 from company_sync.operators.joins import flag_found, left_over, lookup, picked_by, union_all
 from company_sync.operators.sequences import numbered
@@ -21,36 +22,53 @@ BLOCKER = ["item_type", "item"]
 FIX_PLAN_SCHEMA = schema((INT, "step_no"), (STRING, "item_type item"), (LONG, "n_released n_still_blocked"))
 
 
-def blockers(screening: Screening) -> DataFrame:
-    """One row per rejected document and master record that it lacks: ``item_type`` and ``item``."""
-    findings = screening.findings
-    addresses = findings.of_parties.missing_addresses().select(
-        *DOCUMENT_KEY,
-        F.lit("address").alias("error_code"),
-        F.concat_ws("/", "cod_client", "cod_direccion_entrega").alias("item"),
+def blockers(screening: Screening) -> tuple[DataFrame, DataFrame]:
+    """The master records that rejected documents lack, in *bundles* that the same documents lack.
+
+    The first table has each document's bundles and their ``n_blockers``. The second has each bundle's
+    ``item_type`` and ``item``. The addresses of a cohort of namesakes are one bundle, so that they are
+    never paired with their documents.
+    """
+    scratch, findings = screening.scratch, screening.findings
+    # Codes with a slash can spell one item in two ways, which then belongs to both of their gaps.
+    addresses = (
+        findings.of_parties.lacking_members()
+        .groupBy(F.concat_ws("/", *ADDRESS_KEY).alias("item"))
+        .agg(F.sort_array(F.collect_set(F.struct(*COHORT_ADDRESS))).alias("gaps"))
+        .withColumns({"item_type": F.lit("address"), "bundle": F.to_json("gaps")})
     )
-    lacked = findings.missing_items().unionByName(addresses).distinct()
-    return screening.scratch.keep(lacked.withColumnRenamed("error_code", "item_type"), "blockers")
+    others = findings.missing_items().withColumnRenamed("error_code", "item_type").distinct()
+    addresses, others = side_by_side(
+        scratch.spark,
+        lambda: scratch.keep(addresses, "missing_addresses"),
+        lambda: scratch.keep(others.withColumn("bundle", F.to_json(F.struct(*BLOCKER))), "missing_items"),
+    )
+    sizes = addresses.groupBy("bundle", "gaps").count().select("bundle", "count", F.inline("gaps"))
+    lacked = lookup(findings.of_parties.address_gaps(), sizes, COHORT_ADDRESS)
+    lacked = lacked.selectExpr(*DOCUMENT_KEY, "bundle", "count AS n_blockers").distinct()
+    lacked = scratch.keep(lacked.union(others.select(*DOCUMENT_KEY, "bundle", F.lit(1))), "blockers")
+    return lacked, addresses.select("bundle", *BLOCKER).union(others.select("bundle", *BLOCKER).distinct())
 
 
 def master_worklist(screening: Screening) -> DataFrame:
     """Per missing master record: the documents it blocks, those it alone blocks, and the oldest date."""
-    lacked = blockers(screening)
+    lacked, items = blockers(screening)
     documents = (
         union_all([lacked, screening.headers.select(*DOCUMENT_KEY, "fecha_mov")])
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.count("item_type").alias("n_blockers"), F.min("fecha_mov").alias("fecha_mov"))
-        .where("n_blockers > 0")
+        .agg(F.sum("n_blockers").alias("n_in_all"), F.min("fecha_mov").alias("fecha_mov"))
+        .where("n_in_all > 0")
     )
-    return (
+    bundles = (
         lookup(lacked, documents, DOCUMENT_KEY)
-        .groupBy(*BLOCKER)
+        .groupBy("bundle")
         .agg(
             F.count("*").alias("n_documents"),
-            F.count_if(F.col("n_blockers") == 1).alias("n_sole"),
+            F.count_if(F.col("n_in_all") == 1).alias("n_sole"),
             F.min("fecha_mov").alias("oldest_fecha_mov"),
         )
     )
+    return lookup(items, bundles, ["bundle"]).drop("bundle")
 
 
 def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
@@ -62,14 +80,16 @@ def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
     when no blocker is left.
     """
     scratch = screening.scratch
-    lacked = blockers(screening).select(*DOCUMENT_KEY, F.struct(*BLOCKER).alias("blocker"))
+    lacked, items = blockers(screening)
     # From here on a blocker is its position in the order that settles ties.
-    counted = lacked.groupBy("blocker").agg((-F.count("*")).alias("fewer_documents"))
-    ranked = numbered(counted, scratch, ["fewer_documents", "blocker"]).select("position", "blocker")
-    sizes, blocked = scratch.keep_measured(lacked.groupBy(*DOCUMENT_KEY).count(), "blocker_counts", F.count("*"))
+    counts = lacked.groupBy("bundle").agg((-F.count("*")).alias("fewer_documents"))
+    counted = lookup(items.select("bundle", F.struct(*BLOCKER).alias("blocker")), counts, ["bundle"])
+    ranked = numbered(counted, scratch, ["fewer_documents", "blocker"])
+    sizes = lacked.groupBy(*DOCUMENT_KEY).agg(F.sum("n_blockers").alias("count"))
+    sizes, blocked = scratch.keep_measured(sizes, "blocker_counts", F.count("*"))
     releasable = lookup(lacked, sizes.where(F.col("count") <= steps), DOCUMENT_KEY, "left_semi")
     sets = (
-        lookup(releasable, ranked, ["blocker"])
+        releasable.join(ranked, "bundle")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         .groupBy("positions")
@@ -77,7 +97,7 @@ def fix_plan(screening: Screening, steps: int = 10) -> DataFrame:
     )
     released = _greedy_choices(scratch.keep(sets, "blocker_sets"), steps)
 
-    names = dict(ranked.where(F.col("position").isin(*released)).take(steps))
+    names = dict(ranked.where(F.col("position").isin(*released)).select("position", "blocker").take(steps))
     plan = []
     for position, gain in released.items():
         if position not in names:

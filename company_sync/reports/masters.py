@@ -10,28 +10,33 @@ from company_sync.keys import ADDRESS_KEY, PARTY_KEY
 from company_sync.operators import parties
 from company_sync.operators.findings import line_findings
 from company_sync.operators.joins import flag_found, lookup
-from company_sync.operators.validation import deliverable_parties
+from company_sync.operators.validation import offered_addresses, refused_deliveries
 from company_sync.sources.company import Company
 
 
 def address_crosswalk(source: Company, destination: Company) -> DataFrame:
-    """Per source customer and address code: the destination's customer and address id, and a ``status``.
+    """For each of the source's addresses: the destination's customer and address id, and a ``status``.
 
-    The status is 'deliverable', or the code of the error that a note to this address would get.
+    The status is 'deliverable', or the code of the error that its owner's note to it would get. It is
+    'no_owner' if the address names no customer; the outcome then depends on the customer of the note.
     """
     customers = parties.customer_crosswalk(parties.customer_matches(source, destination)).selectExpr(
         "b_cod_client AS cod_pro_cl", "a_cod_client AS cod_client", "status = 'missing' AS unmatched"
     )
-    addresses = source["address"].select("cod_cliente", or_empty("cod_direccion_entrega")).toDF(*PARTY_KEY)
-    addresses = lookup(addresses.dropna().distinct(), customers, ["cod_pro_cl"], "left")
+    own = source["address"].select("id_direccion_entrega", "cod_cliente", or_empty("cod_direccion_entrega"))
+    own = own.toDF("b_id_direccion_entrega", *PARTY_KEY).distinct()
+    refused = refused_deliveries(own, source, offered_addresses(destination))
+    addresses = lookup(own, customers, ["cod_pro_cl"], "left")
     addresses = lookup(addresses, parties.address_ids(destination), ADDRESS_KEY, "left")
     status = (
-        F.when(F.col("deliverable"), "deliverable")
+        F.when(F.isnull("cod_pro_cl"), "no_owner")
         .when(F.isnull("unmatched"), "customer_not_in_source")
         .when(F.col("unmatched"), "customer")
-        .otherwise("address")
+        .when(F.col("refused"), "address")
+        .otherwise("deliverable")
     )
-    return flag_found(addresses, deliverable_parties(source, destination), PARTY_KEY, "deliverable").select(
+    return flag_found(addresses, refused, PARTY_KEY, "refused").select(
+        "b_id_direccion_entrega",
         F.col("cod_pro_cl").alias("b_cod_client"),
         "cod_direccion_entrega",
         F.col("cod_client").alias("a_cod_client"),

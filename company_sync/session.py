@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs rely on."""
+"""The Spark settings that make the jobs fast. No result depends on them, and no job sets them by itself."""
 
 from __future__ import annotations
 
@@ -16,11 +16,6 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**25),
     # Write the few companies of a table side by side instead of sorting its wide rows by company.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streams remember a row per note or stock key, more than the executors' heaps would hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Most groups here are documents or lines, far too many for the small first-level hash map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }

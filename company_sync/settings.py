@@ -6,15 +6,27 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
 
+# The time between polls, and the pause after one that failed.
+POLL_SECONDS = 60.0
+PAUSE_SECONDS = 300.0
+
 
 class ResetPolicy(str, Enum):
     """When a poll empties the error ledger, so that rejections are reported afresh."""
 
     WHEN_IDLE = "when-idle"
+    AT_MIDNIGHT = "at-midnight"
     DAILY = "daily"
     NEVER = "never"
 
 
+class StockMode(str, Enum):
+    """How a run brings the stored stock up to date."""
+
+    RECOMPUTE = "recompute"
+    INCREMENTAL = "incremental"
+
+
 @dataclass(frozen=True)
 class SyncSettings:
     """What a run copies, when it takes place and whom it tells about problems.
@@ -25,7 +37,9 @@ class SyncSettings:
         run_time: Local time of the run, without a zone, like every time in the ERP.
         document_type: The type of document to copy; ``REM`` is a delivery note.
         reset_policy: ``WHEN_IDLE`` empties the ledger just after midnight if nothing is pending;
-            ``DAILY`` empties it on the first poll of each day in any case.
+            ``AT_MIDNIGHT`` does so whatever is pending, and ``DAILY`` on the first poll of each day at any hour.
+        stock_mode: ``RECOMPUTE`` sums the history of each moved article, which also repairs drift;
+            ``INCREMENTAL`` only adds the imported movements on, and reads no history for it.
     """
 
     order_books: tuple[int, ...]
@@ -33,12 +47,15 @@ class SyncSettings:
     run_time: datetime = field(default_factory=datetime.now)
     document_type: str = "REM"
     reset_policy: ResetPolicy = ResetPolicy.WHEN_IDLE
+    stock_mode: StockMode = StockMode.RECOMPUTE
 
     def __post_init__(self) -> None:
         if not self.order_books:
             raise ValueError("at least one order book is needed")
         if self.reset_policy not in list(ResetPolicy):
             raise ValueError(f"{self.reset_policy!r} is no reset policy")
+        if self.stock_mode not in list(StockMode):
+            raise ValueError(f"{self.stock_mode!r} is no stock mode")
         if self.run_time.tzinfo is not None:
             raise ValueError("run_time is local time and takes no zone")
 

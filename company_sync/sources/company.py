@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol
@@ -50,8 +50,11 @@ class Transaction(Protocol):
     def replace(self, dataset: str, rows: DataFrame) -> Written:
         """Make `rows` the whole content of a dataset."""
 
-    def update(self, dataset: str, values: DataFrame, keys: Sequence[str], column: str) -> Written:
-        """Set `column` on the existing rows for which `values`, unique in `keys`, has a value."""
+    def revise(self, dataset: str, rows: DataFrame, keys: DataFrame | None = None) -> Written:
+        """Let `rows` take the place of the rows with their `REVISION_KEYS`, or with those that `keys` lists."""
+
+    def update(self, dataset: str, values: DataFrame, column: str, add: bool = False) -> Written:
+        """Set `column`, or `add` to it, on the existing rows for whose key `values` has one; return these rows."""
 
 
 class Destination(Protocol):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from company_sync.concurrency import in_parallel
+from company_sync.concurrency import in_parallel, once
 from company_sync.functions.text import trimmed_columns
 from company_sync.sources.company import Company
 from company_sync.sources.schemas import ERP_SCHEMAS, STRING
@@ -60,15 +62,18 @@ class Extracts:
     """The extract tables in one folder.
 
     The ERP ignores trailing spaces, so every dataset is handed out without them; from then on
-    strings compare exactly.
+    strings compare exactly. Parquet would read a missing column as null, so each table is checked
+    when it is first opened, and raises `SchemaMismatch` for missing or mistyped columns.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._checked: dict[str, object] = {}
 
     def table(self, table: str) -> DataFrame:
         """An extract table as it is, untrimmed."""
+        self._require([table])
         return _with_company(table, self.spark.read.schema(table_schema(table)).parquet(self._path(table)))
 
     def company(self, code: str) -> Company:
@@ -87,20 +92,32 @@ class Extracts:
         `options` are those of Spark's file source, such as ``maxBytesPerTrigger``.
         """
         table = TABLE_OF[dataset]
+        self._require([table])
         reader = self.spark.readStream.schema(table_schema(table)).options(**options)
         # As a pattern, the path may name a single file; a plain path would have to be a folder.
         rows = reader.parquet(f"{self.folder}/{{{table}.parquet}}")
         return _dataset_rows(_with_company(table, rows), dataset, code)
 
     def check(self) -> None:
-        """Raise `SchemaMismatch` for missing or mistyped columns; Parquet would read missing ones as null."""
-        found = in_parallel(self.spark, self._mismatches, TABLE_DATASETS)
-        problems = [problem for table in TABLE_DATASETS for problem in found[table]]
-        if problems:
+        """Check all tables now, and name all their missing and mistyped columns at once."""
+        in_parallel(self.spark, self._problems, TABLE_DATASETS)
+        self._require(TABLE_DATASETS)
+
+    def _problems(self, table: str) -> list[str]:
+        return once(self._checked, table, lambda: self._mismatches(table))
+
+    def _require(self, tables: Iterable[str]) -> None:
+        if problems := [problem for table in tables for problem in self._problems(table)]:
             raise SchemaMismatch(f"extracts in {self.folder}: " + "; ".join(problems))
 
     def _mismatches(self, table: str) -> list[str]:
-        actual = dict(self.spark.read.parquet(self._path(table)).dtypes)
+        try:
+            actual = dict(self.spark.read.parquet(self._path(table)).dtypes)
+        except AnalysisException as error:
+            # A stream may start before the table's first file has arrived.
+            if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                return []
+            raise
         problems = []
         for field in table_schema(table):
             declared = field.dataType.simpleString()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
+# The file systems whose rename is atomic and refuses a target that exists.
+EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 
 class SharedPath:
     """A path on whichever file system its scheme names."""
@@ -13,12 +18,18 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def last_match(self) -> SharedPath | None:
-        """The last path, by name, that matches this one as a pattern."""
-        matches = self._files.globStatus(self._path)
-        if not matches:
-            return None
-        return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString())
+    def qualified(self) -> str:
+        """The path in a form that means the same to any job."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def matches(self) -> dict[str, float]:
+        """The names that match this path as a pattern, in order, with their times of last change in seconds."""
+        found = self._files.globStatus(self._path) or []
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in found}
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -28,18 +39,33 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._files.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Write a small UTF-8 file, which by default must not exist yet."""
+        stream = self._files.create(self._path, overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def move_if_free(self, target: SharedPath) -> bool:
-        """Rename this file to `target`, unless that exists. Tells whether it was moved."""
+    def claim(self, target: SharedPath) -> bool:
+        """Make this finished file appear as `target`, unless that exists. Of simultaneous callers, one succeeds.
+
+        Raises:
+            OSError: The file system has no operation that promises this.
+        """
         self._files.mkdirs(target._path.getParent())
-        return not self._files.exists(target._path) and self._files.rename(self._path, target._path)
+        source = self._files.resolvePath(self._path).toUri()
+        if source.getScheme() in EXCLUSIVE_RENAME:
+            return self._files.rename(self._path, target._path)
+        if source.getScheme() != "file":
+            raise OSError(f"{source.getScheme()}: can't let just one of several writers create a file")
+        # A POSIX rename would replace the target; a hard link doesn't.
+        folder = self._files.resolvePath(target._path.getParent()).toUri().getPath()
+        try:
+            os.link(source.getPath(), f"{folder}/{target._path.getName()}")
+        except FileExistsError:
+            return False
+        return True
 
     def remove(self) -> None:
         """Delete the file, or the folder with all that is in it."""

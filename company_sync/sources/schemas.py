@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from company_sync.keys import INTERNAL_KEY, LOT_STOCK_KEY, ORDER_LINE_KEY, STOCK_KEY
+
 STRING = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -159,7 +161,14 @@ ERP_SCHEMAS = {
 # What the batch jobs record beside the destination's ERP datasets.
 JOB_SCHEMAS = {
     "run_log": schema((INT, "talonario"), (STRING, "n_comp t_comp line"), (TIMESTAMP, "run_time")),
-    "outbox": schema((INT, "talonario"), (STRING, "n_comp t_comp recipient subject body"), (TIMESTAMP, "run_time")),
+    "outbox": schema(
+        (INT, "talonario"),
+        (STRING, "n_comp t_comp recipient subject body"),
+        (TIMESTAMP, "run_time"),
+        (STRING, "notice_id"),
+    ),
+    "notice_offers": schema((STRING, "notice_id"), (TIMESTAMP, "offered_at")),
+    "notice_deliveries": schema((STRING, "notice_id"), (TIMESTAMP, "sent_at")),
     "run_trace": schema(
         (INT, "run_no"),
         (TIMESTAMP, "run_time"),
@@ -168,7 +177,7 @@ JOB_SCHEMAS = {
     ),
     "run_changes": schema((INT, "run_no"), (STRING, "dataset"), (LONG, "rows_inserted rows_updated")),
     "ledger_resets": schema((DATE, "reset_date")),
-    "stock_postings": schema((INT, "run_no")),
+    "stock_postings": schema((INT, "run_no"), (STRING, "dataset")),
 }
 
 # What the streaming jobs keep current.
@@ -176,6 +185,9 @@ STREAM_SCHEMAS = {
     "pending_queue": schema(
         (STRING, "tcomp_in_s ncomp_in_s"), (INT, "talonario"), (STRING, "n_comp t_comp tiene_errores")
     ),
+    "unlinked_notes": schema((STRING, "tcomp_in_s ncomp_in_s"), (INT, "talonario"), (STRING, "n_comp t_comp")),
+    "early_links": schema((STRING, "tcomp_in_s ncomp_in_s")),
+    "waiting_links": schema((STRING, "tcomp_in_s ncomp_in_s"), (INT, "talon_ped")),
     "line_quarantine": schema(
         (LONG, "id_sta20"),
         (STRING, "tcomp_in_s ncomp_in_s cod_articu cod_deposi"),
@@ -197,6 +209,18 @@ STREAM_SCHEMAS = {
 
 SCHEMAS = {**ERP_SCHEMAS, **JOB_SCHEMAS, **STREAM_SCHEMAS}
 
+# The datasets whose rows have an id of their own, with that column.
+ID_COLUMNS = {"doc_header": "id_sta14", "doc_line": "id_sta20", "lot_line": "id_sta09"}
+MASTER_DATASETS = ("article", "warehouse", "customer", "address")
+
+# The datasets whose rows can be exchanged key by key, with that key.
+REVISION_KEYS = {
+    **dict.fromkeys(("doc_header", "doc_line", "lot_line", "serial_line", "delivery_link"), INTERNAL_KEY),
+    **dict.fromkeys(("stock", "live_stock"), STOCK_KEY),
+    **dict.fromkeys(("lot_stock", "live_lot_stock"), LOT_STOCK_KEY),
+    "order_line": ORDER_LINE_KEY,
+}
+
 
 def columns_of(dataset: str) -> list[str]:
     """The declared columns of a dataset, in order."""

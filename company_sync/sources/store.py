@@ -1,61 +1,50 @@
 """Publish changes to several Parquet datasets together, on top of a company that is never touched.
 
-A transaction writes into a folder of its own and then renames one small manifest into place::
+A transaction writes into a folder of its own and then adds one small manifest::
 
     <root>/data/job-<id>/<dataset>-<id>/     a part: rows written by one transaction
     <root>/versions/0000000007.json          the parts that make up each dataset
 
-Readers follow the latest manifest, so they never see the output of a failed or stopped job. Two
-jobs that started from the same version want the same manifest name, and only one gets it; the other
-may follow it only if they have no dataset in common. This needs a file system whose rename is atomic.
+Readers follow the latest manifest, so they never see the output of a failed or stopped job. A job that
+finds a newer version at its commit may follow it only if nothing that it used has changed.
+
+Changing the rows of some keys writes only these rows, as a *revision*: readers skip all rows of its
+keys that were written before it.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from company_sync.operators.joins import update_by_key
+from company_sync.operators.joins import union_all, updated_rows
 from company_sync.sources.company import Company, ConcurrentRun, Written
+from company_sync.sources.extracts import DESTINATION_CODE, Extracts
 from company_sync.sources.files import SharedPath
 from company_sync.sources.literals import literal_rows
-from company_sync.sources.schemas import ERP_SCHEMAS, SCHEMAS
+from company_sync.sources.schemas import ERP_SCHEMAS, LONG, REVISION_KEYS, SCHEMAS
 from company_sync.sources.scratch import Scratch, write_table
+from company_sync.sources.versions import Manifest, Parts, Versions
 
-COMMIT_ATTEMPTS = 10
-
-
-@dataclass
-class Manifest:
-    """One published version, or the changes that a transaction makes to one.
-
-    Attributes:
-        parts: Per dataset, its folders relative to the store's root, with their numbers of rows.
-        replaced: The datasets whose rows in the base company no longer count.
-        batches: The last micro-batch that each stream has published.
-    """
-
-    version: int = 0
-    parts: dict[str, dict[str, int]] = field(default_factory=dict)
-    replaced: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def followed_by(self, changes: Manifest) -> Manifest:
-        """The next version."""
-        replaced = sorted({*self.replaced, *changes.replaced})
-        return Manifest(self.version + 1, self.parts | changes.parts, replaced, self.batches | changes.batches)
+COMMIT_ATTEMPTS = 50
+# Rows of datasets that can be revised carry the version that their transaction set out to publish.
+WRITTEN_IN = "written_in"
+# Jobs that only add to these datasets don't get in each other's way.
+LOGS = ("outbox", "run_log")
 
 
 class Store:
     """A destination kept in Parquet: the rows of `base` plus all that was published under `root`.
 
     Every poll adds parts. Once a dataset has more than `max_small_parts` with fewer than
-    `small_part_rows` rows each, the transaction that appends to it merges them.
+    `small_part_rows` rows each, the transaction that writes to it merges them. Once its revisions
+    have more than `max_revised_rows`, it is written anew, so that their keys stay few enough to broadcast.
     """
 
     def __init__(
@@ -65,17 +54,19 @@ class Store:
         base: Company | None = None,
         max_small_parts: int = 24,
         small_part_rows: int = 10_000_000,
+        max_revised_rows: int = 1_000_000,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.base = base
         self.max_small_parts = max_small_parts
         self.small_part_rows = small_part_rows
+        self.max_revised_rows = max_revised_rows
+        self.versions = Versions(spark, self.root)
 
     def snapshot(self) -> Snapshot:
         """The latest version. It stays the same whatever is published afterwards."""
-        latest = SharedPath(self.spark, f"{self.root}/versions/*.json").last_match()
-        return Snapshot(self, Manifest(**json.loads(latest.read_text())) if latest else Manifest())
+        return Snapshot(self, self.versions.latest())
 
     def begin(self) -> StoreTransaction:
         """Start a transaction on the latest version; the caller commits it or rolls it back."""
@@ -92,34 +83,62 @@ class Store:
             raise
         transaction.commit()
 
-    def read_parts(self, dataset: str, parts: Iterable[str]) -> DataFrame:
-        """The rows in some parts of a dataset, with its declared columns."""
-        schema, paths = SCHEMAS[dataset], [f"{self.root}/{part}" for part in parts]
+    def expired_paths(self, cutoff: datetime) -> list[str]:
+        """What a retention job may delete, given that no reader or writer started before `cutoff` still runs."""
+        return self.versions.expired(cutoff.timestamp())
+
+    def read_parts(self, schema: T.StructType, parts: Iterable[str]) -> DataFrame:
+        """Some columns of the rows in some parts."""
+        paths = [f"{self.root}/{part}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, schema)
 
+    def read_whole_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows in one or more parts, with every column that any of them has."""
+        return self.spark.read.parquet(*(f"{self.root}/{part}" for part in parts), mergeSchema=True)
+
 
 class Snapshot(Company):
-    """The datasets of one published version."""
+    """The datasets of one published version, on top of its `base` company."""
 
     def __init__(self, store: Store, manifest: Manifest):
-        super().__init__(store.root, self._whole)
+        super().__init__(store.root, self.whole)
         self.manifest = manifest
+        self.base = Extracts(store.spark, manifest.base).company(DESTINATION_CODE) if manifest.base else store.base
         self.opened: set[str] = set()
         self._store = store
 
-    def published(self, dataset: str) -> DataFrame:
-        """Only the rows that jobs have published, without those of the base company."""
-        self.opened.add(dataset)
-        return self._store.read_parts(dataset, self.manifest.parts.get(dataset, {}))
-
-    def _whole(self, dataset: str) -> DataFrame:
+    def published(self, dataset: str, all_columns: bool = False) -> DataFrame:
+        """Only the rows that jobs have added or revised; with `all_columns`, also their undeclared columns."""
+        return self._current(dataset, [self._parts(dataset, all_columns)])
+
+    def whole(self, dataset: str, all_columns: bool = False) -> DataFrame:
+        """The `published` rows and those of the base company that still count."""
+        if self.base is None or dataset not in ERP_SCHEMAS or dataset in self.manifest.replaced:
+            return self.published(dataset, all_columns)
+        layers = [self.base[dataset]]
+        if self.manifest.parts.get(dataset) or self.manifest.revisions.get(dataset):
+            layers.append(self._parts(dataset, all_columns))
+        return self._current(dataset, layers)
+
+    def _parts(self, dataset: str, all_columns: bool) -> DataFrame:
+        parts = self.manifest.parts.get(dataset, {})
+        if parts and all_columns:
+            return self._store.read_whole_parts(parts)
+        return self._store.read_parts(_stamped(SCHEMAS[dataset]), parts)
+
+    def _current(self, dataset: str, layers: Sequence[DataFrame]) -> DataFrame:
         self.opened.add(dataset)
-        base = self._store.base
-        if base is None or dataset not in ERP_SCHEMAS or dataset in self.manifest.replaced:
-            return self.published(dataset)
-        if dataset not in self.manifest.parts:
-            return base[dataset]
-        return base[dataset].unionByName(self.published(dataset))
+        rows = union_all(layers)
+        if revisions := self.manifest.revisions.get(dataset):
+            keys = REVISION_KEYS[dataset]
+            revised = self._store.read_parts(_revision_schema(dataset), revisions)
+            revised = revised.select(F.struct(*keys).alias("revised_key"), F.col(WRITTEN_IN).alias("revised_in"))
+            revised = revised.groupBy("revised_key").agg(F.max("revised_in").alias("revised_in"))
+            if sum(revisions.values()) <= self._store.max_revised_rows:
+                revised = F.broadcast(revised)
+            same_key = [F.col(key) == F.col("revised_key")[key] for key in keys]
+            rows = rows.join(revised, [*same_key, F.coalesce(WRITTEN_IN, F.lit(0)) < F.col("revised_in")], "left_anti")
+        return rows.drop(WRITTEN_IN)
 
 
 class StoreTransaction:
@@ -135,21 +154,50 @@ class StoreTransaction:
         self._folder = Scratch(store.spark, f"{store.root}/data")
         self._changes = Manifest()
 
+    def so_far(self) -> Snapshot:
+        """The datasets as they would be if the transaction were committed now."""
+        return Snapshot(self._store, self.before.manifest.followed_by(self._changes))
+
     def append(self, dataset: str, rows: DataFrame) -> Written:
         """Add rows to a dataset."""
-        written, part = self._write(dataset, rows)
-        if written.count:
-            earlier = self._changes.parts.get(dataset) or self.before.manifest.parts.get(dataset, {})
-            self._changes.parts[dataset] = self._merge_small(dataset, earlier | part)
-        return written
+        return self._add_part(dataset, rows)[0]
 
     def replace(self, dataset: str, rows: DataFrame) -> Written:
         """Make `rows` the whole content of a dataset."""
-        return self._overwrite(dataset, rows)
+        written, self._changes.parts[dataset] = self._write(dataset, self._checked(dataset, rows))
+        self._changes.revisions[dataset] = {}
+        self._changes.replaced.append(dataset)
+        return written
+
+    def revise(self, dataset: str, rows: DataFrame, keys: DataFrame | None = None) -> Written:
+        """Let `rows` take the place of all earlier transactions' rows with the dataset's `REVISION_KEYS`.
+
+        These are the keys of `rows`, unless `keys` lists them; a listed key without new rows is deleted.
+        """
+        written, part = self._add_part(dataset, rows)
+        if keys is not None:
+            _, part = self._write(dataset, self._stamp(keys.select(*REVISION_KEYS[dataset])))
+        if sum(part.values()):
+            revisions = self.so_far().manifest.revisions.get(dataset, {}) | part
+            if len(revisions) > self._store.max_small_parts:
+                revised = self._store.read_parts(_revision_schema(dataset), revisions)
+                _, revisions = self._write(dataset, revised.hint("rebalance"))
+            self._changes.revisions[dataset] = revisions
+            if sum(revisions.values()) > self._store.max_revised_rows:
+                self.replace(dataset, self.so_far().whole(dataset, all_columns=True))
+        return written
+
+    def update(self, dataset: str, values: DataFrame, column: str, add: bool = False) -> Written:
+        """Set `column`, or `add` to it, on the existing rows for whose key `values` has one; return these rows."""
+        current = self.so_far() if self._changes.base else self.before
+        return self.revise(dataset, updated_rows(current[dataset], values, REVISION_KEYS[dataset], column, add))
 
-    def update(self, dataset: str, values: DataFrame, keys: Sequence[str], column: str) -> Written:
-        """Set `column` on the existing rows for which `values`, unique in `keys`, has a value."""
-        return self._overwrite(dataset, update_by_key(self.before[dataset], values, keys, column), F.col("updated"))
+    def rebase(self, folder: str) -> None:
+        """Make the destination in a folder of extracts the base company, with no ERP rows published on top."""
+        self._changes.base = SharedPath(self._store.spark, str(folder)).qualified()
+        self._changes.replaced.clear()
+        for dataset in ERP_SCHEMAS:
+            self._changes.parts[dataset], self._changes.revisions[dataset] = {}, {}
 
     def claim_batch(self, stream: str, batch_id: int) -> bool:
         """Note that this transaction publishes a micro-batch; false if that was done before."""
@@ -162,45 +210,66 @@ class StoreTransaction:
         """Make the writes visible. A transaction that changed nothing adds no version."""
         if self._changes == Manifest():
             return
-        start = latest = self.before.manifest
         for _ in range(COMMIT_ATTEMPTS):
-            if self._try_to_publish(latest.followed_by(self._changes)):
+            latest = self._store.versions.latest()
+            manifest = latest.followed_by(self._changes_to(latest))
+            if self._store.versions.try_to_add(manifest, self._folder.new_path("manifest")):
                 return
-            latest = self._store.snapshot().manifest
-            used = {*self._changes.parts, *self.before.opened}
-            if contested := sorted(name for name in used if latest.parts.get(name) != start.parts.get(name)):
-                self.rollback()
-                raise ConcurrentRun(f"another job changed {', '.join(contested)} in {self._store.root} meanwhile")
         raise OSError(f"could not add a version to {self._store.root}")
 
     def rollback(self) -> None:
         """Remove what this transaction wrote."""
         self._folder.discard()
 
-    def _try_to_publish(self, manifest: Manifest) -> bool:
-        spark = self._store.spark
-        draft = SharedPath(spark, self._folder.new_path("manifest"))
-        draft.write_text(json.dumps(asdict(manifest), indent=1, sort_keys=True))
-        return draft.move_if_free(SharedPath(spark, f"{self._store.root}/versions/{manifest.version:010d}.json"))
+    def _changes_to(self, latest: Manifest) -> Manifest:
+        """The changes as they apply to a version that may be newer than the one they were made from."""
+        start, parts = self.before.manifest, dict(self._changes.parts)
+        used = {*parts, *self._changes.revisions, *self.before.opened}
+        for log in {*LOGS} & parts.keys() - self.before.opened - {*self._changes.replaced}:
+            earlier, newest = start.parts.get(log, {}), latest.parts.get(log, {})
+            merged_away = earlier.keys() - parts[log].keys()
+            if merged_away <= newest.keys():
+                added = {part: size for part, size in parts[log].items() if part not in earlier}
+                parts[log] = {part: size for part, size in newest.items() if part not in merged_away} | added
+                used.remove(log)
+        if contested := sorted(name for name in used if latest.state_of(name) != start.state_of(name)):
+            self.rollback()
+            raise ConcurrentRun(f"another job changed {', '.join(contested)} in {self._store.root} meanwhile")
+        return replace(self._changes, parts=parts)
+
+    def _add_part(self, dataset: str, rows: DataFrame) -> tuple[Written, Parts]:
+        written, part = self._write(dataset, self._checked(dataset, rows))
+        if written.count:
+            earlier = self._changes.parts.get(dataset, self.before.manifest.parts.get(dataset, {}))
+            self._changes.parts[dataset] = self._merge_small(dataset, earlier | part)
+        return written, part
 
-    def _merge_small(self, dataset: str, parts: dict[str, int]) -> dict[str, int]:
+    def _merge_small(self, dataset: str, parts: Parts) -> Parts:
         small = [part for part, size in parts.items() if size < self._store.small_part_rows]
         if len(small) <= self._store.max_small_parts:
             return parts
-        _, merged = self._write(dataset, self._store.read_parts(dataset, small).hint("rebalance"))
+        _, merged = self._write(dataset, self._store.read_whole_parts(small).hint("rebalance"))
         return {part: size for part, size in parts.items() if part not in small} | merged
 
-    def _overwrite(self, dataset: str, rows: DataFrame, changed: Column | None = None) -> Written:
-        written, self._changes.parts[dataset] = self._write(dataset, rows, changed)
-        self._changes.replaced.append(dataset)
-        return written
-
-    def _write(self, dataset: str, rows: DataFrame, changed: Column | None = None) -> tuple[Written, dict[str, int]]:
-        """Write a new part; return its rows, with the count of the `changed` ones, and its manifest entry."""
+    def _checked(self, dataset: str, rows: DataFrame) -> DataFrame:
         given = {column.name: column.dataType for column in rows.schema}
         if wrong := [column.name for column in SCHEMAS[dataset] if given.get(column.name) != column.dataType]:
             raise TypeError(f"rows for {dataset} lack or mistype {', '.join(wrong)}")
-        counts = F.array(F.count("*"), F.count("*") if changed is None else F.count_if(changed))
+        return self._stamp(rows) if dataset in REVISION_KEYS else rows
+
+    def _stamp(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(WRITTEN_IN, F.lit(self.before.manifest.version + 1).cast(LONG))
+
+    def _write(self, dataset: str, rows: DataFrame) -> tuple[Written, Parts]:
+        """Write a new part; return its rows and its manifest entry."""
         path = self._folder.new_path(dataset)
-        stored, (size, count) = write_table(self._store.spark, rows, path, counts)
-        return Written(stored, count), {path.removeprefix(f"{self._store.root}/"): size}
+        stored, count = write_table(self._store.spark, rows, path, F.count("*"))
+        return Written(stored.drop(WRITTEN_IN), count), {path.removeprefix(f"{self._store.root}/"): count}
+
+
+def _stamped(fields: Iterable[T.StructField]) -> T.StructType:
+    return T.StructType([*fields, T.StructField(WRITTEN_IN, LONG)])
+
+
+def _revision_schema(dataset: str) -> T.StructType:
+    return _stamped(SCHEMAS[dataset][key] for key in REVISION_KEYS[dataset])

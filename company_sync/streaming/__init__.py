@@ -1,5 +1,6 @@
 """Structured Streaming forms of the jobs.
 
-None uses a watermark: documents are entered weeks late and must still count. Each resumes from its
+None uses a watermark: documents are entered weeks late and must still count. What a stream has to
+remember therefore lies in the store's tables, and Spark keeps no state for it. Each resumes from its
 checkpoint after a stop, and a replayed micro-batch changes nothing.
 """

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from company_sync.concurrency import in_parallel
 from company_sync.functions.times import day_of
 from company_sync.keys import DOCUMENT_KEY, DOCUMENT_NUMBER, INTERNAL_KEY, STOCK_KEY
-from company_sync.operators import detection
+from company_sync.operators import detection, ledger
 from company_sync.operators.joins import having, lacking, union_all
 from company_sync.operators.validation import refused_lines
-from company_sync.settings import SyncSettings
+from company_sync.settings import POLL_SECONDS, SyncSettings
 from company_sync.sources.schemas import SCHEMAS
 from company_sync.sources.store import Store, StoreTransaction
-from company_sync.streaming.sinks import POLL_SECONDS, publish_batches, stream_writer
+from company_sync.streaming.sinks import publish_batches, recalled, stream_writer
 
 
 def start_pending_queue(
@@ -26,29 +27,32 @@ def start_pending_queue(
 ) -> StreamingQuery:
     """Append each new note to ``pending_queue`` once its header and a link have both arrived.
 
-    The two streams meet in one aggregation rather than a join: the state is then one small row per
-    note, and a note's links, however many, are merged before the shuffle.
+    Only a header or link that arrives without its counterpart is remembered, by its keys.
     """
     sides = [
         detection.notes(headers, settings).select(*INTERNAL_KEY, *DOCUMENT_KEY),
         detection.book_links(links, settings).select(*INTERNAL_KEY, "talon_ped"),
     ]
-    complete = (
-        union_all(sides)
-        .groupBy(*INTERNAL_KEY)
-        .agg(*(F.max(column).alias(column) for column in [*DOCUMENT_KEY, "talon_ped"]))
-        .dropna(subset=["t_comp", "talon_ped"])
-    )
-
-    def announce(notes: DataFrame, transaction: StoreTransaction) -> None:
-        destination = transaction.before
-        # Narrowed to the batch's notes first, the two long tables are only scanned and not shuffled.
-        queued = having(destination["pending_queue"], notes, INTERNAL_KEY)
-        arrived = having(detection.arrived_headers(destination, settings), notes, DOCUMENT_NUMBER)
-        pending = lacking(lacking(notes, queued, INTERNAL_KEY), arrived, DOCUMENT_NUMBER)
-        transaction.append("pending_queue", detection.flag_reported(pending, destination["error_ledger"]))
 
-    return publish_batches(complete, store, "pending_queue", announce, poll_seconds)
+    def announce(batch: DataFrame, transaction: StoreTransaction) -> None:
+        before = transaction.before
+        new_notes = batch.where("talon_ped IS NULL").drop("talon_ped")
+        new_links = batch.where("talon_ped IS NOT NULL").select(*INTERNAL_KEY).distinct()
+        # Narrowed to the batch's notes first, the long tables are only scanned and not shuffled.
+        notes = new_notes.unionByName(recalled(before["unlinked_notes"], batch, INTERNAL_KEY)).distinct()
+        all_links = new_links.unionByName(recalled(before["early_links"], batch, INTERNAL_KEY))
+        queued = recalled(before["pending_queue"], batch, INTERNAL_KEY)
+        arrived = having(detection.arrived_headers(before, settings), notes, DOCUMENT_NUMBER)
+        complete = lacking(having(notes, all_links, INTERNAL_KEY), queued, INTERNAL_KEY)
+        pending = lacking(complete, arrived, DOCUMENT_NUMBER)
+        added = {
+            "pending_queue": detection.flag_reported(pending, before["error_ledger"]),
+            "unlinked_notes": lacking(new_notes, all_links, INTERNAL_KEY),
+            "early_links": lacking(new_links, notes, INTERNAL_KEY),
+        }
+        in_parallel(store.spark, lambda dataset: transaction.append(dataset, added[dataset]), added)
+
+    return publish_batches(union_all(sides).dropna(subset=INTERNAL_KEY), store, "pending_queue", announce, poll_seconds)
 
 
 def start_line_quarantine(lines: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
@@ -70,12 +74,11 @@ def quarantined_lines(store: Store) -> DataFrame:
 
 
 def start_daily_notices(
-    rejections: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS
+    rejections: DataFrame, store: Store, settings: SyncSettings, poll_seconds: float | None = POLL_SECONDS
 ) -> StreamingQuery:
-    """Append one row per note and calendar day of its rejections to ``daily_notices``.
+    """Put one notice per note, calendar day of its rejections and recipient into the outbox.
 
-    That table is also the memory of what was sent, so no state grows with the years. A batch looks
-    only at the notices since its own earliest date.
+    ``daily_notices`` remembers the notes and days. A batch looks only at those since its own earliest date.
     """
     notice_key = [*DOCUMENT_NUMBER, "notice_date"]
     dated = rejections.select(*DOCUMENT_NUMBER, day_of("fecha").alias("notice_date"), "fecha").dropna()
@@ -84,7 +87,8 @@ def start_daily_notices(
         notices = batch.groupBy(*notice_key).agg(F.min("fecha").alias("notified_at"))
         earliest = batch.agg(F.min("notice_date")).scalar()
         sent = transaction.before["daily_notices"].where(F.col("notice_date") >= earliest)
-        transaction.append("daily_notices", notices.join(sent, notice_key, "left_anti"))
+        new = transaction.append("daily_notices", notices.join(sent, notice_key, "left_anti"))
+        transaction.append("outbox", ledger.reminder_notices(new.rows, settings))
 
     return publish_batches(dated, store, "daily_notices", notify, poll_seconds)
 

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from company_sync.session import tune
+from company_sync.operators.joins import having
 from company_sync.sources.scratch import Scratch
 from company_sync.sources.store import Store, StoreTransaction
 
-POLL_SECONDS = 60.0
-
 
 def stream_writer(stream: DataFrame, store: Store, name: str, poll_seconds: float | None) -> DataStreamWriter:
     """A writer that polls every `poll_seconds`, or with None takes what has arrived and stops.
 
     The checkpoint lies in the store, since batch numbers only make sense together with it.
     """
-    tune(stream.sparkSession)
     writer = stream.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}")
     if poll_seconds is None:
         return writer.trigger(availableNow=True)
@@ -33,16 +31,22 @@ def publish_batches(
     apply: Callable[[DataFrame, StoreTransaction], object],
     poll_seconds: float | None,
 ) -> StreamingQuery:
-    """Start `stream`, and let `apply` write each batch of new or changed rows into a transaction.
+    """Start `stream`, and let `apply` write each batch of new rows into a transaction.
 
     The batch's number is committed with its changes, so a batch that Spark replays is skipped.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with Scratch(store.spark) as scratch, store.transaction() as transaction:
-            # Even a replayed batch has to be read in full, since that is what advances Spark's state.
-            rows = scratch.keep(batch, "batch")
             if transaction.claim_batch(name, batch_id):
-                apply(rows, transaction)
+                apply(scratch.keep(batch, "batch"), transaction)
+
+    return stream_writer(stream, store, name, poll_seconds).foreachBatch(publish).start()
+
 
-    return stream_writer(stream, store, name, poll_seconds).outputMode("update").foreachBatch(publish).start()
+def recalled(memory: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The remembered rows with a key of the batch, for keys that hold ``ncomp_in_s``.
+
+    New rows mostly have high numbers, so the lower bound lets Parquet skip the older parts unread.
+    """
+    return having(memory.where(F.col("ncomp_in_s") >= batch.agg(F.min("ncomp_in_s")).scalar()), batch, keys)

@@ -10,8 +10,10 @@ from company_sync.functions.quantities import total
 from company_sync.keys import LINE_KEY, LOT_STOCK_KEY, STOCK_KEY
 from company_sync.operators.balances import line_directions, lot_balances, stock_balances
 from company_sync.operators.joins import having, union_all
+from company_sync.settings import POLL_SECONDS
+from company_sync.sources.schemas import columns_of
 from company_sync.sources.store import Store, StoreTransaction
-from company_sync.streaming.sinks import POLL_SECONDS, publish_batches
+from company_sync.streaming.sinks import publish_batches, recalled
 
 LOT_MOVEMENT = [*LINE_KEY, *LOT_STOCK_KEY, "cantidad"]
 
@@ -19,11 +21,14 @@ LOT_MOVEMENT = [*LINE_KEY, *LOT_STOCK_KEY, "cantidad"]
 def start_live_stock(lines: DataFrame, store: Store, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
     """Keep ``live_stock``, the balance per article and warehouse, current from a stream of lines."""
 
-    def merge(changed: DataFrame, transaction: StoreTransaction) -> None:
-        unchanged = transaction.before["live_stock"].join(changed, STOCK_KEY, "left_anti")
-        transaction.replace("live_stock", unchanged.unionByName(changed))
+    def merge(batch: DataFrame, transaction: StoreTransaction) -> None:
+        terms = [having(transaction.before["live_stock"], batch, STOCK_KEY), stock_balances(batch)]
+        sums = total("saldo"), F.sum("n_movements"), F.max("last_fecha_mov")
+        balances = union_all(terms).groupBy(*STOCK_KEY).agg(*sums)
+        transaction.revise("live_stock", balances.toDF(*columns_of("live_stock")))
 
-    return publish_batches(stock_balances(lines.dropna(subset=STOCK_KEY)), store, "live_stock", merge, poll_seconds)
+    movements = lines.dropna(subset=STOCK_KEY).select(*STOCK_KEY, "tipo_mov", "cantidad", "fecha_mov")
+    return publish_batches(movements, store, "live_stock", merge, poll_seconds)
 
 
 def start_live_lot_stock(
@@ -44,14 +49,11 @@ def start_live_lot_stock(
         before = transaction.before
         movements = transaction.append("seen_lot_lines", batch.where("NOT is_line").select(*LOT_MOVEMENT)).rows
         directions = transaction.append("seen_directions", line_directions(batch.where("is_line"))).rows
-        seen = before["seen_directions"].unionByName(directions)
+        seen = recalled(before["seen_directions"], movements, LINE_KEY).unionByName(directions)
         all_directions = seen.groupBy(*LINE_KEY).agg(F.sum("direction").alias("direction"))
-        terms = [
-            before["live_lot_stock"],
-            lot_balances(movements, having(all_directions, movements, LINE_KEY)),
-            lot_balances(before["seen_lot_lines"], directions),
-        ]
-        balances = union_all(terms).groupBy(*LOT_STOCK_KEY).agg(total("saldo").alias("saldo"))
-        transaction.replace("live_lot_stock", balances)
+        earlier = recalled(before["seen_lot_lines"], directions, LINE_KEY)
+        added = lot_balances(movements, all_directions).unionByName(lot_balances(earlier, directions))
+        terms = having(before["live_lot_stock"], added, LOT_STOCK_KEY).unionByName(added)
+        transaction.revise("live_lot_stock", terms.groupBy(*LOT_STOCK_KEY).agg(total("saldo").alias("saldo")))
 
     return publish_batches(union_all(sides).dropna(subset=LINE_KEY), store, "live_lot_stock", merge, poll_seconds)

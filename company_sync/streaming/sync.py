@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from company_sync.keys import INTERNAL_KEY
 from company_sync.operators.detection import book_links
+from company_sync.operators.joins import having, lacking, union_all
 from company_sync.plans.run import run_sync
-from company_sync.settings import ResetPolicy, SyncSettings
+from company_sync.settings import PAUSE_SECONDS, POLL_SECONDS, ResetPolicy, SyncSettings
 from company_sync.sources.company import Company
 from company_sync.sources.scratch import Scratch
 from company_sync.sources.store import Store
-from company_sync.streaming.sinks import POLL_SECONDS, stream_writer
+from company_sync.streaming.sinks import stream_writer
 
-RETRY_SECONDS = 300.0
 MAX_ATTEMPTS = 12
 
 logger = logging.getLogger(__name__)
@@ -32,8 +32,9 @@ def start_sync(
     store: Store,
     settings: SyncSettings,
     *,
+    headers: DataFrame | None = None,
     poll_seconds: float | None = POLL_SECONDS,
-    retry_seconds: float = RETRY_SECONDS,
+    retry_seconds: float = PAUSE_SECONDS,
     max_attempts: int = MAX_ATTEMPTS,
     clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
@@ -44,6 +45,9 @@ def start_sync(
     replayed batches are harmless. A batch sees only part of what is pending and therefore never
     resets the ledger. If it fails, it is tried again after `retry_seconds`; after `max_attempts` the
     stream stops, and takes the batch up again when it is restarted.
+
+    A link that arrives before its header waits in the store and is offered again with each later batch.
+    Given a stream of the source's `headers`, their arrival starts a batch too.
     """
 
     def synchronise(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +55,7 @@ def start_sync(
             try:
                 with Scratch(store.spark) as scratch:
                     now = replace(settings, run_time=clock(), reset_policy=ResetPolicy.NEVER)
-                    run_sync(open_source(), store, now, scratch.keep(batch, "links"))
+                    _run_with_waiting_links(book_links(batch, settings), open_source(), store, now, scratch)
                 return
             except Exception:
                 if attempt == max_attempts:
@@ -60,4 +64,17 @@ def start_sync(
                 time.sleep(retry_seconds)
 
     triggers = book_links(links, settings).select(*INTERNAL_KEY, "talon_ped")
+    if headers is not None:
+        triggers = union_all([triggers, headers.select(*INTERNAL_KEY)])
     return stream_writer(triggers, store, "sync", poll_seconds).foreachBatch(synchronise).start()
+
+
+def _run_with_waiting_links(
+    links: DataFrame, source: Company, store: Store, settings: SyncSettings, scratch: Scratch
+) -> None:
+    """The waiting links change only after the run, so a batch that stops in between finds them again."""
+    offered = scratch.keep(links.unionByName(store.snapshot()["waiting_links"]).dropna().distinct(), "links")
+    run_sync(source, store, settings, offered)
+    with store.transaction() as transaction:
+        found = having(source["doc_header"], offered, INTERNAL_KEY)
+        transaction.replace("waiting_links", lacking(offered, found, INTERNAL_KEY))

@@ -7,7 +7,7 @@ from company_sync.cli import main
 from tests.support import Companies, bag, new_database
 
 
-def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
+def test_load_sync_follow_and_repair(spark, tmp_path, capsys):
     extracts = Companies().with_masters().note(1).write(tmp_path / "extracts")
     loaded, store = str(tmp_path / "loaded"), str(tmp_path / "store")
     run = ["--store", store, "--order-book", "105", "--run-time", "2024-06-01T14:05"]
@@ -17,7 +17,7 @@ def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["documents"]["valid"] == 1
 
     Companies().note(2).write(extracts)
-    main(["watch", "--once", "--retry-seconds", "0", "--source", extracts, "--destination", extracts, *run])
+    main(["follow", "--once", "--retry-seconds", "0", "--source", extracts, "--destination", extracts, *run])
     main(["repair", "stock", "--source", extracts, "--destination", extracts, *run])
     assert "keep" in capsys.readouterr().out
 
@@ -25,6 +25,36 @@ def test_load_sync_watch_and_repair(spark, tmp_path, capsys):
     assert after["doc_header"].count() == 2 and bag(after["stock"]) == bag([("NUT", "01", -4)])
 
 
+def test_watch_keeps_the_store_in_step_by_itself(spark, tmp_path, capsys):
+    source = Companies().with_masters().link(1).note(2, article="WASHER").write(tmp_path / "source")
+    day_one = Companies().with_masters().add("A", "error_ledger", n_comp="stale").write(tmp_path / "day-one")
+    masters, store = Companies().with_masters().write(tmp_path / "masters"), str(tmp_path / "store")
+    places = ["--destination", day_one, "--store", store]
+
+    def output_of(*arguments):
+        main(arguments)
+        return json.loads(capsys.readouterr().out)
+
+    watch = ["watch", "--once", "--source", source, *places, "--masters", masters, "--order-book", "105"]
+    first = output_of(*watch, "--reset", "daily", "--recipients", "stock@example.invalid")["result"]
+    assert first["was_reset"] and first["documents"] == {"valid": 0, "rejected_new": 1, "rejected_known": 0}
+
+    Companies().note(1, linked=False).write(source)
+    Companies().add("A", "article", cod_articu="WASHER").write(masters)
+    assert output_of(*watch)["result"]["documents"]["valid"] == 2
+
+    assert output_of("refresh", *places, "--extracts", masters) == {"imports_not_in_extract": 2}
+    assert output_of("dispatch", "--store", store, "--send", "builtins:repr") == {"n_offered": 1, "n_delivered": 1}
+    main(["expired", "--store", store, "--keep-hours", "0"])
+    assert f"{store}/versions/0000000001.json" in capsys.readouterr().out.split()
+    assert bag(Store(spark, store).snapshot()["error_ledger"].select("n_comp")) == bag([("R2",)])
+
+
+def test_model_prints_its_errors(spark, tangle_folder, tmp_path, capsys):
+    main(["model", "outflow_forecast", "--extracts", tangle_folder, "--folder", str(tmp_path), "--order-book", "105"])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]).keys() == {"forecast_error", "previous_month_error"}
+
+
 def test_sync_between_databases_named_in_files(spark, tmp_path, capsys):
     extracts = Extracts(spark, Companies().note(1).write(tmp_path / "extracts"))
     source = new_database(spark, extracts.company("B"), ["doc_header", "delivery_link"])

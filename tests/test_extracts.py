@@ -4,10 +4,12 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from company_sync import Extracts
+from company_sync.queries.catalogue import QUERIES
 from company_sync.queries.runs import company_load
-from company_sync.sources.extracts import SchemaMismatch
+from company_sync.sources.extracts import SchemaMismatch, table_schema
 from company_sync.sources.loading import load_extracts
 from company_sync.sources.schemas import ERP_SCHEMAS, INT, STRING, schema
 from tests.support import Companies, bag, contents, write_rows
@@ -53,3 +55,15 @@ def test_missing_and_mistyped_columns_are_named(spark, samples, tmp_path):
     with pytest.raises(SchemaMismatch, match="id_sta11 is int, not bigint; stock_master.cod_sucurs is missing"):
         load_extracts(Extracts(spark, tmp_path), tmp_path / "loaded")
     assert not (tmp_path / "loaded").exists()
+
+
+@pytest.mark.parametrize("name", ["sync_run", "stock_card", "stream_stock_balance"])
+def test_no_job_reads_a_missing_column_as_null(spark, samples, tmp_path, name):
+    for table in (samples / "sf0.001").glob("*.parquet"):
+        if table.stem != "doc_line":
+            (tmp_path / table.name).symlink_to(table)
+    columns = [column for column in table_schema("doc_line") if column.name != "tipo_mov"]
+    write_rows(tmp_path, "doc_line", [], StructType(columns))
+
+    with pytest.raises(SchemaMismatch, match="doc_line.tipo_mov is missing"):
+        QUERIES[name](spark, str(tmp_path))

@@ -6,7 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from company_sync import ResetPolicy, Screening, run_sync
-from company_sync.plans.rejections import clean_ledger, last_reset, reset_ledger
+from company_sync.operators.ledger import last_reset
+from company_sync.plans.rejections import clean_ledger, reset_ledger
+from company_sync.queries.runs import sync_run, sync_summary
 from company_sync.queries.trial import Trial
 from tests.support import Companies, bag, internal_key
 
@@ -66,6 +68,13 @@ def test_daily_policy_reminds_once_a_day(spark, tmp_path):
     assert sorted(row.run_time for row in after["run_trace"].collect()) == polls
 
 
+def test_counts_of_a_run_and_of_a_dry_run_allow_for_the_reset(spark, tmp_path):
+    folder = with_ledger(Companies().note(1).note(2), "R1", "R1", "R9").write(tmp_path)
+    settings = replace(Trial(spark, folder).settings, reset_policy=ResetPolicy.DAILY)
+    assert ("error_ledger", 3, 2, 0, 2) in bag(sync_run(spark, folder, settings))
+    assert ("error_ledger", "insert", 2) in bag(sync_summary(spark, folder, settings))
+
+
 def test_cleanup_keeps_the_entries_of_pending_notes(spark, tmp_path):
     companies = Companies().with_masters().note(1).note(2, article="WASHER").note(3)
     companies.add("A", "doc_header", id_sta14=1, talonario=2, n_comp="R3", t_comp="REM", **internal_key(1))

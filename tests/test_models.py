@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from company_sync.models import customers, outflow
-from company_sync.queries.models import customer_match_model, outflow_forecast
+from company_sync.models import customers, outflow, quantities
+from company_sync.models.folders import ModelFolder
+from company_sync.queries.models import customer_match_model, outflow_forecast, quantity_anomalies
 from company_sync.queries.trial import Trial
 from tests.support import Companies, bag
 
@@ -16,7 +17,8 @@ MAY = date(2024, 5, 1)
 def test_customer_model_finds_withheld_partners_and_can_be_used_again(spark, samples, tmp_path):
     trial = Trial(spark, str(samples / "sf0.1"))
     source, destination, scratch = trial.source, trial.destination, trial.scratch
-    proposals = customers.match_customers(source, destination, trial.settings, scratch, str(tmp_path)).collect()
+    folder = ModelFolder(spark, tmp_path)
+    proposals = customers.match_customers(source, destination, trial.settings, scratch, folder).collect()
 
     assert all((row.score is None) == (row.a_cod_client is None) and 0 <= (row.score or 0) <= 1 for row in proposals)
     pairs = bag(customers.known_pairs(source, destination, trial.settings))
@@ -26,7 +28,7 @@ def test_customer_model_finds_withheld_partners_and_can_be_used_again(spark, sam
     assert len(checked) >= 20 and sum(checked) >= 0.9 * len(checked)
     assert spark.read.parquet(f"{tmp_path}/report").first()[:2] == (len(checked), sum(checked))
 
-    stored = customers.MatchModel.load(spark, f"{tmp_path}/model")
+    stored = customers.MatchModel.from_table(spark.read.parquet(f"{tmp_path}/model"))
     names = customers.CustomerNames(source, destination, scratch)
     training = [pair for pair in pairs if pair[0][-1] not in "13579"]
     training = spark.createDataFrame(training, "b_cod_client string, a_cod_client string")
@@ -49,12 +51,13 @@ def test_customer_model_answers_for_every_unmatched_customer_with_a_name(spark,
 
 def test_forecast_beats_repeating_the_previous_month(spark, samples, scratch, tmp_path):
     lines = Trial(spark, str(samples / "sf0.1")).source["doc_line"]
-    rows = outflow.forecast_outflow(lines, MAY, scratch, str(tmp_path)).collect()
+    folder = ModelFolder(spark, tmp_path)
+    rows = outflow.forecast_outflow(lines, MAY, scratch, folder).collect()
 
     forecast_error = sum(abs(row.forecast - float(row.actual)) for row in rows)
     previous_error = float(sum(abs(row.previous - row.actual) for row in rows))
     assert len(rows) >= 1000 and forecast_error < 0.85 * previous_error
-    assert tuple(spark.read.parquet(f"{tmp_path}/report").first()) == pytest.approx((forecast_error, previous_error))
+    assert tuple(folder.latest_report().values()) == pytest.approx((forecast_error, previous_error))
 
 
 def test_forecast_model_ignores_later_exits_and_row_order(spark, samples):
@@ -64,6 +67,38 @@ def test_forecast_model_ignores_later_exits_and_row_order(spark, samples):
     assert models[0] == models[1]
 
 
+def test_factors_come_from_all_months_and_have_no_ceiling(spark):
+    exits = "VALUES ('NUT', 9, 1L, 1.0, 0.0), ('NUT', 8, 1L, 100.0, -99.0)"
+    monthly = spark.sql(exits).toDF("cod_articu", "months_ago", "n_exits", "quantity", "log_quantity")
+    assert max(row.factor for row in outflow.fit_outflow(monthly).collect()) == pytest.approx(500, rel=0.01)
+
+
+def test_every_name_of_a_known_pair_is_an_example(spark, tmp_path):
+    companies = Companies()
+    for company, name in [("B", "Uno"), ("B", "Dos"), ("A", "Tres"), ("A", "Cuatro")]:
+        companies.add(company, "customer", cod_client=company, razon_soci=name)
+    trial = Trial(spark, companies.write(tmp_path))
+    names = customers.CustomerNames(trial.source, trial.destination, trial.scratch)
+    examples = names.of_pairs(spark.sql("SELECT 'B' AS b_cod_client, 'A' AS a_cod_client"))
+    assert bag(examples.select("b.whole", "a.whole")) == bag([("dos", "cuatro"), ("uno", "cuatro"), ("dos", "tres")])
+
+
+@pytest.mark.parametrize(
+    ("query", "owner", "training"),
+    [
+        (customer_match_model, customers.MatchModel, "fit"),
+        (quantity_anomalies, quantities, "fit_quantities"),
+        (outflow_forecast, outflow, "fit_outflow"),
+    ],
+)
+def test_second_session_scores_from_the_stored_model(spark, samples, tmp_path, monkeypatch, query, owner, training):
+    extracts = str(samples / "sf0.01")
+    first = bag(query(spark, extracts, model_folder=str(tmp_path)))
+    monkeypatch.delattr(owner, training)
+    assert first and bag(query(spark.newSession(), extracts, model_folder=str(tmp_path))) == first
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 2
+
+
 def test_forecast_on_odd_rows(spark, tangle, tangle_folder):
     lines = [line for line in tangle.trimmed("B")["doc_line"] if None not in (line["cod_articu"], line["fecha_mov"])]
     exits = [line for line in lines if (line["cantidad"] or 0) > 0 and line["tipo_mov"] != "E"]

@@ -4,7 +4,7 @@ import pytest
 
 from company_sync.keys import ORDER_LINE_KEY
 from company_sync.operators.balances import LOT_STOCK, STOCK
-from company_sync.plans import repairs
+from company_sync.plans import postings, repairs
 from company_sync.queries.trial import Trial
 from tests.support import bag, internal_key
 from tests.tangle import tangled_companies
@@ -36,7 +36,7 @@ def test_rebuild_leaves_one_right_row_per_key(trial, table):
 
 def test_a_run_is_posted_once(trial):
     lines = trial.source["doc_line"]
-    first, second = twice(trial, lambda transaction: repairs.post_lines(transaction, lines, run_no=7))
+    first, second = twice(trial, lambda transaction: postings.post_lines(transaction, lines, run_no=7))
 
     assert first and not second
     before = bag((row.cod_articu, row.cod_deposi, row.cant_stock_before) for row in first)

@@ -9,15 +9,17 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from company_sync import SyncSettings, run_sync
+from company_sync import StockMode, SyncSettings, run_sync
 from company_sync.operators.allocation import NumbersExhausted
+from company_sync.plans.postings import post_lines
 from company_sync.plans.run import CHANGED_DATASETS, publish
-from company_sync.queries.runs import SEVERAL_BOOKS_SETTINGS, sync_several_order_books
+from company_sync.queries.runs import SEVERAL_BOOKS_SETTINGS, run_audit, sync_several_order_books
+from company_sync.queries.statements import statement
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
 from company_sync.sources.company import Company
 from company_sync.sources.schemas import columns_of
 from tests.one_by_one import OneByOne, find
-from tests.support import Companies, bag, contents, internal_key
+from tests.support import Companies, assert_matches_sql, bag, contents, internal_key
 from tests.tangle import tangled_companies
 
 
@@ -85,6 +87,27 @@ def test_rejected_note_is_reported_once_and_imported_after_the_repair(spark, tri
     ]
 
 
+@pytest.mark.parametrize(("mode", "stock", "lots"), [(StockMode.RECOMPUTE, -2, -2), (StockMode.INCREMENTAL, 48, 8)])
+def test_lines_of_a_published_run_are_not_posted_again(spark, tmp_path, mode, stock, lots):
+    lot = {"cod_articu": "NUT", "cod_deposi": "01", "n_partida": "L1"}
+    companies = Companies().with_masters().note(1).add("A", "lot_stock", **lot, cantidad=10)
+    companies.add("B", "lot_line", **lot, **internal_key(1), n_rengl_s=1, cantidad=2)
+    trial = Trial(spark, companies.write(tmp_path))
+
+    result = run_sync(trial.source, trial.store, replace(trial.settings, stock_mode=mode))
+    with trial.store.transaction() as transaction:
+        assert post_lines(transaction, transaction.before.published("doc_line"), result.run_no).isEmpty()
+
+    after = trial.store.snapshot()
+    assert (after["stock"].first().cant_stock, after["lot_stock"].first().cantidad) == (stock, lots)
+
+
+def test_audit_shows_all_parameters(spark, tangle_folder):
+    audit = run_audit(spark, tangle_folder)
+    assert_matches_sql(audit.drop("source_name"), statement("first_run_record"), tangle_folder)
+    assert set(bag(audit.select("source_name"))) == {(f"{tangle_folder}#B",)}
+
+
 def test_failed_run_leaves_only_its_failure_notice(trial):
     def unreadable_prices(dataset):
         rows = trial.source[dataset]

@@ -6,31 +6,34 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from company_sync import Screening, run_sync
+from company_sync import ImportPlan, Screening, run_sync
 from company_sync.operators import balances, parties
 from company_sync.operators.joins import flag_found, having, lacking, picked_by
 from company_sync.operators.spelling import near_spellings
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
+from company_sync.reports import backlog, masters
 from company_sync.sources.company import Company
 from company_sync.sources.literals import literal_rows
 from company_sync.sources.schemas import SCHEMAS
+from tests.support import Companies, bag
 
 # Pairing up this many rows with each other would take hours.
 CROWD = 200_000
+NAMESAKE = "string(id) AS cod_client, 'Consumidor Final' AS razon_soci"
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def crowded_company(spark, **datasets):
-    """A company whose datasets have `CROWD` rows each, given as SQL expressions over ``id``."""
+def crowded_company(spark, size=CROWD, **datasets):
+    """A company whose datasets have `size` rows each, given as SQL expressions over ``id``."""
 
     def read(dataset):
         empty = literal_rows(spark, SCHEMAS[dataset])
         if dataset not in datasets:
             return empty
-        return empty.unionByName(spark.sql(f"SELECT {datasets[dataset]} FROM range({CROWD})"), allowMissingColumns=True)
+        return empty.unionByName(spark.sql(f"SELECT {datasets[dataset]} FROM range({size})"), allowMissingColumns=True)
 
     return Company("crowded", read)
 
@@ -59,17 +62,61 @@ def test_selection_too_large_to_broadcast_sifts_the_history(spark, scratch, conf
     assert "might_contain" in plan_of(picked) and picked.count() == 10
 
 
-def test_namesakes_are_counted_without_pairing_them(spark, scratch):
+def notes_to_namesakes(spark, size=CROWD, **datasets):
+    """A source with one note for each of many customers of one name, to the address with the note's number."""
     key = "'RE' AS tcomp_in_s, string(id) AS ncomp_in_s"
-    customer = "string(id) AS cod_client, 'Consumidor Final' AS razon_soci"
-    source = crowded_company(
-        spark,
-        doc_header=f"{key}, 1 AS talonario, string(id) AS n_comp, 'REM' AS t_comp, string(id) AS cod_pro_cl",
-        delivery_link=f"{key}, 105 AS talon_ped",
-        customer=customer,
-    )
+    party = "string(id) AS cod_pro_cl, id AS id_direccion_entrega"
+    headers = f"{key}, 1 AS talonario, string(id) AS n_comp, 'REM' AS t_comp, {party}"
+    links = f"{key}, 105 AS talon_ped"
+    return crowded_company(spark, size, doc_header=headers, delivery_link=links, customer=NAMESAKE, **datasets)
+
+
+def test_namesakes_are_not_paired_with_the_addresses_of_their_name(spark, scratch):
+    address = "id AS id_direccion_entrega, string(id) AS cod_direccion_entrega"
+    source = notes_to_namesakes(spark, 100_000, address=f"{address}, string(id) AS cod_cliente")
+    one_customer = "'A1' AS cod_client, 'Consumidor Final' AS razon_soci"
+    destination = crowded_company(spark, 100_000, customer=one_customer, address=f"{address}, 'A1' AS cod_cliente")
+
+    assert ImportPlan(source, destination, TRIAL_SETTINGS, scratch).key_map.count() == 100_000
+    statuses = masters.address_crosswalk(source, destination).groupBy("status").count()
+    assert bag(statuses) == bag([("deliverable", 100_000)])
+
+
+def test_pairs_of_notes_and_namesakes_are_shared_among_the_tasks(spark, scratch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    source, destination = notes_to_namesakes(spark, 1000), crowded_company(spark, 1000, customer=NAMESAKE)
+    missing = Screening(source, destination, TRIAL_SETTINGS, scratch).findings.of_parties.missing_addresses()
+    sizes = [size for _, size in missing.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 200_000
+
+
+def test_backlog_reports_never_write_the_pairs(spark, scratch):
+    destination = crowded_company(spark, customer=NAMESAKE)
+    screening = Screening(notes_to_namesakes(spark), destination, TRIAL_SETTINGS, scratch)
+    assert bag(backlog.master_worklist(screening).groupBy("n_documents", "n_sole").count()) == bag([(CROWD, 0, CROWD)])
+    assert bag(backlog.fix_plan(screening, 2)) == bag([(1, "address", "0/", 0, CROWD), (2, "address", "1/", 0, CROWD)])
+
+
+def test_lines_are_picked_before_the_lot_balance_shuffles_them(spark, tangle_folder):
+    plan = plan_of(Trial(spark, tangle_folder).plan.balances(balances.LOT_STOCK))
+    below_the_shuffle = re.split(r"partial_sum\(CASE WHEN \(tipo_mov", plan)[1]
+    assert re.search(r"BroadcastHashJoin \[tcomp_in_s.*n_rengl_s.*LeftSemi", below_the_shuffle.split("FileScan")[0])
+
+
+def test_poll_writes_only_the_stock_rows_that_it_changes(spark, tmp_path):
+    companies = Companies().with_masters().note(1)
+    for number in range(100):
+        companies.add("A", "stock", cod_articu=f"IDLE{number}", cod_deposi="01", cant_stock=1)
+    trial = Trial(spark, companies.write(tmp_path))
+    trial.publish("stock")
+    after = trial.store.snapshot()
+    assert list(after.manifest.parts["stock"].values()) == [1] and after["stock"].count() == 101
+
+
+def test_namesakes_are_counted_without_pairing_them(spark, scratch):
+    source = notes_to_namesakes(spark)
     every_other = "string(id * 2) AS cod_cliente, '' AS cod_direccion_entrega"
-    destination = crowded_company(spark, customer=customer, address=every_other)
+    destination = crowded_company(spark, customer=NAMESAKE, address=every_other)
     screening = Screening(source, destination, TRIAL_SETTINGS, scratch)
 
     assert screening.verdict_counts["rejected_new"] == CROWD

@@ -1,13 +1,20 @@
 """Publication is all or nothing, also among jobs that run at the same time."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from company_sync import Scratch, Store
 from company_sync.sources.company import Company, ConcurrentRun
+from company_sync.sources.literals import literal_rows
+from company_sync.sources.schemas import SCHEMAS
 from company_sync.sources.scratch import shared_folder
+from tests.support import bag
 
 
 @pytest.fixture
@@ -67,7 +74,7 @@ def test_job_that_read_a_changed_dataset_loses(store, warehouses):
 def test_jobs_on_different_datasets_both_publish(spark, store, warehouses):
     with store.transaction() as slow:
         slow.claim_batch("slow", 0)
-        slow.append("stock_postings", spark.sql("SELECT 1 AS run_no"))
+        slow.append("stock_postings", spark.sql("SELECT 1 AS run_no, 'stock' AS dataset"))
         with store.transaction() as fast:
             fast.claim_batch("fast", 4)
             fast.replace("warehouse", warehouses("fast"))
@@ -89,6 +96,83 @@ def test_small_parts_are_merged_and_large_ones_left_alone(store, warehouses):
     assert codes(store.snapshot()) == ["01", "02", "03", "04", "05", "05", "06", "07"]
 
 
+def test_simultaneous_commits_lose_none(store):
+    barrier = Barrier(2)
+
+    def commit(name):
+        for number in range(50):
+            with store.transaction() as transaction:
+                transaction.claim_batch(f"{name}{number}", 0)
+                barrier.wait(60)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(commit, ["left", "right"]))
+    manifest = store.snapshot().manifest
+    assert manifest.version == len(manifest.batches) == 100
+
+
+@pytest.mark.parametrize("hint", ["", "1", "99"])
+def test_latest_version_is_found_whatever_the_hint_says(store, hint):
+    for number in range(3):
+        with store.transaction() as transaction:
+            transaction.claim_batch("stream", number)
+    Path(store.root, "versions", "recent").write_text(hint)
+    assert store.snapshot().manifest.version == 3
+
+
+def test_jobs_that_only_add_to_a_log_both_publish(spark, store):
+    with store.transaction() as slow:
+        slow.append("run_log", literal_rows(spark, SCHEMAS["run_log"], [{"line": "slow"}]))
+        with store.transaction() as fast:
+            fast.append("run_log", literal_rows(spark, SCHEMAS["run_log"], [{"line": "fast"}]))
+    assert bag(store.snapshot()["run_log"].select("line")) == bag([("fast",), ("slow",)])
+
+
+@pytest.mark.parametrize(("max_small_parts", "max_revised_rows"), [(24, 100), (1, 100), (1, 3)])
+def test_revisions_and_undeclared_columns_survive_merges(spark, tmp_path, max_small_parts, max_revised_rows):
+    def stock(*rows):
+        rows = [{"cod_articu": article, "cod_deposi": "01", "cant_stock": quantity} for article, quantity in rows]
+        return literal_rows(spark, SCHEMAS["stock"], rows)
+
+    base = Company("base", lambda dataset: stock(("A", 1), ("A", None), ("B", 2), ("C", 3), (None, 4)))
+    store = Store(spark, tmp_path, base, max_small_parts, max_revised_rows=max_revised_rows)
+    with store.transaction() as transaction:
+        transaction.append("stock", stock(("D", 5)).selectExpr("*", "7L AS source_id_sta20"))
+    for _ in range(2):
+        with store.transaction() as transaction:
+            assert transaction.update("stock", stock(("A", 10), ("B", None), ("Z", 1)), "cant_stock", True).count == 2
+    with store.transaction() as transaction:
+        transaction.revise("stock", stock(), stock(("C", None)))
+
+    after = store.snapshot()
+    rows = after.whole("stock", all_columns=True).select("cod_articu", "cant_stock", "source_id_sta20")
+    assert bag(rows) == bag([("A", 21, None), ("A", 20, None), ("B", 2, None), (None, 4, None), ("D", 5, 7)])
+    assert after.manifest.replaced == (["stock"] if max_revised_rows == 3 else [])
+
+
+def test_expired_paths_are_those_that_no_recent_version_needs(store, warehouses):
+    folders = []
+    for code in ("02", "03", "04"):
+        # Everything so far is made to look very old.
+        for path in Path(store.root).glob("*/*"):
+            os.utime(path, (0, 0))
+        with store.transaction() as transaction:
+            transaction.replace("warehouse", warehouses(code))
+        folders += store.snapshot().manifest.folders()
+
+    expired = store.expired_paths(datetime(2000, 1, 1))
+
+    assert expired == [f"{store.root}/versions/0000000001.json", f"{store.root}/{folders[0]}"]
+    assert all(Path(path).exists() for path in expired)
+
+
+def test_scratch_leaves_the_session_as_it_is(spark):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    Scratch(session)
+    assert session.conf.getAll == settings
+
+
 def test_scratch_removes_its_own_folder_only(spark, tmp_path):
     (tmp_path / "other").mkdir()
     with Scratch(spark, str(tmp_path)) as scratch:

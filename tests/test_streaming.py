@@ -62,9 +62,11 @@ def test_each_refused_line_is_set_aside_once(trial, tangle_folder, deliver_in_pa
 
 def test_one_notice_per_note_and_day(trial, tangle_folder, deliver_in_parts):
     def start(feed):
-        return alerts.start_daily_notices(feed.stream("A", "error_ledger"), trial.store, None)
+        return alerts.start_daily_notices(feed.stream("A", "error_ledger"), trial.store, trial.settings, None)
 
-    notices = deliver_in_parts(start)["daily_notices"]
+    after = deliver_in_parts(start)
+    notices, outbox = after["daily_notices"], after["outbox"].drop("talonario").collect()
+    assert len({row.notice_id for row in outbox if None not in row}) == 2 * notices.count()
     _, expected = sql_result(statement("stream_notifications"), tangle_folder)
     assert bag(notices.drop("notified_at")) == bag(row[:3] for row in expected)
     assert set(bag(notices.drop("notice_date"))) <= set(bag(trial.destination["error_ledger"].drop("talonario")))
@@ -104,6 +106,15 @@ def test_late_repeated_and_replayed_links_import_each_note_once(spark, tmp_path)
     assert after["error_ledger"].count() == 1 and after["outbox"].count() == len(trial.settings.recipient_list)
 
 
+def test_link_that_comes_before_its_header_waits_for_it(spark, tmp_path):
+    trial = Trial(spark, Companies().with_masters().link(1).write(tmp_path))
+    assert follow(trial, max_attempts=1) == []
+
+    Companies().note(1, linked=False).link(2).write(tmp_path)
+    assert follow(trial, max_attempts=1) == [("R1", "00000001")]
+    assert bag(trial.store.snapshot()["waiting_links"]) == bag([("RE", "00000002", 105)])
+
+
 def test_failed_batch_is_tried_again_and_never_lost(spark, tmp_path):
     trial = Trial(spark, Companies().with_masters().note(1).write(tmp_path))
     outages = [OSError("source unreachable")] * 3
