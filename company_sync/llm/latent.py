@@ -63,9 +63,12 @@ def count_terms(row: np.ndarray, term: np.ndarray, n_terms: int) -> tuple[np.nda
 
 
 def inverse_document_frequencies(
-    texts: DataFrame, terms_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], n_terms: int
+    texts: DataFrame, terms_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], n_terms: int, floor: float
 ) -> np.ndarray:
-    """The smoothed IDF of each term over every ``text``. `terms_of` lists a batch's (text, term) occurrences."""
+    """The smoothed IDF of each term over every ``text``; a term that all of them have gets `floor`.
+
+    `terms_of` lists a batch's (text, term) occurrences.
+    """
 
     def frequencies(batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
@@ -75,7 +78,7 @@ def inverse_document_frequencies(
             yield counts
 
     counts = sum_arrays(texts.select("text"), frequencies, n_terms + 1)
-    return (1 + np.log((1 + counts[n_terms]) / (1 + counts[:n_terms]))).astype(np.float32)
+    return (floor + np.log((1 + counts[n_terms]) / (1 + counts[:n_terms]))).astype(np.float32)
 
 
 def sparse_rows(n_rows: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:

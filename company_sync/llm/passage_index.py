@@ -25,6 +25,8 @@ from company_sync.sources.scratch import Scratch
 #: A passage is two blocks of this many words, and the next one starts a block later.
 BLOCK_WORDS = 16
 FREQUENCY_BITS = 18
+# Words that nearly all documents have make any two passages look alike, so they weigh almost nothing.
+IDF_FLOOR = 0.1
 PASSAGES_AT_ONCE = 512
 PRODUCTS_AT_ONCE = 2**19
 
@@ -36,7 +38,7 @@ def corpus_idf(texts: DataFrame) -> np.ndarray:
         words = Words.normalised(some)
         return words.text_of_each(), bucket_of(words.hashes, FREQUENCY_BITS)
 
-    return latent.inverse_document_frequencies(texts, buckets, 2**FREQUENCY_BITS)
+    return latent.inverse_document_frequencies(texts, buckets, 2**FREQUENCY_BITS, IDF_FLOOR)
 
 
 class Vocabulary:
@@ -56,7 +58,10 @@ class Vocabulary:
 
 
 class Passages:
-    """The passages of a batch of texts. Passage ``p`` starts at word ``start[p]`` of text ``text[p]``."""
+    """The passages of a batch of texts. Passage ``p`` starts at word ``start[p]`` of text ``text[p]``.
+
+    Its TF-IDF vector has the length ``lengths[p]``.
+    """
 
     def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
         words = Words.normalised(texts)
@@ -72,39 +77,38 @@ class Passages:
 
         self.text, place = enumerate_ranges(np.maximum(n_blocks - 1, 0))
         self.start, self._block = place * BLOCK_WORDS, first_block[self.text] + place
-        self.n_words = np.minimum(words.counts[self.text] - self.start, 2 * BLOCK_WORDS)
+        self._entries = row, _, weight = self._tf_idf()
+        self.lengths = np.sqrt(np.bincount(row, weight**2)).astype(np.float32)
 
     def terms_of_text(self, text: int) -> np.ndarray:
         """The terms of one whole text, in order."""
         return self._terms[self._offsets[text] : self._offsets[text + 1]]
 
-    def tf_idf(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of the passages' vectors: passage, term and weight."""
-        terms = np.sort(np.hstack((self._blocks[self._block], self._blocks[self._block + 1])))
-        new = np.ones(terms.shape, bool)
-        np.not_equal(terms[:, 1:], terms[:, :-1], out=new[:, 1:])
-        firsts = np.flatnonzero(new)
-        term = terms.take(firsts)
-        return firsts // (2 * BLOCK_WORDS), term, np.diff(firsts, append=terms.size) * self._vocabulary.idf.take(term)
-
     def unit_rows(self) -> pa.RecordBatch:
         """What the passages' unit vectors have of the benchmark's words."""
-        row, term, weight = self.tf_idf()
-        weight = weight / np.sqrt(np.bincount(row, weight**2))[row]
+        row, term, weight = self._entries
+        weight = weight / self.lengths[row]
         known = term < self._vocabulary.n_known
         return latent.sparse_rows(len(self.text), row[known], term[known], weight[known])
 
     def latent_vectors(self, word_vectors: np.ndarray, step: int) -> Iterator[tuple[int, np.ndarray]]:
         """The passages' unit vectors projected into the latent space, `step` at a time, each run with its start."""
-        row, _, weight = self.tf_idf()
-        lengths = np.sqrt(np.bincount(row, weight**2)).astype(np.float32)
         for start in range(0, len(self.text), step):
             block = self._block[start : start + step]
             # The projection is linear, so each block is summed once for both of its passages.
             sums = np.zeros((block[-1] - block[0] + 2, word_vectors.shape[1]), np.float32)
             for terms in self._blocks[block[0] : block[-1] + 2].T:
                 sums += word_vectors.take(terms, axis=0, mode="clip")
-            yield start, (sums[:-1] + sums[1:])[block - block[0]] / lengths[start : start + step, None]
+            yield start, (sums[:-1] + sums[1:])[block - block[0]] / self.lengths[start : start + step, None]
+
+    def _tf_idf(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of the passages' vectors: passage, term and weight."""
+        terms = np.sort(np.hstack((self._blocks[self._block], self._blocks[self._block + 1])))
+        new = np.ones(terms.shape, bool)
+        np.not_equal(terms[:, 1:], terms[:, :-1], out=new[:, 1:])
+        firsts = np.flatnonzero(new)
+        term = terms.take(firsts)
+        return firsts // (2 * BLOCK_WORDS), term, np.diff(firsts, append=terms.size) * self._vocabulary.idf.take(term)
 
 
 @dataclass(frozen=True)
@@ -116,7 +120,7 @@ class PassageIndex:
     word_vectors: np.ndarray
     #: One latent vector per passage, scaled so that the passage itself scores a cosine of one against it.
     vectors: np.ndarray
-    #: The cosine that makes a candidate; lower for a short passage, which fills only part of a corpus passage.
+    #: The cosine that makes a candidate; lower for a short or plain passage, which its neighbours can outweigh.
     thresholds: np.ndarray
     item: np.ndarray
     start: np.ndarray
@@ -155,13 +159,16 @@ def build_index(
         local = shared()
         for batch in text_slices(batches):
             passages = Passages(batch["text"], local)
-            yield passages.unit_rows().append_column("of_corpus", batch["of_corpus"].take(passages.text))
+            rows = passages.unit_rows().append_column("length", pa.array(passages.lengths))
+            yield rows.append_column("of_corpus", batch["of_corpus"].take(passages.text))
 
     own = Passages(items, vocabulary)
     texts = spark.createDataFrame(pa.table({"text": items})).withColumn("of_corpus", F.lit(False))
     texts = texts.union(corpus_sample.select("text", F.lit(True)))
-    rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, of_corpus boolean")
-    rows, n_corpus = scratch.keep_measured(rows, "passages", F.count_if("of_corpus"))
+    rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, length float, of_corpus boolean")
+    corpus_length = F.when(F.col("of_corpus"), F.col("length"))
+    tally = F.struct(F.count(corpus_length), F.round(F.avg(corpus_length), 2))
+    rows, (n_corpus, usual_length) = scratch.keep_measured(rows, "passages", tally)
     # The corpus as a whole weighs no more than the benchmark, whose rare words the space must keep.
     scale = F.when(F.col("of_corpus"), min(1.0, len(own.text) / max(n_corpus, 1)) ** 0.5).otherwise(1.0)
     rows = rows.withColumn("weights", F.transform("weights", lambda weight: (weight * scale).cast("float")))
@@ -170,5 +177,5 @@ def build_index(
     word_vectors = np.pad(basis * vocabulary.idf[: vocabulary.n_known, None], ((0, 1), (0, 0)))
     vectors = np.concatenate([some for _, some in own.latent_vectors(word_vectors, PASSAGES_AT_ONCE)])
     vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-    thresholds = (min_cosine * np.sqrt(own.n_words / (2 * BLOCK_WORDS))).astype(np.float32)
+    thresholds = min_cosine * own.lengths / np.maximum(own.lengths, usual_length or 0)
     return PassageIndex(vocabulary, word_vectors, vectors, thresholds, own.text, own.start)

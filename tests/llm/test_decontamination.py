@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from company_sync.llm.decontamination import Item, LeakSettings, contamination_report, drop_contaminated, find_leaks
+from company_sync.llm.passage_index import IDF_FLOOR
 from tests.llm.corpus import frame, prose
 from tests.support import bag
 
@@ -88,7 +89,8 @@ def test_recall_against_checking_every_item_everywhere(spark, scratch):
         for some in (items, texts)
     )
     frequencies = np.bincount([term for terms in text_terms for term in set(terms)], minlength=len(numbers))
-    checks = [Item(terms, [], 1 + np.log((1 + len(texts)) / (1 + frequencies)), settings) for terms in item_terms]
+    idf = IDF_FLOOR + np.log((1 + len(texts)) / (1 + frequencies))
+    checks = [Item(terms, [], idf, settings) for terms in item_terms]
     exact = {
         (doc_id, item_id)
         for doc_id, terms in enumerate(map(np.array, text_terms))
@@ -100,6 +102,16 @@ def test_recall_against_checking_every_item_everywhere(spark, scratch):
     assert all(doc_id == item_id for doc_id, item_id in found)
 
 
+def test_short_item_is_found_amid_a_stutter_and_in_a_third_of_all_documents(spark, scratch):
+    items = [prose(700 + at, 15) for at in range(20)]
+    texts = [within_prose(items[0] if at % 3 == 0 else "", at, before=at) for at in range(90)]
+    texts.append(f"{'stutter ' * 41} {items[1]} {'stutter ' * 40}")
+
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK), scratch)
+
+    assert bag(leaks.select("doc_id", "item_id")) == bag([*((at, 0) for at in range(0, 90, 3)), (90, 1)])
+
+
 def test_empty_tables(spark, scratch):
     assert find_leaks(frame(spark, []), frame(spark, [(1, "a b c")], BENCHMARK), scratch).count() == 0
     assert find_leaks(frame(spark, [(1, "a b c")]), frame(spark, [], BENCHMARK), scratch).count() == 0

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from company_sync.llm import latent
 from company_sync.llm.frames import bounded_sample
-from company_sync.llm.passage_index import FREQUENCY_BITS, corpus_idf
+from company_sync.llm.passage_index import FREQUENCY_BITS, IDF_FLOOR, corpus_idf
 from company_sync.llm.words import Words, bucket_of
 from tests.llm.corpus import frame
 from tests.support import bag
@@ -34,7 +34,7 @@ def test_words_and_their_hashes(texts):
 def test_idf_counts_each_document_once(spark):
     idf = corpus_idf(frame(spark, enumerate(["a a b", "A", "c a", ""])))
     buckets = bucket_of(Words.normalised(pa.array(["a b unseen"])).hashes, FREQUENCY_BITS)
-    assert np.allclose(idf[buckets], 1 + np.log([5 / 4, 5 / 2, 5 / 1]))
+    assert np.allclose(idf[buckets], IDF_FLOOR + np.log([5 / 4, 5 / 2, 5 / 1]))
 
 
 def test_randomised_svd_equals_the_exact_one(spark):
