@@ -57,11 +57,21 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_value(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast a model of bounded size, along with its class. A task calls the result once to get it."""
-    handle = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(handle.value)
+    """Broadcast a model of bounded size. A task calls the result to get it; those of one worker share a copy."""
+    handle = spark.sparkContext.broadcast(_WithItsClass(value))
+    return lambda: handle.value
 
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns, for the batches that a task returns."""
     return to_arrow_schema(StructType.fromDDL(columns))
+
+
+class _WithItsClass:
+    """Unpickles as the value. A plain broadcast would only name its class, which executors may not have."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple[Callable[[bytes], object], tuple[bytes]]:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -106,14 +106,14 @@ def write_token_shards(
     columns are ignored; no rows give an empty index and no files.
     """
     spark = documents.sparkSession
-    tokenizer_json = broadcast_value(spark, Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared_encoder = broadcast_value(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     schema = arrow_schema(INDEX_SCHEMA)
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = text_slices(batches, shard_text_bytes)
         if (first := next(shards, None)) is None:
             return
-        encoder, part = Encoder(tokenizer_json()), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(), TaskContext.get().partitionId()
         name, file = create_file(folder, ".tokens")
         with file:
             offset = start = 0

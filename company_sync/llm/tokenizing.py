@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from company_sync.llm.batches import offsets_of, utf8_bytes
 
-REMEMBERED_PIECES = 2**20
+REMEMBERED_BYTES = 20 * 2**20
 PIECES_AT_ONCE = 2**12
 STOPS = " \n.,;:!?"
 
@@ -27,17 +27,19 @@ class Encoder:
     and only pieces that this encoder hasn't seen are tokenised. Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, tokenizer_json: str, remembered_bytes: int = REMEMBERED_BYTES):
+        self._remembered_bytes = remembered_bytes
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _may_cut_at_word_ends(self._tokenizer)
-        self._forget()
+        self._known = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets in them."""
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self._by_words:
             ids = self._tokenise(texts)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
@@ -47,13 +49,15 @@ class Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
-        if len(self._known) > REMEMBERED_PIECES or self._known.nbytes > 64 * REMEMBERED_PIECES:
-            self._forget()
+        while self._known.nbytes > self._remembered_bytes:
+            # The pieces that were met first are the likeliest to come again.
+            half = len(self._known) // 2
+            self._known, self._ids = self._known[:half], self._ids[:half]
         # Numbering the known pieces first leaves the new ones at the end of the dictionary.
         n_known = len(self._known)
         numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._tokenise(self._known[n_known:])])
+        new_ids = self._tokenise(numbered.dictionary[n_known:])
+        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(numbered.indices[n_known:])
 
     def _tokenise(self, texts: pa.Array) -> pa.LargeListArray:
@@ -65,10 +69,6 @@ class Encoder:
             lengths += map(len, lists)
         return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids = self._tokenise(self._known)
-
 
 def _may_cut_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer

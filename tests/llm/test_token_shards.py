@@ -21,7 +21,7 @@ FRAGMENTS = [*"a B7 .,'!\n\t\r\x00\x1c\x85\xa0 　é中क😀", "  ", "'s", "
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     path = tokenizer_file().with_name(request.param)
-    return Encoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
+    return Encoder(path.read_text(encoding="utf-8"), remembered_bytes=2000), Tokenizer.from_file(str(path))
 
 
 @settings(max_examples=300, deadline=None)
