@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from company_sync.llm.batches import enumerate_ranges, runs_within
@@ -20,28 +20,40 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def shared_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `members` whose ``cell`` has another one, with their number as ``cell_size``."""
-    sizes = members.groupBy("cell").agg(F.count("*").alias("cell_size")).where("cell_size > 1")
+    """The `members` whose ``cell`` has a pair to compare, with its numbers of members ``n_open`` and ``n_settled``.
+
+    The members of a cell that are marked as ``settled`` are known to link, and needn't meet each other.
+    """
+    counts = F.count_if(~F.col("settled")).alias("n_open"), F.count_if("settled").alias("n_settled")
+    sizes = members.groupBy("cell").agg(*counts).where("n_open > 0 AND n_open + n_settled > 1")
     return members.join(scratch.keep(sizes, "cells"), "cell")
 
 
 def compare_within_cells(
     members: DataFrame, compare: Callable[[pa.RecordBatch, Pairs], pa.RecordBatch], schema: str, block_rows: int
 ) -> DataFrame:
-    """Offer each pair of ``node``s of a cell exactly once to `compare`, and return what that makes of them.
+    """Offer each pair of a cell's ``node``s that aren't both settled once to `compare`, and return its results.
 
     `members` comes from `shared_cells`. A crowded cell is cut into blocks of at most about `block_rows`
     rows, and every two blocks form a tile that any task may take. `compare` gets the rows of some whole
     tiles and, a bounded number at a time, the row numbers of their pairs.
     """
-    # Each row is sent once per block, so blocks grow with the root of the cell until they reach the bound.
-    blocks = F.greatest(F.ceil(F.col("cell_size") / block_rows), F.floor(F.sqrt("cell_size") / 4))
+
+    def blocks_of(size: str) -> Column:
+        """Each row is sent once per block, so blocks grow with the root of the cell until they reach the bound."""
+        return F.greatest(F.ceil(F.col(size) / block_rows), F.floor(F.sqrt(size) / 4))
+
+    settled, draw = F.col("settled"), F.xxhash64("node")
+    open_blocks, settled_blocks = blocks_of("n_open"), blocks_of("n_settled")
+    block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    n_partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
     tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+        members.withColumns({"block": block, "n_partners": n_partners})
+        .drop("n_open", "n_settled")
         .repartition("cell", "block")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("partner", "cell_size")
+        .drop("partner", "n_partners")
     )
 
     def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,9 @@
-"""Near-duplicate vectors: binary codes, multi-index Hamming tables, then the exact cosine."""
+"""Near-duplicate vectors: binary codes, multi-index Hamming tables, then the exact cosine.
+
+A crowd of near copies would fill the same buckets in every table. So vectors within half the linking angle
+of a common leader are first gathered into a *clique*. By the triangle inequality they all link with each
+other, and their links are counted without comparing them.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,11 @@ from company_sync.llm.quantisation import BinaryCoder, fit_coder
 from company_sync.sources.scratch import Scratch
 
 COMPONENTS_AT_ONCE = 2**21
+# Every so-manyth vector may lead a clique, and one does where a bucket holds so many of these.
+LEADER_STRIDE = 16
+LEADERS_IN_A_CROWD = 12
 CODE_SCHEMA = "node long, space long, code binary, substrings array<long>"
+HIT_SCHEMA = "node long, table int, cell long, settled boolean"
 
 
 @dataclass(frozen=True)
@@ -64,11 +73,17 @@ def near_duplicate_vectors(
     nodes = rows.where("usable").groupBy("identity", "space").agg(*facts)
     nodes = scratch.keep(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    links = scratch.keep(_links(nodes, _fit(nodes, settings), settings, scratch), "links")
-    counted = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left").selectExpr(
-        "identity", "node", "first_id", "coalesce(found, 0) + copies - 1 AS n_links"
-    )
-    linked = rows.where("usable").join(with_component_ids(counted, links, scratch), "identity")
+    coder = _fit(nodes, settings)
+    coded = scratch.keep(_encode(nodes, coder), "codes")
+    cliques = _cliques(nodes, coded, settings.min_cosine, scratch)
+    links = scratch.keep(_links(nodes, coded, cliques, coder, settings, scratch), "links")
+
+    found = links.groupBy("node").agg(F.sum("n_links").alias("found"))
+    counted = nodes.join(found, "node", "left").join(cliques, "node", "left")
+    n_links = "coalesce(found, 0) + coalesce(clique_size, copies) - 1 AS n_links"
+    edges = links.select("node", "neighbour").union(cliques.select("node", "clique"))
+    components = with_component_ids(counted.selectExpr("identity", "node", "first_id", n_links), edges, scratch)
+    linked = rows.where("usable").join(components, "identity")
     alone = rows.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.select(*alone.columns).union(alone).selectExpr("*", "vec_id <=> component_id AS kept")
 
@@ -101,13 +116,8 @@ def _fit(nodes: DataFrame, settings: EmbeddingDedupSettings) -> BinaryCoder:
     return fit_coder(units, settings.min_cosine, settings.recall, substring_bits, settings.seed)
 
 
-def _links(nodes: DataFrame, coder: BinaryCoder, settings: EmbeddingDedupSettings, scratch: Scratch) -> DataFrame:
-    """Rows of ``node``, some of its ``n_links``, and a ``neighbour`` in a spanning forest of the links.
-
-    The tables are probed with the codes alone. Only nodes that met a candidate are sent again, with their vectors.
-    """
+def _encode(nodes: DataFrame, coder: BinaryCoder) -> DataFrame:
     shared = broadcast_value(nodes.sparkSession, coder)
-    radius, substring_type = coder.radius, coder.substring_type
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
@@ -117,11 +127,58 @@ def _links(nodes: DataFrame, coder: BinaryCoder, settings: EmbeddingDedupSetting
             substrings = pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64()))
             yield batch.select(["node", "space"]).append_column("code", packed).append_column("substrings", substrings)
 
+    return nodes.select("node", "space", "vector").mapInArrow(encode, CODE_SCHEMA)
+
+
+def _buckets(coded: DataFrame, *columns: str) -> DataFrame:
+    """The ``cell`` of each ``node`` in each ``table``."""
+    entries = coded.select("*", F.posexplode("substrings").alias("table", "substring"))
+    return entries.select("node", "table", F.xxhash64("space", "table", "substring").alias("cell"), *columns)
+
+
+def _cliques(nodes: DataFrame, coded: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """The nodes of crowded buckets that are close to a leader: ``node``, that ``clique`` and its ``clique_size``."""
+    half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def close_to_leader(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, leader = (_unit_vectors(batch[name]) for name in ("vector", "leader"))
+            yield batch.select(["node", "copies", "clique"]).filter((own * leader).sum(axis=1) >= half_angle_cosine)
+
+    eligible = _buckets(coded.where(F.pmod(F.xxhash64("node"), F.lit(LEADER_STRIDE)) == 0))
+    crowded = eligible.groupBy("cell").agg(F.min("node").alias("clique"), F.count("*").alias("n"))
+    crowded = scratch.keep(crowded.where(F.col("n") >= LEADERS_IN_A_CROWD), "crowds")
+    leaders = nodes.selectExpr("node AS clique", "vector AS leader").join(crowded, "clique", "left_semi")
+    leaders = scratch.keep(leaders, "leaders")
+    offers = _buckets(coded).join(crowded, "cell").select("node", "clique").distinct()
+    offers = offers.join(nodes.select("node", "vector", "copies"), "node").join(leaders, "clique")
+    close = offers.mapInArrow(close_to_leader, "node long, copies long, clique long")
+    members = scratch.keep(close.groupBy("node", "copies").agg(F.min("clique").alias("clique")), "members")
+    sizes = scratch.keep(members.groupBy("clique").agg(F.sum("copies").alias("clique_size")), "sizes")
+    return scratch.keep(members.drop("copies").join(sizes, "clique"), "cliques")
+
+
+def _links(
+    nodes: DataFrame,
+    coded: DataFrame,
+    cliques: DataFrame,
+    coder: BinaryCoder,
+    settings: EmbeddingDedupSettings,
+    scratch: Scratch,
+) -> DataFrame:
+    """For the links outside cliques: a ``node``, some of its ``n_links``, and its ``neighbour`` in a spanning forest.
+
+    The tables are probed with the codes alone. Only nodes that met a candidate are sent again, with their vectors.
+    """
+    radius, substring_type = coder.radius, coder.substring_type
+
     def candidates(rows: pa.RecordBatch, pairs: Pairs) -> Pairs:
         """Pairs within the Hamming radius. One that shares several tables counts in the first of them."""
         codes = utf8_bytes(rows["code"])[0].view(substring_type).reshape(rows.num_rows, -1)
-        table = rows["table"].to_numpy()
+        table, clique = rows["table"].to_numpy(), rows["clique"].fill_null(-1).to_numpy()
         for left, right in pairs:
+            uncounted = (clique[left] != clique[right]) | (clique[left] < 0)
+            left, right = left[uncounted], right[uncounted]
             differences = codes[left] ^ codes[right]
             first_here = np.flatnonzero((differences == 0).argmax(axis=1) == table[left])
             near = first_here[np.bitwise_count(differences[first_here]).sum(axis=1) <= radius]
@@ -131,29 +188,32 @@ def _links(nodes: DataFrame, coder: BinaryCoder, settings: EmbeddingDedupSetting
         wanted = np.zeros(rows.num_rows, bool)
         for left, right in candidates(rows, pairs):
             wanted[left] = wanted[right] = True
-        return rows.select(["node", "table", "cell"]).filter(wanted)
+        return rows.select(["node", "table", "cell", "settled"]).filter(wanted)
 
     def rerank(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         return _exact_links(rows, candidates(rows, pairs), settings.min_cosine)
 
-    coded = scratch.keep(nodes.select("node", "space", "vector").mapInArrow(encode, CODE_SCHEMA), "codes")
-    codes = coded.select("node", "code")
-    entries = coded.select("node", "space", F.posexplode("substrings").alias("table", "substring"))
-    entries = entries.select("node", "table", F.xxhash64("space", "table", "substring").alias("cell"))
+    # In each bucket, the members of its largest clique are settled.
+    shares = _buckets(coded.join(cliques, "node"), "clique").groupBy("cell", "clique").count()
+    largest = scratch.keep(shares.groupBy("cell").agg(F.max_by("clique", "count").alias("largest")), "largest")
+    coded = coded.join(cliques, "node", "left")
+    entries = _buckets(coded, "clique").join(largest, "cell", "left")
+    entries = entries.selectExpr("node", "table", "cell", "coalesce(clique = largest, false) AS settled")
+    codes = coded.select("node", "code", "clique")
+
     probes = shared_cells(entries, scratch).join(codes, "node")
-    hits = compare_within_cells(probes, retrieve, "node long, table int, cell long", settings.block_rows)
+    hits = compare_within_cells(probes, retrieve, HIT_SCHEMA, settings.block_rows)
     hits = shared_cells(scratch.keep(hits.distinct(), "hits"), scratch)
     finalists = hits.join(codes, "node").join(nodes.select("node", "vector", "copies"), "node")
     return compare_within_cells(finalists, rerank, "node long, neighbour long, n_links long", settings.block_rows)
 
 
 def _exact_links(rows: pa.RecordBatch, pairs: Pairs, min_cosine: float) -> pa.RecordBatch:
-    width = int(rows["vector"].value_lengths().to_numpy().max())
-    vectors, copies = _unit_vectors(rows["vector"], width), rows["copies"].to_numpy()
+    vectors, copies = _unit_vectors(rows["vector"]), rows["copies"].to_numpy()
     forest = Forest(rows["node"].to_numpy())
     n_links = np.zeros(len(forest.nodes), np.int64)
     for lefts, rights in pairs:
-        for start, stop in runs_within(np.full(len(lefts), width), COMPONENTS_AT_ONCE):
+        for start, stop in runs_within(np.full(len(lefts), vectors.shape[1]), COMPONENTS_AT_ONCE):
             left, right = lefts[start:stop], rights[start:stop]
             linked = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= min_cosine
             left, right = left[linked], right[linked]
@@ -163,9 +223,10 @@ def _exact_links(rows: pa.RecordBatch, pairs: Pairs, min_cosine: float) -> pa.Re
     return pa.record_batch({"node": forest.nodes, "neighbour": forest.roots(), "n_links": n_links}).filter(n_links > 0)
 
 
-def _unit_vectors(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Usable vectors as rows of length one. Shorter ones are padded to `width`, longer ones folded onto it."""
+def _unit_vectors(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """Usable vectors as rows of length one, padded to the longest or to `width`; longer ones are folded onto that."""
     lengths = vectors.value_lengths().to_numpy()
+    width = width or int(lengths.max(initial=1))
     values = vectors.flatten().to_numpy().astype(np.float64)
     row, place = enumerate_ranges(lengths)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.

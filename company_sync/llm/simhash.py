@@ -92,7 +92,8 @@ def near_duplicate_groups(
     prints = scratch.keep(texts.mapInArrow(fingerprints, "doc_id long, node long"), "fingerprints")
     # Copies share a fingerprint, so however many there are, they enter the join as one point.
     nodes = scratch.keep(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")), "points")
-    members = shared_cells(nodes.select("node", F.explode(_grid_cells(settings)).alias("cell")), scratch)
+    members = nodes.select("node", F.explode(_grid_cells(settings)).alias("cell"), F.lit(False).alias("settled"))
+    members = shared_cells(members, scratch)
     edges = compare_within_cells(members, partial(_links, settings), "node long, neighbour long", settings.block_rows)
     return prints.join(with_component_ids(nodes, edges, scratch), "node").select(
         "doc_id",

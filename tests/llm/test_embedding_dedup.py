@@ -77,6 +77,23 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark, scratch):
     assert bag(found) == bag(expected + [(at, 0, at, True) for at, _ in alone])
 
 
+def test_links_of_a_huge_crowd_are_counted_without_comparing_its_pairs(spark, scratch):
+    rng = np.random.default_rng(5)
+    centre = unit_rows(rng.normal(size=(1, 16)))
+    # Comparing all pairs of the crowd in every table would take hours. Its fringe links with only part of it.
+    crowd, fringe = (turned(np.repeat(centre, size, 0), cosine, rng) for size, cosine in ((30_000, 0.9995), (9, 0.93)))
+    vectors = np.concatenate([crowd, fringe])
+    with_fringe = vectors @ fringe.T >= 0.93
+    exact = np.concatenate([len(crowd) + with_fringe[: len(crowd)].sum(axis=1), with_fringe.sum(axis=0)]) - 1
+
+    rows = frame(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    found = near_duplicate_vectors(rows, scratch, EmbeddingDedupSettings(sample_size=500))
+
+    n_links = np.array([row.n_links for row in sorted(found.collect())])
+    assert (n_links <= exact).all() and (n_links[: len(crowd)] >= len(crowd) - 1).all()
+    assert n_links[len(crowd) :].sum() >= 0.9 * exact[len(crowd) :].sum()
+
+
 def test_repeated_rows_and_null_ids_link_as_copies(spark, scratch):
     rows = frame(spark, [(1, [1.0, 2.0], 0)] * 2 + [(None, [1.0, 2.0], 0)], EMBEDDINGS)
     assert bag(near_duplicate_vectors(rows, scratch)) == bag([(1, 2, 1, True)] * 2 + [(None, 2, 1, False)])
