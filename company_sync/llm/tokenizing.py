@@ -7,12 +7,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from company_sync.llm.batches import offsets_of, utf8_bytes
 
 REMEMBERED_BYTES = 20 * 2**20
-PIECES_AT_ONCE = 2**12
+PIECES_PER_TEXT = 32
+TEXTS_AT_ONCE = 64
 STOPS = " \n.,;:!?"
 
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -32,7 +34,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _may_cut_at_word_ends(self._tokenizer)
+        self._token_bytes = _bytes_per_token(self._tokenizer) if _is_plain_byte_bpe(self._tokenizer) else None
         self._known = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -40,48 +42,81 @@ class Encoder:
         """The ids of all texts end to end, and the texts' offsets in them."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if not self._by_words:
+        if self._token_bytes is None:
             ids = self._tokenise(texts)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         data, text_offsets = utf8_bytes(texts)
-        cuts = _cuts(data, text_offsets)
-        ids = self._look_up(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
+        is_cut = _sure_splits(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = _strings(data, cuts).dictionary_encode()
+        ids = self._look_up(pieces.dictionary).take(pieces.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
         while self._known.nbytes > self._remembered_bytes:
             # The pieces that were met first are the likeliest to come again.
-            half = len(self._known) // 2
-            self._known, self._ids = self._known[:half], self._ids[:half]
-        # Numbering the known pieces first leaves the new ones at the end of the dictionary.
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        new_ids = self._tokenise(numbered.dictionary[n_known:])
-        self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(numbered.indices[n_known:])
+            kept = len(self._known) * 3 // 4
+            self._known, self._ids = self._known[:kept], self._ids[:kept]
+        wanted_as = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
+        place = np.full(len(distinct), -1)
+        place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = distinct.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._tokenise_pieces(new)])
+        self._known, self._ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(place)
+
+    def _tokenise_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
+        """A call costs more than a word, so pieces go in together wherever the tokenizer is sure to part them again."""
+        data, offsets = utf8_bytes(pieces)
+        joined = _sure_splits(data)[offsets]
+        joined[::PIECES_PER_TEXT] = False
+        ids = self._tokenise(_strings(data, offsets[~joined])).flatten()
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
     def _tokenise(self, texts: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), PIECES_AT_ONCE):
-            some = texts.slice(start, PIECES_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
             lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             lengths += map(len, lists)
         return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
 
 
-def _may_cut_at_word_ends(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    added_tokens_reach_across = any(
-        token.lstrip or token.rstrip or token.single_word or set(token.content) & set(STOPS)
-        for token in tokenizer.get_added_tokens_decoder().values()
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell a text byte for byte, and none of them reaches across one of the `_sure_splits`."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(STOPS)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    return plain and tokenizer.normalizer is None and not added_tokens_reach_across
 
 
-def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which the byte-level pattern is sure to split, whatever stands further away.
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray:
+    """The vocabulary of a byte-level model has one character for each byte; added tokens are plain text."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether the byte-level pattern is sure to split there, whatever stands further away.
 
     That is between an ASCII letter or digit and one of `STOPS`, and before a space that follows
     anything but white space. The lead bytes C2 and E1 to E3, which may start white space, are left uncut.
@@ -90,7 +125,6 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     last, second_last, third_last = data[stops - 1], data[stops - 2], data[stops - 3]
     visible = _GRAPHIC.take(last) | ((second_last >= 0xC3) & (second_last <= 0xDF))
     visible |= (third_last == 0xE0) | ((third_last >= 0xE4) & (third_last <= 0xEF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[stops] = _ALPHANUMERIC.take(last) | (visible & (data[stops] == ord(" ")))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    splits = np.zeros(len(data) + 1, bool)
+    splits[stops] = _ALPHANUMERIC.take(last) | (visible & (data[stops] == ord(" ")))
+    return splits
