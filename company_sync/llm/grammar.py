@@ -16,6 +16,7 @@ from company_sync.llm.batches import offsets_of
 # A rule takes the room of four symbols: its two halves and its length.
 MIN_USES = 4
 FIRST_PASS_RULES = 1024
+LOOKUPS_AT_ONCE = 2**16
 # Passes end when one shortens the sequence by less than this share.
 MIN_GAIN = 0.01
 
@@ -112,6 +113,9 @@ def _priorities(sequence: np.ndarray, most: int) -> np.ndarray:
     multiplier = key_type.type((0x9E3779B97F4A7C15 >> 64 - key_bits) | 1)
     table = np.zeros(2**slot_bits, np.int32)
     np.maximum.at(table, chosen * multiplier >> key_bits - slot_bits, np.arange(1, len(chosen) + 1, dtype=np.int32))
-    priority = table.take((keys * multiplier >> key_bits - slot_bits).astype(np.intp))
-    priority *= np.insert(chosen, 0, 0).take(priority) == keys
+    priority, pair_of_rank = np.empty(len(keys), np.int32), np.insert(chosen, 0, 0)
+    for start in range(0, len(keys), LOOKUPS_AT_ONCE):
+        some = keys[start : start + LOOKUPS_AT_ONCE]
+        rank = table.take((some * multiplier >> key_bits - slot_bits).astype(np.intp))
+        priority[start : start + LOOKUPS_AT_ONCE] = rank * (pair_of_rank.take(rank) == some)
     return priority

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from company_sync.llm.batches import list_array, offsets_of, text_slices
+from company_sync.llm.batches import list_array, offsets_of, runs_within, text_slices
 from company_sync.llm.frames import arrow_schema, broadcast_value, spread, texts_of
 from company_sync.llm.grammar import Grammar, compress
 from company_sync.llm.shard_files import commit_index, create_file, open_file, read_index
@@ -37,6 +37,7 @@ MAGIC = b"RPT1"
 #: The magic, the bytes per symbol, and the numbers of documents, missing ids, terminals, rules and symbols.
 HEADER = "<4sI5Q"
 MARK_STEP = 512
+TOKENS_AT_ONCE = 2**18
 INDEX_SCHEMA = "part int, file string, offset long, n_bytes long, n_documents long, n_tokens long, start_in_file long"
 
 
@@ -118,8 +119,10 @@ def write_token_shards(
         with file:
             offset = start = 0
             for texts in chain([first], shards):
-                ids, ends = encoder.encode(texts["text"])
-                tokens = np.insert(ids, ends[1:], end_id)
+                tokens, ends = encoder.encode(texts["text"])
+                tokens = np.insert(tokens, ends[1:], end_id)
+                # Arrow would keep what it has freed from the grammar's arrays, and from the worker's later tasks.
+                pa.default_memory_pool().release_unused()
                 n_bytes = file.write(encode_shard(texts["doc_id"], tokens, ends + np.arange(len(ends))))
                 entry = part, name, offset, n_bytes, texts.num_rows, len(tokens), start
                 yield pa.record_batch([[value] for value in entry], schema)
@@ -151,15 +154,19 @@ def read_token_shards(spark: SparkSession, folder: str, *, ids: bool = True) ->
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(folder, entry["file"]) as file:
-                shard = Shard(file, entry["offset"])
-                offsets = shard.doc_offsets
-                tokens = shard.tokens(0, offsets[-1]).astype("<u4", copy=False)
-            rows = {
-                "doc_id": shard.doc_ids,
-                "start": entry["start"] + offsets[:-1],
-                "n_tokens": np.diff(offsets),
-                "ids_crc32": [zlib.crc32(document) for document in np.split(tokens, offsets[1:-1])],
-            }
-            yield pa.record_batch(rows | ({"ids": list_array(tokens.astype(np.int32), offsets)} if ids else {}))
+                yield from _decoded_documents(Shard(file, entry["offset"]), entry["start"], ids)
 
     return spread(shard_index(spark, folder)).mapInArrow(decode, columns)
+
+
+def _decoded_documents(shard: Shard, start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    for first, stop in runs_within(np.diff(shard.doc_offsets), TOKENS_AT_ONCE):
+        bounds = shard.doc_offsets[first : stop + 1]
+        tokens, offsets = shard.tokens(bounds[0], bounds[-1]).astype("<u4", copy=False), bounds - bounds[0]
+        rows = {
+            "doc_id": shard.doc_ids[first:stop],
+            "start": start + bounds[:-1],
+            "n_tokens": np.diff(bounds),
+            "ids_crc32": [zlib.crc32(document) for document in np.split(tokens, offsets[1:-1])],
+        }
+        yield pa.record_batch(rows | ({"ids": list_array(tokens.astype(np.int32), offsets)} if with_ids else {}))

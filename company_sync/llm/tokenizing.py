@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from company_sync.llm.batches import offsets_of, utf8_bytes
+from company_sync.llm.batches import offsets_of, text_slices, utf8_bytes
 
 REMEMBERED_BYTES = 20 * 2**20
 PIECES_PER_TEXT = 32
@@ -39,19 +39,22 @@ class Encoder:
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the texts' offsets in them."""
+        """The ids of one or more texts end to end, and the texts' offsets in them."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._token_bytes is None:
             ids = self._tokenise(texts)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        data, text_offsets = utf8_bytes(texts)
-        is_cut = _sure_splits(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = _strings(data, cuts).dictionary_encode()
-        ids = self._look_up(pieces.dictionary).take(pieces.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        # Working arrays cover a slice at a time; only the distinct pieces of all slices are looked up together.
+        pieces, first_pieces = zip(*(_cut(some["text"]) for some in text_slices([pa.record_batch({"text": texts})])))
+        numbered = pa.chunked_array(pieces).unify_dictionaries().chunks
+        ids_of_pieces = self._look_up(numbered[0].dictionary)
+        tokens, lengths = [], []
+        for some, firsts in zip(numbered, first_pieces):
+            ids = ids_of_pieces.take(some.indices)
+            tokens.append(ids.flatten().to_numpy())
+            lengths.append(np.diff(ids.offsets.to_numpy()[firsts]))
+        return np.concatenate(tokens), offsets_of(np.concatenate(lengths))
 
     def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
         while self._known.nbytes > self._remembered_bytes:
@@ -111,6 +114,15 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of the texts, and the texts' offsets in them."""
+    data, text_offsets = utf8_bytes(texts)
+    is_cut = _sure_splits(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
+
+
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
