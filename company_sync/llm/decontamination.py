@@ -49,7 +49,8 @@ class LeakSettings:
     #: The latent space is fitted on the benchmark and at most this many documents. All are searched.
     sample_documents: int = 500
     #: A larger benchmark is indexed and broadcast in blocks of about this size, each searched in all documents.
-    block_bytes: int = 2**18
+    #: Larger blocks need a higher `rank`, or else yield many false candidates.
+    block_bytes: int = 2**16
     seed: int = 0
 
 

@@ -51,11 +51,6 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int, n_rows: int
     return rows.where(draw < share * DRAWS).orderBy(draw, key).limit(size)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a few rows that each stand for much work, which Spark would otherwise give to one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def broadcast_value(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a model of bounded size. A task calls the result to get it; those of one worker share a copy."""
     handle = spark.sparkContext.broadcast(_WithItsClass(value))

@@ -9,24 +9,32 @@ path, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from company_sync.sources.files import SharedPath
 
-def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
+
+def locate(spark: SparkSession, folder: str) -> str:
+    """The URI under which tasks find a folder. As for Spark, a plain path is one on the default file system."""
+    return quote(SharedPath(spark, str(folder)).qualified(), safe="/:@")
+
+
+def create_file(location: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a new file from within a task; return its name in the folder, and the stream."""
     name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}"
-    files, path = FileSystem.from_uri(folder)
+    files, path = FileSystem.from_uri(location)
     files.create_dir(path)
     return name, files.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
 
 
-def open_file(folder: str, name: str) -> pa.NativeFile:
+def open_file(location: str, name: str) -> pa.NativeFile:
     """Open a file of the folder for reading at any offset."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = FileSystem.from_uri(location)
     return files.open_input_file(f"{path}/{name}")
 
 

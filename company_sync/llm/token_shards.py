@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from company_sync.llm.batches import list_array, offsets_of, runs_within, text_slices
-from company_sync.llm.frames import arrow_schema, broadcast_value, spread, texts_of
+from company_sync.llm.frames import arrow_schema, broadcast_value, texts_of
 from company_sync.llm.grammar import Grammar, compress
-from company_sync.llm.shard_files import commit_index, create_file, open_file, read_index
+from company_sync.llm.shard_files import commit_index, create_file, locate, open_file, read_index
 from company_sync.llm.tokenizing import Encoder
+from company_sync.operators.joins import over_all_tasks
 
 MAGIC = b"RPT1"
 #: The magic, the bytes per symbol, and the numbers of documents, missing ids, terminals, rules and symbols.
@@ -108,14 +109,14 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     shared_encoder = broadcast_value(spark, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
-    schema = arrow_schema(INDEX_SCHEMA)
+    schema, location = arrow_schema(INDEX_SCHEMA), locate(spark, folder)
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = text_slices(batches, shard_text_bytes)
         if (first := next(shards, None)) is None:
             return
         encoder, part = shared_encoder(), TaskContext.get().partitionId()
-        name, file = create_file(folder, ".tokens")
+        name, file = create_file(location, ".tokens")
         with file:
             offset = start = 0
             for texts in chain([first], shards):
@@ -150,13 +151,14 @@ def read_token_shards(spark: SparkSession, folder: str, *, ids: bool = True) ->
     The checksum covers the decoded ids as little-endian 32-bit numbers, also where `ids` leaves these out.
     """
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if ids else "")
+    location = locate(spark, folder)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(folder, entry["file"]) as file:
+            with open_file(location, entry["file"]) as file:
                 yield from _decoded_documents(Shard(file, entry["offset"]), entry["start"], ids)
 
-    return spread(shard_index(spark, folder)).mapInArrow(decode, columns)
+    return over_all_tasks(shard_index(spark, folder)).mapInArrow(decode, columns)
 
 
 def _decoded_documents(shard: Shard, start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from company_sync.llm.frames import arrow_schema, bounded_sample, spread, text_or_empty
-from company_sync.llm.shard_files import commit_index, create_file, open_file, read_index
+from company_sync.llm.frames import arrow_schema, bounded_sample, text_or_empty
+from company_sync.llm.shard_files import commit_index, create_file, locate, open_file, read_index
 from company_sync.llm.warc_records import (
     RECORD_SCHEMA,
     dictionary_frame,
@@ -28,6 +28,7 @@ from company_sync.llm.warc_records import (
     read_dictionary_frame,
     render_record,
 )
+from company_sync.operators.joins import over_all_tasks
 from company_sync.sources.scratch import Scratch
 
 INDEX_SCHEMA = "page_id long, file string, offset long, length long"
@@ -77,10 +78,10 @@ def write_archives(
     captures = scratch.keep(pages.drop("payload"), "captures")
     revisits = scratch.keep(_revisits(captures, scratch, settings), "revisits")
     dictionary = _train_dictionary(pages, captures, date, settings)
-    schema = arrow_schema(INDEX_SCHEMA)
+    schema, location = arrow_schema(INDEX_SCHEMA), locate(pages.sparkSession, folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _write_records(_rows_of(batches), folder, dictionary, date, settings)
+        entries = _write_records(_rows_of(batches), location, dictionary, date, settings)
         return _batches_of(entries, schema)
 
     same_capture = F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest"))
@@ -97,12 +98,12 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
     the SHA-1 of the one that it ``refers_to``.
     """
     columns = RECORD_SCHEMA if payloads else RECORD_SCHEMA.removesuffix(", payload binary")
-    schema = arrow_schema(columns)
+    schema, location = arrow_schema(columns), locate(spark, folder)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows_of(batches):
             n_read = 0
-            with open_file(folder, row["file"]) as file:
+            with open_file(location, row["file"]) as file:
                 stream = read_dictionary_frame(file).stream_reader(file, read_across_frames=True)
                 for records in _batches_of(parse_records(io.BufferedReader(stream)), schema):
                     n_read += records.num_rows
@@ -110,12 +111,12 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
             if n_read != row["count"]:
                 raise ValueError(f"{row['file']} has {n_read} records, and its index {row['count']}")
 
-    return spread(read_index(spark, folder).groupBy("file").count()).mapInArrow(read_files, columns)
+    return over_all_tasks(read_index(spark, folder).groupBy("file").count()).mapInArrow(read_files, columns)
 
 
-def fetch_record(folder: str, file: str, offset: int, length: int) -> dict[str, Any]:
-    """The one record that an entry of the index points to, without reading the others."""
-    with open_file(folder, file) as stream:
+def fetch_record(location: str, file: str, offset: int, length: int) -> dict[str, Any]:
+    """The one record that an entry of the index points to, in the folder with this URI or absolute path."""
+    with open_file(location, file) as stream:
         record = read_dictionary_frame(stream).decompress(stream.read_at(length, offset))
     return next(parse_records(io.BytesIO(record)))
 
@@ -145,13 +146,13 @@ def _train_dictionary(pages: DataFrame, captures: DataFrame, date: str, settings
 
 
 def _write_records(
-    pages: Iterator[dict[str, Any]], folder: str, dictionary: bytes, date: str, settings: WarcSettings
+    pages: Iterator[dict[str, Any]], location: str, dictionary: bytes, date: str, settings: WarcSettings
 ) -> Iterator[dict[str, Any]]:
     """Write a task's pages into as many files as they need, yielding an index entry for each."""
     prepared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(settings.level, prepared, write_checksum=True)
     for first in pages:
-        name, file = create_file(folder, ".warc.zst")
+        name, file = create_file(location, ".warc.zst")
         with file:
             offset = file.write(dictionary_frame(dictionary))
             for page in chain([first], pages):

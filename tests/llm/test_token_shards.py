@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from company_sync.llm import token_shards
 from company_sync.llm.grammar import compress
 from company_sync.llm.queries import tokenizer_file
 from company_sync.llm.token_shards import Shard, encode_shard, read_token_shards, write_token_shards
@@ -81,6 +83,21 @@ def test_round_trip_over_many_files_and_shards(spark, tmp_path, like_a_cluster):
     assert largest.n_bytes < 1.5 * largest.n_tokens
 
 
+def test_file_of_a_task_that_dies_midway_is_never_read(spark, tmp_path, monkeypatch):
+    def dies_on_first_attempt(doc_ids, tokens, offsets):
+        if doc_ids[0].as_py() == 5 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return encode_shard(doc_ids, tokens, offsets)
+
+    monkeypatch.setattr(token_shards, "encode_shard", dies_on_first_attempt)
+    documents = frame(spark, [(doc_id, "a") for doc_id in range(10)])
+    index = write_token_shards(documents, str(tmp_path), tokenizer_file(), 2, shard_text_bytes=1)
+
+    assert len(list(tmp_path.glob("*.tokens"))) == index.select("file").distinct().count() + 1
+    decoded = read_token_shards(spark, str(tmp_path)).select("doc_id", "start")
+    assert sorted(map(tuple, decoded.collect())) == [(doc_id, 2 * doc_id) for doc_id in range(10)]
+
+
 def test_no_documents(spark, tmp_path):
     assert write_token_shards(frame(spark, []), str(tmp_path), tokenizer_file(), 2).count() == 0
     assert read_token_shards(spark, str(tmp_path)).count() == 0

@@ -26,7 +26,7 @@ def test_round_trip_with_revisits_and_odd_rows(spark, scratch, tmp_path):
     payloads |= {0: "a\r\n\r\nWARC/1.1\r\n", 8: prose(1, 300_000)}
     rows = [(page_id, f"http://example.invalid/{page_id}", html) for page_id, html in payloads.items()]
     rows += [rows[0], rows[2]]
-    folder = str(tmp_path / "archives")
+    folder = str(tmp_path / "año 1")
 
     write_archives(frame(spark, rows, PAGES, clashing=["digest", "payload", "refers_to"]), folder, scratch)
 
