@@ -22,7 +22,7 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 def shared_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The `members` whose ``cell`` has a pair to compare, with its numbers of members ``n_open`` and ``n_settled``.
 
-    The members of a cell that are marked as ``settled`` are known to link, and needn't meet each other.
+    The members of a cell that are marked as ``settled`` needn't meet each other, as when they are known to link.
     """
     counts = F.count_if(~F.col("settled")).alias("n_open"), F.count_if("settled").alias("n_settled")
     sizes = members.groupBy("cell").agg(*counts).where("n_open > 0 AND n_open + n_settled > 1")

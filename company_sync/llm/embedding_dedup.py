@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LEADER_STRIDE = 16
 LEADERS_IN_A_CROWD = 12
 CODE_SCHEMA = "node long, space long, code binary, substrings array<long>"
 HIT_SCHEMA = "node long, table int, cell long, settled boolean"
+LINK_SCHEMA = "node long, neighbour long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,36 @@ def near_duplicate_vectors(
     return linked.select(*alone.columns).union(alone).selectExpr("*", "vec_id <=> component_id AS kept")
 
 
+def link_recall(
+    embeddings: DataFrame,
+    groups: DataFrame,
+    scratch: Scratch,
+    settings: EmbeddingDedupSettings = EmbeddingDedupSettings(),
+    *,
+    every: int = 20,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str | None = "label",
+) -> float:
+    """The share of the true links that `groups`, from `near_duplicate_vectors`, has; 1 if there are none.
+
+    It is measured by brute force: each row whose id is divisible by `every` meets all rows of its label,
+    block by block. The ids must be unique.
+    """
+    rows = _keyed_rows(embeddings, id_col, vector_col, label_col).where("usable AND vec_id IS NOT NULL")
+    no_query = f"vec_id % {every} != 0 AS settled"
+    members = rows.selectExpr("vec_id AS node", "space AS cell", "vector", "1 AS copies", no_query)
+    members = shared_cells(members, scratch)
+    compare = partial(_exact_links, min_cosine=settings.min_cosine)
+    exact = compare_within_cells(members, compare, LINK_SCHEMA, settings.block_rows).withColumnRenamed("node", "vec_id")
+
+    def links_of_queries(links: DataFrame) -> int:
+        return links.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0] or 0
+
+    n_true = links_of_queries(exact)
+    return links_of_queries(groups) / n_true if n_true else 1.0
+
+
 def _keyed_rows(embeddings: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
     """Only vectors of one ``space`` are compared. The 128 bits of ``identity`` tell copies from other vectors."""
     label = F.col(label_col) if label_col else F.lit(0)
@@ -205,7 +237,7 @@ def _links(
     hits = compare_within_cells(probes, retrieve, HIT_SCHEMA, settings.block_rows)
     hits = shared_cells(scratch.keep(hits.distinct(), "hits"), scratch)
     finalists = hits.join(codes, "node").join(nodes.select("node", "vector", "copies"), "node")
-    return compare_within_cells(finalists, rerank, "node long, neighbour long, n_links long", settings.block_rows)
+    return compare_within_cells(finalists, rerank, LINK_SCHEMA, settings.block_rows)
 
 
 def _exact_links(rows: pa.RecordBatch, pairs: Pairs, min_cosine: float) -> pa.RecordBatch:

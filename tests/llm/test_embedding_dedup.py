@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from company_sync.llm.embedding_dedup import EmbeddingDedupSettings, near_duplicate_vectors
+from company_sync.llm.embedding_dedup import EmbeddingDedupSettings, link_recall, near_duplicate_vectors
 from company_sync.llm.latent import unit_rows
 from company_sync.llm.quantisation import fit_coder, learn_rotation
 from tests.llm.corpus import components, frame
@@ -49,6 +49,8 @@ def test_recall_against_brute_force_without_false_links(spark, scratch):
 
     n_links = np.array([row.n_links for row in sorted(found.collect())])
     assert (n_links <= exact).all() and n_links.sum() >= 0.95 * exact.sum()
+    measured = link_recall(rows, found.where("vec_id > 0"), scratch, label_col=None)
+    assert measured == n_links[20::20].sum() / exact[::20].sum() < 1
 
 
 def test_crowds_chains_and_odd_rows_equal_brute_force(spark, scratch):
