@@ -43,24 +43,48 @@ def compare_within_cells(
         """Each row is sent once per block, so blocks grow with the root of the cell until they reach the bound."""
         return F.greatest(F.ceil(F.col(size) / block_rows), F.floor(F.sqrt(size) / 4))
 
+    blocks = in_blocks(members, blocks_of("n_open"), blocks_of("n_settled")).drop("n_open", "n_settled")
+    return map_tiles(blocks.repartition("cell", "block"), lambda rows: compare(rows, _pairs(rows)), schema)
+
+
+def in_blocks(members: DataFrame, open_blocks: Column, settled_blocks: Column) -> DataFrame:
+    """Deal each cell's members into so many blocks: add a row's ``block``, and the ``n_partners`` that it must meet."""
     settled, draw = F.col("settled"), F.xxhash64("node")
-    open_blocks, settled_blocks = blocks_of("n_open"), blocks_of("n_settled")
     block = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     n_partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
+    return members.withColumns({"block": block, "n_partners": n_partners})
+
+
+def map_tiles(blocks: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Send each row of `in_blocks` to its tiles, and apply `function` to batches of whole tiles, sorted by block."""
     tiles = (
-        members.withColumns({"block": block, "n_partners": n_partners})
-        .drop("n_open", "n_settled")
-        .repartition("cell", "block")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("partner", "n_partners")
+        .drop("partner", "n_partners", "settled")
     )
+    ordered = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block")
+    return ordered.mapInArrow(lambda batches: map(function, _whole_tiles(batches)), schema)
+
+
+def run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each row, where the run of rows that agree with it in all `columns` stops."""
+    bounds = np.append(_run_starts(*columns), len(columns[0]))
+    return np.repeat(bounds[1:], np.diff(bounds))
 
-    def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield compare(rows, _pairs(rows))
 
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block").mapInArrow(compare_tiles, schema)
+def tile_ends(rows: pa.RecordBatch) -> np.ndarray:
+    """For each row of some whole tiles, where its tile stops."""
+    return run_ends(*(rows[name].to_numpy() for name in TILE))
+
+
+def pairs_between(first_partner: np.ndarray, end: np.ndarray) -> Pairs:
+    """Each row with the rows from its `first_partner` up to its `end`, a bounded number of pairs at a time."""
+    paired = np.flatnonzero(end > first_partner)
+    partners = (end - first_partner)[paired]
+    for start, stop in runs_within(partners, PAIRS_AT_ONCE):
+        owner, step = enumerate_ranges(partners[start:stop])
+        row = paired[start + owner]
+        yield row, first_partner[row] + step
 
 
 class Forest:
@@ -93,27 +117,20 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame, scratch: Scratch) ->
     return scratch.keep(rooted.join(smallest, "root").drop("root"), "components")
 
 
-def _run_starts(rows: pa.RecordBatch, columns: Iterable[str]) -> np.ndarray:
-    starts = np.zeros(rows.num_rows, bool)
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    starts = np.zeros(len(columns[0]), bool)
     starts[:1] = True
-    for column in columns:
-        values = rows[column].to_numpy()
+    for values in columns:
         starts[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(starts)
 
 
-def _run_ends(rows: pa.RecordBatch, columns: Iterable[str]) -> np.ndarray:
-    """For each row, where the run of rows that agree with it in `columns` stops."""
-    bounds = np.append(_run_starts(rows, columns), rows.num_rows)
-    return np.repeat(bounds[1:], np.diff(bounds))
-
-
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew, between tiles."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        last_tile = _run_starts(rows, TILE)[-1]
+        last_tile = _run_starts(*(rows[name].to_numpy() for name in TILE))[-1]
         if last_tile:
             yield rows.slice(0, last_tile)
         unfinished = [rows.slice(last_tile)]
@@ -123,8 +140,6 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pairs(rows: pa.RecordBatch) -> Pairs:
     """A row meets the later rows of its tile; in a tile of two blocks, only those of the other block."""
     one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-    first_partner = np.where(one_block, np.arange(rows.num_rows) + 1, _run_ends(rows, (*TILE, "block")))
-    partners = _run_ends(rows, TILE) - first_partner
-    for start, stop in runs_within(partners, PAIRS_AT_ONCE):
-        row, step = enumerate_ranges(partners[start:stop])
-        yield start + row, first_partner[start + row] + step
+    ends = tile_ends(rows)
+    first_partner = np.where(one_block, np.arange(rows.num_rows) + 1, run_ends(ends, rows["block"].to_numpy()))
+    return pairs_between(first_partner, ends)

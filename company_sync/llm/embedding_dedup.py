@@ -7,28 +7,37 @@ other, and their links are counted without comparing them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from company_sync.llm.batches import enumerate_ranges, offsets_of, runs_within, utf8_bytes
+from company_sync.llm.batches import enumerate_ranges, offsets_of, runs_within
 from company_sync.llm.cells import Forest, Pairs, compare_within_cells, shared_cells, with_component_ids
 from company_sync.llm.frames import bounded_sample, broadcast_value
+from company_sync.llm.hamming_tables import CODE, buckets, compare_candidates, plan_cells, routed
 from company_sync.llm.latent import unit_rows
 from company_sync.llm.quantisation import BinaryCoder, fit_coder
 from company_sync.sources.scratch import Scratch
 
 COMPONENTS_AT_ONCE = 2**21
+# What one block of a cell may hold. A task works on two blocks at a time.
+CELL_ROWS = 2**17
+CELL_COMPONENTS = 2**23
+SUBSTRING_BITS = 16
 # Every so-manyth vector may lead a clique, and one does where a bucket holds so many of these.
 LEADER_STRIDE = 16
 LEADERS_IN_A_CROWD = 12
-CODE_SCHEMA = "node long, space long, code binary, substrings array<long>"
-HIT_SCHEMA = "node long, table int, cell long, settled boolean"
+# Crowds are looked for in so many tables, under routes shortened until unrelated vectors lie a few dozen to a bucket.
+CROWD_TABLES = 32
+SPARE_ROUTE_BITS = 5
+CODE_SCHEMA = ", ".join(f"{name} long" for name in ("node", "space", *CODE))
 LINK_SCHEMA = "node long, neighbour long, n_links long"
 
 
@@ -41,7 +50,7 @@ class EmbeddingDedupSettings:
     recall: float = 0.99
     #: The coder is fitted on at most this many distinct vectors. Every vector is indexed.
     sample_size: int = 8192
-    #: The most vectors of one bucket that a task compares with as many others.
+    #: The most vectors of one crowd that a task compares with as many others.
     block_rows: int = 2048
     seed: int = 0
 
@@ -77,13 +86,13 @@ def near_duplicate_vectors(
 
     coder = _fit(nodes, settings)
     coded = scratch.keep(_encode(nodes, coder), "codes")
-    cliques = _cliques(nodes, coded, settings.min_cosine, scratch)
+    cliques = _cliques(nodes, coded, coder, settings.min_cosine, scratch)
     links = scratch.keep(_links(nodes, coded, cliques, coder, settings, scratch), "links")
 
     found = links.groupBy("node").agg(F.sum("n_links").alias("found"))
     counted = nodes.join(found, "node", "left").join(cliques, "node", "left")
     n_links = "coalesce(found, 0) + coalesce(clique_size, copies) - 1 AS n_links"
-    edges = links.select("node", "neighbour").union(cliques.select("node", "clique"))
+    edges = links.select("node", "neighbour").union(cliques.select("node", "clique").dropna())
     components = with_component_ids(counted.selectExpr("identity", "node", "first_id", n_links), edges, scratch)
     linked = rows.where("usable").join(components, "identity")
     alone = rows.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
@@ -142,10 +151,15 @@ def _fit(nodes: DataFrame, settings: EmbeddingDedupSettings) -> BinaryCoder:
     if not len(vectors):
         vectors = pa.array([[1.0]])
     units = _unit_vectors(vectors, int(np.median(vectors.value_lengths().to_numpy())))
-    # Substrings grow with the largest label, so that unrelated vectors meet only a few dozen to a bucket.
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    substring_bits = min(max(16, largest.bit_length() - 5), 32)
-    return fit_coder(units, settings.min_cosine, settings.recall, substring_bits, settings.seed)
+    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
+    # Larger cells need fewer routes, smaller ones make more tasks: they grow with the root of the largest label.
+    usual_cell = min(32 * largest**0.5, _cell_rows(units.shape[1]) / 2)
+    route_bits = max(0, math.ceil(math.log2(largest / usual_cell)))
+    return fit_coder(units, settings.min_cosine, settings.recall, SUBSTRING_BITS, settings.seed, route_bits)
+
+
+def _cell_rows(dimensions: int) -> int:
+    return min(CELL_ROWS, math.ceil(CELL_COMPONENTS / dimensions))
 
 
 def _encode(nodes: DataFrame, coder: BinaryCoder) -> DataFrame:
@@ -154,40 +168,36 @@ def _encode(nodes: DataFrame, coder: BinaryCoder) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
         for batch in batches:
-            codes = local.encode(_unit_vectors(batch["vector"], len(local.centre)))
-            packed = pa.array([code.tobytes() for code in codes], pa.binary())
-            substrings = pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64()))
-            yield batch.select(["node", "space"]).append_column("code", packed).append_column("substrings", substrings)
+            codes = local.codes(_unit_vectors(batch["vector"], len(local.centre)))
+            yield pa.record_batch({"node": batch["node"], "space": batch["space"], **dict(zip(CODE, codes.T))})
 
     return nodes.select("node", "space", "vector").mapInArrow(encode, CODE_SCHEMA)
 
 
-def _buckets(coded: DataFrame, *columns: str) -> DataFrame:
-    """The ``cell`` of each ``node`` in each ``table``."""
-    entries = coded.select("*", F.posexplode("substrings").alias("table", "substring"))
-    return entries.select("node", "table", F.xxhash64("space", "table", "substring").alias("cell"), *columns)
-
-
-def _cliques(nodes: DataFrame, coded: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
-    """The nodes of crowded buckets that are close to a leader: ``node``, that ``clique`` and its ``clique_size``."""
+def _cliques(nodes: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of a crowded bucket: its ``crowd`` and, close to a leader, its ``clique`` and ``clique_size``."""
     half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + 1e-9
 
-    def close_to_leader(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, leader = (_unit_vectors(batch[name]) for name in ("vector", "leader"))
-            yield batch.select(["node", "copies", "clique"]).filter((own * leader).sum(axis=1) >= half_angle_cosine)
-
-    eligible = _buckets(coded.where(F.pmod(F.xxhash64("node"), F.lit(LEADER_STRIDE)) == 0))
-    crowded = eligible.groupBy("cell").agg(F.min("node").alias("clique"), F.count("*").alias("n"))
+            own, leading = (_unit_vectors(batch[name]) for name in ("vector", "leading"))
+            close = pa.array((own * leading).sum(axis=1) >= half_angle_cosine)
+            yield batch.select(["node", "copies", "leader"]).append_column("close", close)
+
+    routed_tables = map(np.concatenate, zip(cycle(coder.routes[:, SPARE_ROUTE_BITS:]), coder.tables[:CROWD_TABLES]))
+    entries = coded.select("node", F.explode(buckets(routed_tables)).alias("bucket"))
+    eligible = entries.where(F.pmod(F.xxhash64("node"), F.lit(LEADER_STRIDE)) == 0)
+    crowded = eligible.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     crowded = scratch.keep(crowded.where(F.col("n") >= LEADERS_IN_A_CROWD), "crowds")
-    leaders = nodes.selectExpr("node AS clique", "vector AS leader").join(crowded, "clique", "left_semi")
-    leaders = scratch.keep(leaders, "leaders")
-    offers = _buckets(coded).join(crowded, "cell").select("node", "clique").distinct()
-    offers = offers.join(nodes.select("node", "vector", "copies"), "node").join(leaders, "clique")
-    close = offers.mapInArrow(close_to_leader, "node long, copies long, clique long")
-    members = scratch.keep(close.groupBy("node", "copies").agg(F.min("clique").alias("clique")), "members")
-    sizes = scratch.keep(members.groupBy("clique").agg(F.sum("copies").alias("clique_size")), "sizes")
-    return scratch.keep(members.drop("copies").join(sizes, "clique"), "cliques")
+    leaders = nodes.select(F.col("node").alias("leader"), F.col("vector").alias("leading"))
+    leaders = scratch.keep(leaders.join(crowded, "leader", "left_semi"), "leaders")
+    offers = entries.join(crowded, "bucket").select("node", "leader").distinct()
+    offers = scratch.keep(offers, "offers").join(nodes.select("node", "vector", "copies"), "node")
+    offers = offers.join(leaders, "leader").mapInArrow(measure, "node long, copies long, leader long, close boolean")
+    chosen = F.min("leader").alias("crowd"), F.min(F.when(F.col("close"), F.col("leader"))).alias("clique")
+    members = scratch.keep(offers.groupBy("node", "copies").agg(*chosen), "members")
+    sizes = members.dropna().groupBy("clique").agg(F.sum("copies").alias("clique_size"))
+    return scratch.keep(members.drop("copies").join(scratch.keep(sizes, "sizes"), "clique", "left"), "cliques")
 
 
 def _links(
@@ -202,46 +212,30 @@ def _links(
 
     The tables are probed with the codes alone. Only nodes that met a candidate are sent again, with their vectors.
     """
-    radius, substring_type = coder.radius, coder.substring_type
+    entries = routed(coded.join(cliques.drop("clique_size"), "node", "left"), coder)
+    columns = entries.columns
 
-    def candidates(rows: pa.RecordBatch, pairs: Pairs) -> Pairs:
-        """Pairs within the Hamming radius. One that shares several tables counts in the first of them."""
-        codes = utf8_bytes(rows["code"])[0].view(substring_type).reshape(rows.num_rows, -1)
-        table, clique = rows["table"].to_numpy(), rows["clique"].fill_null(-1).to_numpy()
-        for left, right in pairs:
-            uncounted = (clique[left] != clique[right]) | (clique[left] < 0)
-            left, right = left[uncounted], right[uncounted]
-            differences = codes[left] ^ codes[right]
-            first_here = np.flatnonzero((differences == 0).argmax(axis=1) == table[left])
-            near = first_here[np.bitwise_count(differences[first_here]).sum(axis=1) <= radius]
-            yield left[near], right[near]
+    def cells_of(some: DataFrame) -> DataFrame:
+        return plan_cells(some, _cell_rows(len(coder.centre)), settings.block_rows, scratch)
 
     def retrieve(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         wanted = np.zeros(rows.num_rows, bool)
-        for left, right in candidates(rows, pairs):
+        for left, right in pairs:
             wanted[left] = wanted[right] = True
-        return rows.select(["node", "table", "cell", "settled"]).filter(wanted)
-
-    def rerank(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-        return _exact_links(rows, candidates(rows, pairs), settings.min_cosine)
-
-    # In each bucket, the members of its largest clique are settled.
-    shares = _buckets(coded.join(cliques, "node"), "clique").groupBy("cell", "clique").count()
-    largest = scratch.keep(shares.groupBy("cell").agg(F.max_by("clique", "count").alias("largest")), "largest")
-    coded = coded.join(cliques, "node", "left")
-    entries = _buckets(coded, "clique").join(largest, "cell", "left")
-    entries = entries.selectExpr("node", "table", "cell", "coalesce(clique = largest, false) AS settled")
-    codes = coded.select("node", "code", "clique")
+        return rows.select(columns).filter(wanted)
 
-    probes = shared_cells(entries, scratch).join(codes, "node")
-    hits = compare_within_cells(probes, retrieve, HIT_SCHEMA, settings.block_rows)
-    hits = shared_cells(scratch.keep(hits.distinct(), "hits"), scratch)
-    finalists = hits.join(codes, "node").join(nodes.select("node", "vector", "copies"), "node")
-    return compare_within_cells(finalists, rerank, LINK_SCHEMA, settings.block_rows)
+    hits = compare_candidates(entries, cells_of(entries), coder, retrieve, entries.schema.toDDL())
+    hits = scratch.keep(hits.distinct(), "hits")
+    finalists = hits.join(nodes.select("node", "vector", "copies"), "node")
+    rerank = partial(_exact_links, min_cosine=settings.min_cosine)
+    return compare_candidates(finalists, cells_of(hits), coder, rerank, LINK_SCHEMA)
 
 
 def _exact_links(rows: pa.RecordBatch, pairs: Pairs, min_cosine: float) -> pa.RecordBatch:
-    vectors, copies = _unit_vectors(rows["vector"]), rows["copies"].to_numpy()
+    lengths, copies = rows["vector"].value_lengths().to_numpy(), rows["copies"].to_numpy()
+    vectors = np.empty((rows.num_rows, lengths.max()))
+    for start, stop in runs_within(lengths, COMPONENTS_AT_ONCE):
+        vectors[start:stop] = _unit_vectors(rows["vector"][start:stop], vectors.shape[1])
     forest = Forest(rows["node"].to_numpy())
     n_links = np.zeros(len(forest.nodes), np.int64)
     for lefts, rights in pairs:

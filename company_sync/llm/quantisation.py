@@ -4,6 +4,7 @@ Iterative quantisation (Gong and Lazebnik, 2011) centres the vectors, takes thei
 learns the rotation that brings them closest to the corners of a cube. The signs then make a code of
 balanced bits. Near vectors have near codes, and these very likely agree in a whole substring, so each
 substring keys one lookup table (Norouzi, Punjani and Fleet, "Multi-Index Hashing", 2012).
+Substrings may overlap, so more tables don't make the code longer.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import numpy as np
 
 from company_sync.llm.latent import unit_rows
 
+CODE_WORDS = 3
+CODE_BITS = 64 * CODE_WORDS
 MAX_AXES = 128
 MAX_TABLES = 256
 ITERATIONS = 25
@@ -22,27 +25,40 @@ TRIAL_PAIRS = 4000
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Maps unit vectors to codes of `n_tables` substrings."""
+    """Maps unit vectors to codes. Two codes are candidates if they agree in a route and in a table, and are near."""
 
     centre: np.ndarray
     #: One column per bit: the principal axes under one learned rotation after another.
     projection: np.ndarray
-    substring_bits: int
+    #: One row of bit positions for each short substring that sends a code to a task.
+    routes: np.ndarray
+    #: One row of bit positions for each lookup table that the task then builds.
+    tables: np.ndarray
     #: Codes that differ in more bits are no candidates.
     radius: int
 
-    @property
-    def n_tables(self) -> int:
-        return self.projection.shape[1] // self.substring_bits
-
-    @property
-    def substring_type(self) -> np.dtype:
-        return np.min_scalar_type(2**self.substring_bits - 1)
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of `CODE_WORDS` words per vector."""
+        return as_words((vectors - self.centre) @ self.projection > 0)
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of substrings per vector."""
-        bits = ((vectors - self.centre) @ self.projection > 0).reshape(len(vectors), self.n_tables, self.substring_bits)
-        return bits @ (1 << np.arange(self.substring_bits)).astype(self.substring_type)
+        """One row per vector, with its key in each table."""
+        return substrings(self.codes(vectors), self.tables)
+
+
+def as_words(bits: np.ndarray) -> np.ndarray:
+    """Rows of `CODE_BITS` booleans as rows of signed 64-bit words."""
+    return np.packbits(bits, axis=-1).view(np.int64)
+
+
+def substrings(codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For each code, the number that its bits spell at each row of `positions`."""
+    bits = np.unpackbits(codes.view(np.uint8), axis=1).T.copy()
+    spelled = np.zeros((len(positions), len(codes)), np.min_scalar_type(2 ** positions.shape[1] - 1))
+    for places in positions.T:
+        spelled <<= 1
+        spelled |= bits[places]
+    return spelled.T.copy()
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations: int = ITERATIONS) -> np.ndarray:
@@ -54,13 +70,14 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations:
     return rotation
 
 
-def fit_coder(sample: np.ndarray, min_cosine: float, recall: float, substring_bits: int, seed: int) -> BinaryCoder:
-    """Learn a coder from unit vectors, with enough tables to retrieve `recall` of the hardest pairs.
+def fit_coder(
+    sample: np.ndarray, min_cosine: float, recall: float, substring_bits: int, seed: int, route_bits: int = 0
+) -> BinaryCoder:
+    """Learn a coder from unit vectors, with enough routes and tables to retrieve `recall` of the hardest pairs.
 
     The hardest pairs are those at exactly `min_cosine`. They are made from a quarter of the sample that is
     held out, since a rotation suits the vectors that it was learned from better than others. One rotation
-    has too few bits for them, so further ones are learned from other random starts. Where even
-    `MAX_TABLES` don't reach the recall, as with very few dimensions, the substrings are shortened.
+    has too few bits for them, so further ones are learned from other random starts.
     """
     random = np.random.default_rng(seed)
     held_out, training = sample[: 1 + len(sample) // 4], sample[len(sample) // 4 :]
@@ -70,19 +87,32 @@ def fit_coder(sample: np.ndarray, min_cosine: float, recall: float, substring_bi
     points = centred @ axes
     first, second = (side - centre for side in _pairs_at(min_cosine, held_out, random))
 
-    projection, flips = axes[:, :0], np.zeros((TRIAL_PAIRS, 0), bool)
-    for width in range(substring_bits, 0, -1):
-        retrieved = np.zeros(TRIAL_PAIRS, bool)
-        for n_bits in range(width, width * MAX_TABLES + 1, width):
-            while projection.shape[1] < n_bits:
-                more = axes @ learn_rotation(points, random)
-                projection = np.hstack((projection, more))
-                flips = np.hstack((flips, (first @ more > 0) != (second @ more > 0)))
-            retrieved |= ~flips[:, n_bits - width : n_bits].any(axis=1)
-            if retrieved.mean() >= recall:
-                return BinaryCoder(centre, projection[:, :n_bits], width, int(flips[:, :n_bits].sum(axis=1).max()))
-    # No bit keeps near vectors together, so one constant bit lets all of them be compared.
-    return BinaryCoder(centre, np.zeros((len(centre), 1)), 1, 0)
+    rotations = [learn_rotation(points, random) for _ in range(0, CODE_BITS, axes.shape[1])]
+    projection = (axes @ np.hstack(rotations))[:, :CODE_BITS]
+    flips = (first @ projection > 0) != (second @ projection > 0)
+    routes, routed = _choose_substrings(flips, route_bits, TRIAL_PAIRS * recall**0.5, random)
+    tables, _ = _choose_substrings(flips[routed], substring_bits, TRIAL_PAIRS * recall, random)
+    return BinaryCoder(centre, projection, routes, tables, int(flips.sum(axis=1).max()))
+
+
+def _choose_substrings(
+    flips: np.ndarray, max_bits: int, n_wanted: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Draw substrings until `n_wanted` pairs agree in one; return their bit positions, and which pairs do.
+
+    Where even `MAX_TABLES` are too few, as with very few dimensions, the substrings are shortened.
+    All pairs agree in the empty one.
+    """
+    for width in range(max_bits, 0, -1):
+        per_deal = CODE_BITS // width
+        deals = [random.permutation(CODE_BITS)[: per_deal * width] for _ in range(0, MAX_TABLES, per_deal)]
+        positions = np.concatenate(deals).reshape(-1, width)[:MAX_TABLES]
+        agreed = np.zeros(len(flips), bool)
+        for count, places in enumerate(positions, start=1):
+            agreed |= ~flips[:, places].any(axis=1)
+            if agreed.sum() >= n_wanted:
+                return positions[:count], agreed
+    return np.zeros((1, 0), int), np.ones(len(flips), bool)
 
 
 def _pairs_at(cosine: float, sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

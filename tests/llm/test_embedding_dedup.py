@@ -5,7 +5,7 @@ import pytest
 
 from company_sync.llm.embedding_dedup import EmbeddingDedupSettings, link_recall, near_duplicate_vectors
 from company_sync.llm.latent import unit_rows
-from company_sync.llm.quantisation import fit_coder, learn_rotation
+from company_sync.llm.quantisation import fit_coder, learn_rotation, substrings
 from tests.llm.corpus import components, frame
 from tests.support import bag
 
@@ -38,6 +38,33 @@ def test_tables_retrieve_pairs_at_the_threshold(dimensions, shift):
     assert (coder.encode(unseen) == coder.encode(turned(unseen, 0.93, rng))).any(axis=1).mean() >= 0.95
 
 
+@pytest.mark.parametrize("route_bits", [0, 4, 10, 18])
+def test_recall_holds_however_many_cells_the_routes_make(route_bits):
+    rng = np.random.default_rng(6)
+    sample, unseen = unit_rows(rng.normal(size=(4000, 64))).reshape(2, 2000, -1)
+    coder = fit_coder(sample, 0.93, 0.99, 16, seed=0, route_bits=route_bits)
+    first, second = coder.codes(unseen), coder.codes(turned(unseen, 0.93, rng))
+
+    found = np.bitwise_count((first ^ second).view(np.uint64)).sum(axis=1) <= coder.radius
+    for positions in (coder.routes, coder.tables):
+        found &= (substrings(first, positions) == substrings(second, positions)).any(axis=1)
+    assert coder.routes.shape[1] == route_bits and found.mean() >= 0.97
+
+
+def test_wide_crowd_in_many_tiles_counts_each_link_once(spark, scratch):
+    rng = np.random.default_rng(7)
+    centre = unit_rows(rng.normal(size=(1, 32)))
+    rings = [turned(np.repeat(centre, size, 0), cosine, rng) for size, cosine in ((600, 0.999), (1500, 0.97))]
+    vectors = np.concatenate([*rings, unit_rows(rng.normal(size=(4000, 32)))])
+    exact = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+
+    rows = frame(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    found = near_duplicate_vectors(rows, scratch, EmbeddingDedupSettings(block_rows=200))
+
+    n_links = np.array([row.n_links for row in sorted(found.collect())])
+    assert (n_links <= exact).all() and n_links.sum() >= 0.97 * exact.sum()
+
+
 def test_recall_against_brute_force_without_false_links(spark, scratch):
     rng = np.random.default_rng(3)
     base = unit_rows(rng.normal(size=(400, 64)))
