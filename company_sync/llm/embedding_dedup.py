@@ -24,6 +24,7 @@ from company_sync.llm.frames import bounded_sample, broadcast_value
 from company_sync.llm.hamming_tables import CODE, buckets, compare_candidates, plan_cells, routed
 from company_sync.llm.latent import unit_rows
 from company_sync.llm.quantisation import BinaryCoder, fit_coder
+from company_sync.operators.graphs import connected_groups
 from company_sync.sources.scratch import Scratch
 
 COMPONENTS_AT_ONCE = 2**21
@@ -191,8 +192,8 @@ def _cliques(nodes: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine:
     crowded = scratch.keep(crowded.where(F.col("n") >= LEADERS_IN_A_CROWD), "crowds")
     leaders = nodes.select(F.col("node").alias("leader"), F.col("vector").alias("leading"))
     leaders = scratch.keep(leaders.join(crowded, "leader", "left_semi"), "leaders")
-    offers = entries.join(crowded, "bucket").select("node", "leader").distinct()
-    offers = scratch.keep(offers, "offers").join(nodes.select("node", "vector", "copies"), "node")
+    offers = scratch.keep(entries.join(crowded, "bucket").select("node", "leader").distinct(), "offers")
+    offers = _with_first_leaders(offers, scratch).join(nodes.select("node", "vector", "copies"), "node")
     offers = offers.join(leaders, "leader").mapInArrow(measure, "node long, copies long, leader long, close boolean")
     chosen = F.min("leader").alias("crowd"), F.min(F.when(F.col("close"), F.col("leader"))).alias("clique")
     members = scratch.keep(offers.groupBy("node", "copies").agg(*chosen), "members")
@@ -200,6 +201,14 @@ def _cliques(nodes: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine:
     return scratch.keep(members.drop("copies").join(scratch.keep(sizes, "sizes"), "clique", "left"), "cliques")
 
 
+def _with_first_leaders(offers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Also offer each ``node`` the first ``leader`` of all overlapping buckets, so that a crowd forms one clique."""
+    firsts = scratch.keep(offers.groupBy("node").agg(F.min("leader").alias("first")), "firsts")
+    overlaps = offers.join(firsts, "node").selectExpr("leader AS node", "first AS neighbour").distinct()
+    roots = connected_groups(overlaps, scratch).selectExpr("node AS first", "root AS leader")
+    return scratch.keep(offers.union(firsts.join(roots, "first").select("node", "leader")).distinct(), "offers")
+
+
 def _links(
     nodes: DataFrame,
     coded: DataFrame,
