@@ -51,8 +51,14 @@ class LeakSettings:
     #: A larger benchmark is indexed and broadcast in blocks of about this size, each searched in all documents.
     #: Larger blocks need a higher `rank`, or else yield many false candidates.
     block_bytes: int = 2**16
+    #: One reading of the corpus serves this many blocks. Each takes several megabytes in every worker.
+    blocks_per_scan: int = 16
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.block_bytes, self.blocks_per_scan) < 1:
+            raise ValueError("rank, block_bytes and blocks_per_scan must be positive")
+
 
 class Evidence(NamedTuple):
     """What a stretch of a document has of an item. The stronger evidence compares as greater."""
@@ -107,6 +113,28 @@ class Item:
         return Evidence(n_common / self.n_words, round(cosine, 3), answer_found, kind, max(start, 0))
 
 
+class IndexedBlock:
+    """Some benchmark rows of ``item_id``, ``text`` and ``answer``, with the index of their passages."""
+
+    def __init__(self, rows: pa.Table, index: PassageIndex, settings: LeakSettings):
+        self._index, self._item_ids = index, rows["item_id"].to_pylist()
+
+        def terms(column: str) -> list[list[int]]:
+            passages = Passages(Words.normalised(rows[column].combine_chunks()), index.vocabulary)
+            return [passages.terms_of_text(at).tolist() for at in range(rows.num_rows)]
+
+        self._items = [Item(*both, index.vocabulary.idf, settings) for both in zip(terms("text"), terms("answer"))]
+
+    def leaks(self, words: Words) -> list[tuple[int, int | None, Evidence]]:
+        """For each text and each item that it leaks: the text's number, the item's id and the strongest evidence."""
+        passages = Passages(words, self._index.vocabulary)
+        strongest: dict[tuple[int, int], Evidence] = {}
+        for (text, item, start), cosine in self._index.search(passages).items():
+            if evidence := self._items[item].check(passages.terms_of_text(text), start, cosine):
+                strongest[text, item] = max(evidence, strongest.get((text, item), evidence))
+        return [(text, self._item_ids[item], evidence) for (text, item), evidence in strongest.items()]
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -134,13 +162,20 @@ def find_leaks(
 
     idf = corpus_idf(texts)
     sample = scratch.keep(bounded_sample(texts, "doc_id", settings.sample_documents, settings.seed), "sample")
+
+    def indexed(numbers: range) -> Iterator[IndexedBlock]:
+        for number in numbers:
+            rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
+            rows = rows.sort_by("text")
+            wordings = rows["text"].combine_chunks()
+            if Words.normalised(wordings).counts.any():
+                index = build_index(wordings, sample, idf, scratch, settings.rank, settings.min_cosine, settings.seed)
+                yield IndexedBlock(rows, index, settings)
+
     leaks = [documents.sparkSession.createDataFrame(arrow_schema(LEAK_SCHEMA).empty_table())]
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow().sort_by("text")
-        wordings = block["text"].combine_chunks()
-        if Words.normalised(wordings).counts.any():
-            index = build_index(wordings, sample, idf, scratch, settings.rank, settings.min_cosine, settings.seed)
-            leaks.append(_search(texts, block, index, settings))
+    for first in range(0, n_blocks, settings.blocks_per_scan):
+        if blocks := list(indexed(range(first, min(first + settings.blocks_per_scan, n_blocks)))):
+            leaks.append(_search(texts, blocks))
     return scratch.keep(union_all(leaks), "leaks")
 
 
@@ -160,26 +195,16 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame, *, id_col: str = "
     return without_ids(documents, id_col, leaks.select("doc_id").distinct())
 
 
-def _search(texts: DataFrame, block: pa.Table, index: PassageIndex, settings: LeakSettings) -> DataFrame:
-    vocabulary = index.vocabulary
-    wordings, answers = (Passages(block[name].combine_chunks(), vocabulary) for name in ("text", "answer"))
-    items = [
-        Item(wordings.terms_of_text(at).tolist(), answers.terms_of_text(at).tolist(), vocabulary.idf, settings)
-        for at in range(block.num_rows)
-    ]
-    shared = broadcast_value(texts.sparkSession, (index, items, block["item_id"].to_pylist()))
+def _search(texts: DataFrame, blocks: list[IndexedBlock]) -> DataFrame:
+    shared = broadcast_value(texts.sparkSession, blocks)
     schema = arrow_schema(LEAK_SCHEMA)
 
     def verified_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local_index, local_items, item_ids = shared()
+        local = shared()
         for batch in text_slices(batches):
-            passages = Passages(batch["text"], local_index.vocabulary)
-            strongest: dict[tuple[int, int], Evidence] = {}
-            for (text, item, start), cosine in local_index.search(passages).items():
-                if evidence := local_items[item].check(passages.terms_of_text(text), start, cosine):
-                    strongest[text, item] = max(evidence, strongest.get((text, item), evidence))
-            doc_ids = batch["doc_id"]
-            if rows := [(doc_ids[text].as_py(), item_ids[item], *found) for (text, item), found in strongest.items()]:
+            words, doc_ids = Words.normalised(batch["text"]), batch["doc_id"]
+            leaks = [leak for block in local for leak in block.leaks(words)]
+            if rows := [(doc_ids[text].as_py(), item_id, *evidence) for text, item_id, evidence in leaks]:
                 yield pa.record_batch(list(zip(*rows)), schema)
 
     return texts.mapInArrow(verified_candidates, LEAK_SCHEMA)

@@ -63,8 +63,7 @@ class Passages:
     Its TF-IDF vector has the length ``lengths[p]``.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
-        words = Words.normalised(texts)
+    def __init__(self, words: Words, vocabulary: Vocabulary):
         self._vocabulary, self._offsets, self._terms = vocabulary, words.offsets, vocabulary.terms_of(words)
         n_blocks = np.maximum(-(-words.counts // BLOCK_WORDS), 2) * (words.counts > 0)
         first_block = offsets_of(n_blocks)
@@ -152,17 +151,18 @@ def build_index(
 ) -> PassageIndex:
     """Index benchmark texts, of which at least one has a word."""
     spark = corpus_sample.sparkSession
-    vocabulary = Vocabulary(Words.normalised(items), bucket_idf)
+    item_words = Words.normalised(items)
+    vocabulary = Vocabulary(item_words, bucket_idf)
     shared = broadcast_value(spark, vocabulary)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
         for batch in text_slices(batches):
-            passages = Passages(batch["text"], local)
+            passages = Passages(Words.normalised(batch["text"]), local)
             rows = passages.unit_rows().append_column("length", pa.array(passages.lengths))
             yield rows.append_column("of_corpus", batch["of_corpus"].take(passages.text))
 
-    own = Passages(items, vocabulary)
+    own = Passages(item_words, vocabulary)
     texts = spark.createDataFrame(pa.table({"text": items})).withColumn("of_corpus", F.lit(False))
     texts = texts.union(corpus_sample.select("text", F.lit(True)))
     rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, length float, of_corpus boolean")

@@ -102,6 +102,17 @@ def test_recall_against_checking_every_item_everywhere(spark, scratch):
     assert all(doc_id == item_id for doc_id, item_id in found)
 
 
+def test_blocks_that_share_a_scan_and_those_left_over_are_all_searched(spark, scratch):
+    items = [prose(2000 + at, 30) for at in range(18)]
+    texts = [within_prose(item, at) for at, item in enumerate(items)]
+    a_good_third = sum(len(item.encode()) for item in items) * 2 // 5
+    settings = LeakSettings(sample_documents=5, block_bytes=a_good_third, blocks_per_scan=2)
+
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), BENCHMARK), scratch, settings)
+
+    assert bag(leaks.select("doc_id", "item_id", "kind")) == bag((at, at, "copy") for at in range(18))
+
+
 def test_short_item_is_found_amid_a_stutter_and_in_a_third_of_all_documents(spark, scratch):
     items = [prose(700 + at, 15) for at in range(20)]
     texts = [within_prose(items[0] if at % 3 == 0 else "", at, before=at) for at in range(90)]
