@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from company_sync.llm.cells import Forest, Pairs, compare_within_cells, shared_cells, with_component_ids
-from company_sync.llm.frames import texts_of, without_ids
+from company_sync.llm.frames import texts_of
 from company_sync.sources.scratch import Scratch
 
 BITS = 64
@@ -114,11 +114,16 @@ def drop_near_duplicates(
     """One document of each of the `near_duplicate_groups`, that with the smallest id, with all its columns.
 
     Of rows that repeat an id and a text, one stays. Different texts under one id stay if any of them
-    would. Rows with a null id can't be named as duplicates, and stay.
+    would. Rows with a null id can't be named as duplicates, and stay. Only the texts of repeated ids
+    are compared with each other.
     """
     groups = near_duplicate_groups(documents, scratch, settings, id_col=id_col, text_col=text_col)
-    duplicates = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-    return without_ids(documents, id_col, scratch.keep(duplicates, "duplicates")).dropDuplicates([id_col, text_col])
+    stays = F.bool_or(F.col("kept") | F.isnull("doc_id"))
+    ids = groups.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("n_rows"))
+    listed = scratch.keep(ids.where("NOT stays OR n_rows > 1").drop("n_rows"), "duplicates")
+    is_listed = documents[id_col].eqNullSafe(listed["doc_id"])
+    repeated = documents.join(listed, is_listed & listed["stays"], "left_semi")
+    return documents.join(listed, is_listed, "left_anti").union(repeated.dropDuplicates([id_col, text_col]))
 
 
 def segment_counts(prints: np.ndarray, segment_bits: int) -> np.ndarray:

@@ -71,5 +71,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, scratch):
     assert bag(kept) == bag((*row, "clash", "clash") for row in rows[2:])
 
 
+def test_repeated_and_null_ids_when_nothing_is_broadcast(spark, scratch, like_a_cluster):
+    staying = [(1, "a b c d"), (2, prose(1, 40)), (2, prose(2, 40)), (None, "a b c d"), (None, None)]
+    rows = staying * 3 + [(3, "a b c d")] * 2 + [(4, prose(3, 40))]
+    kept = drop_near_duplicates(frame(spark, rows, clashing=["stays", "n_rows"]), scratch)
+    assert bag(kept) == bag((*row, "clash", "clash") for row in [*staying, rows[-1]])
+
+
 def test_no_documents(spark, scratch):
     assert drop_near_duplicates(frame(spark, []), scratch).count() == 0
