@@ -96,12 +96,18 @@ def mix_sources(
     scratch: Scratch,
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:
-    """Each row, with all its columns and its own id, as many times as `plan_mix` takes it."""
-    plan = plan_mix(documents, weights, scratch, settings).selectExpr("doc_id AS id", "draw AS planned_draw", "copies")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", _draw(settings).alias("draw"))
-    planned = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("draw") == F.col("planned_draw"))
-    taken = rows.join(scratch.keep(plan.where("copies > 0"), "plan"), planned)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each row, with all its columns and its own id, as many times as `plan_mix` takes it.
+
+    In the seeded order, a source's documents up to some last one get one copy more than the others. So the
+    texts meet one row per source, not one per document, and stay where they are while Spark can broadcast those.
+    """
+    place = F.struct("draw", "doc_id").alias("place")
+    by_source = plan_mix(documents, weights, scratch, settings).groupBy(F.col("source").alias("name"))
+    cuts = scratch.keep(by_source.agg(F.max(F.struct("copies", place)).alias("last")), "cuts")
+    rows = documents.select(F.struct("*").alias("row"), "source", "doc_id", _draw(settings).alias("draw"))
+    rows = rows.select("row", "source", place).join(cuts, F.col("source").eqNullSafe(F.col("name")))
+    copies = F.col("last.copies").cast("int") - (F.col("place") > F.col("last.place")).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def _draw(settings: MixSettings) -> Column:

@@ -69,5 +69,20 @@ def test_mix_repeats_rows_with_all_their_columns(spark, scratch):
     assert bag(mixed) == bag((*row, "clash", "clash", "clash") for row in taken * 3)
 
 
+@pytest.mark.parametrize("budget", [0, 0.4, 1.5])
+def test_mix_takes_what_the_plan_says_without_shuffling_texts(spark, scratch, budget):
+    rng, settings = random.Random(1), MixSettings(budget=budget)
+    ids = [None, *range(150)]
+    rows = [(rng.choice(ids), rng.choice(["a", "hot", "hot", None]), "w " * rng.randrange(9)) for _ in range(400)]
+    documents = frame(spark, rows, SOURCED, clashing=["name", "last", "place"])
+    plan = plan_mix(documents, (5, 2, 1), scratch, settings).collect()
+
+    mixed = mix_sources(documents, (5, 2, 1), scratch, settings)
+
+    planned = +Counter({(row.doc_id, row.source, "w " * row.size): row.copies * row.n_rows for row in plan})
+    assert bag(mixed.select("doc_id", "source", "text")) == planned
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark, scratch):
     assert mix_sources(frame(spark, [], SOURCED), (5, 2, 1), scratch).count() == 0
