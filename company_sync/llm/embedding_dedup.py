@@ -38,7 +38,8 @@ LEADERS_IN_A_CROWD = 12
 # Crowds are looked for in so many tables, under routes shortened until unrelated vectors lie a few dozen to a bucket.
 CROWD_TABLES = 32
 SPARE_ROUTE_BITS = 5
-CODE_SCHEMA = ", ".join(f"{name} long" for name in ("node", "space", *CODE))
+# The numbers of distinct vectors only size the sample and the cells, so this relative error is harmless.
+COUNT_ERROR = 0.1
 LINK_SCHEMA = "node long, neighbour long, n_links long"
 
 
@@ -80,15 +81,13 @@ def near_duplicate_vectors(
     with a null id links like any other. Other columns are ignored; no rows give no rows.
     """
     rows = _keyed_rows(embeddings, id_col, vector_col, label_col)
-    # Copies enter the index as one node, however many there are.
-    facts = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-    nodes = rows.where("usable").groupBy("identity", "space").agg(*facts)
-    nodes = scratch.keep(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    rows = scratch.keep(rows.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    coder = _fit(rows.where("usable"), settings)
+    nodes = scratch.keep(_merge_copies(_encode(rows.where("usable"), coder)), "codes")
 
-    coder = _fit(nodes, settings)
-    coded = scratch.keep(_encode(nodes, coder), "codes")
-    cliques = _cliques(nodes, coded, coder, settings.min_cosine, scratch)
-    links = scratch.keep(_links(nodes, coded, cliques, coder, settings, scratch), "links")
+    vectors, coded = rows.select("node", "vector"), nodes.drop("identity", "first_id")
+    cliques = _cliques(vectors, coded, coder, settings.min_cosine, scratch)
+    links = scratch.keep(_links(vectors, coded, cliques, coder, settings, scratch), "links")
 
     found = links.groupBy("node").agg(F.sum("n_links").alias("found"))
     counted = nodes.join(found, "node", "left").join(cliques, "node", "left")
@@ -146,13 +145,16 @@ def _keyed_rows(embeddings: DataFrame, id_col: str, vector_col: str, label_col:
     )
 
 
-def _fit(nodes: DataFrame, settings: EmbeddingDedupSettings) -> BinaryCoder:
-    sample = bounded_sample(nodes, "identity", settings.sample_size, settings.seed).select("vector")
+def _fit(rows: DataFrame, settings: EmbeddingDedupSettings) -> BinaryCoder:
+    sizes = rows.groupBy("space").agg(F.approx_count_distinct("identity.low", COUNT_ERROR).alias("size"))
+    n_distinct, largest = (size or 1 for size in sizes.agg(F.sum("size"), F.max("size")).first())
+    # Spark draws the sample before this aggregate, so only the drawn vectors are shuffled.
+    distinct = rows.groupBy("identity").agg(F.first("vector").alias("vector"))
+    sample = bounded_sample(distinct, "identity", settings.sample_size, settings.seed, n_distinct).select("vector")
     vectors = sample.toArrow()["vector"].combine_chunks()
     if not len(vectors):
         vectors = pa.array([[1.0]])
     units = _unit_vectors(vectors, int(np.median(vectors.value_lengths().to_numpy())))
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     # Larger cells need fewer routes, smaller ones make more tasks: they grow with the root of the largest label.
     usual_cell = min(32 * largest**0.5, _cell_rows(units.shape[1]) / 2)
     route_bits = max(0, math.ceil(math.log2(largest / usual_cell)))
@@ -163,19 +165,30 @@ def _cell_rows(dimensions: int) -> int:
     return min(CELL_ROWS, math.ceil(CELL_COMPONENTS / dimensions))
 
 
-def _encode(nodes: DataFrame, coder: BinaryCoder) -> DataFrame:
-    shared = broadcast_value(nodes.sparkSession, coder)
+def _encode(rows: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """The rows with the `CODE` in place of the ``vector``."""
+    shared = broadcast_value(rows.sparkSession, coder)
+    others = rows.drop("vector").schema
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
         for batch in batches:
             codes = local.codes(_unit_vectors(batch["vector"], len(local.centre)))
-            yield pa.record_batch({"node": batch["node"], "space": batch["space"], **dict(zip(CODE, codes.T))})
+            yield pa.record_batch({name: batch[name] for name in others.names} | dict(zip(CODE, codes.T)))
 
-    return nodes.select("node", "space", "vector").mapInArrow(encode, CODE_SCHEMA)
+    return rows.mapInArrow(encode, ", ".join([others.toDDL(), *(f"{word} long" for word in CODE)]))
 
 
-def _cliques(nodes: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine: float, scratch: Scratch) -> DataFrame:
+def _merge_copies(coded: DataFrame) -> DataFrame:
+    """Copies enter the index as one ``node``, however many there are. Only their codes are shuffled for that."""
+    smallest = (F.min(name).alias(name) for name in ("node", *CODE))
+    facts = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    return coded.groupBy("identity", "space").agg(*smallest, *facts)
+
+
+def _cliques(
+    vectors: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine: float, scratch: Scratch
+) -> DataFrame:
     """Each ``node`` of a crowded bucket: its ``crowd`` and, close to a leader, its ``clique`` and ``clique_size``."""
     half_angle_cosine = np.sqrt((1 + min_cosine) / 2) + 1e-9
 
@@ -186,14 +199,16 @@ def _cliques(nodes: DataFrame, coded: DataFrame, coder: BinaryCoder, min_cosine:
             yield batch.select(["node", "copies", "leader"]).append_column("close", close)
 
     routed_tables = map(np.concatenate, zip(cycle(coder.routes[:, SPARE_ROUTE_BITS:]), coder.tables[:CROWD_TABLES]))
-    entries = coded.select("node", F.explode(buckets(routed_tables)).alias("bucket"))
+    entries = coded.select("node", "copies", F.explode(buckets(routed_tables)).alias("bucket"))
     eligible = entries.where(F.pmod(F.xxhash64("node"), F.lit(LEADER_STRIDE)) == 0)
     crowded = eligible.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     crowded = scratch.keep(crowded.where(F.col("n") >= LEADERS_IN_A_CROWD), "crowds")
-    leaders = nodes.select(F.col("node").alias("leader"), F.col("vector").alias("leading"))
+    offers = scratch.keep(entries.join(crowded, "bucket").select("node", "copies", "leader").distinct(), "offers")
+    # A leader lies in its own bucket, so one look at all vectors serves both sides.
+    in_crowds = scratch.keep(vectors.join(offers.select("node", "copies").distinct(), "node"), "in_crowds")
+    leaders = in_crowds.select(F.col("node").alias("leader"), F.col("vector").alias("leading"))
     leaders = scratch.keep(leaders.join(crowded, "leader", "left_semi"), "leaders")
-    offers = scratch.keep(entries.join(crowded, "bucket").select("node", "leader").distinct(), "offers")
-    offers = _with_first_leaders(offers, scratch).join(nodes.select("node", "vector", "copies"), "node")
+    offers = _with_first_leaders(offers.drop("copies"), scratch).join(in_crowds, "node")
     offers = offers.join(leaders, "leader").mapInArrow(measure, "node long, copies long, leader long, close boolean")
     chosen = F.min("leader").alias("crowd"), F.min(F.when(F.col("close"), F.col("leader"))).alias("clique")
     members = scratch.keep(offers.groupBy("node", "copies").agg(*chosen), "members")
@@ -210,7 +225,7 @@ def _with_first_leaders(offers: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _links(
-    nodes: DataFrame,
+    vectors: DataFrame,
     coded: DataFrame,
     cliques: DataFrame,
     coder: BinaryCoder,
@@ -235,7 +250,7 @@ def _links(
 
     hits = compare_candidates(entries, cells_of(entries), coder, retrieve, entries.schema.toDDL())
     hits = scratch.keep(hits.distinct(), "hits")
-    finalists = hits.join(nodes.select("node", "vector", "copies"), "node")
+    finalists = hits.join(vectors, "node")
     rerank = partial(_exact_links, min_cosine=settings.min_cosine)
     return compare_candidates(finalists, cells_of(hits), coder, rerank, LINK_SCHEMA)
 
