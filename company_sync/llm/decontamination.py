@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from company_sync.llm.batches import text_slices
 from company_sync.llm.frames import arrow_schema, bounded_sample, broadcast_value, text_or_empty, texts_of, without_ids
-from company_sync.llm.passage_index import BLOCK_WORDS, PassageIndex, Passages, build_index, corpus_idf
+from company_sync.llm.passage_index import BLOCK_WORDS, PassageIndex, Passages, build_index, word_statistics
 from company_sync.llm.words import Words
 from company_sync.operators.joins import union_all
 from company_sync.sources.scratch import Scratch
@@ -160,7 +160,7 @@ def find_leaks(
     items = scratch.keep(items, "items")
     n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.block_bytes
 
-    idf = corpus_idf(texts)
+    words = word_statistics(texts)
     sample = scratch.keep(bounded_sample(texts, "doc_id", settings.sample_documents, settings.seed), "sample")
 
     def indexed(numbers: range) -> Iterator[IndexedBlock]:
@@ -169,7 +169,7 @@ def find_leaks(
             rows = rows.sort_by("text")
             wordings = rows["text"].combine_chunks()
             if Words.normalised(wordings).counts.any():
-                index = build_index(wordings, sample, idf, scratch, settings.rank, settings.min_cosine, settings.seed)
+                index = build_index(wordings, sample, words, scratch, settings.rank, settings.min_cosine, settings.seed)
                 yield IndexedBlock(rows, index, settings)
 
     leaks = [documents.sparkSession.createDataFrame(arrow_schema(LEAK_SCHEMA).empty_table())]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,17 @@ ROWS_AT_ONCE = 256
 Batches = Iterable[pa.RecordBatch]
 
 
+class TermStatistics(NamedTuple):
+    """For each term of a corpus: its smoothed inverse document frequency, and how often it occurs."""
+
+    idf: np.ndarray
+    occurrences: np.ndarray
+
+    def usual_length(self, n_words: int) -> float:
+        """The length of the TF-IDF vector of so many different words, each as rare as the corpus's words are."""
+        return math.sqrt(n_words * (self.occurrences @ self.idf**2) / max(self.occurrences.sum(), 1))
+
+
 def sum_arrays(rows: DataFrame, summands: Callable[[Batches], Iterable[np.ndarray]], *shape: int) -> np.ndarray:
     """Add up the arrays that `summands` makes of each partition.
 
@@ -62,23 +74,22 @@ def count_terms(row: np.ndarray, term: np.ndarray, n_terms: int) -> tuple[np.nda
     return pairs >> bits, pairs & (2**bits - 1), counts
 
 
-def inverse_document_frequencies(
+def term_statistics(
     texts: DataFrame, terms_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], n_terms: int, floor: float
-) -> np.ndarray:
-    """The smoothed IDF of each term over every ``text``; a term that all of them have gets `floor`.
+) -> TermStatistics:
+    """Count the terms of every ``text``. A term that all of them have gets the IDF `floor`.
 
     `terms_of` lists a batch's (text, term) occurrences.
     """
 
     def frequencies(batches: Batches) -> Iterator[np.ndarray]:
         for batch in text_slices(batches):
-            _, terms, _ = count_terms(*terms_of(batch["text"]), n_terms)
-            counts = np.bincount(terms, minlength=n_terms + 1)
-            counts[n_terms] = batch.num_rows
-            yield counts
+            _, terms, counts = count_terms(*terms_of(batch["text"]), n_terms)
+            yield np.hstack((np.bincount(terms, None, n_terms), np.bincount(terms, counts, n_terms), batch.num_rows))
 
-    counts = sum_arrays(texts.select("text"), frequencies, n_terms + 1)
-    return (floor + np.log((1 + counts[n_terms]) / (1 + counts[:n_terms]))).astype(np.float32)
+    totals = sum_arrays(texts.select("text"), frequencies, 2 * n_terms + 1)
+    texts_with_term, occurrences, n_texts = np.split(totals, [n_terms, 2 * n_terms])
+    return TermStatistics((floor + np.log((1 + n_texts) / (1 + texts_with_term))).astype(np.float32), occurrences)
 
 
 def sparse_rows(n_rows: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:

@@ -31,14 +31,14 @@ PASSAGES_AT_ONCE = 512
 PRODUCTS_AT_ONCE = 2**19
 
 
-def corpus_idf(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency over all texts, for each hash bucket of words."""
+def word_statistics(texts: DataFrame) -> latent.TermStatistics:
+    """The statistics of all texts, for each hash bucket of words."""
 
     def buckets(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.normalised(some)
         return words.text_of_each(), bucket_of(words.hashes, FREQUENCY_BITS)
 
-    return latent.inverse_document_frequencies(texts, buckets, 2**FREQUENCY_BITS, IDF_FLOOR)
+    return latent.term_statistics(texts, buckets, 2**FREQUENCY_BITS, IDF_FLOOR)
 
 
 class Vocabulary:
@@ -143,32 +143,32 @@ class PassageIndex:
 def build_index(
     items: pa.Array,
     corpus_sample: DataFrame,
-    bucket_idf: np.ndarray,
+    corpus_words: latent.TermStatistics,
     scratch: Scratch,
     rank: int,
     min_cosine: float,
     seed: int,
 ) -> PassageIndex:
-    """Index benchmark texts, of which at least one has a word."""
+    """Index benchmark texts, of which at least one has a word.
+
+    The sample only shapes the latent space. Weights and thresholds come from the whole corpus's `word_statistics`.
+    """
     spark = corpus_sample.sparkSession
     item_words = Words.normalised(items)
-    vocabulary = Vocabulary(item_words, bucket_idf)
+    vocabulary = Vocabulary(item_words, corpus_words.idf)
     shared = broadcast_value(spark, vocabulary)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
         for batch in text_slices(batches):
             passages = Passages(Words.normalised(batch["text"]), local)
-            rows = passages.unit_rows().append_column("length", pa.array(passages.lengths))
-            yield rows.append_column("of_corpus", batch["of_corpus"].take(passages.text))
+            yield passages.unit_rows().append_column("of_corpus", batch["of_corpus"].take(passages.text))
 
     own = Passages(item_words, vocabulary)
     texts = spark.createDataFrame(pa.table({"text": items})).withColumn("of_corpus", F.lit(False))
     texts = texts.union(corpus_sample.select("text", F.lit(True)))
-    rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, length float, of_corpus boolean")
-    corpus_length = F.when(F.col("of_corpus"), F.col("length"))
-    tally = F.struct(F.count(corpus_length), F.round(F.avg(corpus_length), 2))
-    rows, (n_corpus, usual_length) = scratch.keep_measured(rows, "passages", tally)
+    rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, of_corpus boolean")
+    rows, n_corpus = scratch.keep_measured(rows, "passages", F.count_if("of_corpus"))
     # The corpus as a whole weighs no more than the benchmark, whose rare words the space must keep.
     scale = F.when(F.col("of_corpus"), min(1.0, len(own.text) / max(n_corpus, 1)) ** 0.5).otherwise(1.0)
     rows = rows.withColumn("weights", F.transform("weights", lambda weight: (weight * scale).cast("float")))
@@ -177,5 +177,5 @@ def build_index(
     word_vectors = np.pad(basis * vocabulary.idf[: vocabulary.n_known, None], ((0, 1), (0, 0)))
     vectors = np.concatenate([some for _, some in own.latent_vectors(word_vectors, PASSAGES_AT_ONCE)])
     vectors /= np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-    thresholds = min_cosine * own.lengths / np.maximum(own.lengths, usual_length or 0)
+    thresholds = min_cosine * own.lengths / np.maximum(own.lengths, corpus_words.usual_length(2 * BLOCK_WORDS))
     return PassageIndex(vocabulary, word_vectors, vectors, thresholds, own.text, own.start)

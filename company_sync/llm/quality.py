@@ -90,7 +90,7 @@ def fit_quality_model(
     one document are averaged. Of several texts under one id, the smallest is the example.
     """
     texts = texts_of(documents, id_col, text_col)
-    idf = latent.inverse_document_frequencies(texts, _terms, N_TERMS, floor=1.0)
+    idf = latent.term_statistics(texts, _terms, N_TERMS, floor=1.0).idf
 
     marks = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label"))
     marks = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))

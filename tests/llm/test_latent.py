@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from company_sync.llm import latent
 from company_sync.llm.frames import bounded_sample
-from company_sync.llm.passage_index import FREQUENCY_BITS, IDF_FLOOR, corpus_idf
+from company_sync.llm.passage_index import FREQUENCY_BITS, IDF_FLOOR, word_statistics
 from company_sync.llm.words import Words, bucket_of
 from tests.llm.corpus import frame
 from tests.support import bag
@@ -32,11 +32,18 @@ def test_words_and_their_hashes(texts):
 
 
 def test_idf_counts_each_document_once(spark):
-    idf = corpus_idf(frame(spark, enumerate(["a a b", "A", "c a", ""])))
+    idf = word_statistics(frame(spark, enumerate(["a a b", "A", "c a", ""]))).idf
     buckets = bucket_of(Words.normalised(pa.array(["a b unseen"])).hashes, FREQUENCY_BITS)
     assert np.allclose(idf[buckets], IDF_FLOOR + np.log([5 / 4, 5 / 2, 5 / 1]))
 
 
+def test_usual_length_weighs_every_occurrence(spark):
+    statistics = word_statistics(frame(spark, enumerate(["a a b", "A", "c a", ""])))
+    common, rare = IDF_FLOOR + np.log([5 / 4, 5 / 2])
+    assert np.isclose(statistics.usual_length(6), np.sqrt(4 * common**2 + 2 * rare**2))
+    assert word_statistics(frame(spark, [(1, "")])).usual_length(6) == 0
+
+
 def test_randomised_svd_equals_the_exact_one(spark):
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(600, 5)) @ rng.normal(size=(5, 80)) + 0.05 * rng.normal(size=(600, 80))
