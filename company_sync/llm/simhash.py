@@ -92,7 +92,8 @@ def near_duplicate_groups(
     prints = scratch.keep(texts.mapInArrow(fingerprints, "doc_id long, node long"), "fingerprints")
     # Copies share a fingerprint, so however many there are, they enter the join as one point.
     nodes = scratch.keep(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")), "points")
-    members = nodes.select("node", F.explode(_grid_cells(settings)).alias("cell"), F.lit(False).alias("settled"))
+    points = nodes.select("node", _packed_point(settings.segment_bits).alias("point"))
+    members = points.select("node", F.explode(_grid_cells(settings)).alias("cell"), F.lit(False).alias("settled"))
     members = shared_cells(members, scratch)
     edges = compare_within_cells(members, partial(_links, settings), "node long, neighbour long", settings.block_rows)
     return prints.join(with_component_ids(nodes, edges, scratch), "node").select(
@@ -132,15 +133,21 @@ def segment_counts(prints: np.ndarray, segment_bits: int) -> np.ndarray:
     return np.bitwise_count(prints[:, None] >> shifts & np.uint64(2**segment_bits - 1)).view(np.int8)
 
 
+def _packed_point(segment_bits: int) -> Column:
+    """The point of ``node`` as one number, in which each segment's bits spell its bit count."""
+    shifts = range(0, BITS, segment_bits)
+    counts = (f"bit_count(shiftrightunsigned(node, {shift}) & {2**segment_bits - 1})" for shift in shifts)
+    return F.expr(" | ".join(f"shiftleft(bigint({count}), {shift})" for count, shift in zip(counts, shifts)))
+
+
 def _grid_cells(settings: SimHashSettings) -> Column:
-    """The cell of ``node``'s point in each grid. Cells whose hashes collide only add comparisons."""
-    width = settings.segment_bits
-    counts = [f"bit_count(shiftrightunsigned(node, {shift}) & {2**width - 1})" for shift in range(0, BITS, width)]
+    """The cell of the packed ``point`` in each grid. Cells whose hashes collide only add comparisons."""
     n_groups = settings.max_distance + settings.agreeing_groups
+    group_of_bit = np.arange(BITS) // settings.segment_bits % n_groups
     cells = []
     for grid, groups in enumerate(combinations(range(n_groups), settings.agreeing_groups)):
-        coordinates = [count for axis, count in enumerate(counts) if axis % n_groups in groups]
-        cells.append(F.expr(f"xxhash64({', '.join([str(grid), *coordinates])})"))
+        axes = np.packbits(np.isin(group_of_bit, groups), bitorder="little").view("<i8").item()
+        cells.append(F.xxhash64(F.lit(grid), F.col("point").bitwiseAND(axes)))
     return F.array(*cells)
 
 
