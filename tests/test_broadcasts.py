@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from company_sync.operators import joins
+from company_sync.plans.refresh import refresh_destination
+from company_sync.sources.extracts import Extracts
+from company_sync.sources.store import Store
+from tests import support
 
 MANY = 100_000
 
@@ -21,3 +26,27 @@ def test_only_few_keys_are_broadcast_however_well_many_compress(spark, scratch,
     assert "id" not in broadcast_keys(join(history, many, ["id"]))
     assert "id" in broadcast_keys(join(history, few, ["id"]))
     assert join(history, many, ["id"]).count() == MANY
+
+
+@pytest.fixture
+def broadcast_when_large(monkeypatch):
+    """Let every file count as large, and gather the `broadcast_keys` of all that is written."""
+    keys, write = set(), DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        keys.update(broadcast_keys(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return keys
+
+
+def test_refresh_broadcasts_no_headers(spark, tmp_path, broadcast_when_large):
+    header = {"talonario": 1, "n_comp": "R1", "t_comp": "REM", "id_sta14": 1, **support.internal_key(1)}
+    folder = support.Companies().add("A", "doc_header", **header).write(tmp_path)
+    store = Store(spark, tmp_path / "store")
+    with store.transaction() as transaction:
+        transaction.append("doc_header", Extracts(spark, folder).company("A")["doc_header"])
+    assert refresh_destination(store, folder) == 0
+    assert not broadcast_when_large
