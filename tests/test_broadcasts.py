@@ -10,6 +10,7 @@ from company_sync.plans.refresh import refresh_destination
 from company_sync.sources.extracts import Extracts
 from company_sync.sources.store import Store
 from tests import support
+from tests.test_scale import crowded_company
 
 MANY = 100_000
 
@@ -50,3 +51,12 @@ def test_refresh_broadcasts_no_headers(spark, tmp_path, broadcast_when_large):
         transaction.append("doc_header", Extracts(spark, folder).company("A")["doc_header"])
     assert refresh_destination(store, folder) == 0
     assert not broadcast_when_large
+
+
+def test_readers_do_not_broadcast_the_keys_of_a_large_revision(spark, tmp_path):
+    key = "string(id) AS cod_articu, '01' AS cod_deposi"
+    store = Store(spark, tmp_path, crowded_company(spark, MANY + 1, stock=key))
+    with store.transaction() as transaction:
+        transaction.revise("stock", crowded_company(spark, MANY, stock=key)["stock"])
+    stock = store.snapshot()["stock"]
+    assert not broadcast_keys(stock) and stock.count() == MANY + 1
