@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from company_sync.operators import joins
 from company_sync.plans.refresh import refresh_destination
+from company_sync.reports import runs
 from company_sync.sources.extracts import Extracts
 from company_sync.sources.store import Store
 from tests import support
@@ -60,3 +61,20 @@ def test_readers_do_not_broadcast_the_keys_of_a_large_revision(spark, tmp_path):
         transaction.revise("stock", crowded_company(spark, MANY, stock=key)["stock"])
     stock = store.snapshot()["stock"]
     assert not broadcast_keys(stock) and stock.count() == MANY + 1
+
+
+@pytest.fixture(scope="module")
+def many_imports(spark, tmp_path_factory):
+    key = "'RE' AS tcomp_in_s, string(id) AS ncomp_in_s"
+    headers = f"{key}, 1 AS talonario, string(id) AS n_comp, 'REM' AS t_comp"
+    notes = crowded_company(spark, MANY, doc_header=headers, doc_line=key)
+    store = Store(spark, tmp_path_factory.mktemp("store"))
+    with store.transaction() as transaction:
+        for dataset in ("doc_header", "doc_line"):
+            transaction.append(dataset, notes[dataset])
+    return store.snapshot()
+
+
+def test_import_status_does_not_broadcast_the_imports(many_imports):
+    status = runs.import_status(many_imports["doc_header"], many_imports)
+    assert not broadcast_keys(status) and status.where("imported").count() == MANY
