@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from company_sync.concurrency import side_by_side
 from company_sync.functions.quantities import or_zero
 from company_sync.keys import DOCUMENT_KEY
+from company_sync.operators.joins import shuffled_if_large
 from company_sync.plans.edits import propagate_edits
 from company_sync.plans.run import publish, run_sync
 from company_sync.queries.trial import TRIAL_SETTINGS, Trial
@@ -61,7 +62,7 @@ def sync_several_order_books(
     with trial.store.transaction() as transaction:
         publish(trial.plan, transaction)
     published = trial.store.snapshot().published("doc_header").groupBy(*DOCUMENT_KEY).count()
-    return trial.plan.verdicts.join(published, DOCUMENT_KEY, "left").select(
+    return trial.plan.verdicts.join(shuffled_if_large(published), DOCUMENT_KEY, "left").select(
         *DOCUMENT_KEY, "order_book", "verdict", or_zero("count").alias("n_headers")
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from company_sync.operators import joins
+from company_sync.operators.sieve import sifted
 from company_sync.plans.refresh import refresh_destination
 from company_sync.reports import runs
 from company_sync.sources.extracts import Extracts
@@ -78,3 +79,16 @@ def many_imports(spark, tmp_path_factory):
 def test_import_status_does_not_broadcast_the_imports(many_imports):
     status = runs.import_status(many_imports["doc_header"], many_imports)
     assert not broadcast_keys(status) and status.where("imported").count() == MANY
+
+
+def test_sieve_keeps_every_match_and_few_other_rows(spark, scratch):
+    rows = spark.range(5 * MANY).selectExpr("id", "if(id % 1000 = 0, NULL, 'RE') AS kind", "string(id) AS number")
+    selection, keys = scratch.keep(rows.where("id % 5 = 0").drop("id"), "keys"), ["kind", "number"]
+    wanted, passed = sifted(rows, selection, keys).selectExpr("count_if(id % 5 = 0)", "count(*)").first()
+    assert wanted == MANY and passed - wanted < 0.06 * 4 * MANY
+    picked = joins.picked_by(rows.union(rows), selection, keys)
+    assert broadcast_keys(picked) == {"sieve_row"} and picked.count() == 2 * (MANY - MANY // 200)
+
+
+def test_sieve_loses_no_key_of_another_type(spark):
+    assert sifted(spark.range(50), spark.range(50).selectExpr("int(id) AS id"), ["id"]).count() == 50
