@@ -92,3 +92,8 @@ def test_sieve_keeps_every_match_and_few_other_rows(spark, scratch):
 
 def test_sieve_loses_no_key_of_another_type(spark):
     assert sifted(spark.range(50), spark.range(50).selectExpr("int(id) AS id"), ["id"]).count() == 50
+
+
+def test_header_inventory_does_not_broadcast_the_line_counts(many_imports):
+    inventory = runs.header_inventory(many_imports)
+    assert not broadcast_keys(inventory) and inventory.where("imported AND n_lines = 1").count() == MANY
