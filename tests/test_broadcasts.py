@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from company_sync.operators import joins
 from company_sync.operators.sieve import sifted
 from company_sync.plans.refresh import refresh_destination
+from company_sync.queries.runs import sync_run
+from company_sync.queries.statements import statement
 from company_sync.reports import runs
 from company_sync.sources.extracts import Extracts
 from company_sync.sources.store import Store
@@ -97,3 +99,8 @@ def test_sieve_loses_no_key_of_another_type(spark):
 def test_header_inventory_does_not_broadcast_the_line_counts(many_imports):
     inventory = runs.header_inventory(many_imports)
     assert not broadcast_keys(inventory) and inventory.where("imported AND n_lines = 1").count() == MANY
+
+
+def test_large_run_broadcasts_only_sieves_warehouses_and_types(spark, tangle_folder, broadcast_when_large):
+    support.assert_matches_sql(sync_run(spark, tangle_folder), statement("sync_run"), tangle_folder)
+    assert {"sieve_row"} <= broadcast_when_large <= {"sieve_row", "cod_deposi", "tcomp_in_s"}
