@@ -46,12 +46,12 @@ class LeakSettings:
 
     min_cosine: float = 0.3
     rank: int = 128
-    #: The latent space is fitted on the benchmark and at most this many documents. All are searched.
-    sample_documents: int = 500
+    #: The latent space is fitted on the benchmark and all documents, unless this limits them for a quick trial.
+    sample_documents: int | None = None
     #: A larger benchmark is indexed and broadcast in blocks of about this size, each searched in all documents.
     #: Larger blocks need a higher `rank`, or else yield many false candidates.
     block_bytes: int = 2**16
-    #: One reading of the corpus serves this many blocks. Each takes several megabytes in every worker.
+    #: One search of the corpus serves this many blocks. Each takes several megabytes in every worker.
     blocks_per_scan: int = 16
     seed: int = 0
 
@@ -161,7 +161,10 @@ def find_leaks(
     n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.block_bytes
 
     words = word_statistics(texts)
-    sample = scratch.keep(bounded_sample(texts, "doc_id", settings.sample_documents, settings.seed), "sample")
+    corpus, n_texts = texts, words.n_texts
+    if settings.sample_documents is not None:
+        corpus = scratch.keep(bounded_sample(texts, "doc_id", settings.sample_documents, settings.seed), "sample")
+        n_texts = min(n_texts, settings.sample_documents)
 
     def indexed(numbers: range) -> Iterator[IndexedBlock]:
         for number in numbers:
@@ -169,7 +172,9 @@ def find_leaks(
             rows = rows.sort_by("text")
             wordings = rows["text"].combine_chunks()
             if Words.normalised(wordings).counts.any():
-                index = build_index(wordings, sample, words, scratch, settings.rank, settings.min_cosine, settings.seed)
+                index = build_index(
+                    wordings, corpus, n_texts, words, scratch, settings.rank, settings.min_cosine, settings.seed
+                )
                 yield IndexedBlock(rows, index, settings)
 
     leaks = [documents.sparkSession.createDataFrame(arrow_schema(LEAK_SCHEMA).empty_table())]

@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from company_sync.llm.batches import list_array, offsets_of, text_slices
+from company_sync.llm.batches import list_array, offsets_of, text_slices, utf8_bytes
 from company_sync.llm.frames import broadcast_value
 
 SPARSE_ROWS = "terms array<int>, weights array<float>"
+#: The same with each array as its bytes, which Spark stores and hands over without touching every entry.
+PACKED_ROWS = "terms binary, weights binary"
 SLICES = 64
 ROWS_AT_ONCE = 256
 
@@ -29,6 +31,7 @@ class TermStatistics(NamedTuple):
 
     idf: np.ndarray
     occurrences: np.ndarray
+    n_texts: int
 
     def usual_length(self, n_words: int) -> float:
         """The length of the TF-IDF vector of so many different words, each as rare as the corpus's words are."""
@@ -89,7 +92,8 @@ def term_statistics(
 
     totals = sum_arrays(texts.select("text"), frequencies, 2 * n_terms + 1)
     texts_with_term, occurrences, n_texts = np.split(totals, [n_terms, 2 * n_terms])
-    return TermStatistics((floor + np.log((1 + n_texts) / (1 + texts_with_term))).astype(np.float32), occurrences)
+    idf = floor + np.log((1 + n_texts) / (1 + texts_with_term))
+    return TermStatistics(idf.astype(np.float32), occurrences, int(n_texts[0]))
 
 
 def sparse_rows(n_rows: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
@@ -100,6 +104,17 @@ def sparse_rows(n_rows: int, row: np.ndarray, term: np.ndarray, weight: np.ndarr
     )
 
 
+def packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """`SPARSE_ROWS` as `PACKED_ROWS`."""
+
+    def as_bytes(lists: pa.ListArray) -> pa.Array:
+        values = lists.flatten().to_numpy()
+        offsets = (offsets_of(lists.value_lengths().to_numpy()) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    return pa.record_batch({name: as_bytes(rows[name]) for name in ("terms", "weights")})
+
+
 def project(rows: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:
     """The product of `SPARSE_ROWS` and a basis with one row per term."""
     return np.concatenate([basis[:0], *(block @ basis[terms] for terms, block in _dense_blocks(rows, len(basis)))])
@@ -108,7 +123,7 @@ def project(rows: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:
 def randomised_svd(
     rows: DataFrame, n_terms: int, rank: int, *, power_passes: int = 2, oversampling: int = 16, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The largest singular values of a table of `SPARSE_ROWS`, and their right vectors as columns.
+    """The largest singular values of a table of `SPARSE_ROWS` or `PACKED_ROWS`, and their right vectors as columns.
 
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding Structure with
     Randomness", 2011). It reads `rows` ``power_passes + 1`` times. A matrix of lower rank gives fewer vectors.
@@ -121,7 +136,7 @@ def randomised_svd(
             local = shared()
             total = np.zeros(local.shape)
             for batch in batches:
-                for terms, block in _dense_blocks(batch, n_terms):
+                for terms, block in _dense_blocks(_unpacked(batch), n_terms):
                     total[terms] += block.T @ (block @ local[terms])
             yield total
 
@@ -141,6 +156,17 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
+def _unpacked(rows: pa.RecordBatch) -> pa.RecordBatch:
+    def as_list(column: pa.Array, kind: type[np.number]) -> pa.Array:
+        if pa.types.is_list(column.type):
+            return column
+        data, offsets = utf8_bytes(column)
+        return list_array(data.view(kind), offsets // np.dtype(kind).itemsize)
+
+    terms, weights = as_list(rows["terms"], np.int32), as_list(rows["weights"], np.float32)
+    return pa.record_batch({"terms": terms, "weights": weights})
+
+
 def _dense_blocks(rows: pa.RecordBatch, n_terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A few rows at a time as a dense matrix over only the terms that they use."""
     for start in range(0, rows.num_rows, ROWS_AT_ONCE):

@@ -1,7 +1,7 @@
 """Latent semantic retrieval of the benchmark passages that a corpus passage resembles.
 
 Texts are cut into half-overlapping passages, weighted by TF-IDF. The latent space comes from a
-randomised SVD of the benchmark's passages and a sample of the corpus's, over the benchmark's words:
+randomised SVD of the benchmark's passages and the corpus's documents, over the benchmark's words:
 other words can't add to a match, and only lengthen a passage's vector.
 """
 
@@ -56,6 +56,14 @@ class Vocabulary:
         known = pc.index_in(words.hashes, value_set=pa.array(self._hashes)).fill_null(-1).to_numpy()
         return np.where(known >= 0, known, self.n_known + bucket_of(words.hashes, FREQUENCY_BITS)).astype(np.int32)
 
+    def text_rows(self, words: Words, length: float) -> pa.RecordBatch:
+        """What whole texts' TF-IDF vectors of this length have of the benchmark's words. Roots damp the counts."""
+        row, term, count = latent.count_terms(words.text_of_each(), self.terms_of(words), len(self.idf))
+        weight = np.sqrt(count) * self.idf[term]
+        weight *= length / np.sqrt(np.bincount(row, weight**2))[row]
+        known = term < self.n_known
+        return latent.sparse_rows(len(words.counts), row[known], term[known], weight[known])
+
 
 class Passages:
     """The passages of a batch of texts. Passage ``p`` starts at word ``start[p]`` of text ``text[p]``.
@@ -142,7 +150,8 @@ class PassageIndex:
 
 def build_index(
     items: pa.Array,
-    corpus_sample: DataFrame,
+    corpus: DataFrame,
+    n_texts: int,
     corpus_words: latent.TermStatistics,
     scratch: Scratch,
     rank: int,
@@ -151,28 +160,26 @@ def build_index(
 ) -> PassageIndex:
     """Index benchmark texts, of which at least one has a word.
 
-    The sample only shapes the latent space. Weights and thresholds come from the whole corpus's `word_statistics`.
+    Each of the `n_texts` texts of `corpus` is a row of the matrix that shapes the latent space. Weights and
+    thresholds come from the corpus's `word_statistics`.
     """
-    spark = corpus_sample.sparkSession
+    spark = corpus.sparkSession
     item_words = Words.normalised(items)
     vocabulary = Vocabulary(item_words, corpus_words.idf)
     shared = broadcast_value(spark, vocabulary)
+    own = Passages(item_words, vocabulary)
+    # The corpus as a whole weighs no more than the benchmark, whose rare words the space must keep.
+    length = min(1.0, len(own.text) / max(n_texts, 1)) ** 0.5
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
         for batch in text_slices(batches):
-            passages = Passages(Words.normalised(batch["text"]), local)
-            yield passages.unit_rows().append_column("of_corpus", batch["of_corpus"].take(passages.text))
+            yield latent.packed(local.text_rows(Words.normalised(batch["text"]), length))
 
-    own = Passages(item_words, vocabulary)
-    texts = spark.createDataFrame(pa.table({"text": items})).withColumn("of_corpus", F.lit(False))
-    texts = texts.union(corpus_sample.select("text", F.lit(True)))
-    rows = texts.mapInArrow(weigh, f"{latent.SPARSE_ROWS}, of_corpus boolean")
-    rows, n_corpus = scratch.keep_measured(rows, "passages", F.count_if("of_corpus"))
-    # The corpus as a whole weighs no more than the benchmark, whose rare words the space must keep.
-    scale = F.when(F.col("of_corpus"), min(1.0, len(own.text) / max(n_corpus, 1)) ** 0.5).otherwise(1.0)
-    rows = rows.withColumn("weights", F.transform("weights", lambda weight: (weight * scale).cast("float")))
-    _, basis = latent.randomised_svd(rows, vocabulary.n_known, rank, seed=seed)
+    rows = corpus.select("text").mapInArrow(weigh, latent.PACKED_ROWS)
+    rows = rows.union(spark.createDataFrame(pa.Table.from_batches([latent.packed(own.unit_rows())])).coalesce(1))
+    with Scratch(spark, scratch.new_path("fit")) as fitting:
+        _, basis = latent.randomised_svd(fitting.keep(rows, "matrix"), vocabulary.n_known, rank, seed=seed)
 
     word_vectors = np.pad(basis * vocabulary.idf[: vocabulary.n_known, None], ((0, 1), (0, 0)))
     vectors = np.concatenate([some for _, some in own.latent_vectors(word_vectors, PASSAGES_AT_ONCE)])

@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from company_sync.llm import latent
 from company_sync.llm.decontamination import Item, LeakSettings, contamination_report, drop_contaminated, find_leaks
 from company_sync.llm.passage_index import IDF_FLOOR
 from tests.llm.corpus import frame, prose
@@ -123,6 +124,22 @@ def test_short_item_is_found_amid_a_stutter_and_in_a_third_of_all_documents(spar
     assert bag(leaks.select("doc_id", "item_id")) == bag([*((at, 0) for at in range(0, 90, 3)), (90, 1)])
 
 
+def test_every_document_shapes_the_latent_space(spark, scratch, monkeypatch):
+    item, fitted, svd = prose(800, 20), [], latent.randomised_svd
+
+    def counting_svd(rows, *args, **options):
+        fitted.append(rows.where("length(terms) > 0").count())
+        return svd(rows, *args, **options)
+
+    monkeypatch.setattr(latent, "randomised_svd", counting_svd)
+    texts = [item, *(f"{item.split()[at % 20]} filler{at}" for at in range(1200))]
+
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, [(1, item)], BENCHMARK), scratch)
+
+    assert fitted == [len(texts) + 1]
+    assert bag(leaks.select("doc_id", "kind")) == bag([(0, "copy")])
+
+
 def test_empty_tables(spark, scratch):
     assert find_leaks(frame(spark, []), frame(spark, [(1, "a b c")], BENCHMARK), scratch).count() == 0
     assert find_leaks(frame(spark, [(1, "a b c")]), frame(spark, [], BENCHMARK), scratch).count() == 0
