@@ -26,6 +26,8 @@ from company_sync.sources.scratch import Scratch
 from company_sync.sources.store import Snapshot, Store, StoreTransaction
 
 COLLISIONS_SHOWN = 5
+# All that it takes to find an import in an extract, and the rows that belong to it.
+HEADER_KEYS = [*INTERNAL_KEY, *DOCUMENT_KEY, "id_sta14"]
 
 
 class NumberCollision(ValueError):
@@ -83,8 +85,8 @@ def refresh_masters(store: Store, current: Company) -> list[str]:
 
 
 def _imported_headers(before: Snapshot) -> DataFrame:
-    """The published headers, without those that only revise one of the base company."""
-    published = before.published("doc_header", all_columns=True)
+    """The `HEADER_KEYS` of the published headers, without those that only revise one of the base company."""
+    published = before.published("doc_header").select(*HEADER_KEYS)
     return _absent(published, before.base["doc_header"], INTERNAL_KEY) if before.base else published
 
 
@@ -112,7 +114,7 @@ def _rows_of_imports(headers: DataFrame, before: Snapshot, newer: Company) -> di
     orders = having(before["order_doc_link"], headers, DOCUMENT_NUMBER)
     text_owners = orders.selectExpr("talon_ped AS talonario", "nro_pedido AS n_comp")
     return {
-        "doc_header": headers,
+        "doc_header": ours("doc_header", headers, INTERNAL_KEY),
         **{dataset: _with_free_ids(dataset, ours(dataset, headers, INTERNAL_KEY), newer) for dataset in DETAILS},
         "lot": new("lot", headers, ["id_sta14"], ["n_partida"]),
         "serial": new("serial", serials, SERIAL_KEY, SERIAL_KEY),
