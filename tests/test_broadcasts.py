@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from company_sync.operators import joins
+from company_sync.operators import joins, transfer
 from company_sync.operators.sieve import sifted
 from company_sync.plans.refresh import refresh_destination
 from company_sync.queries.runs import sync_run
@@ -14,7 +14,7 @@ from company_sync.reports import runs
 from company_sync.sources.extracts import Extracts
 from company_sync.sources.store import Store
 from tests import support
-from tests.test_scale import crowded_company
+from tests.test_scale import crowded_company, plan_of
 
 MANY = 100_000
 
@@ -101,6 +101,17 @@ def test_header_inventory_does_not_broadcast_the_line_counts(many_imports):
     assert not broadcast_keys(inventory) and inventory.where("imported AND n_lines = 1").count() == MANY
 
 
+def test_guard_broadcasts_one_row_per_type_however_many_headers_are_imported(spark, scratch):
+    new_keys = "'RE' AS tcomp_in_s", "string(id) AS source_ncomp_in_s", "lpad(id + 5, 8, '0') AS ncomp_in_s"
+    key_map = scratch.keep(spark.range(MANY).selectExpr(*new_keys, "id AS id_sta14"), "key_map")
+    source = crowded_company(spark, 4, doc_line="'RE' AS tcomp_in_s, string(id) AS ncomp_in_s")
+    old_keys = "if(id = 6, 'FA', 'RE') AS tcomp_in_s, lpad(id, 8, '0') AS ncomp_in_s"
+    offered = transfer.offered_details("doc_line", source, crowded_company(spark, 8, doc_line=old_keys), key_map)
+    assert len(re.findall(r"BroadcastHashJoin .*sieve_row", plan_of(offered))) == 1
+    accepted = dict(offered.select("ncomp_in_s", "accepted").collect())
+    assert accepted == {"00000005": False, "00000006": True, "00000007": False, "00000008": True}
+
+
 def test_large_run_broadcasts_only_sieves_warehouses_and_types(spark, tangle_folder, broadcast_when_large):
     support.assert_matches_sql(sync_run(spark, tangle_folder), statement("sync_run"), tangle_folder)
     assert {"sieve_row"} <= broadcast_when_large <= {"sieve_row", "cod_deposi", "tcomp_in_s"}
